@@ -66,62 +66,86 @@ def _contribution(table: str, dim: Column | None, amount: Column | None) -> Colu
     )
 
 
-def daily_contributions(events: DataFrame) -> DataFrame:
-    """(table_name, event_date, dim, n, amount): what each event adds to each daily table.
-
-    n is the event count and amount the money of the row. The date row carries both measures of
-    daily_revenue and daily_visits and is split after aggregation.
+ALL_TABLES = (
+    "daily_behavior",
+    "daily_goods",
+    "daily_store_revenue",
+    "daily_store_visits",
+    "daily_revenue",
+    "daily_visits",
+)
+
+
+def daily_contributions(
+    events: DataFrame, tables: Sequence[str] = ALL_TABLES, extra: Sequence[str] = ()
+) -> DataFrame:
+    """(table_name, event_date, dim, *extra, n, amount): what each event adds to each daily table.
+
+    n is the event count and amount the money of the row. One date row carries both measures of
+    daily_revenue and daily_visits and is split after aggregation. Only rows of ``tables`` are
+    produced; ``extra`` columns (such as window_start) are carried along as grouping keys.
     """
     behavior = F.col("behavior")
-    rows = F.array(
-        _contribution("daily_behavior", behavior, None),
-        _contribution("daily_store_visits", F.col("store_id"), None),
-        _contribution(_DATE_ROW, None, event_revenue(behavior, F.col("price"))),
-        F.when(is_exact_purchase(behavior), _contribution("daily_goods", F.col("goods_id"), None)),
-        F.when(is_containing_purchase(behavior), _contribution("daily_store_revenue", F.col("store_id"), F.col("price"))),
-    )
+    wanted = set(tables)
+    rows = []
+    if "daily_behavior" in wanted:
+        rows.append(_contribution("daily_behavior", behavior, None))
+    if "daily_store_visits" in wanted:
+        rows.append(_contribution("daily_store_visits", F.col("store_id"), None))
+    if wanted & {"daily_revenue", "daily_visits"}:
+        rows.append(_contribution(_DATE_ROW, None, event_revenue(behavior, F.col("price"))))
+    if "daily_goods" in wanted:
+        rows.append(F.when(is_exact_purchase(behavior), _contribution("daily_goods", F.col("goods_id"), None)))
+    if "daily_store_revenue" in wanted:
+        rows.append(
+            F.when(
+                is_containing_purchase(behavior),
+                _contribution("daily_store_revenue", F.col("store_id"), F.col("price")),
+            )
+        )
     return (
-        events.select("event_date", F.explode(rows).alias("_c"))
+        events.select("event_date", *extra, F.explode(F.array(*rows)).alias("_c"))
         .where(F.col("_c").isNotNull())
-        .select("_c.table_name", "event_date", "_c.dim", F.lit(1).cast("long").alias("n"), "_c.amount")
+        .select("_c.table_name", "event_date", "_c.dim", *extra, F.lit(1).cast("long").alias("n"), "_c.amount")
     )
 
 
-def sum_contributions(contributions: DataFrame) -> DataFrame:
-    """Sum contributions per key: (table_name, event_date, dim, n, amount)."""
-    return contributions.groupBy("table_name", "event_date", "dim").agg(
+def sum_contributions(contributions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Sum contributions per key: (table_name, event_date, dim, *extra, n, amount)."""
+    return contributions.groupBy("table_name", "event_date", "dim", *extra).agg(
         F.sum("n").alias("n"), F.sum("amount").cast(MONEY_SUM_TYPE).alias("amount")
     )
 
 
-def finish_totals(sums: DataFrame) -> DataFrame:
-    """Six tables in long form with exact values: (table_name, event_date, dim, value DECIMAL(28,2)).
+def finish_totals(sums: DataFrame, tables: Sequence[str] = ALL_TABLES, extra: Sequence[str] = ()) -> DataFrame:
+    """Daily tables in long form with exact values: (table_name, event_date, dim, *extra, value).
 
-    Counts become exact whole decimals, revenue is money (0.00 when a group had no price).
+    value is DECIMAL(28,2): counts as exact whole numbers, revenue as money (0.00 when a group had
+    no price). The date row becomes a daily_revenue and a daily_visits row, as requested.
     """
-    money_tables = F.col("table_name").isin("daily_store_revenue")
-    split = F.when(
-        F.col("table_name") == _DATE_ROW,
-        F.array(
-            F.struct(F.lit("daily_revenue").alias("t"), F.coalesce("amount", F.lit(0)).cast(MONEY_SUM_TYPE).alias("v")),
-            F.struct(F.lit("daily_visits").alias("t"), F.col("n").cast(MONEY_SUM_TYPE).alias("v")),
-        ),
-    ).otherwise(
-        F.array(
-            F.struct(
-                F.col("table_name").alias("t"),
-                F.when(money_tables, F.coalesce("amount", F.lit(0))).otherwise(F.col("n")).cast(MONEY_SUM_TYPE).alias("v"),
-            )
+    date_rows = [
+        F.struct(F.lit(t).alias("t"), v.cast(MONEY_SUM_TYPE).alias("v"))
+        for t, v in (
+            ("daily_revenue", F.coalesce("amount", F.lit(0))),
+            ("daily_visits", F.col("n")),
         )
+        if t in tables
+    ]
+    measure = F.when(F.col("table_name") == "daily_store_revenue", F.coalesce("amount", F.lit(0))).otherwise(F.col("n"))
+    own_row = F.array(F.struct(F.col("table_name").alias("t"), measure.cast(MONEY_SUM_TYPE).alias("v")))
+    split = (
+        F.when(F.col("table_name") == _DATE_ROW, F.array(*date_rows)).otherwise(own_row)
+        if date_rows
+        else own_row
     )
-    return sums.select("event_date", "dim", F.explode(split).alias("_s")).select(
-        F.col("_s.t").alias("table_name"), "event_date", "dim", F.col("_s.v").alias("value")
+    return sums.select("event_date", "dim", *extra, F.explode(split).alias("_s")).select(
+        F.col("_s.t").alias("table_name"), "event_date", "dim", *extra, F.col("_s.v").alias("value")
     )
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
-    """All six running daily tables from one scan and one shuffle, in exact long form."""
-    return finish_totals(sum_contributions(daily_contributions(events)))
+def daily_totals(events: DataFrame, tables: Sequence[str] = ALL_TABLES, extra: Sequence[str] = ()) -> DataFrame:
+    """Running daily tables from one scan and one shuffle, in exact long form."""
+    return finish_totals(sum_contributions(daily_contributions(events, tables, extra), extra), tables, extra)
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1 +1,158 @@
-"""Streaming jobs (placeholder while the batch jobs are checked)."""
+"""Streaming jobs over a warehouse folder, run until the input available now has been read.
+
+The topic is read from its record archive (``topic_records.parquet`` in the warehouse folder) and
+the log lines from their export (``spool_lines.parquet``); against a live system the same job
+classes take ``sources.topic.topic_stream`` or ``sources.spool.read_log_dir(streaming=True)``.
+Every job keeps its checkpoint and output under a fresh folder in the shared checkpoint area and
+returns its final output, read back. Restarting a job class on the same folder continues it.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from cartflow.operators import dashboard, daily
+from cartflow.plans.batch import serving_tables
+from cartflow.schema import EVENT_COLUMNS
+from cartflow.session import work_dir
+from cartflow.sources.spool import spool_line_stream
+from cartflow.sources.topic import topic_archive_stream
+from cartflow.streaming.daily_tables import DailyTablesJob, table_from_state
+from cartflow.streaming.feed import RankingFeedJob
+from cartflow.streaming.ingest import PublishJob, spool_ingest, topic_ingest
+from cartflow.streaming.on_close import read_window_totals, start_window_totals
+from cartflow.streaming.state import VersionedTable
+
+
+def topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return topic_archive_stream(spark, root, "topic_records.parquet", max_files_per_trigger)
+
+
+def spool(spark: SparkSession, root: str) -> DataFrame:
+    return spool_line_stream(spark, root, "spool_lines.parquet")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming job failed: {error}")
+
+
+def _daily_job(spark: SparkSession, root: str, name: str, tables, mode: str, after_batch=None) -> DailyTablesJob:
+    job = DailyTablesJob(spark, work_dir(spark, name), tables, mode, after_batch=after_batch)
+    job.initialise(serving_tables(spark, root))
+    _await(job.start(topic(spark, root)))
+    return job
+
+
+def behavior_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour table after the topic: each key holds its latest window's count."""
+    job = _daily_job(spark, root, "behavior-count", ["daily_behavior"], "latest")
+    return table_from_state(job.result(), "daily_behavior")
+
+
+def goods_sale_stream(spark: SparkSession, root: str) -> DataFrame:
+    job = _daily_job(spark, root, "goods-sale", ["daily_goods"], "latest")
+    return table_from_state(job.result(), "daily_goods")
+
+
+def store_visit_stream(spark: SparkSession, root: str) -> DataFrame:
+    job = _daily_job(spark, root, "store-visit", ["daily_store_visits"], "latest")
+    return table_from_state(job.result(), "daily_store_visits")
+
+
+def store_sale_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Store revenue table after the topic: given rows plus one row per window, date and store."""
+    job = _daily_job(spark, root, "store-sale", ["daily_store_revenue"], "append")
+    return table_from_state(job.result(), "daily_store_revenue")
+
+
+def sale_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue and visit tables from one stream, as (table_name, event_date, value)."""
+    job = _daily_job(spark, root, "sale-volume", ["daily_revenue", "daily_visits"], "latest")
+    return job.result().select("table_name", "event_date", "value")
+
+
+def daily_tables_stream(spark: SparkSession, root: str) -> DataFrame:
+    """All six tables kept as running totals by one query: (table_name, event_date, dim, value)."""
+    job = _daily_job(spark, root, "daily-tables", daily.ALL_TABLES, "running")
+    return job.result().select("table_name", "event_date", "dim", "value")
+
+
+class DashboardRefresh:
+    """After each batch of the six-table stream, rebuild the dashboard from that batch's state."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"v={batch_id}")
+
+    def __call__(self, state: VersionedTable, batch_id: int) -> None:
+        snapshot = state.read(batch_id)
+        tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
+        dashboard.write_document(dashboard.dashboard_document(tables), self.path(batch_id))
+
+
+def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard document as of the last micro-batch of the six-table stream."""
+    folder = work_dir(spark, "dashboard-stream")
+    refresh = DashboardRefresh(os.path.join(folder, "dashboard"))
+    job = DailyTablesJob(spark, folder, daily.ALL_TABLES, "running", after_batch=refresh)
+    job.initialise(serving_tables(spark, root))
+    _await(job.start(topic(spark, root)))
+    version = job.state.latest_version()
+    tables = {name: table_from_state(job.state.read(version), name) for name in daily.ALL_TABLES}
+    schema = dashboard.dashboard_document(tables).schema
+    if version < 0:
+        return dashboard.dashboard_document(tables)
+    return spark.read.schema(schema).json(refresh.path(version))
+
+
+def _event_schema(keys: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(k, t) for k, t in keys] + list(EVENT_COLUMNS.fields))
+
+
+TOPIC_EVENT = _event_schema([("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType())])
+SPOOL_EVENT = _event_schema([("file_name", T.StringType()), ("line_no", T.IntegerType())])
+
+
+def ingest_topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event table written by the topic ingestion stream (rejects go to its quarantine)."""
+    job = topic_ingest(spark, work_dir(spark, "ingest-topic"))
+    _await(job.start(topic(spark, root)))
+    return job.events(TOPIC_EVENT)
+
+
+def ingest_spool_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event table written by the log-file ingestion stream."""
+    job = spool_ingest(spark, work_dir(spark, "ingest-spool"))
+    _await(job.start(spool(spark, root)))
+    return job.events(SPOOL_EVENT)
+
+
+def publish_spool_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records published for every log line: (file_name, line_no, value)."""
+    job = PublishJob(spark, work_dir(spark, "publish"))
+    _await(job.start(spool(spark, root)))
+    return job.published()
+
+
+def goods_ranking_feed(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Every feed line printed for the whole topic: (window_start, goods_id, rank, line)."""
+    job = RankingFeedJob(spark, work_dir(spark, "ranking-feed"), k=k)
+    job.initialise()
+    _await(job.start(topic(spark, root)))
+    job.finish()
+    return job.lines()
+
+
+def window_totals_on_close(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour counts per closed window, appended once each by a watermarked aggregation."""
+    folder = work_dir(spark, "on-close")
+    _await(start_window_totals(spark, topic(spark, root), folder))
+    return read_window_totals(spark, folder)

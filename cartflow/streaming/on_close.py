@@ -1,0 +1,55 @@
+"""Window totals emitted once, when their window closes, for sinks that can only append.
+
+Spark's own streaming aggregation keeps each window's counts in its state store; with a watermark on
+the arrival time, append mode writes a window exactly once, after the watermark has passed its end,
+and then drops its state, so the state stays bounded. The price is lateness: records arriving after
+the watermark has passed their window are not counted, and the newest windows are written only once
+later records move the watermark past them. The file sink's own log makes the output exactly-once.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cartflow.operators import events
+from cartflow.operators.windows import WINDOW
+
+
+def window_totals(records: DataFrame, duration: str = WINDOW, delay: str = "10 minutes") -> DataFrame:
+    """Per window, date and behaviour: the event count, final once the window has closed."""
+    parsed = events.parse_topic_records(records).withWatermark("arrival_ts", delay)
+    w = F.window("arrival_ts", duration)
+    return (
+        parsed.groupBy(w.alias("w"), "event_date", "behavior")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "event_date",
+            "behavior",
+            "events",
+        )
+    )
+
+
+def start_window_totals(
+    spark: SparkSession, records: DataFrame, root: str, duration: str = WINDOW, delay: str = "10 minutes",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    return (
+        window_totals(records, duration, delay)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", os.path.join(root, "totals"))
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_window_totals(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, "totals"))

@@ -1,0 +1,140 @@
+"""Versioned table state for streaming jobs that update keyed Parquet tables.
+
+Parquet has no in-place update, and a micro-batch can be run again after a failure. Each micro-batch
+therefore writes the whole new state as version ``v=<batch_id>``, computed only from version
+``batch_id - 1`` and the batch's own rows. Running a batch again rewrites the same version with the
+same content, so every batch counts exactly once, across restarts too. A small pointer records the
+newest complete version for readers; it is written after the version, so readers never see a
+half-written state.
+
+The state is kept in long form (table_name, event_date, dim, window_start, value, exact): value is
+what the serving table shows (DOUBLE), exact is the exact running measure of rows the stream wrote
+(null for rows it has not touched), window_start the window a row's value comes from.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartflow.schema import MONEY_SUM_TYPE
+
+STATE = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("event_date", T.StringType()),
+        T.StructField("dim", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("exact", MONEY_SUM_TYPE),
+    ]
+)
+STATE_COLUMNS = [f.name for f in STATE.fields]
+KEY = ["table_name", "event_date", "dim"]
+BASE_VERSION = -1
+
+
+class VersionedTable:
+    """A table whose versions are folders ``<root>/v=<n>``; ``v=-1`` is the starting content."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = STATE):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def path(self, version: int) -> str:
+        return os.path.join(self.root, f"v={version}")
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
+        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").json(
+            os.path.join(self.root, "_latest")
+        )
+
+    def latest_version(self) -> int:
+        row = self.spark.read.schema("version long").json(os.path.join(self.root, "_latest")).first()
+        return BASE_VERSION if row is None else int(row.version)
+
+    def latest(self) -> DataFrame:
+        return self.read(self.latest_version())
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _untouched(prev: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    touched = batch.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = prev[k].eqNullSafe(touched[f"_t_{k}"])
+        cond = c if cond is None else cond & c
+    return prev.join(touched, cond, "left_anti")
+
+
+def merge_latest(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
+    """Fold a batch's latest-window values into the state; the newest window of a key wins.
+
+    ``batch_latest`` has one row per key: the latest window of the key in this batch and the
+    measure of that window within the batch. A newer window replaces the stored value, the same
+    window adds to it (the window spans micro-batches), an older one leaves it. This keeps, for
+    every key, the measure of its latest window over everything read so far, whatever the batch
+    boundaries and whatever order arrival times come in.
+    """
+    b = batch_latest.select(*[F.col(c).alias(f"b_{c}") for c in ("table_name", "event_date", "dim", "window_start", "exact")])
+    p = prev.alias("p")
+    cond = (
+        p["table_name"].eqNullSafe(b["b_table_name"])
+        & p["event_date"].eqNullSafe(b["b_event_date"])
+        & p["dim"].eqNullSafe(b["b_dim"])
+    )
+    joined = b.join(p, cond, "left")
+    newer = p["window_start"].isNull() | (b["b_window_start"] > p["window_start"])
+    same = b["b_window_start"] == p["window_start"]
+    exact = F.when(newer, b["b_exact"]).when(same, p["exact"] + b["b_exact"]).otherwise(p["exact"])
+    value = F.when(newer | same, exact.cast("double")).otherwise(p["value"])
+    window = F.when(newer, b["b_window_start"]).otherwise(p["window_start"])
+    updated = joined.select(
+        b["b_table_name"].alias("table_name"),
+        b["b_event_date"].alias("event_date"),
+        b["b_dim"].alias("dim"),
+        window.alias("window_start"),
+        value.alias("value"),
+        exact.cast(MONEY_SUM_TYPE).alias("exact"),
+    )
+    return _untouched(prev, batch_latest, KEY).select(*STATE_COLUMNS).unionByName(updated)
+
+
+def merge_sums(prev: DataFrame, batch_sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a batch's sums to the running totals of ``keys``; other stored rows of a key are replaced.
+
+    Rows the stream wrote before hold the exact running total; stored rows it has not written
+    (exact is null) are replaced by the stream's row, as a keyed upsert does.
+    """
+    b = batch_sums.select(*[F.col(c).alias(f"b_{c}") for c in STATE_COLUMNS])
+    running = prev.where(F.col("exact").isNotNull())
+    cond = None
+    for k in keys:
+        c = running[k].eqNullSafe(b[f"b_{k}"])
+        cond = c if cond is None else cond & c
+    joined = b.join(running, cond, "left")
+    exact = (F.coalesce(running["exact"], F.lit(0)) + b["b_exact"]).cast(MONEY_SUM_TYPE)
+    updated = joined.select(
+        b["b_table_name"].alias("table_name"),
+        b["b_event_date"].alias("event_date"),
+        b["b_dim"].alias("dim"),
+        b["b_window_start"].alias("window_start"),
+        exact.cast("double").alias("value"),
+        exact.alias("exact"),
+    )
+    return _untouched(prev, batch_sums, keys).select(*STATE_COLUMNS).unionByName(updated)
