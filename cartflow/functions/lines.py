@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from cartflow.schema import PRICE_TYPE
 
-# Trailing commas are dropped before splitting, as Java's String.split does. ``\z`` anchors at the
-# very end: ``$`` would also match before a final carriage return and strip commas it must keep.
-_TRAILING_COMMAS = r",+\z"
-# A whole number: optional sign, ASCII digits, surrounding white space allowed.
-_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -26,7 +21,11 @@ def decode_utf8(value: Column) -> Column:
 
 
 def strip_trailing_commas(text: Column) -> Column:
-    return F.regexp_replace(text, _TRAILING_COMMAS, "")
+    """Drop all trailing commas, as Java's String.split drops trailing empty fields.
+
+    Only commas at the very end go: a line ending in ",\\r" keeps them before the carriage return.
+    """
+    return F.rtrim(text, F.lit(","))
 
 
 def split_fields(text: Column) -> Column:
@@ -43,12 +42,20 @@ def split_fields(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """INT from text such as ``' 31'`` or ``'-1'``; null for ``'25.5'``, ``'abc'`` or overflow."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    """INT from text such as ``' 31'`` or ``'-1'``; null for ``'25.5'``, ``'abc'`` or overflow.
+
+    Spark's cast to INT accepts exactly an optional sign and ASCII digits with surrounding white
+    space, so no pattern check is needed.
+    """
+    return text.try_cast("int")
 
 
 def parse_price(text: Column) -> Column:
-    """DECIMAL(18,2) rounded half-up; null when not a finite number or over 16 integer digits."""
+    """DECIMAL(18,2) rounded half-up; null when not a finite number or over 16 integer digits.
+
+    The pattern keeps the number to ASCII digits: the decimal cast alone would also read other
+    scripts' digits.
+    """
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(PRICE_TYPE))
 
 

@@ -18,18 +18,18 @@ from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import work_dir
 from cartflow.sinks.tables import write_table
-from cartflow.sources.tables import read_table
+from cartflow.sources.tables import read_table, spread_small_input
 
 
 # ----------------------------------------------------------------------------- inputs
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "topic_records", TOPIC_RECORD)
+    return spread_small_input(read_table(spark, root, "topic_records", TOPIC_RECORD), "kafka_partition", "kafka_offset")
 
 
 def spool_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "spool_lines", SPOOL_LINE)
+    return spread_small_input(read_table(spark, root, "spool_lines", SPOOL_LINE), "file_name", "line_no")
 
 
 def topic_events(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import daily, events, windows
 from cartflow.operators.serving import long_form
+from cartflow.sources.tables import spread_small_input
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
 from cartflow.streaming.state import BASE_VERSION, KEY, STATE_COLUMNS, VersionedTable, merge_latest, merge_sums
 
@@ -105,7 +106,7 @@ class DailyTablesJob:
         ).select(*STATE_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events.rejected_topic_records(batch).write.mode("overwrite").parquet(
                 os.path.join(self.quarantine, f"batch={batch_id}")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events, windows
+from cartflow.sources.tables import spread_small_input
 from cartflow.streaming.state import BASE_VERSION, VersionedTable
 
 OPEN_WINDOWS = T.StructType(
@@ -107,7 +108,7 @@ class RankingFeedJob:
             )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             purchases = events.parse_topic_records(batch)
             counts = windows.assign_windows(

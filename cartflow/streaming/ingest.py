@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events
+from cartflow.sources.tables import spread_small_input
 
 
 class IngestJob:
@@ -29,16 +30,18 @@ class IngestJob:
         root: str,
         parse: Callable[[DataFrame], DataFrame],
         reject: Callable[[DataFrame], DataFrame],
+        keys: tuple[str, ...],
     ):
         self.spark = spark
         self.root = root
         self.parse = parse
         self.reject = reject
+        self.keys = keys
         self.events_path = os.path.join(root, "events")
         self.quarantine_path = os.path.join(root, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_small_input(batch, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.parse(batch).write.mode("overwrite").parquet(os.path.join(self.events_path, f"batch={batch_id}"))
             self.reject(batch).write.mode("overwrite").parquet(
@@ -66,11 +69,11 @@ class IngestJob:
 
 
 def topic_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.parse_topic_records, events.rejected_topic_records)
+    return IngestJob(spark, root, events.parse_topic_records, events.rejected_topic_records, events.TOPIC_KEY)
 
 
 def spool_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.parse_spool_lines, events.rejected_spool_lines)
+    return IngestJob(spark, root, events.parse_spool_lines, events.rejected_spool_lines, events.SPOOL_KEY)
 
 
 def topic_records_of_lines(lines: DataFrame) -> DataFrame:
