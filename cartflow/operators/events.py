@@ -58,9 +58,14 @@ def _typed_fields() -> list[Column]:
 
 
 def _split(lines: DataFrame, id_cols: tuple[str, ...], arrival: Column, text: Column) -> DataFrame:
-    return lines.select(
-        *id_cols, arrival.alias("arrival_ts"), text.alias(_TEXT)
-    ).withColumn(_PARTS, split_fields(F.col(_TEXT)))
+    """Lines with their decoded text and fields, each computed once per line.
+
+    The fields come out of a one-element ``explode``: a filter on them then stays above the
+    generator, so the optimizer cannot copy the split into the filter (and below an exchange)
+    and run it twice.
+    """
+    decoded = lines.select(*id_cols, arrival.alias("arrival_ts"), text.alias(_TEXT))
+    return decoded.select("*", F.explode(F.array(split_fields(F.col(_TEXT)))).alias(_PARTS))
 
 
 def _events(split: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:

@@ -112,14 +112,12 @@ def window_goods_ranking(events: DataFrame, k: int | None = 10, duration: str =
 def latest_window_values(windowed: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Each key's measures from the latest window it appears in, with that window_start.
 
-    This is what a replacing upsert of every window's value leaves in a keyed table. ``max`` of a
-    struct led by window_start picks the latest window; it is a built-in aggregate, so it is
-    combined partially before the shuffle.
+    This is what a replacing upsert of every window's value leaves in a keyed table. A key has one
+    row per window, so ``max_by`` over window_start is exact; it is a built-in aggregate with a
+    fixed-width buffer, so it runs as a hash aggregate combined partially before the shuffle.
     """
-    latest = F.max(F.struct("window_start", *measures)).alias("_latest")
-    return windowed.groupBy(*keys).agg(latest).select(
-        *keys, *[F.col(f"_latest.{m}").alias(m) for m in measures], F.col("_latest.window_start").alias("window_start")
-    )
+    aggs = [F.max_by(m, "window_start").alias(m) for m in measures]
+    return windowed.groupBy(*keys).agg(*aggs, F.max("window_start").alias("window_start"))
 
 
 def running_totals(windowed: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

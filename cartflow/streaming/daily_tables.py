@@ -95,9 +95,8 @@ class DailyTablesJob:
         source = events_df if self.mode == "running" else windows.assign_windows(events_df, self.duration)
         totals = daily.daily_totals(source, self.tables, extra)
         if self.mode == "latest":
-            latest = F.max(F.struct("window_start", "value")).alias("_l")
-            totals = totals.groupBy(*KEY).agg(latest).select(
-                *KEY, F.col("_l.window_start").alias("window_start"), F.col("_l.value").alias("value")
+            totals = totals.groupBy(*KEY).agg(
+                F.max("window_start").alias("window_start"), F.max_by("value", "window_start").alias("value")
             )
         if self.mode == "running":
             totals = totals.withColumn("window_start", F.lit(None).cast("timestamp"))
