@@ -120,6 +120,39 @@ def rejected_spool_lines(lines: DataFrame) -> DataFrame:
     return _rejects(_split_spool(lines), SPOOL_KEY)
 
 
+def _classified(split: DataFrame, source: str, record: Column) -> DataFrame:
+    valid = F.coalesce(F.size(_PARTS) == FIELD_COUNT, F.lit(False))
+    n_fields = F.when(F.col(_PARTS).isNotNull(), F.size(_PARTS)).cast("int")
+    reason = F.when(F.col(_TEXT).isNull(), F.lit("null_value")).otherwise(F.lit("field_count"))
+    return split.select(
+        F.lit(source).alias("source"),
+        record.alias("record"),
+        "arrival_ts",
+        *[F.when(valid, c).alias(name) for c, name in zip(_typed_fields(), EVENT_FIELDS)],
+        F.when(~valid, F.col(_TEXT)).alias("line"),
+        F.when(~valid, n_fields).alias("n_fields"),
+        F.when(~valid, reason).alias("reason"),
+        F.when(valid, F.lit("event")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
+def classify_topic_records(records: DataFrame) -> DataFrame:
+    """Every record once, as an event or as a rejected line, from a single parse.
+
+    Columns: source, record ('<partition>:<offset>'), arrival_ts, the typed event fields (null for
+    rejected lines), line, n_fields and reason (null for events), and status 'event' or 'rejected'.
+    Writing this partitioned by status gives the event table and its quarantine in one pass.
+    """
+    record = F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+    return _classified(_split_topic(records), "topic", record)
+
+
+def classify_spool_lines(lines: DataFrame) -> DataFrame:
+    """As classify_topic_records for log-file lines; record is '<file_name>:<line_no>'."""
+    record = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+    return _classified(_split_spool(lines), "spool", record)
+
+
 def is_exact_purchase(behavior: Column) -> Column:
     """The purchase test of product unit counts: behaviour equals 'buy', case and spaces included."""
     return behavior == F.lit("buy")

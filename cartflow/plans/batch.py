@@ -309,28 +309,19 @@ def compact_store_revenue(spark: SparkSession, root: str, out_root: str | None =
 def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the six daily tables from topic records and log files together.
 
-    Rejected lines of both sources are written to a quarantine table next to the rebuilt tables.
-    The long form (table_name, event_date, dim, value) is written once, partitioned by table, and
-    each serving table is a partition of it.
+    Every record and line is parsed once and written to ``ingested``, partitioned by status: the
+    ``status=event`` part is the typed event table, ``status=rejected`` the quarantine. The totals
+    then read only the event part, and only the five columns they use. The six tables are written in
+    long form (table_name, event_date, dim, value), partitioned by table.
     """
     target = out_root or work_dir(spark, "backfill")
-    topic = topic_records(spark, root)
-    lines = spool_lines(spark, root)
-    cols = ["arrival_ts", "event_date", "goods_id", "store_id", "behavior", "price"]
-    combined = events.parse_topic_records(topic).select(*cols).unionByName(
-        events.parse_spool_lines(lines).select(*cols)
+    ingested_path = f"{target}/ingested"
+    classified = events.classify_topic_records(topic_records(spark, root)).unionByName(
+        events.classify_spool_lines(spool_lines(spark, root))
     )
-    quarantine = (
-        events.rejected_topic_records(topic)
-        .select(F.lit("topic").alias("source"), F.concat_ws(":", "kafka_partition", "kafka_offset").alias("record"), "line", "n_fields", "reason")
-        .unionByName(
-            events.rejected_spool_lines(lines).select(
-                F.lit("spool").alias("source"), F.concat_ws(":", "file_name", "line_no").alias("record"), "line", "n_fields", "reason"
-            )
-        )
-    )
-    write_table(quarantine, target, "quarantine")
-    totals = daily.daily_totals(combined)
+    classified.write.mode("overwrite").partitionBy("status").parquet(ingested_path)
+    ingested = spark.read.schema(classified.schema).parquet(ingested_path)
+    totals = daily.daily_totals(ingested.where(F.col("status") == "event"))
     totals.write.mode("overwrite").partitionBy("table_name").parquet(f"{target}/daily_tables")
     return spark.read.schema(totals.schema).parquet(f"{target}/daily_tables").select(
         "table_name", "event_date", "dim", "value"

@@ -43,14 +43,14 @@ def read_log_dir(
 ) -> DataFrame:
     """Lines of the log files under ``path`` as (file_name, line_no, line, file_mtime)."""
     if not streaming:
-        files = spark.read.option("wholetext", "true").option("pathGlobFilter", glob).text(path)
+        files = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
         return _lines(files)
-    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return _lines(reader.text(path))
+    return _lines(reader.text(path, wholetext=True))
 
 
 def spool_line_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
