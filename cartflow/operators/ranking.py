@@ -22,8 +22,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     partition counts and the numbered rows come from the same materialisation, even if executors
     are lost and partitions are recomputed.
     """
+    # Rows equal in every sort column would all fall into one range partition; the row id as last
+    # sort key spreads such ties, whose order among themselves does not matter.
     sorted_rows = (
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, "_tie")
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
