@@ -24,7 +24,7 @@ from cartflow.streaming.daily_tables import DailyTablesJob, table_from_state
 from cartflow.streaming.feed import RankingFeedJob
 from cartflow.streaming.ingest import PublishJob, spool_ingest, topic_ingest
 from cartflow.streaming.on_close import read_window_totals, start_window_totals
-from cartflow.streaming.state import VersionedTable
+from cartflow.streaming.state import DailyState
 
 
 def topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,14 +88,16 @@ class DashboardRefresh:
 
     def __init__(self, root: str):
         self.root = root
+        self.latest: int | None = None
 
     def path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"v={batch_id}")
 
-    def __call__(self, state: VersionedTable, batch_id: int) -> None:
-        snapshot = state.read(batch_id)
+    def __call__(self, state: DailyState, batch_id: int) -> None:
+        snapshot = state.read()
         tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
         dashboard.write_document(dashboard.dashboard_document(tables), self.path(batch_id))
+        self.latest = batch_id
 
 
 def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -105,12 +107,11 @@ def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     job = DailyTablesJob(spark, folder, daily.ALL_TABLES, "running", after_batch=refresh)
     job.initialise(serving_tables(spark, root))
     _await(job.start(topic(spark, root)))
-    version = job.state.latest_version()
-    tables = {name: table_from_state(job.state.read(version), name) for name in daily.ALL_TABLES}
-    schema = dashboard.dashboard_document(tables).schema
-    if version < 0:
-        return dashboard.dashboard_document(tables)
-    return spark.read.schema(schema).json(refresh.path(version))
+    tables = {name: table_from_state(job.state.read(), name) for name in daily.ALL_TABLES}
+    document = dashboard.dashboard_document(tables)
+    if refresh.latest is None:
+        return document
+    return spark.read.schema(document.schema).json(refresh.path(refresh.latest))
 
 
 def _event_schema(keys: list[tuple[str, T.DataType]]) -> T.StructType:

@@ -19,7 +19,6 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +27,7 @@ from cartflow.operators import daily, events, windows
 from cartflow.operators.serving import long_form
 from cartflow.sources.tables import spread_small_input
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
-from cartflow.streaming.state import BASE_VERSION, KEY, STATE_COLUMNS, VersionedTable, merge_latest, merge_sums
+from cartflow.streaming.state import KEY, STATE_COLUMNS, DailyState, merge_latest, merge_sums
 
 MODES = ("latest", "running", "append")
 
@@ -42,6 +41,7 @@ def state_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.lit(None).cast("timestamp").alias("window_start"),
         "value",
         F.lit(None).cast(MONEY_SUM_TYPE).alias("exact"),
+        F.lit(None).cast("long").alias("batch_id"),
     )
 
 
@@ -69,7 +69,7 @@ class DailyTablesJob:
         tables: Sequence[str],
         mode: str = "latest",
         duration: str = windows.WINDOW,
-        after_batch: Callable[[VersionedTable, int], None] | None = None,
+        after_batch: Callable[[DailyState, int], None] | None = None,
     ):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
@@ -79,15 +79,13 @@ class DailyTablesJob:
         self.mode = mode
         self.duration = duration
         self.after_batch = after_batch
-        self.state = VersionedTable(spark, os.path.join(root, "state"))
+        self.state = DailyState(spark, os.path.join(root, "state"))
         self.quarantine = os.path.join(root, "quarantine")
 
     def initialise(self, given: Mapping[str, DataFrame]) -> None:
         """Write the starting state once; a restarted job keeps the state it has."""
-        try:
-            self.state.latest_version()
-        except AnalysisException:
-            self.state.write(state_from_tables({n: given[n] for n in self.tables}), BASE_VERSION)
+        if not self.state.exists():
+            self.state.initialise(state_from_tables({n: given[n] for n in self.tables}))
 
     def batch_rows(self, events_df: DataFrame) -> DataFrame:
         """The batch's contribution in state form, for the job's mode."""
@@ -101,25 +99,34 @@ class DailyTablesJob:
         if self.mode == "running":
             totals = totals.withColumn("window_start", F.lit(None).cast("timestamp"))
         return totals.select(
-            *KEY, "window_start", F.col("value").cast("double").alias("value"), F.col("value").alias("exact")
+            *KEY,
+            "window_start",
+            F.col("value").cast("double").alias("value"),
+            F.col("value").alias("exact"),
+            F.lit(None).cast("long").alias("batch_id"),
         ).select(*STATE_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = None
         try:
             events.rejected_topic_records(batch).write.mode("overwrite").parquet(
                 os.path.join(self.quarantine, f"batch={batch_id}")
             )
-            rows = self.batch_rows(events.parse_topic_records(batch))
-            prev = self.state.read(batch_id - 1)
-            if self.mode == "latest":
-                merged = merge_latest(prev, rows)
-            elif self.mode == "running":
-                merged = merge_sums(prev, rows, KEY)
-            else:
-                merged = merge_sums(prev, rows, KEY + ["window_start"])
-            self.state.write(merged, batch_id)
+            rows = self.batch_rows(events.parse_topic_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            days = self.state.touched_days(rows)
+            if days:
+                prev = self.state.read(days)
+                if self.mode == "latest":
+                    merged = merge_latest(prev, rows, batch_id)
+                elif self.mode == "running":
+                    merged = merge_sums(prev, rows, KEY, batch_id)
+                else:
+                    merged = merge_sums(prev, rows, KEY + ["window_start"], batch_id)
+                self.state.overwrite_days(merged)
         finally:
+            if rows is not None:
+                rows.unpersist()
             batch.unpersist()
         if self.after_batch is not None:
             self.after_batch(self.state, batch_id)
@@ -134,4 +141,4 @@ class DailyTablesJob:
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.state.latest()
+        return self.state.read()

@@ -1,21 +1,24 @@
-"""Versioned table state for streaming jobs that update keyed Parquet tables.
+"""Table state for streaming jobs that update keyed Parquet tables.
 
-Parquet has no in-place update, and a micro-batch can be run again after a failure. Each micro-batch
-therefore writes the whole new state as version ``v=<batch_id>``, computed only from version
-``batch_id - 1`` and the batch's own rows. Running a batch again rewrites the same version with the
-same content, so every batch counts exactly once, across restarts too. A small pointer records the
-newest complete version for readers; it is written after the version, so readers never see a
-half-written state.
+``DailyState`` holds the daily tables of a stream in long form (table_name, event_date, dim,
+window_start, value, exact, batch_id), partitioned by day. A micro-batch reads only the days its
+events touch, merges its rows into them and overwrites just those day partitions, so the work per
+batch follows the batch, not the age of the table. Each row records the batch that last changed
+it: when a batch runs again after a failure, rows it already changed are left as they are, so
+every batch counts exactly once even if some of its partitions were written before the failure.
 
-The state is kept in long form (table_name, event_date, dim, window_start, value, exact): value is
-what the serving table shows (DOUBLE), exact is the exact running measure of rows the stream wrote
+value is what the serving table shows (DOUBLE), exact the exact measure of rows the stream wrote
 (null for rows it has not touched), window_start the window a row's value comes from.
+
+``VersionedTable`` keeps small state (open windows of the ranking feed) as whole versions
+``v=<batch_id>``, each computed from the previous one.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +33,10 @@ STATE = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("exact", MONEY_SUM_TYPE),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
+STORED = T.StructType(STATE.fields + [T.StructField("day", T.StringType())])
 STATE_COLUMNS = [f.name for f in STATE.fields]
 KEY = ["table_name", "event_date", "dim"]
 BASE_VERSION = -1
@@ -65,12 +70,44 @@ class VersionedTable:
         return self.read(self.latest_version())
 
 
-def _same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def day_of(event_date: Column) -> Column:
+    """Partition of a date key: the date itself when it is written yyyy-MM-dd, else 'other'."""
+    return F.when(event_date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), event_date).otherwise(F.lit("other"))
+
+
+class DailyState:
+    """Long-form daily tables partitioned by day; batches overwrite only the days they touch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = root
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.schema(STORED).parquet(self.path)
+            return True
+        except AnalysisException:
+            return False
+
+    def initialise(self, rows: DataFrame) -> None:
+        rows.select(*STATE_COLUMNS).withColumn("day", day_of(F.col("event_date"))).write.mode(
+            "overwrite"
+        ).partitionBy("day").parquet(self.path)
+
+    def read(self, days: list[str] | None = None) -> DataFrame:
+        df = self.spark.read.schema(STORED).parquet(self.path)
+        if days is not None:
+            df = df.where(F.col("day").isin(days))
+        return df.select(*STATE_COLUMNS)
+
+    def touched_days(self, rows: DataFrame) -> list[str]:
+        """The day partitions of a batch's rows; a handful per batch, as events are recent."""
+        return [r.day for r in rows.select(day_of(F.col("event_date")).alias("day")).distinct().collect()]
+
+    def overwrite_days(self, rows: DataFrame) -> None:
+        rows.select(*STATE_COLUMNS).withColumn("day", day_of(F.col("event_date"))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("day").parquet(self.path)
 
 
 def _untouched(prev: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -82,14 +119,15 @@ def _untouched(prev: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return prev.join(touched, cond, "left_anti")
 
 
-def merge_latest(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
+def merge_latest(prev: DataFrame, batch_latest: DataFrame, batch_id: int) -> DataFrame:
     """Fold a batch's latest-window values into the state; the newest window of a key wins.
 
     ``batch_latest`` has one row per key: the latest window of the key in this batch and the
     measure of that window within the batch. A newer window replaces the stored value, the same
     window adds to it (the window spans micro-batches), an older one leaves it. This keeps, for
     every key, the measure of its latest window over everything read so far, whatever the batch
-    boundaries and whatever order arrival times come in.
+    boundaries and whatever order arrival times come in. Rows already changed by this batch id
+    (a replay) are kept as they are.
     """
     b = batch_latest.select(*[F.col(c).alias(f"b_{c}") for c in ("table_name", "event_date", "dim", "window_start", "exact")])
     p = prev.alias("p")
@@ -99,11 +137,13 @@ def merge_latest(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
         & p["dim"].eqNullSafe(b["b_dim"])
     )
     joined = b.join(p, cond, "left")
-    newer = p["window_start"].isNull() | (b["b_window_start"] > p["window_start"])
-    same = b["b_window_start"] == p["window_start"]
+    done = F.coalesce(p["batch_id"] == F.lit(batch_id), F.lit(False))
+    newer = ~done & (p["window_start"].isNull() | (b["b_window_start"] > p["window_start"]))
+    same = ~done & (b["b_window_start"] == p["window_start"])
     exact = F.when(newer, b["b_exact"]).when(same, p["exact"] + b["b_exact"]).otherwise(p["exact"])
     value = F.when(newer | same, exact.cast("double")).otherwise(p["value"])
     window = F.when(newer, b["b_window_start"]).otherwise(p["window_start"])
+    marker = F.when(newer | same, F.lit(batch_id)).otherwise(p["batch_id"])
     updated = joined.select(
         b["b_table_name"].alias("table_name"),
         b["b_event_date"].alias("event_date"),
@@ -111,24 +151,29 @@ def merge_latest(prev: DataFrame, batch_latest: DataFrame) -> DataFrame:
         window.alias("window_start"),
         value.alias("value"),
         exact.cast(MONEY_SUM_TYPE).alias("exact"),
+        marker.cast("long").alias("batch_id"),
     )
     return _untouched(prev, batch_latest, KEY).select(*STATE_COLUMNS).unionByName(updated)
 
 
-def merge_sums(prev: DataFrame, batch_sums: DataFrame, keys: list[str]) -> DataFrame:
+def merge_sums(prev: DataFrame, batch_sums: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     """Add a batch's sums to the running totals of ``keys``; other stored rows of a key are replaced.
 
     Rows the stream wrote before hold the exact running total; stored rows it has not written
-    (exact is null) are replaced by the stream's row, as a keyed upsert does.
+    (exact is null) are replaced by the stream's row, as a keyed upsert does. A row already
+    changed by this batch id (a replay) is kept as it is.
     """
-    b = batch_sums.select(*[F.col(c).alias(f"b_{c}") for c in STATE_COLUMNS])
+    b = batch_sums.select(*[F.col(c).alias(f"b_{c}") for c in STATE_COLUMNS if c != "batch_id"])
     running = prev.where(F.col("exact").isNotNull())
     cond = None
     for k in keys:
         c = running[k].eqNullSafe(b[f"b_{k}"])
         cond = c if cond is None else cond & c
     joined = b.join(running, cond, "left")
-    exact = (F.coalesce(running["exact"], F.lit(0)) + b["b_exact"]).cast(MONEY_SUM_TYPE)
+    done = F.coalesce(running["batch_id"] == F.lit(batch_id), F.lit(False))
+    exact = F.when(done, running["exact"]).otherwise(
+        F.coalesce(running["exact"], F.lit(0)) + b["b_exact"]
+    ).cast(MONEY_SUM_TYPE)
     updated = joined.select(
         b["b_table_name"].alias("table_name"),
         b["b_event_date"].alias("event_date"),
@@ -136,5 +181,6 @@ def merge_sums(prev: DataFrame, batch_sums: DataFrame, keys: list[str]) -> DataF
         b["b_window_start"].alias("window_start"),
         exact.cast("double").alias("value"),
         exact.alias("exact"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
     )
     return _untouched(prev, batch_sums, keys).select(*STATE_COLUMNS).unionByName(updated)
