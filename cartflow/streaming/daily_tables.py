@@ -114,16 +114,16 @@ class DailyTablesJob:
                 os.path.join(self.quarantine, f"batch={batch_id}")
             )
             rows = self.batch_rows(events.parse_topic_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-            days = self.state.touched_days(rows)
-            if days:
-                prev = self.state.read(days)
+            months = self.state.touched_months(rows)
+            if months:
+                prev = self.state.read(months)
                 if self.mode == "latest":
                     merged = merge_latest(prev, rows, batch_id)
                 elif self.mode == "running":
                     merged = merge_sums(prev, rows, KEY, batch_id)
                 else:
                     merged = merge_sums(prev, rows, KEY + ["window_start"], batch_id)
-                self.state.overwrite_days(merged)
+                self.state.overwrite_months(merged)
         finally:
             if rows is not None:
                 rows.unpersist()

@@ -1,9 +1,9 @@
 """Table state for streaming jobs that update keyed Parquet tables.
 
 ``DailyState`` holds the daily tables of a stream in long form (table_name, event_date, dim,
-window_start, value, exact, batch_id), partitioned by day. A micro-batch reads only the days its
-events touch, merges its rows into them and overwrites just those day partitions, so the work per
-batch follows the batch, not the age of the table. Each row records the batch that last changed
+window_start, value, exact, batch_id), partitioned by month of the event date. A micro-batch reads
+only the months its events touch, merges its rows into them and overwrites just those partitions,
+so the work per batch follows the batch, not the age of the table. Each row records the batch that last changed
 it: when a batch runs again after a failure, rows it already changed are left as they are, so
 every batch counts exactly once even if some of its partitions were written before the failure.
 
@@ -36,7 +36,7 @@ STATE = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-STORED = T.StructType(STATE.fields + [T.StructField("day", T.StringType())])
+STORED = T.StructType(STATE.fields + [T.StructField("month", T.StringType())])
 STATE_COLUMNS = [f.name for f in STATE.fields]
 KEY = ["table_name", "event_date", "dim"]
 BASE_VERSION = -1
@@ -70,13 +70,18 @@ class VersionedTable:
         return self.read(self.latest_version())
 
 
-def day_of(event_date: Column) -> Column:
-    """Partition of a date key: the date itself when it is written yyyy-MM-dd, else 'other'."""
-    return F.when(event_date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), event_date).otherwise(F.lit("other"))
+def month_of(event_date: Column) -> Column:
+    """Partition of a date key: its month 'yyyy-MM' when written yyyy-MM-dd, else 'other'.
+
+    Months keep the partitions few and large; a batch of recent events touches one or two.
+    """
+    return F.when(event_date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(event_date, 1, 7)).otherwise(
+        F.lit("other")
+    )
 
 
 class DailyState:
-    """Long-form daily tables partitioned by day; batches overwrite only the days they touch."""
+    """Long-form daily tables partitioned by month; batches overwrite only the months they touch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -89,25 +94,29 @@ class DailyState:
         except AnalysisException:
             return False
 
+    @staticmethod
+    def _by_month(rows: DataFrame) -> DataFrame:
+        # One task per month partition writes its file, instead of every task writing a small file
+        # into every month it holds. A month holds one row per key and date, not per event.
+        return rows.select(*STATE_COLUMNS).withColumn("month", month_of(F.col("event_date"))).repartition("month")
+
     def initialise(self, rows: DataFrame) -> None:
-        rows.select(*STATE_COLUMNS).withColumn("day", day_of(F.col("event_date"))).write.mode(
-            "overwrite"
-        ).partitionBy("day").parquet(self.path)
+        self._by_month(rows).write.mode("overwrite").partitionBy("month").parquet(self.path)
 
-    def read(self, days: list[str] | None = None) -> DataFrame:
+    def read(self, months: list[str] | None = None) -> DataFrame:
         df = self.spark.read.schema(STORED).parquet(self.path)
-        if days is not None:
-            df = df.where(F.col("day").isin(days))
+        if months is not None:
+            df = df.where(F.col("month").isin(months))
         return df.select(*STATE_COLUMNS)
 
-    def touched_days(self, rows: DataFrame) -> list[str]:
-        """The day partitions of a batch's rows; a handful per batch, as events are recent."""
-        return [r.day for r in rows.select(day_of(F.col("event_date")).alias("day")).distinct().collect()]
+    def touched_months(self, rows: DataFrame) -> list[str]:
+        """The month partitions of a batch's rows; one or two per batch, as events are recent."""
+        return [r.month for r in rows.select(month_of(F.col("event_date")).alias("month")).distinct().collect()]
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        rows.select(*STATE_COLUMNS).withColumn("day", day_of(F.col("event_date"))).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day").parquet(self.path)
+    def overwrite_months(self, rows: DataFrame) -> None:
+        self._by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month"
+        ).parquet(self.path)
 
 
 def _untouched(prev: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
