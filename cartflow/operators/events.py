@@ -68,17 +68,32 @@ def _split(lines: DataFrame, id_cols: tuple[str, ...], arrival: Column, text: Co
     return decoded.select("*", F.explode(F.array(split_fields(F.col(_TEXT)))).alias(_PARTS))
 
 
-def _events(split: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:
-    return split.where(F.size(_PARTS) == FIELD_COUNT).select(*id_cols, "arrival_ts", *_typed_fields())
+def _date_ok(strict_dates: bool) -> Column:
+    """With strict dates, the date field must be a real calendar date written yyyy-MM-dd."""
+    if not strict_dates:
+        return F.lit(True)
+    date = _field("event_date")
+    return F.coalesce(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
-def _rejects(split: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:
+def _events(split: DataFrame, id_cols: tuple[str, ...], strict_dates: bool = False) -> DataFrame:
+    valid = (F.size(_PARTS) == FIELD_COUNT) & _date_ok(strict_dates)
+    return split.where(valid).select(*id_cols, "arrival_ts", *_typed_fields())
+
+
+def _rejects(split: DataFrame, id_cols: tuple[str, ...], strict_dates: bool = False) -> DataFrame:
     n_fields = F.size(_PARTS)
-    return split.where(F.col(_PARTS).isNull() | (n_fields != FIELD_COUNT)).select(
+    counted = F.col(_PARTS).isNotNull() & (n_fields == FIELD_COUNT)
+    reason = (
+        F.when(F.col(_TEXT).isNull(), F.lit("null_value"))
+        .when(~counted, F.lit("field_count"))
+        .otherwise(F.lit("bad_date"))
+    )
+    return split.where(~F.coalesce(counted & _date_ok(strict_dates), F.lit(False))).select(
         *id_cols,
         F.col(_TEXT).alias("line"),
         F.when(F.col(_PARTS).isNotNull(), n_fields).cast("int").alias("n_fields"),
-        F.when(F.col(_TEXT).isNull(), F.lit("null_value")).otherwise(F.lit("field_count")).alias("reason"),
+        reason.alias("reason"),
     )
 
 
@@ -92,32 +107,37 @@ def _split_spool(lines: DataFrame) -> DataFrame:
     return _split(lines, SPOOL_KEY, F.col("file_mtime"), text)
 
 
-def parse_topic_records(records: DataFrame) -> DataFrame:
+def parse_topic_records(records: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Typed events from topic records (kafka_partition, kafka_offset, kafka_ts, value).
 
     The value is decoded as UTF-8 with invalid bytes replaced, arrival_ts is the record time.
-    Tombstones (null values) and lines without eleven fields give no row.
+    Tombstones (null values) and lines without eleven fields give no row. With ``strict_dates``
+    a line whose date is not a calendar date written yyyy-MM-dd (a header, '2026/09/04',
+    '2026-9-4', a trailing space) is rejected too, which keeps junk out of date partitions.
     """
-    return _events(_split_topic(records), TOPIC_KEY)
+    return _events(_split_topic(records), TOPIC_KEY, strict_dates)
 
 
-def rejected_topic_records(records: DataFrame) -> DataFrame:
-    """Quarantine side of parse_topic_records: (kafka_partition, kafka_offset, line, n_fields, reason)."""
-    return _rejects(_split_topic(records), TOPIC_KEY)
+def rejected_topic_records(records: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Quarantine side of parse_topic_records: (kafka_partition, kafka_offset, line, n_fields, reason).
+
+    reason is 'null_value', 'field_count' or, with ``strict_dates``, 'bad_date'.
+    """
+    return _rejects(_split_topic(records), TOPIC_KEY, strict_dates)
 
 
-def parse_spool_lines(lines: DataFrame) -> DataFrame:
+def parse_spool_lines(lines: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Typed events from log-file lines (file_name, line_no, line, file_mtime).
 
     One trailing carriage return is removed from every line and a byte-order mark from the first
     line of a file, as a text reader does; arrival_ts is the file's modification time.
     """
-    return _events(_split_spool(lines), SPOOL_KEY)
+    return _events(_split_spool(lines), SPOOL_KEY, strict_dates)
 
 
-def rejected_spool_lines(lines: DataFrame) -> DataFrame:
+def rejected_spool_lines(lines: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Quarantine side of parse_spool_lines: (file_name, line_no, line, n_fields, reason)."""
-    return _rejects(_split_spool(lines), SPOOL_KEY)
+    return _rejects(_split_spool(lines), SPOOL_KEY, strict_dates)
 
 
 def _classified(split: DataFrame, source: str, record: Column) -> DataFrame:

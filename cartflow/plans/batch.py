@@ -11,13 +11,15 @@ columns. The operators are the same either way.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import work_dir
-from cartflow.sinks.tables import write_table
+from cartflow.sinks.tables import replace_table, write_table
 from cartflow.sources.tables import read_table, spread_small_input
 
 
@@ -270,10 +272,18 @@ def _merge_job(spark: SparkSession, root: str, name: str, new: DataFrame, out_ro
     stored = daily_table(spark, root, name)
     merged = daily.upsert(stored, new.select(*keys, F.col(measure).cast("double").alias(measure)), keys)
     target = out_root or work_dir(spark, "tables")
-    write_table(merged, target, name)
+    _write(merged, root, target, name)
     return daily_table(spark, target, name)
 
 
+def _write(df: DataFrame, root: str, target: str, name: str) -> None:
+    """Write table ``name`` under ``target``; over its own source it is replaced safely."""
+    if os.path.abspath(target) == os.path.abspath(root):
+        replace_table(df, target, name)
+    else:
+        write_table(df, target, name)
+
+
 def upsert_daily_goods(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return _merge_job(spark, root, "daily_goods", running_daily_goods(spark, root), out_root)
 
@@ -302,7 +312,7 @@ def upsert_daily_revenue_visits(spark: SparkSession, root: str, out_root: str |
 def compact_store_revenue(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     compacted = daily.compact_store_revenue(daily_table(spark, root, "daily_store_revenue"))
     target = out_root or work_dir(spark, "tables")
-    write_table(compacted, target, "daily_store_revenue")
+    _write(compacted, root, target, "daily_store_revenue")
     return daily_table(spark, target, "daily_store_revenue")
 
 

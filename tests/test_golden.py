@@ -317,3 +317,31 @@ def test_upsert_replaces_and_is_idempotent(spark):
     expected = [("2026-07-04", "g1", 7.0), ("2026-07-05", "g2", None), ("2026-07-06", "g3", 1.0), ("2026/07/04", "g1", 1.0)]
     assert sorted(map(tuple, once.collect()), key=str) == sorted(expected, key=str)
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_collated_keys_fold_like_the_serving_database(spark):
+    from cartflow.functions.keys import collate_keys
+
+    behavior = _table(spark, "daily_behavior", [("d", "buy", 1.0), ("d", "BUY", 2.0), ("d", "buy ", 3.0), ("d", "pv", 5.0)])
+    exact = {r.behavior: r.events for r in serving.behavior_totals(behavior).collect()}
+    assert exact == {"buy": 1, "BUY": 2, "buy ": 3, "pv": 5}
+    folded = {r.behavior.lower().strip(): r.events for r in serving.behavior_totals(collate_keys(behavior, ["behavior"])).collect()}
+    assert folded == {"buy": 6, "pv": 5}
+
+
+def test_strict_dates_reject_odd_spellings(spark):
+    lines = [BASE, BASE.replace("2024-03-01", "2024/03/01"), BASE.replace("2024-03-01", "2024-3-1"),
+             BASE.replace("2024-03-01", "2024-02-30"), BASE + " "]
+    recs = records(spark, lines)
+    assert [r.kafka_offset for r in events.parse_topic_records(recs, strict_dates=True).collect()] == [0]
+    rejected = events.rejected_topic_records(recs, strict_dates=True).collect()
+    assert sorted((r.kafka_offset, r.reason) for r in rejected) == [(1, "bad_date"), (2, "bad_date"), (3, "bad_date"), (4, "bad_date")]
+    assert events.parse_topic_records(recs).count() == 5
+
+
+def test_published_records_are_raw_lines_without_key(spark):
+    from cartflow.sinks.topic import event_records
+
+    parsed = events.parse_topic_records(records(spark, [BASE]))
+    row = event_records(parsed).first()
+    assert row.key is None and bytes(row.value).decode() == BASE
