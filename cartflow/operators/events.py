@@ -140,13 +140,12 @@ def rejected_spool_lines(lines: DataFrame, strict_dates: bool = False) -> DataFr
     return _rejects(_split_spool(lines), SPOOL_KEY, strict_dates)
 
 
-def _classified(split: DataFrame, source: str, record: Column) -> DataFrame:
+def _classified(split: DataFrame, ids: list[Column]) -> DataFrame:
     valid = F.coalesce(F.size(_PARTS) == FIELD_COUNT, F.lit(False))
     n_fields = F.when(F.col(_PARTS).isNotNull(), F.size(_PARTS)).cast("int")
     reason = F.when(F.col(_TEXT).isNull(), F.lit("null_value")).otherwise(F.lit("field_count"))
     return split.select(
-        F.lit(source).alias("source"),
-        record.alias("record"),
+        *ids,
         "arrival_ts",
         *[F.when(valid, c).alias(name) for c, name in zip(_typed_fields(), EVENT_FIELDS)],
         F.when(~valid, F.col(_TEXT)).alias("line"),
@@ -156,21 +155,41 @@ def _classified(split: DataFrame, source: str, record: Column) -> DataFrame:
     )
 
 
-def classify_topic_records(records: DataFrame) -> DataFrame:
+def classify_topic_records(records: DataFrame, tagged: bool = False) -> DataFrame:
     """Every record once, as an event or as a rejected line, from a single parse.
 
-    Columns: source, record ('<partition>:<offset>'), arrival_ts, the typed event fields (null for
-    rejected lines), line, n_fields and reason (null for events), and status 'event' or 'rejected'.
-    Writing this partitioned by status gives the event table and its quarantine in one pass.
+    Columns: the record's identity, arrival_ts, the typed event fields (null for rejected lines),
+    line, n_fields and reason (null for events), and status 'event' or 'rejected'. The identity is
+    (kafka_partition, kafka_offset), or with ``tagged`` (source 'topic', record
+    '<partition>:<offset>') so that topic and log-file lines can share one table. Writing this
+    partitioned by status gives the event table and its quarantine in one pass.
     """
-    record = F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
-    return _classified(_split_topic(records), "topic", record)
+    if tagged:
+        record = F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+        ids = [F.lit("topic").alias("source"), record.alias("record")]
+    else:
+        ids = [F.col(c) for c in TOPIC_KEY]
+    return _classified(_split_topic(records), ids)
 
 
-def classify_spool_lines(lines: DataFrame) -> DataFrame:
-    """As classify_topic_records for log-file lines; record is '<file_name>:<line_no>'."""
-    record = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-    return _classified(_split_spool(lines), "spool", record)
+def classify_spool_lines(lines: DataFrame, tagged: bool = False) -> DataFrame:
+    """As classify_topic_records for log-file lines; tagged records are '<file_name>:<line_no>'."""
+    if tagged:
+        record = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+        ids = [F.lit("spool").alias("source"), record.alias("record")]
+    else:
+        ids = [F.col(c) for c in SPOOL_KEY]
+    return _classified(_split_spool(lines), ids)
+
+
+def events_of(classified: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:
+    """The event rows of a classified frame, with the event columns."""
+    return classified.where(F.col("status") == "event").select(*id_cols, "arrival_ts", *EVENT_FIELDS)
+
+
+def rejects_of(classified: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:
+    """The quarantine rows of a classified frame: (ids, line, n_fields, reason)."""
+    return classified.where(F.col("status") == "rejected").select(*id_cols, "line", "n_fields", "reason")
 
 
 def is_exact_purchase(behavior: Column) -> Column:

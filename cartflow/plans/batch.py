@@ -326,8 +326,8 @@ def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None =
     """
     target = out_root or work_dir(spark, "backfill")
     ingested_path = f"{target}/ingested"
-    classified = events.classify_topic_records(topic_records(spark, root)).unionByName(
-        events.classify_spool_lines(spool_lines(spark, root))
+    classified = events.classify_topic_records(topic_records(spark, root), tagged=True).unionByName(
+        events.classify_spool_lines(spool_lines(spark, root), tagged=True)
     )
     classified.write.mode("overwrite").partitionBy("status").parquet(ingested_path)
     ingested = spark.read.schema(classified.schema).parquet(ingested_path)

@@ -107,13 +107,15 @@ class DailyTablesJob:
         ).select(*STATE_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
+        classified = events.classify_topic_records(spread_small_input(batch, *events.TOPIC_KEY)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         rows = None
         try:
-            events.rejected_topic_records(batch).write.mode("overwrite").parquet(
+            events.rejects_of(classified, events.TOPIC_KEY).write.mode("overwrite").parquet(
                 os.path.join(self.quarantine, f"batch={batch_id}")
             )
-            rows = self.batch_rows(events.parse_topic_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = self.batch_rows(events.events_of(classified, events.TOPIC_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
             months = self.state.touched_months(rows)
             if months:
                 prev = self.state.read(months)
@@ -127,7 +129,7 @@ class DailyTablesJob:
         finally:
             if rows is not None:
                 rows.unpersist()
-            batch.unpersist()
+            classified.unpersist()
         if self.after_batch is not None:
             self.after_batch(self.state, batch_id)
 

@@ -22,33 +22,37 @@ from cartflow.sources.tables import spread_small_input
 
 
 class IngestJob:
-    """foreachBatch handler writing parsed events and rejected lines of one source."""
+    """foreachBatch handler writing parsed events and rejected lines of one source.
+
+    Each micro-batch is parsed once into classified rows; the event part and the quarantine part
+    are written from them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        parse: Callable[[DataFrame], DataFrame],
-        reject: Callable[[DataFrame], DataFrame],
+        classify: Callable[[DataFrame], DataFrame],
         keys: tuple[str, ...],
     ):
         self.spark = spark
         self.root = root
-        self.parse = parse
-        self.reject = reject
+        self.classify = classify
         self.keys = keys
         self.events_path = os.path.join(root, "events")
         self.quarantine_path = os.path.join(root, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = self.classify(spread_small_input(batch, *self.keys)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.parse(batch).write.mode("overwrite").parquet(os.path.join(self.events_path, f"batch={batch_id}"))
-            self.reject(batch).write.mode("overwrite").parquet(
+            events.events_of(classified, self.keys).write.mode("overwrite").parquet(
+                os.path.join(self.events_path, f"batch={batch_id}")
+            )
+            events.rejects_of(classified, self.keys).write.mode("overwrite").parquet(
                 os.path.join(self.quarantine_path, f"batch={batch_id}")
             )
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -69,11 +73,11 @@ class IngestJob:
 
 
 def topic_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.parse_topic_records, events.rejected_topic_records, events.TOPIC_KEY)
+    return IngestJob(spark, root, events.classify_topic_records, events.TOPIC_KEY)
 
 
 def spool_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.parse_spool_lines, events.rejected_spool_lines, events.SPOOL_KEY)
+    return IngestJob(spark, root, events.classify_spool_lines, events.SPOOL_KEY)
 
 
 def topic_records_of_lines(lines: DataFrame) -> DataFrame:
