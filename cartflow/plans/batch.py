@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartflow.functions.numbers import percent
 from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import work_dir
@@ -61,6 +62,25 @@ def rejected_spool_lines(spark: SparkSession, root: str) -> DataFrame:
     return events.rejected_spool_lines(spool_lines(spark, root))
 
 
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality report: rejected lines per source and reason, and their share of the source.
+
+    Columns: source ('topic' or 'spool'), reason, lines (rejected lines), share (percent of all
+    lines of that source, half-up to 2 decimals). One parse and one small aggregation per source;
+    the totals come from the same aggregation, so no join is needed.
+    """
+    classified = events.classify_topic_records(topic_records(spark, root), tagged=True).unionByName(
+        events.classify_spool_lines(spool_lines(spark, root), tagged=True)
+    )
+    per_reason = classified.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("source"))
+    return (
+        per_reason.withColumn("_total", total)
+        .where(F.col("reason").isNotNull())
+        .select("source", "reason", "lines", percent(F.col("lines"), F.col("_total"), 2).alias("share"))
+    )
+
+
 def spool_events(spark: SparkSession, root: str) -> DataFrame:
     return events.parse_spool_lines(spool_lines(spark, root))
 

@@ -459,6 +459,30 @@ all_events AS (
 
 DAILY_TABLES_BACKFILL_SQL = _BOTH_SOURCES + "\n" + _RUNNING_LONG.replace("topic_events", "all_events")
 
+REJECTION_SUMMARY_SQL = (
+    "WITH "
+    + _TOPIC_TEXT
+    + ","
+    + _split("topic", _TOPIC_IDS, "kafka_ts")
+    + ","
+    + _SPOOL_TEXT
+    + ","
+    + _split("spool", _SPOOL_IDS, "file_mtime")
+    + f""",
+classified AS (
+  SELECT 'topic' AS source,
+         CASE WHEN line IS NULL THEN 'null_value' WHEN len(parts) <> 11 THEN 'field_count' END AS reason
+  FROM topic_split
+  UNION ALL
+  SELECT 'spool', CASE WHEN len(parts) <> 11 THEN 'field_count' END FROM spool_split
+),
+counted AS (
+  SELECT source, reason, count(*) AS lines, sum(count(*)) OVER (PARTITION BY source) AS total
+  FROM classified GROUP BY source, reason
+)
+SELECT source, reason, lines, {_pct('lines', 'total', 2)} AS share FROM counted WHERE reason IS NOT NULL"""
+)
+
 PUBLISH_SPOOL_LINES_SQL = "SELECT file_name, line_no, encode(line) AS value FROM spool_lines"
 
 REFERENCE_SQL = {
@@ -468,6 +492,7 @@ REFERENCE_SQL = {
     "ingest_spool_files": INGEST_SPOOL_EVENTS_SQL,
     "rejected_spool_lines": REJECTED_SPOOL_LINES_SQL,
     "publish_spool_lines": PUBLISH_SPOOL_LINES_SQL,
+    "rejection_summary": REJECTION_SUMMARY_SQL,
     "purchase_events_exact": PURCHASE_EVENTS_EXACT_SQL,
     "purchase_events_containing": PURCHASE_EVENTS_CONTAINING_SQL,
     "event_revenue_rows": EVENT_REVENUE_ROWS_SQL,
