@@ -35,7 +35,8 @@ OPEN_WINDOWS = T.StructType(
         T.StructField("units", T.LongType()),
     ]
 )
-WATERMARK = T.StructType([T.StructField("watermark", T.TimestampType())])
+# The watermark as microseconds since the epoch, so it never passes through a local time zone.
+WATERMARK = T.StructType([T.StructField("watermark", T.LongType())])
 
 
 def feed_line(window_end, goods_id, units):
@@ -115,13 +116,13 @@ class RankingFeedJob:
                 purchases.where(events.is_containing_purchase(F.col("behavior"))), self.duration
             ).groupBy("window_start", "window_end", "goods_id").agg(F.count(F.lit(1)).alias("units"))
             previous_mark = self.marks.read(batch_id - 1).first().watermark
-            seen = purchases.agg(F.max("arrival_ts").alias("m")).first().m
+            seen = purchases.agg(F.unix_micros(F.max("arrival_ts")).alias("m")).first().m
             mark = previous_mark
             if seen is not None:
-                candidate = seen - self.lateness
+                candidate = seen - self.lateness // dt.timedelta(microseconds=1)
                 mark = candidate if previous_mark is None or candidate > previous_mark else previous_mark
             if previous_mark is not None:
-                late = F.col("window_end") <= F.lit(previous_mark)
+                late = F.unix_micros("window_end") <= F.lit(previous_mark)
                 counts.where(late).write.mode("overwrite").parquet(os.path.join(self.late, f"batch={batch_id}"))
                 counts = counts.where(~late)
             merged = (
@@ -132,8 +133,8 @@ class RankingFeedJob:
             )
             merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             if mark is not None:
-                self._emit(merged.where(F.col("window_end") <= F.lit(mark)), f"batch={batch_id}")
-                still_open = merged.where(F.col("window_end") > F.lit(mark))
+                self._emit(merged.where(F.unix_micros("window_end") <= F.lit(mark)), f"batch={batch_id}")
+                still_open = merged.where(F.unix_micros("window_end") > F.lit(mark))
             else:
                 still_open = merged
             self.open.write(still_open, batch_id)
