@@ -153,7 +153,7 @@ def goods_ranking_feed(spark: SparkSession, root: str, k: int | None = None) ->
 
 
 def window_totals_on_close(spark: SparkSession, root: str) -> DataFrame:
-    """Behaviour counts per closed window, appended once each by a watermarked aggregation."""
+    """Per-window values of the six daily tables, appended once each when the window closes."""
     folder = work_dir(spark, "on-close")
     _await(start_window_totals(spark, topic(spark, root), folder))
     return read_window_totals(spark, folder)

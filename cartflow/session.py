@@ -12,13 +12,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC so that minute windows and dates do not shift with the host,
-# adaptive execution so shuffle partitions coalesce and skewed joins split at run time.
+# Settings every job relies on: UTC so that timestamps print the same on every host, adaptive
+# execution so shuffle partitions coalesce and skewed joins split at run time, and RocksDB for
+# streaming state so watermarked window state spills to disk instead of filling executor memory.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

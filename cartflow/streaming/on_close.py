@@ -1,5 +1,8 @@
 """Window totals emitted once, when their window closes, for sinks that can only append.
 
+Each of the daily tables' per-window values (behaviour counts, product units, store revenue and
+visits, date revenue and visits) is written once per window and key.
+
 Spark's own streaming aggregation keeps each window's counts in its state store; with a watermark on
 the arrival time, append mode writes a window exactly once, after the watermark has passed its end,
 and then drops its state, so the state stays bounded. The price is lateness: records arriving after
@@ -10,29 +13,35 @@ later records move the watermark past them. The file sink's own log makes the ou
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.operators import events
+from cartflow.operators import daily, events
 from cartflow.operators.windows import WINDOW
 
 
-def window_totals(records: DataFrame, duration: str = WINDOW, delay: str = "10 minutes") -> DataFrame:
-    """Per window, date and behaviour: the event count, final once the window has closed."""
+def window_totals(
+    records: DataFrame, duration: str = WINDOW, delay: str = "10 minutes", tables: Sequence[str] = daily.ALL_TABLES
+) -> DataFrame:
+    """Per window and daily-table key: the window's exact value, final once the window has closed.
+
+    Rows are (window_start, window_end, table_name, event_date, dim, value) for the requested
+    tables; an appending sink that stores them gets one row per window and key, as a keyless
+    store revenue table does.
+    """
     parsed = events.parse_topic_records(records).withWatermark("arrival_ts", delay)
-    w = F.window("arrival_ts", duration)
-    return (
-        parsed.groupBy(w.alias("w"), "event_date", "behavior")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "event_date",
-            "behavior",
-            "events",
-        )
+    windowed = parsed.withColumn("window", F.window("arrival_ts", duration))
+    sums = daily.sum_contributions(daily.daily_contributions(windowed, tables, ["window"]), ["window"])
+    return daily.finish_totals(sums, tables, ["window"]).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "table_name",
+        "event_date",
+        "dim",
+        "value",
     )
 
 
