@@ -57,7 +57,7 @@ spool_text AS (
 def _split(source: str, ids: str, ts: str) -> str:
     return rf"""
 {source}_split AS (
-  SELECT {ids}, {ts} AS arrival_ts, line,
+  SELECT {ids}, CAST({ts} AS TIMESTAMP) AS arrival_ts, line,
          CASE WHEN line IS NULL THEN NULL
               WHEN regexp_replace(line, ',+$', '') = '' THEN []
               ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
