@@ -34,11 +34,6 @@ def percent(n: Column, d: Column, places: int) -> Column:
     return F.when(F.coalesce(d, F.lit(0)) == 0, F.lit(0.0)).otherwise(signed)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Half-up rounding of a DOUBLE (Spark's ``round``)."""
-    return F.round(c, places)
-
-
 def thousands(n: Column) -> Column:
     """A whole number with ',' every three digits, such as '12,345'."""
     return F.format_number(n, 0)

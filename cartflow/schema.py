@@ -83,14 +83,3 @@ def daily_table_schema(name: str) -> T.StructType:
     return T.StructType(
         [T.StructField(k, T.StringType()) for k in keys] + [T.StructField(measure, T.DoubleType())]
     )
-
-
-# Long form holding all six daily tables in one frame; dim is null for the date-only tables.
-LONG_TABLE = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("event_date", T.StringType()),
-        T.StructField("dim", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
