@@ -121,6 +121,6 @@ def dashboard_document(
 
 
 def write_document(document: DataFrame, path: str) -> str:
-    """Write the document as one JSON file for the dashboard to serve."""
-    document.coalesce(1).write.mode("overwrite").json(path)
+    """Write the document as one JSON file for the dashboard to serve, into a new folder."""
+    document.coalesce(1).write.json(path)
     return path

@@ -2,7 +2,8 @@
 
 Each job takes a SparkSession and the warehouse folder and returns a lazy DataFrame, except the
 maintenance jobs that write tables: they write under a fresh folder in the shared checkpoint area
-(or a folder the caller names) and return what they wrote, read back.
+(or a new folder the caller names; an existing table there is an error) and return what they
+wrote, read back. No job deletes or overwrites data.
 
 Event jobs read the raw topic records and parse them on the fly; production pipelines would run
 ``ingest`` once and point these jobs at the typed event table instead, which lets Parquet prune
@@ -11,8 +12,6 @@ columns. The operators are the same either way.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from cartflow.functions.numbers import percent
 from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import work_dir
-from cartflow.sinks.tables import replace_table, write_table
+from cartflow.sinks.tables import write_table
 from cartflow.sources.tables import read_table, spread_small_input
 
 
@@ -292,18 +291,10 @@ def _merge_job(spark: SparkSession, root: str, name: str, new: DataFrame, out_ro
     stored = daily_table(spark, root, name)
     merged = daily.upsert(stored, new.select(*keys, F.col(measure).cast("double").alias(measure)), keys)
     target = out_root or work_dir(spark, "tables")
-    _write(merged, root, target, name)
+    write_table(merged, target, name)
     return daily_table(spark, target, name)
 
 
-def _write(df: DataFrame, root: str, target: str, name: str) -> None:
-    """Write table ``name`` under ``target``; over its own source it is replaced safely."""
-    if os.path.abspath(target) == os.path.abspath(root):
-        replace_table(df, target, name)
-    else:
-        write_table(df, target, name)
-
-
 def upsert_daily_goods(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return _merge_job(spark, root, "daily_goods", running_daily_goods(spark, root), out_root)
 
@@ -332,7 +323,7 @@ def upsert_daily_revenue_visits(spark: SparkSession, root: str, out_root: str |
 def compact_store_revenue(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     compacted = daily.compact_store_revenue(daily_table(spark, root, "daily_store_revenue"))
     target = out_root or work_dir(spark, "tables")
-    _write(compacted, root, target, "daily_store_revenue")
+    write_table(compacted, target, "daily_store_revenue")
     return daily_table(spark, target, "daily_store_revenue")
 
 
@@ -349,10 +340,10 @@ def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None =
     classified = events.classify_topic_records(topic_records(spark, root), tagged=True).unionByName(
         events.classify_spool_lines(spool_lines(spark, root), tagged=True)
     )
-    classified.write.mode("overwrite").partitionBy("status").parquet(ingested_path)
+    classified.write.partitionBy("status").parquet(ingested_path)
     ingested = spark.read.schema(classified.schema).parquet(ingested_path)
     totals = daily.daily_totals(ingested.where(F.col("status") == "event"))
-    totals.write.mode("overwrite").partitionBy("table_name").parquet(f"{target}/daily_tables")
+    totals.write.partitionBy("table_name").parquet(f"{target}/daily_tables")
     return spark.read.schema(totals.schema).parquet(f"{target}/daily_tables").select(
         "table_name", "event_date", "dim", "value"
     )

@@ -10,13 +10,12 @@ returns its final output, read back. Restarting a job class on the same folder c
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from cartflow.operators import dashboard, daily
 from cartflow.plans.batch import serving_tables
-from cartflow.schema import EVENT_COLUMNS
 from cartflow.session import work_dir
 from cartflow.sources.spool import spool_line_stream
 from cartflow.sources.topic import topic_archive_stream
@@ -84,20 +83,22 @@ def daily_tables_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 class DashboardRefresh:
-    """After each batch of the six-table stream, rebuild the dashboard from that batch's state."""
+    """After each batch of the six-table stream, rebuild the dashboard from that batch's state.
+
+    Each refresh writes the document to a new folder ``<batch>-<attempt>``; ``latest`` is the folder
+    of the last refresh this process made.
+    """
 
     def __init__(self, root: str):
         self.root = root
-        self.latest: int | None = None
-
-    def path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"v={batch_id}")
+        self.latest: str | None = None
 
     def __call__(self, state: DailyState, batch_id: int) -> None:
-        snapshot = state.read()
+        snapshot = state.read(upto=batch_id)
         tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
-        dashboard.write_document(dashboard.dashboard_document(tables), self.path(batch_id))
-        self.latest = batch_id
+        path = os.path.join(self.root, f"{batch_id}-{uuid.uuid4().hex}")
+        dashboard.write_document(dashboard.dashboard_document(tables), path)
+        self.latest = path
 
 
 def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -111,29 +112,21 @@ def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     document = dashboard.dashboard_document(tables)
     if refresh.latest is None:
         return document
-    return spark.read.schema(document.schema).json(refresh.path(refresh.latest))
-
-
-def _event_schema(keys: list[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(k, t) for k, t in keys] + list(EVENT_COLUMNS.fields))
-
-
-TOPIC_EVENT = _event_schema([("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType())])
-SPOOL_EVENT = _event_schema([("file_name", T.StringType()), ("line_no", T.IntegerType())])
+    return spark.read.schema(document.schema).json(refresh.latest)
 
 
 def ingest_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Typed event table written by the topic ingestion stream (rejects go to its quarantine)."""
     job = topic_ingest(spark, work_dir(spark, "ingest-topic"))
     _await(job.start(topic(spark, root)))
-    return job.events(TOPIC_EVENT)
+    return job.events()
 
 
 def ingest_spool_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed event table written by the log-file ingestion stream."""
     job = spool_ingest(spark, work_dir(spark, "ingest-spool"))
     _await(job.start(spool(spark, root)))
-    return job.events(SPOOL_EVENT)
+    return job.events()
 
 
 def publish_spool_lines(spark: SparkSession, root: str) -> DataFrame:

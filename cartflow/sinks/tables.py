@@ -7,19 +7,15 @@ from pyspark.sql import DataFrame
 from cartflow.sources.tables import table_path
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
-    return path
-
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write table ``name`` under ``root``; an existing table there is an error, never replaced.
 
-def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Overwrite table ``name`` with ``df``, even when ``df`` was computed from that same table.
-
-    The new contents are checkpointed first, which cuts the lineage back to the old files, so the
-    overwrite never deletes files it still has to read.
+    Jobs write new contents to a new folder; moving readers over to it is left to the catalogue or
+    the deployment, so no job deletes data it did not make.
     """
-    return write_table(df.checkpoint(eager=True), root, name)
+    path = table_path(root, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:

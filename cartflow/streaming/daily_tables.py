@@ -10,7 +10,7 @@ aggregates (partial aggregation before the shuffle) and folded into the versione
 * ``append``  - one row per (window, key), what a keyless appending sink accumulates.
 
 No watermark is used and nothing is dropped for lateness: an event whose arrival time goes back
-still lands in its window. Rejected records go to a quarantine folder, one part per batch.
+still lands in its window. Rejected records go to a quarantine log, one part per batch.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from cartflow.operators import daily, events, windows
 from cartflow.operators.serving import long_form
 from cartflow.sources.tables import spread_small_input
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
+from cartflow.streaming.log import BatchLog
 from cartflow.streaming.state import KEY, STATE_COLUMNS, DailyState, merge_latest, merge_sums
 
 MODES = ("latest", "running", "append")
+QUARANTINE = "kafka_partition int, kafka_offset bigint, line string, n_fields int, reason string"
 
 
 def state_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,7 +82,7 @@ class DailyTablesJob:
         self.duration = duration
         self.after_batch = after_batch
         self.state = DailyState(spark, os.path.join(root, "state"))
-        self.quarantine = os.path.join(root, "quarantine")
+        self.quarantine = BatchLog(spark, os.path.join(root, "quarantine"), QUARANTINE)
 
     def initialise(self, given: Mapping[str, DataFrame]) -> None:
         """Write the starting state once; a restarted job keeps the state it has."""
@@ -112,20 +114,18 @@ class DailyTablesJob:
         )
         rows = None
         try:
-            events.rejects_of(classified, events.TOPIC_KEY).write.mode("overwrite").parquet(
-                os.path.join(self.quarantine, f"batch={batch_id}")
-            )
+            self.quarantine.write(events.rejects_of(classified, events.TOPIC_KEY), batch_id)
             rows = self.batch_rows(events.events_of(classified, events.TOPIC_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
-            months = self.state.touched_months(rows)
+            months = self.state.months_of(rows)
             if months:
-                prev = self.state.read(months)
+                prev = self.state.read(months, upto=batch_id - 1)
                 if self.mode == "latest":
                     merged = merge_latest(prev, rows, batch_id)
                 elif self.mode == "running":
                     merged = merge_sums(prev, rows, KEY, batch_id)
                 else:
                     merged = merge_sums(prev, rows, KEY + ["window_start"], batch_id)
-                self.state.overwrite_months(merged)
+                self.state.write_months(merged, batch_id, months)
         finally:
             if rows is not None:
                 rows.unpersist()

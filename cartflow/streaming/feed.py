@@ -7,8 +7,9 @@ the whole input has been read. A record that arrives for an already emitted wind
 ``late`` folder instead of changing a line that was already printed.
 
 Lines are printed by the executors, as a streaming job's workers do, one window after another in
-rank order, and also written to ``feed/batch=<id>`` so the output can be read back; a replayed
-batch replaces its own part.
+rank order, and also appended to the ``feed`` log so the output can be read back; a replayed batch
+writes a new attempt, of which readers take one. Open windows, the watermark and late records are
+logs too, so nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import datetime as dt
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events, windows
 from cartflow.sources.tables import spread_small_input
-from cartflow.streaming.state import BASE_VERSION, VersionedTable
+from cartflow.streaming.log import BatchLog
+from cartflow.streaming.state import BASE_VERSION
 
 OPEN_WINDOWS = T.StructType(
     [
@@ -66,6 +67,18 @@ def line_printer():
     return print_partition
 
 
+LINES = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("goods_id", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+# Batch id under which ``finish`` records the windows still open at the end of the input.
+FINAL_BATCH = 2**62
+
+
 class RankingFeedJob:
     def __init__(
         self,
@@ -82,40 +95,37 @@ class RankingFeedJob:
         self.duration = duration
         self.lateness = lateness
         self.echo = echo
-        self.open = VersionedTable(spark, os.path.join(root, "open"), OPEN_WINDOWS)
-        self.marks = VersionedTable(spark, os.path.join(root, "watermark"), WATERMARK)
-        self.feed = os.path.join(root, "feed")
-        self.late = os.path.join(root, "late")
+        self.open = BatchLog(spark, os.path.join(root, "open"), OPEN_WINDOWS)
+        self.marks = BatchLog(spark, os.path.join(root, "watermark"), WATERMARK)
+        self.feed = BatchLog(spark, os.path.join(root, "feed"), LINES)
+        self.late = BatchLog(spark, os.path.join(root, "late"), OPEN_WINDOWS)
 
     def initialise(self) -> None:
-        try:
-            self.open.latest_version()
-        except AnalysisException:
+        if not self.marks.exists():
             self.open.write(self.spark.createDataFrame([], OPEN_WINDOWS), BASE_VERSION)
             self.marks.write(self.spark.createDataFrame([(None,)], WATERMARK), BASE_VERSION)
 
-    def _emit(self, closed: DataFrame, part: str) -> None:
+    def _emit(self, closed: DataFrame, batch_id: int) -> None:
         ranked = windows.rank_goods_in_window(closed.select("window_start", "goods_id", "units"), self.k)
         lines = ranked.withColumn(
             "line",
             feed_line(F.col("window_start") + F.expr(f"INTERVAL {self.duration}"), F.col("goods_id"), F.col("units")),
         ).select("window_start", "goods_id", "rank", "line")
-        path = os.path.join(self.feed, part)
-        lines.write.mode("overwrite").parquet(path)
+        self.feed.write(lines, batch_id)
         if self.echo:
-            written = self.spark.read.schema(lines.schema).parquet(path)
-            written.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(
+            lines.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(
                 line_printer()
             )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
+        merged = None
         try:
             purchases = events.parse_topic_records(batch)
             counts = windows.assign_windows(
                 purchases.where(events.is_containing_purchase(F.col("behavior"))), self.duration
             ).groupBy("window_start", "window_end", "goods_id").agg(F.count(F.lit(1)).alias("units"))
-            previous_mark = self.marks.read(batch_id - 1).first().watermark
+            previous_mark = self.marks.read(upto=batch_id - 1, newest_only=True).first().watermark
             seen = purchases.agg(F.unix_micros(F.max("arrival_ts")).alias("m")).first().m
             mark = previous_mark
             if seen is not None:
@@ -123,24 +133,25 @@ class RankingFeedJob:
                 mark = candidate if previous_mark is None or candidate > previous_mark else previous_mark
             if previous_mark is not None:
                 late = F.unix_micros("window_end") <= F.lit(previous_mark)
-                counts.where(late).write.mode("overwrite").parquet(os.path.join(self.late, f"batch={batch_id}"))
+                self.late.write(counts.where(late), batch_id)
                 counts = counts.where(~late)
             merged = (
-                self.open.read(batch_id - 1)
+                self.open.read(upto=batch_id - 1, newest_only=True)
                 .unionByName(counts)
                 .groupBy("window_start", "window_end", "goods_id")
                 .agg(F.sum("units").alias("units"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             if mark is not None:
-                self._emit(merged.where(F.unix_micros("window_end") <= F.lit(mark)), f"batch={batch_id}")
+                self._emit(merged.where(F.unix_micros("window_end") <= F.lit(mark)), batch_id)
                 still_open = merged.where(F.unix_micros("window_end") > F.lit(mark))
             else:
                 still_open = merged
             self.open.write(still_open, batch_id)
             self.marks.write(self.spark.createDataFrame([(mark,)], WATERMARK), batch_id)
-            merged.unpersist()
         finally:
+            if merged is not None:
+                merged.unpersist()
             batch.unpersist()
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
@@ -153,7 +164,7 @@ class RankingFeedJob:
 
     def finish(self) -> None:
         """Emit every window still open: the input has been read to its end."""
-        self._emit(self.open.latest(), "batch=final")
+        self._emit(self.open.read(newest_only=True), FINAL_BATCH)
 
     def lines(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.feed).parquet(self.feed).drop("batch")
+        return self.feed.read()

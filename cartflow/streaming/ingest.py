@@ -1,10 +1,10 @@
 """Streaming ingestion: topic records and dropped log files into a typed event table.
 
-Each micro-batch is parsed once; valid events are written to ``events/batch=<id>`` and rejected
-lines with their reason to ``quarantine/batch=<id>``. A batch that runs again after a failure
-overwrites its own parts, so every record lands exactly once, and the stream's checkpoint records
-which offsets or files were read, so a restart continues where the job stopped. Nothing is dropped
-for lateness.
+Each micro-batch is parsed once; valid events are appended to the ``events`` log and rejected
+lines with their reason to the ``quarantine`` log (see ``BatchLog``): a batch that runs again after
+a failure writes a new attempt and readers take one attempt per batch, so every record lands
+exactly once. The stream's checkpoint records which offsets or files were read, so a restart
+continues where the job stopped. Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -15,12 +15,24 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events
+from cartflow.schema import EVENT_COLUMNS
+from cartflow.streaming.log import BatchLog
 from cartflow.sources.tables import spread_small_input
 
 
+TOPIC_KEY_FIELDS = [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
+SPOOL_KEY_FIELDS = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+QUARANTINE_FIELDS = [
+    T.StructField("line", T.StringType()),
+    T.StructField("n_fields", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+]
+
+
 class IngestJob:
     """foreachBatch handler writing parsed events and rejected lines of one source.
 
@@ -34,23 +46,20 @@ class IngestJob:
         root: str,
         classify: Callable[[DataFrame], DataFrame],
         keys: tuple[str, ...],
+        key_fields: list[T.StructField],
     ):
         self.spark = spark
         self.root = root
         self.classify = classify
         self.keys = keys
-        self.events_path = os.path.join(root, "events")
-        self.quarantine_path = os.path.join(root, "quarantine")
+        self.events_log = BatchLog(spark, os.path.join(root, "events"), T.StructType(key_fields + EVENT_COLUMNS.fields))
+        self.quarantine_log = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType(key_fields + QUARANTINE_FIELDS))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = self.classify(spread_small_input(batch, *self.keys)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            events.events_of(classified, self.keys).write.mode("overwrite").parquet(
-                os.path.join(self.events_path, f"batch={batch_id}")
-            )
-            events.rejects_of(classified, self.keys).write.mode("overwrite").parquet(
-                os.path.join(self.quarantine_path, f"batch={batch_id}")
-            )
+            self.events_log.write(events.events_of(classified, self.keys), batch_id)
+            self.quarantine_log.write(events.rejects_of(classified, self.keys), batch_id)
         finally:
             classified.unpersist()
 
@@ -62,22 +71,19 @@ class IngestJob:
             .start()
         )
 
-    def _read(self, path: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch")
-
-    def events(self, schema) -> DataFrame:
-        return self._read(self.events_path, schema)
+    def events(self) -> DataFrame:
+        return self.events_log.read()
 
-    def rejected(self, schema) -> DataFrame:
-        return self._read(self.quarantine_path, schema)
+    def rejected(self) -> DataFrame:
+        return self.quarantine_log.read()
 
 
 def topic_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.classify_topic_records, events.TOPIC_KEY)
+    return IngestJob(spark, root, events.classify_topic_records, events.TOPIC_KEY, TOPIC_KEY_FIELDS)
 
 
 def spool_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.classify_spool_lines, events.SPOOL_KEY)
+    return IngestJob(spark, root, events.classify_spool_lines, events.SPOOL_KEY, SPOOL_KEY_FIELDS)
 
 
 def topic_records_of_lines(lines: DataFrame) -> DataFrame:
@@ -97,24 +103,28 @@ def topic_records_of_lines(lines: DataFrame) -> DataFrame:
 class PublishJob:
     """foreachBatch handler moving log lines onto the event topic, each file once.
 
-    With Kafka options the records go to the topic through Spark's Kafka sink; otherwise they are
-    appended to a topic archive folder (Parquet, one part per batch, so a replayed batch replaces
-    its own part). Within a batch, records are written in file order (modification time, then name)
-    and line order.
+    With Kafka options the records go to the topic through Spark's Kafka sink (at least once);
+    otherwise they are appended to a topic archive log, one part per batch, of which readers take
+    one attempt per batch. Within a batch, records are written in file order (modification time,
+    then name) and line order.
     """
 
     def __init__(self, spark: SparkSession, root: str, kafka: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.kafka = kafka
-        self.archive = os.path.join(root, "topic")
+        self.archive = BatchLog(
+            spark,
+            os.path.join(root, "topic"),
+            "file_name string, line_no int, file_mtime timestamp, record_key binary, value binary",
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         records = topic_records_of_lines(batch).orderBy("file_mtime", "file_name", "line_no")
         if self.kafka:
             records.select(F.col("record_key").alias("key"), "value").write.format("kafka").options(**self.kafka).save()
         else:
-            records.write.mode("overwrite").parquet(os.path.join(self.archive, f"batch={batch_id}"))
+            self.archive.write(records, batch_id)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -125,8 +135,4 @@ class PublishJob:
         )
 
     def published(self) -> DataFrame:
-        return (
-            self.spark.read.option("basePath", self.archive)
-            .parquet(self.archive)
-            .select("file_name", "line_no", "value")
-        )
+        return self.archive.read().select("file_name", "line_no", "value")

@@ -1,0 +1,94 @@
+"""Append-only outputs of micro-batches.
+
+A micro-batch may run more than once: after a failure Spark runs it again with the same data. Each
+run of a batch writes its output to a folder of its own, ``<root>/<batch>-<attempt>``, and only then
+records the folder in a small manifest. Readers use the manifest: for every batch (and, for output
+partitioned by a key such as the month, for every key) they take the newest batch and one of its
+recorded attempts. An attempt that died before recording itself is never read, a replayed batch
+never counts twice, and nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("part", T.StringType()),
+    ]
+)
+
+
+class BatchLog:
+    """Batch outputs under ``root``; ``part_column`` names the column an output is partitioned by."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_column: str | None = None):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.part_column = part_column
+        self.manifest_path = os.path.join(root, "_manifest")
+
+    def write(self, df: DataFrame, batch_id: int, parts: list[str] | None = None) -> None:
+        """Write one attempt of a batch, then record it; ``parts`` are the partition values written."""
+        attempt = uuid.uuid4().hex
+        folder = os.path.join(self.root, f"{batch_id}-{attempt}")
+        writer = df.write
+        if self.part_column:
+            writer = writer.partitionBy(self.part_column)
+        writer.parquet(folder)
+        entries = [(batch_id, attempt, p) for p in (parts if self.part_column else [None])]
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(
+            os.path.join(self.manifest_path, f"{batch_id}-{attempt}")
+        )
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST).json(os.path.join(self.manifest_path, "*"))
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        manifest = self._manifest()
+        return manifest is not None and manifest.limit(1).count() > 0
+
+    def _chosen(self, upto: int | None, parts: list[str] | None, newest_only: bool = False) -> list:
+        manifest = self._manifest()
+        if manifest is None:
+            return []
+        if upto is not None:
+            manifest = manifest.where(F.col("batch") <= upto)
+        if parts is not None:
+            manifest = manifest.where(F.col("part").isin(parts))
+        # Newest batch per part, and one attempt of it: one row per part or per batch, no more.
+        if self.part_column:
+            newest = manifest.groupBy("part").agg(F.max(F.struct("batch", "attempt")).alias("c"))
+            return [(r.c.batch, r.c.attempt, r.part) for r in newest.collect()]
+        if newest_only:
+            newest = manifest.agg(F.max(F.struct("batch", "attempt")).alias("c")).first().c
+            return [] if newest is None else [(newest.batch, newest.attempt, None)]
+        chosen = manifest.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return [(r.batch, r.attempt, None) for r in chosen.collect()]
+
+    def read(self, upto: int | None = None, parts: list[str] | None = None, newest_only: bool = False) -> DataFrame:
+        """Rows as of batch ``upto`` (all batches when None), optionally for some parts only.
+
+        Unpartitioned logs return the union of all chosen batches, or with ``newest_only`` the rows
+        of the newest batch alone (a snapshot); partitioned logs return, for each part, the rows of
+        the newest batch that wrote it.
+        """
+        paths = []
+        for batch, attempt, part in self._chosen(upto, parts, newest_only):
+            folder = os.path.join(self.root, f"{batch}-{attempt}")
+            paths.append(os.path.join(folder, f"{self.part_column}={part}") if self.part_column else folder)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

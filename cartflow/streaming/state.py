@@ -1,29 +1,25 @@
 """Table state for streaming jobs that update keyed Parquet tables.
 
 ``DailyState`` holds the daily tables of a stream in long form (table_name, event_date, dim,
-window_start, value, exact, batch_id), partitioned by month of the event date. A micro-batch reads
-only the months its events touch, merges its rows into them and overwrites just those partitions,
-so the work per batch follows the batch, not the age of the table. Each row records the batch that last changed
-it: when a batch runs again after a failure, rows it already changed are left as they are, so
-every batch counts exactly once even if some of its partitions were written before the failure.
+window_start, value, exact, batch_id), partitioned by month of the event date. Batch N reads the
+months its events touch as they were after batch N-1, merges its rows into them and writes just
+those months as a new attempt, so the work per batch follows the batch, not the age of the table.
+Running batch N again reads the same state and writes the same months again, so every batch
+counts exactly once; nothing is overwritten. Each row records the batch that last changed it.
 
 value is what the serving table shows (DOUBLE), exact the exact measure of rows the stream wrote
 (null for rows it has not touched), window_start the window a row's value comes from.
 
-``VersionedTable`` keeps small state (open windows of the ranking feed) as whole versions
-``v=<batch_id>``, each computed from the previous one.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.schema import MONEY_SUM_TYPE
+from cartflow.streaming.log import BatchLog
 
 STATE = T.StructType(
     [
@@ -36,40 +32,11 @@ STATE = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-STORED = T.StructType(STATE.fields + [T.StructField("month", T.StringType())])
 STATE_COLUMNS = [f.name for f in STATE.fields]
 KEY = ["table_name", "event_date", "dim"]
 BASE_VERSION = -1
 
 
-class VersionedTable:
-    """A table whose versions are folders ``<root>/v=<n>``; ``v=-1`` is the starting content."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = STATE):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-
-    def path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version}")
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("overwrite").json(
-            os.path.join(self.root, "_latest")
-        )
-
-    def latest_version(self) -> int:
-        row = self.spark.read.schema("version long").json(os.path.join(self.root, "_latest")).first()
-        return BASE_VERSION if row is None else int(row.version)
-
-    def latest(self) -> DataFrame:
-        return self.read(self.latest_version())
-
-
 def month_of(event_date: Column) -> Column:
     """Partition of a date key: its month 'yyyy-MM' when written yyyy-MM-dd, else 'other'.
 
@@ -81,18 +48,18 @@ def month_of(event_date: Column) -> Column:
 
 
 class DailyState:
-    """Long-form daily tables partitioned by month; batches overwrite only the months they touch."""
+    """Long-form daily tables partitioned by month; a batch writes only the months it touches.
+
+    Every write is a new attempt folder recorded in a manifest (see ``BatchLog``); reading takes,
+    for each month, the newest batch that wrote it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = root
+        self.log = BatchLog(spark, root, STATE, "month")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(STORED).parquet(self.path)
-            return True
-        except AnalysisException:
-            return False
+        return self.log.exists()
 
     @staticmethod
     def _by_month(rows: DataFrame) -> DataFrame:
@@ -100,23 +67,18 @@ class DailyState:
         # into every month it holds. A month holds one row per key and date, not per event.
         return rows.select(*STATE_COLUMNS).withColumn("month", month_of(F.col("event_date"))).repartition("month")
 
-    def initialise(self, rows: DataFrame) -> None:
-        self._by_month(rows).write.mode("overwrite").partitionBy("month").parquet(self.path)
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The month partitions of some rows; one or two for a batch of recent events."""
+        return [r.month for r in rows.select(month_of(F.col("event_date")).alias("month")).distinct().collect()]
 
-    def read(self, months: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.schema(STORED).parquet(self.path)
-        if months is not None:
-            df = df.where(F.col("month").isin(months))
-        return df.select(*STATE_COLUMNS)
+    def initialise(self, rows: DataFrame) -> None:
+        self.log.write(self._by_month(rows), BASE_VERSION, self.months_of(rows))
 
-    def touched_months(self, rows: DataFrame) -> list[str]:
-        """The month partitions of a batch's rows; one or two per batch, as events are recent."""
-        return [r.month for r in rows.select(month_of(F.col("event_date")).alias("month")).distinct().collect()]
+    def read(self, months: list[str] | None = None, upto: int | None = None) -> DataFrame:
+        return self.log.read(upto, months).select(*STATE_COLUMNS)
 
-    def overwrite_months(self, rows: DataFrame) -> None:
-        self._by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month"
-        ).parquet(self.path)
+    def write_months(self, rows: DataFrame, batch_id: int, months: list[str]) -> None:
+        self.log.write(self._by_month(rows), batch_id, months)
 
 
 def _untouched(prev: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

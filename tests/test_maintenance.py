@@ -1,9 +1,11 @@
-"""Maintenance jobs can write their result back over the table they read, and repeat safely."""
+"""Maintenance jobs write new tables, never over existing ones, and repeating them changes nothing."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+
 from cartflow.plans import batch
 from cartflow.plans.reference_sql import REFERENCE_SQL
 
@@ -15,23 +17,32 @@ def _copy_tables(spark, source, target, names):
         spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(target, f"{name}.parquet"))
 
 
-def test_upsert_in_place_twice_equals_once(spark, sf001, tmp_path):
+def test_repeated_merge_equals_one_merge(spark, sf001, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     _copy_tables(spark, sf001, warehouse, ["topic_records", "daily_goods"])
     expected = duckdb_rows(sf001, REFERENCE_SQL["upsert_daily_goods"])
-    first = batch.upsert_daily_goods(spark, warehouse, out_root=warehouse).collect()
+    once = str(tmp_path / "once")
+    first = batch.upsert_daily_goods(spark, warehouse, out_root=once).collect()
     assert_same_rows(first, expected, "first merge")
-    second = batch.upsert_daily_goods(spark, warehouse, out_root=warehouse).collect()
+    # Merge the same new rows into the merged table: nothing changes.
+    _copy_tables(spark, warehouse, once, ["topic_records"])
+    second = batch.upsert_daily_goods(spark, once, out_root=str(tmp_path / "twice")).collect()
     assert_same_rows(second, expected, "second merge")
 
 
-def test_compaction_in_place_keeps_the_total(spark, sf001, tmp_path):
+def test_existing_tables_are_never_replaced(spark, sf001, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     _copy_tables(spark, sf001, warehouse, ["daily_store_revenue"])
-    once = batch.compact_store_revenue(spark, warehouse, out_root=warehouse).collect()
+    with pytest.raises(Exception):
+        batch.compact_store_revenue(spark, warehouse, out_root=warehouse)
+    assert spark.read.parquet(os.path.join(warehouse, "daily_store_revenue.parquet")).count() == len(
+        duckdb_rows(sf001, "SELECT * FROM daily_store_revenue")
+    )
+
+
+def test_compaction_keeps_the_total(spark, sf001, tmp_path):
+    once = batch.compact_store_revenue(spark, sf001, out_root=str(tmp_path / "once")).collect()
     assert_same_rows(once, duckdb_rows(sf001, REFERENCE_SQL["compact_store_revenue"]), "compaction")
-    twice = batch.compact_store_revenue(spark, warehouse, out_root=warehouse).collect()
-    assert_same_rows(twice, once, "compacting again")
 
 
 def test_backfill_quarantines_every_rejected_line(spark, sf001, tmp_path):

@@ -9,7 +9,6 @@ import pytest
 from cartflow.operators import events
 from cartflow.sources.spool import read_log_dir
 from cartflow.streaming.ingest import spool_ingest
-from cartflow.plans.streams import SPOOL_EVENT
 
 # Made-up log lines for the test.
 LINE_A = "011788376658,Jkskw,46,man,1000004,15.22,400010,pv,13022058437,a@example.com,2026-08-28"
@@ -73,8 +72,8 @@ def test_directory_stream_reads_each_file_once_and_archives(spark, drop_dir, tmp
     _write(drop_dir, "c.log", LINE_A + "\n", 1_788_000_180)
     run()
     run()
-    got = job.events(SPOOL_EVENT).collect()
+    got = job.events().collect()
     assert sorted((r.file_name, r.line_no) for r in got) == sorted(
         [("a.log", 1), ("a.log", 2), ("b.log", 1), ("b.log", 2), ("b-resend.log", 1), ("b-resend.log", 2), ("c.log", 1)]
     )
-    assert len(job.rejected("file_name string, line_no int, line string, n_fields int, reason string").collect()) == 2
+    assert len(job.rejected().collect()) == 2

@@ -104,12 +104,8 @@ def test_daily_table_streams_survive_restarts_and_replays(spark, sf001, tmp_path
 def test_topic_ingestion_writes_each_record_once(spark, sf001, tmp_path, topic_parts):
     job = topic_ingest(spark, str(tmp_path / "job"))
     _stream_in_two_runs(spark, sf001, tmp_path, topic_parts, job)
-    from cartflow.plans.streams import TOPIC_EVENT
-
-    assert_same_rows(job.events(TOPIC_EVENT).collect(), duckdb_rows(sf001, REFERENCE_SQL["parse_event_lines"]), "events")
-    rejected = job.rejected(
-        "kafka_partition int, kafka_offset bigint, line string, n_fields int, reason string"
-    ).collect()
+    assert_same_rows(job.events().collect(), duckdb_rows(sf001, REFERENCE_SQL["parse_event_lines"]), "events")
+    rejected = job.rejected().collect()
     assert_same_rows(rejected, duckdb_rows(sf001, REFERENCE_SQL["rejected_event_lines"]), "quarantine")
 
 
