@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
@@ -36,6 +35,7 @@ class BatchLog:
         self.schema = schema
         self.part_column = part_column
         self.manifest_path = os.path.join(root, "_manifest")
+        self._entries: list[tuple[int, str, str | None]] | None = None
 
     def write(self, df: DataFrame, batch_id: int, parts: list[str] | None = None) -> None:
         """Write one attempt of a batch, then record it; ``parts`` are the partition values written."""
@@ -49,34 +49,42 @@ class BatchLog:
         self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(
             os.path.join(self.manifest_path, f"{batch_id}-{attempt}")
         )
+        self._load().extend(entries)
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST).json(os.path.join(self.manifest_path, "*"))
-        except AnalysisException:
-            return None
+    def _load(self) -> list[tuple[int, str, str | None]]:
+        """Manifest entries: read once from storage, then kept up to date by this process's writes.
+
+        An entry is one (batch, attempt, part), so this is metadata, a few per micro-batch.
+        """
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(MANIFEST).json(os.path.join(self.manifest_path, "*")).collect()
+                self._entries = [(r.batch, r.attempt, r.part) for r in rows]
+            except AnalysisException:
+                self._entries = []
+        return self._entries
 
     def exists(self) -> bool:
-        manifest = self._manifest()
-        return manifest is not None and manifest.limit(1).count() > 0
+        return bool(self._load())
 
     def _chosen(self, upto: int | None, parts: list[str] | None, newest_only: bool = False) -> list:
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        if upto is not None:
-            manifest = manifest.where(F.col("batch") <= upto)
-        if parts is not None:
-            manifest = manifest.where(F.col("part").isin(parts))
-        # Newest batch per part, and one attempt of it: one row per part or per batch, no more.
+        entries = [
+            e for e in self._load() if (upto is None or e[0] <= upto) and (parts is None or e[2] in parts)
+        ]
         if self.part_column:
-            newest = manifest.groupBy("part").agg(F.max(F.struct("batch", "attempt")).alias("c"))
-            return [(r.c.batch, r.c.attempt, r.part) for r in newest.collect()]
+            # Newest batch per part, and one attempt of it.
+            newest: dict[str | None, tuple[int, str, str | None]] = {}
+            for e in entries:
+                if e[2] not in newest or e[:2] > newest[e[2]][:2]:
+                    newest[e[2]] = e
+            return list(newest.values())
         if newest_only:
-            newest = manifest.agg(F.max(F.struct("batch", "attempt")).alias("c")).first().c
-            return [] if newest is None else [(newest.batch, newest.attempt, None)]
-        chosen = manifest.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return [(r.batch, r.attempt, None) for r in chosen.collect()]
+            return [max(entries)] if entries else []
+        one_per_batch: dict[int, tuple[int, str, str | None]] = {}
+        for e in entries:
+            if e[0] not in one_per_batch or e[1] < one_per_batch[e[0]][1]:
+                one_per_batch[e[0]] = e
+        return list(one_per_batch.values())
 
     def read(self, upto: int | None = None, parts: list[str] | None = None, newest_only: bool = False) -> DataFrame:
         """Rows as of batch ``upto`` (all batches when None), optionally for some parts only.

@@ -99,6 +99,9 @@ def test_daily_table_streams_survive_restarts_and_replays(spark, sf001, tmp_path
     else:
         actual = table_from_state(state, tables[0])
     assert_same_rows(actual.collect(), duckdb_rows(sf001, REFERENCE_SQL[name]), name)
+    # A new job on the same folder, as after a restart of the process, reads the same tables.
+    fresh = DailyTablesJob(spark, job.root, tables, mode).result()
+    assert_same_rows(fresh.collect(), state.collect(), f"{name} read afresh")
 
 
 def test_topic_ingestion_writes_each_record_once(spark, sf001, tmp_path, topic_parts):
