@@ -25,6 +25,9 @@ from cartflow.sources.tables import read_table, spread_small_input
 
 # ----------------------------------------------------------------------------- inputs
 
+# Readers of the job inputs; every other public function of this module is a query.
+INPUT_READERS = ("topic_records", "spool_lines", "topic_events", "spool_events", "daily_table", "serving_tables")
+
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
     return spread_small_input(read_table(spark, root, "topic_records", TOPIC_RECORD), "kafka_partition", "kafka_offset")
