@@ -126,3 +126,22 @@ def test_archive_reader_keeps_record_schema(spark, sf001, tmp_path, topic_parts)
     stream = topic_archive_stream(spark, archive, "*.parquet")
     assert stream.isStreaming
     assert [f.name for f in stream.schema.fields] == [f.name for f in TOPIC_RECORD.fields]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["behavior_count_stream", "store_sale_stream", "sale_volume_stream", "daily_tables_stream",
+     "ingest_topic_stream", "ingest_spool_files", "publish_spool_lines"],
+)
+def test_stream_jobs_on_odd_tables(spark, odd, name):
+    from cartflow.plans import streams
+
+    actual = getattr(streams, name)(spark, odd).collect()
+    assert_same_rows(actual, duckdb_rows(odd, REFERENCE_SQL[name]), name)
+
+
+def test_ranking_feed_job_on_odd_tables(spark, odd):
+    from cartflow.plans import streams
+
+    actual = streams.goods_ranking_feed(spark, odd).collect()
+    assert_same_rows(actual, duckdb_rows(odd, REFERENCE_SQL["goods_ranking_feed"]), "feed")
