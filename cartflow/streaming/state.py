@@ -63,9 +63,13 @@ class DailyState:
 
     @staticmethod
     def _by_month(rows: DataFrame) -> DataFrame:
-        # One task per month partition writes its file, instead of every task writing a small file
-        # into every month it holds. A month holds one row per key and date, not per event.
-        return rows.select(*STATE_COLUMNS).withColumn("month", month_of(F.col("event_date"))).repartition("month")
+        # Rows of one date go to one task, so a task writes into one or two months instead of a small
+        # file into every month, while the busiest month is still spread over its dates.
+        return (
+            rows.select(*STATE_COLUMNS)
+            .withColumn("month", month_of(F.col("event_date")))
+            .repartition("month", "event_date")
+        )
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The month partitions of some rows; one or two for a batch of recent events."""
