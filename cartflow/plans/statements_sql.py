@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what the batch jobs return.
+"""SQL statements (DuckDB dialect) that state what the jobs return.
 
 The tests run these statements over the same Parquet tables, registered as views under their table
 names, and compare the rows with the Spark jobs. They are written for clarity, not speed: one
@@ -485,7 +485,7 @@ SELECT source, reason, lines, {_pct('lines', 'total', 2)} AS share FROM counted
 
 PUBLISH_SPOOL_LINES_SQL = "SELECT file_name, line_no, encode(line) AS value FROM spool_lines"
 
-REFERENCE_SQL = {
+SQL_BY_QUERY = {
     "parse_event_lines": PARSE_EVENT_LINES_SQL,
     "ingest_topic_stream": PARSE_EVENT_LINES_SQL,
     "rejected_event_lines": REJECTED_EVENT_LINES_SQL,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cartflow.plans import batch
-from cartflow.plans.reference_sql import REFERENCE_SQL
+from cartflow.plans.statements_sql import SQL_BY_QUERY
 
 from conftest import assert_same_rows, duckdb_rows
 
@@ -20,7 +20,7 @@ def _copy_tables(spark, source, target, names):
 def test_repeated_merge_equals_one_merge(spark, sf001, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     _copy_tables(spark, sf001, warehouse, ["topic_records", "daily_goods"])
-    expected = duckdb_rows(sf001, REFERENCE_SQL["upsert_daily_goods"])
+    expected = duckdb_rows(sf001, SQL_BY_QUERY["upsert_daily_goods"])
     once = str(tmp_path / "once")
     first = batch.upsert_daily_goods(spark, warehouse, out_root=once).collect()
     assert_same_rows(first, expected, "first merge")
@@ -42,7 +42,7 @@ def test_existing_tables_are_never_replaced(spark, sf001, tmp_path):
 
 def test_compaction_keeps_the_total(spark, sf001, tmp_path):
     once = batch.compact_store_revenue(spark, sf001, out_root=str(tmp_path / "once")).collect()
-    assert_same_rows(once, duckdb_rows(sf001, REFERENCE_SQL["compact_store_revenue"]), "compaction")
+    assert_same_rows(once, duckdb_rows(sf001, SQL_BY_QUERY["compact_store_revenue"]), "compaction")
 
 
 def test_backfill_quarantines_every_rejected_line(spark, sf001, tmp_path):
@@ -51,5 +51,5 @@ def test_backfill_quarantines_every_rejected_line(spark, sf001, tmp_path):
     rejected = spark.read.parquet(os.path.join(target, "ingested")).where("status = 'rejected'")
     topic = rejected.where("source = 'topic'").count()
     spool = rejected.where("source = 'spool'").count()
-    assert topic == len(duckdb_rows(sf001, REFERENCE_SQL["rejected_event_lines"]))
-    assert spool == len(duckdb_rows(sf001, REFERENCE_SQL["rejected_spool_lines"]))
+    assert topic == len(duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]))
+    assert spool == len(duckdb_rows(sf001, SQL_BY_QUERY["rejected_spool_lines"]))

@@ -1,26 +1,26 @@
-"""Every batch job returns the same rows as its reference SQL, on regular and on odd data."""
+"""Every batch job returns the same rows as its SQL statement, on regular and on odd data."""
 
 from __future__ import annotations
 
 import pytest
 
 from cartflow.plans import batch
-from cartflow.plans.reference_sql import REFERENCE_SQL
+from cartflow.plans.statements_sql import SQL_BY_QUERY
 
 from conftest import assert_same_rows, duckdb_rows
 
-BATCH_JOBS = sorted(name for name in REFERENCE_SQL if hasattr(batch, name))
+BATCH_JOBS = sorted(name for name in SQL_BY_QUERY if hasattr(batch, name))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     actual = getattr(batch, name)(spark, sf001).collect()
-    expected = duckdb_rows(sf001, REFERENCE_SQL[name])
+    expected = duckdb_rows(sf001, SQL_BY_QUERY[name])
     assert_same_rows(actual, expected, name)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_matches_sql_statement_on_odd_tables(spark, odd, name):
     actual = getattr(batch, name)(spark, odd).collect()
-    expected = duckdb_rows(odd, REFERENCE_SQL[name])
+    expected = duckdb_rows(odd, SQL_BY_QUERY[name])
     assert_same_rows(actual, expected, name)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import daily
 from cartflow.plans.batch import serving_tables, topic_records
-from cartflow.plans.reference_sql import REFERENCE_SQL
+from cartflow.plans.statements_sql import SQL_BY_QUERY
 from cartflow.schema import TOPIC_RECORD
 from cartflow.sources.topic import topic_archive_stream
 from cartflow.streaming.daily_tables import DailyTablesJob, table_from_state
@@ -98,7 +98,7 @@ def test_daily_table_streams_survive_restarts_and_replays(spark, sf001, tmp_path
         actual = state.select("table_name", "event_date", "value")
     else:
         actual = table_from_state(state, tables[0])
-    assert_same_rows(actual.collect(), duckdb_rows(sf001, REFERENCE_SQL[name]), name)
+    assert_same_rows(actual.collect(), duckdb_rows(sf001, SQL_BY_QUERY[name]), name)
     # A new job on the same folder, as after a restart of the process, reads the same tables.
     fresh = DailyTablesJob(spark, job.root, tables, mode).result()
     assert_same_rows(fresh.collect(), state.collect(), f"{name} read afresh")
@@ -107,9 +107,9 @@ def test_daily_table_streams_survive_restarts_and_replays(spark, sf001, tmp_path
 def test_topic_ingestion_writes_each_record_once(spark, sf001, tmp_path, topic_parts):
     job = topic_ingest(spark, str(tmp_path / "job"))
     _stream_in_two_runs(spark, sf001, tmp_path, topic_parts, job)
-    assert_same_rows(job.events().collect(), duckdb_rows(sf001, REFERENCE_SQL["parse_event_lines"]), "events")
+    assert_same_rows(job.events().collect(), duckdb_rows(sf001, SQL_BY_QUERY["parse_event_lines"]), "events")
     rejected = job.rejected().collect()
-    assert_same_rows(rejected, duckdb_rows(sf001, REFERENCE_SQL["rejected_event_lines"]), "quarantine")
+    assert_same_rows(rejected, duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
 
 
 def test_ranking_feed_emits_each_window_once(spark, sf001, tmp_path, topic_parts):
@@ -117,7 +117,7 @@ def test_ranking_feed_emits_each_window_once(spark, sf001, tmp_path, topic_parts
     job.initialise()
     _stream_in_two_runs(spark, sf001, tmp_path, list(range(1, 13)), job, column="slice")
     job.finish()
-    assert_same_rows(job.lines().collect(), duckdb_rows(sf001, REFERENCE_SQL["goods_ranking_feed"]), "feed")
+    assert_same_rows(job.lines().collect(), duckdb_rows(sf001, SQL_BY_QUERY["goods_ranking_feed"]), "feed")
 
 
 def test_archive_reader_keeps_record_schema(spark, sf001, tmp_path, topic_parts):
@@ -137,11 +137,11 @@ def test_stream_jobs_on_odd_tables(spark, odd, name):
     from cartflow.plans import streams
 
     actual = getattr(streams, name)(spark, odd).collect()
-    assert_same_rows(actual, duckdb_rows(odd, REFERENCE_SQL[name]), name)
+    assert_same_rows(actual, duckdb_rows(odd, SQL_BY_QUERY[name]), name)
 
 
 def test_ranking_feed_job_on_odd_tables(spark, odd):
     from cartflow.plans import streams
 
     actual = streams.goods_ranking_feed(spark, odd).collect()
-    assert_same_rows(actual, duckdb_rows(odd, REFERENCE_SQL["goods_ranking_feed"]), "feed")
+    assert_same_rows(actual, duckdb_rows(odd, SQL_BY_QUERY["goods_ranking_feed"]), "feed")
