@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.session import shared_dir
+
 # monotonically_increasing_id keeps the record number within a partition in its lower 33 bits.
 _RECORD_BITS = 33
 
@@ -24,6 +26,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     """
     # Rows equal in every sort column would all fall into one range partition; the row id as last
     # sort key spreads such ties, whose order among themselves does not matter.
+    shared_dir(df.sparkSession)
     sorted_rows = (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .orderBy(*order, "_tie")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartflow.functions.numbers import percent
 from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
-from cartflow.session import work_dir
+from cartflow.session import shared_dir, work_dir
 from cartflow.sinks.tables import write_table
 from cartflow.sources.tables import read_table, spread_small_input
 
@@ -313,6 +313,7 @@ def upsert_daily_store_visits(spark: SparkSession, root: str, out_root: str | No
 def upsert_daily_revenue_visits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Both date tables from one pass over the events; returns (table_name, event_date, value)."""
     target = out_root or work_dir(spark, "tables")
+    shared_dir(spark)
     new = running_daily_revenue_visits(spark, root).checkpoint(eager=True)
     out = None
     for name in ("daily_revenue", "daily_visits"):
