@@ -31,6 +31,16 @@ def assign_windows(events: DataFrame, duration: str = WINDOW, time_col: str = "a
     ).drop("_w")
 
 
+def stamp_processing_time(events: DataFrame) -> DataFrame:
+    """Replace arrival_ts by the time the job processes the rows.
+
+    Windows over it are processing-time windows: every event of a micro-batch falls into the
+    window of the moment the batch runs, however old its record time is. The default windows use
+    the record time of the topic, which gives the same windows on every replay.
+    """
+    return events.withColumn("arrival_ts", F.current_timestamp())
+
+
 def _money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM_TYPE)
 

@@ -61,7 +61,9 @@ class DailyTablesJob:
 
     ``tables`` names the serving tables this job keeps; ``given`` holds their stored contents, which
     become the starting state the first time the job runs. ``after_batch`` is called with the state
-    and the batch id once a batch's state is written, e.g. to refresh the dashboard.
+    and the batch id once a batch's state is written, e.g. to refresh the dashboard. ``clock``
+    chooses the window time: the record time of the topic (default, the same on every replay) or
+    the processing time of the batch.
     """
 
     def __init__(
@@ -72,9 +74,13 @@ class DailyTablesJob:
         mode: str = "latest",
         duration: str = windows.WINDOW,
         after_batch: Callable[[DailyState, int], None] | None = None,
+        clock: str = "record",
     ):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
+        if clock not in ("record", "processing"):
+            raise ValueError("clock must be 'record' (the topic's record time) or 'processing'")
+        self.clock = clock
         self.spark = spark
         self.root = root
         self.tables = tuple(tables)
@@ -91,6 +97,8 @@ class DailyTablesJob:
 
     def batch_rows(self, events_df: DataFrame) -> DataFrame:
         """The batch's contribution in state form, for the job's mode."""
+        if self.clock == "processing":
+            events_df = windows.stamp_processing_time(events_df)
         extra = [] if self.mode == "running" else ["window_start"]
         source = events_df if self.mode == "running" else windows.assign_windows(events_df, self.duration)
         totals = daily.daily_totals(source, self.tables, extra)

@@ -345,3 +345,10 @@ def test_published_records_are_raw_lines_without_key(spark):
     parsed = events.parse_topic_records(records(spark, [BASE]))
     row = event_records(parsed).first()
     assert row.key is None and bytes(row.value).decode() == BASE
+
+
+def test_processing_time_puts_a_batch_in_one_window(spark, golden):
+    stamped = windows.stamp_processing_time(golden)
+    counts = windows.behavior_counts(stamped).collect()
+    assert len({r.window_start for r in counts}) == 1
+    assert sum(r.events for r in counts) == 12
