@@ -108,3 +108,31 @@ def test_line_is_split_once(spark, sf001):
     plan = _plan(batch.running_daily_behavior(spark, sf001))
     physical = plan.split("== Physical Plan ==")[1]
     assert physical.count("split(") == 1
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(event_line, min_size=2, max_size=40), st.lists(st.integers(min_value=0, max_value=3), min_size=40, max_size=40))
+def test_folding_batches_equals_one_batch(spark, draws, cuts):
+    """Random events, arriving out of time order, split into random micro-batches."""
+    from cartflow.streaming.daily_tables import DailyTablesJob
+    from cartflow.streaming.state import KEY, STATE_COLUMNS, merge_latest, merge_sums
+
+    records = _records(spark, draws)
+    parsed = events.parse_topic_records(records)
+    batch_of = F.element_at(F.array(*[F.lit(c) for c in cuts]), (F.col("kafka_offset") % len(cuts) + 1).cast("int"))
+    tables = ["daily_behavior", "daily_store_revenue", "daily_revenue", "daily_visits"]
+    empty = spark.createDataFrame([], "table_name string, event_date string, dim string, window_start timestamp, "
+                                      "value double, exact decimal(28,2), batch_id bigint")
+    for mode, merge in (("latest", lambda p, r, b: merge_latest(p, r, b)), ("running", lambda p, r, b: merge_sums(p, r, KEY, b))):
+        job = DailyTablesJob(spark, "unused", tables, mode)
+        state = empty
+        for b in sorted(set(cuts)):
+            rows = job.batch_rows(parsed.where(batch_of == b))
+            state = merge(state, rows, b).cache()
+        folded = {(r.table_name, r.event_date, r.dim): r.exact for r in state.select(*STATE_COLUMNS).collect()}
+        whole = {(r.table_name, r.event_date, r.dim): r.exact for r in job.batch_rows(parsed).collect()} if mode == "running" else None
+        if mode == "latest":
+            per_minute = daily.daily_totals(windows.assign_windows(parsed), tables, ["window_start"])
+            latest = windows.latest_window_values(per_minute, ["table_name", "event_date", "dim"], ["value"])
+            whole = {(r.table_name, r.event_date, r.dim): r.value for r in latest.collect()}
+        assert folded == whole
