@@ -75,10 +75,6 @@ LINES = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-# Batch id under which ``finish`` records the windows still open at the end of the input.
-FINAL_BATCH = 2**62
-
-
 class RankingFeedJob:
     def __init__(
         self,
@@ -99,19 +95,20 @@ class RankingFeedJob:
         self.marks = BatchLog(spark, os.path.join(root, "watermark"), WATERMARK)
         self.feed = BatchLog(spark, os.path.join(root, "feed"), LINES)
         self.late = BatchLog(spark, os.path.join(root, "late"), OPEN_WINDOWS)
+        self.final = BatchLog(spark, os.path.join(root, "final"), LINES)
 
     def initialise(self) -> None:
         if not self.marks.exists():
             self.open.write(self.spark.createDataFrame([], OPEN_WINDOWS), BASE_VERSION)
             self.marks.write(self.spark.createDataFrame([(None,)], WATERMARK), BASE_VERSION)
 
-    def _emit(self, closed: DataFrame, batch_id: int) -> None:
+    def _emit(self, closed: DataFrame, batch_id: int, log: BatchLog | None = None) -> None:
         ranked = windows.rank_goods_in_window(closed.select("window_start", "goods_id", "units"), self.k)
         lines = ranked.withColumn(
             "line",
             feed_line(F.col("window_start") + F.expr(f"INTERVAL {self.duration}"), F.col("goods_id"), F.col("units")),
         ).select("window_start", "goods_id", "rank", "line")
-        self.feed.write(lines, batch_id)
+        (log or self.feed).write(lines, batch_id)
         if self.echo:
             lines.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(
                 line_printer()
@@ -164,7 +161,7 @@ class RankingFeedJob:
 
     def finish(self) -> None:
         """Emit every window still open: the input has been read to its end."""
-        self._emit(self.open.read(newest_only=True), FINAL_BATCH)
+        self._emit(self.open.read(newest_only=True), 0, self.final)
 
     def lines(self) -> DataFrame:
-        return self.feed.read()
+        return self.feed.read().unionByName(self.final.read())

@@ -6,6 +6,10 @@ records the folder in a small manifest. Readers use the manifest: for every batc
 partitioned by a key such as the month, for every key) they take the newest batch and one of its
 recorded attempts. An attempt that died before recording itself is never read, a replayed batch
 never counts twice, and nothing is ever deleted or overwritten.
+
+Manifest entries are filed by bucket of a thousand batches. When the first batch of a bucket is
+written, the entries of the bucket before are also written as one segment file, so a process that
+starts reads one segment per finished bucket and the loose entries of the newest buckets only.
 """
 
 from __future__ import annotations
@@ -26,6 +30,14 @@ MANIFEST = T.StructType(
 )
 
 
+# Manifest entries are filed in buckets of this many batches.
+BUCKET = 1000
+
+
+def _bucket(batch_id: int) -> int:
+    return batch_id // BUCKET if batch_id >= 0 else -1
+
+
 class BatchLog:
     """Batch outputs under ``root``; ``part_column`` names the column an output is partitioned by."""
 
@@ -35,6 +47,7 @@ class BatchLog:
         self.schema = schema
         self.part_column = part_column
         self.manifest_path = os.path.join(root, "_manifest")
+        self.segments_path = os.path.join(root, "_segments")
         self._entries: list[tuple[int, str, str | None]] | None = None
 
     def write(self, df: DataFrame, batch_id: int, parts: list[str] | None = None) -> None:
@@ -46,22 +59,44 @@ class BatchLog:
             writer = writer.partitionBy(self.part_column)
         writer.parquet(folder)
         entries = [(batch_id, attempt, p) for p in (parts if self.part_column else [None])]
-        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(
-            os.path.join(self.manifest_path, f"{batch_id}-{attempt}")
-        )
-        self._load().extend(entries)
+        self._write_entries(entries, os.path.join(self.manifest_path, f"b{_bucket(batch_id)}", f"{batch_id}-{attempt}"))
+        known = self._load()
+        if batch_id % BUCKET == 0 and batch_id > 0:
+            previous = _bucket(batch_id) - 1
+            self._write_entries(
+                [e for e in known if _bucket(e[0]) == previous],
+                os.path.join(self.segments_path, f"b{previous}-{uuid.uuid4().hex}"),
+            )
+        known.extend(entries)
+
+    def _write_entries(self, entries: list, path: str) -> None:
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(path)
+
+    def _read_entries(self, pattern: str) -> list[tuple[int, str, str | None]] | None:
+        try:
+            rows = self.spark.read.schema(MANIFEST).json(pattern).collect()
+        except AnalysisException:
+            return None
+        return [(r.batch, r.attempt, r.part) for r in rows]
 
     def _load(self) -> list[tuple[int, str, str | None]]:
         """Manifest entries: read once from storage, then kept up to date by this process's writes.
 
-        An entry is one (batch, attempt, part), so this is metadata, a few per micro-batch.
+        Segments cover finished buckets; loose entries are read for buckets without a segment,
+        probing upwards from the newest segment until a bucket has none.
         """
         if self._entries is None:
-            try:
-                rows = self.spark.read.schema(MANIFEST).json(os.path.join(self.manifest_path, "*")).collect()
-                self._entries = [(r.batch, r.attempt, r.part) for r in rows]
-            except AnalysisException:
-                self._entries = []
+            entries = set(self._read_entries(os.path.join(self.segments_path, "*")) or [])
+            segmented = {_bucket(e[0]) for e in entries}
+            bucket = -1
+            while True:
+                if bucket not in segmented:
+                    loose = self._read_entries(os.path.join(self.manifest_path, f"b{bucket}", "*"))
+                    if loose is None and bucket > max(segmented, default=-1):
+                        break
+                    entries.update(loose or [])
+                bucket += 1
+            self._entries = sorted(entries, key=lambda e: (e[0], e[1], e[2] or ""))
         return self._entries
 
     def exists(self) -> bool:

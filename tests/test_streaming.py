@@ -145,3 +145,19 @@ def test_ranking_feed_job_on_odd_tables(spark, odd):
 
     actual = streams.goods_ranking_feed(spark, odd).collect()
     assert_same_rows(actual, duckdb_rows(odd, SQL_BY_QUERY["goods_ranking_feed"]), "feed")
+
+
+def test_batch_log_reads_every_batch_after_segments(spark, tmp_path, monkeypatch):
+    from cartflow.streaming import log
+
+    monkeypatch.setattr(log, "BUCKET", 3)
+    root = str(tmp_path / "log")
+    writer = log.BatchLog(spark, root, "n long")
+    for batch_id in range(-1, 8):
+        writer.write(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
+    writer.write(spark.createDataFrame([(4,)], "n long"), 4)  # a replayed batch: a second attempt
+    assert sorted(os.listdir(os.path.join(root, "_segments")))[0].startswith("b0-")
+    fresh = log.BatchLog(spark, root, "n long")
+    assert sorted(r.n for r in fresh.read().collect()) == list(range(-1, 8))
+    assert sorted(r.n for r in fresh.read(upto=4).collect()) == list(range(-1, 5))
+    assert [r.n for r in fresh.read(newest_only=True).collect()] == [7]
