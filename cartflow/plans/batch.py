@@ -30,22 +30,27 @@ INPUT_READERS = ("topic_records", "spool_lines", "topic_events", "spool_events",
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's records (kafka_partition, kafka_offset, kafka_ts, record_key, value)."""
     return spread_small_input(read_table(spark, root, "topic_records", TOPIC_RECORD), "kafka_partition", "kafka_offset")
 
 
 def spool_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the dropped log files (file_name, line_no, line, file_mtime)."""
     return spread_small_input(read_table(spark, root, "spool_lines", SPOOL_LINE), "file_name", "line_no")
 
 
 def topic_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events parsed from the topic's records."""
     return events.parse_topic_records(topic_records(spark, root))
 
 
 def daily_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One stored daily serving table with its text keys and DOUBLE measure."""
     return read_table(spark, root, name, daily_table_schema(name))
 
 
 def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All six stored daily serving tables by name."""
     return {name: daily_table(spark, root, name) for name in DAILY_TABLES}
 
 
@@ -53,14 +58,17 @@ def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed shopper events: topic records whose line has exactly eleven fields."""
     return topic_events(spark, root)
 
 
 def rejected_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that give no event, with the line, its field count and the reason."""
     return events.rejected_topic_records(topic_records(spark, root))
 
 
 def rejected_spool_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log-file lines that give no event, with the cleaned line, field count and reason."""
     return events.rejected_spool_lines(spool_lines(spark, root))
 
 
@@ -84,28 +92,34 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spool_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events parsed from the dropped log files."""
     return events.parse_spool_lines(spool_lines(spark, root))
 
 
 def purchase_events_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases for unit counts: events whose behaviour is exactly 'buy'."""
     return events.purchase_events_exact(topic_events(spark, root))
 
 
 def purchase_events_containing(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases for revenue and rankings: events whose behaviour contains 'buy'."""
     return events.purchase_events_containing(topic_events(spark, root))
 
 
 def event_revenue_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every event's revenue (price of a purchase, else 0.00) and its one visit."""
     return events.event_revenue_rows(topic_events(spark, root))
 
 
 def event_minute_windows(spark: SparkSession, root: str, duration: str = windows.WINDOW) -> DataFrame:
+    """Every event's tumbling window (one minute by default) by arrival time."""
     return windows.assign_windows(topic_events(spark, root), duration).select(
         "kafka_partition", "kafka_offset", "event_date", "window_start", "window_end"
     )
 
 
 def encode_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Events written back as raw 11-field lines and their UTF-8 bytes."""
     return events.encode_event_lines(topic_events(spark, root))
 
 
@@ -113,46 +127,57 @@ def encode_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Events per minute, event date and behaviour, unknown behaviours included."""
     return windows.behavior_counts(topic_events(spark, root))
 
 
 def goods_units_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per minute, event date and product (one exact purchase is one unit)."""
     return windows.goods_units(topic_events(spark, root))
 
 
 def store_revenue_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Exact purchase revenue per minute, event date and store."""
     return windows.store_revenue(topic_events(spark, root))
 
 
 def store_visits_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """All events per minute, event date and store, counted as store visits."""
     return windows.store_visits(topic_events(spark, root))
 
 
 def revenue_visits_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and visits per minute and event date, in one pass."""
     return windows.revenue_and_visits(topic_events(spark, root))
 
 
 def top_goods_per_minute(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k best-selling products of every minute, ranked by units then id."""
     return windows.window_goods_ranking(topic_events(spark, root), k)
 
 
 def goods_counts_per_minute_uncut(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchased product of every minute with its rank, no cut."""
     return windows.window_goods_ranking(topic_events(spark, root), None)
 
 
 def latest_minute_daily_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and behaviour, the count of its latest minute: what a per-minute upsert leaves."""
     return windows.latest_window_values(behavior_counts_per_minute(spark, root), ["event_date", "behavior"], ["events"])
 
 
 def latest_minute_daily_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and product, the units of its latest minute."""
     return windows.latest_window_values(goods_units_per_minute(spark, root), ["event_date", "goods_id"], ["units"])
 
 
 def latest_minute_store_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and store, the visits of its latest minute."""
     return windows.latest_window_values(store_visits_per_minute(spark, root), ["event_date", "store_id"], ["visits"])
 
 
 def latest_minute_daily_revenue_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, revenue and visits of its latest minute."""
     return windows.latest_window_values(revenue_visits_per_minute(spark, root), ["event_date"], ["revenue", "visits"])
 
 
@@ -160,22 +185,27 @@ def latest_minute_daily_revenue_visits(spark: SparkSession, root: str) -> DataFr
 
 
 def running_daily_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Daily behaviour counts over all windows."""
     return daily.running_daily_behavior(topic_events(spark, root))
 
 
 def running_daily_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per product over all windows."""
     return daily.running_daily_goods(topic_events(spark, root))
 
 
 def running_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily exact revenue per store over all windows."""
     return daily.running_daily_store_revenue(topic_events(spark, root))
 
 
 def running_daily_store_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits per store over all windows."""
     return daily.running_daily_store_visits(topic_events(spark, root))
 
 
 def running_daily_revenue_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue and visits over all windows."""
     return daily.running_daily_revenue_visits(topic_events(spark, root))
 
 
@@ -187,94 +217,115 @@ def _figures(spark: SparkSession, root: str, names: tuple[str, ...]) -> DataFram
 
 
 def total_visits(spark: SparkSession, root: str) -> DataFrame:
+    """All-time visits from the daily visit table."""
     return serving.figures(serving.long_form({"daily_visits": daily_table(spark, root, "daily_visits")})).select(
         "total_visits"
     )
 
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """All-time revenue from the daily revenue table, half-up to cents."""
     return _figures(spark, root, ("daily_revenue",)).select(F.round("revenue_sum", 2).alias("total_revenue"))
 
 
 def order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the store revenue table, never below one: the dashboard's order count."""
     return _figures(spark, root, ("daily_store_revenue",)).select(serving.order_count_expr().alias("order_count"))
 
 
 def purchase_count(spark: SparkSession, root: str) -> DataFrame:
+    """Stored behaviour counts whose behaviour contains 'buy', over all dates."""
     return _figures(spark, root, ("daily_behavior",)).select(F.col("purchase_events").alias("purchase_count"))
 
 
 def buy_rate(spark: SparkSession, root: str, basis: str = "rows") -> DataFrame:
+    """Orders per hundred visits, half-up to 2 decimals; orders are stored rows or purchases (basis)."""
     names = ("daily_store_revenue", "daily_visits") + (("daily_behavior",) if basis == "events" else ())
     return _figures(spark, root, names).select(serving.buy_rate_expr(basis).alias("buy_rate"))
 
 
 def avg_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """All-time revenue divided by the order count, half-up to 2 decimals."""
     return _figures(spark, root, ("daily_revenue", "daily_store_revenue")).select(
         serving.avg_order_value_expr().alias("avg_order_value")
     )
 
 
 def behavior_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored behaviour's events summed over all dates."""
     return serving.behavior_totals(daily_table(spark, root, "daily_behavior"))
 
 
 def known_behaviors(spark: SparkSession, root: str) -> DataFrame:
+    """The five known behaviours in display order with their totals, 0 when absent."""
     return serving.known_behaviors(_figures(spark, root, ("daily_behavior",)))
 
 
 def behavior_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each known behaviour's share of all known behaviour events, 1 decimal."""
     return serving.behavior_share(_figures(spark, root, ("daily_behavior",)))
 
 
 def conversion_rates(spark: SparkSession, root: str, basis: str = "rows") -> DataFrame:
+    """Cart and favourite rates among known behaviours, and the buy rate."""
     names = ("daily_behavior", "daily_store_revenue", "daily_visits")
     return _figures(spark, root, names).select(*serving.conversion_columns(basis))
 
 
 def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The four headline figures: visits, revenue, buy rate and average order value."""
     return _figures(spark, root, ("daily_visits", "daily_revenue", "daily_store_revenue")).select(
         *serving.overview_columns()
     )
 
 
 def visits_with_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's visits with its revenue; revenue-only dates are dropped."""
     return serving.visits_with_revenue(daily_table(spark, root, "daily_visits"), daily_table(spark, root, "daily_revenue"))
 
 
 def recent_trend(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
+    """Visits and revenue of the n most recent dates present, oldest first, with chart labels."""
     return serving.recent_trend(visits_with_revenue(spark, root), n)
 
 
 def store_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every store by all-time revenue, highest first."""
     return serving.store_revenue_ranking(daily_table(spark, root, "daily_store_revenue"))
 
 
 def top_goods(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k products with the most units over all dates."""
     return serving.top_goods(daily_table(spark, root, "daily_goods"), k)
 
 
 def top_stores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k stores with the most visits over all dates."""
     return serving.top_stores(daily_table(spark, root, "daily_store_visits"), k)
 
 
 def top_goods_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k best stored (date, product) rows."""
     return serving.top_goods_days(daily_table(spark, root, "daily_goods"), k)
 
 
 def store_days_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored store-revenue row by revenue, highest first."""
     return serving.store_days_by_revenue(daily_table(spark, root, "daily_store_revenue"))
 
 
 def revenue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue rows, newest date first."""
     return serving.revenue_history(daily_table(spark, root, "daily_revenue"))
 
 
 def goods_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The product list as displayed: rank, medal tier and units with separators."""
     return serving.leaderboard(top_goods(spark, root, k), "units")
 
 
 def store_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The store list as displayed: rank, medal tier and visits with separators."""
     return serving.leaderboard(top_stores(spark, root, k), "visits")
 
 
@@ -299,14 +350,17 @@ def _merge_job(spark: SparkSession, root: str, name: str, new: DataFrame, out_ro
 
 
 def upsert_daily_goods(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The product table with this topic's daily units merged in (replace or insert by key)."""
     return _merge_job(spark, root, "daily_goods", running_daily_goods(spark, root), out_root)
 
 
 def upsert_daily_behavior(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The behaviour table with this topic's daily counts merged in."""
     return _merge_job(spark, root, "daily_behavior", running_daily_behavior(spark, root), out_root)
 
 
 def upsert_daily_store_visits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The store visit table with this topic's daily visits merged in."""
     return _merge_job(spark, root, "daily_store_visits", running_daily_store_visits(spark, root), out_root)
 
 
@@ -325,6 +379,7 @@ def upsert_daily_revenue_visits(spark: SparkSession, root: str, out_root: str |
 
 
 def compact_store_revenue(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The appended store revenue rows collapsed to one total per date and store."""
     compacted = daily.compact_store_revenue(daily_table(spark, root, "daily_store_revenue"))
     target = out_root or work_dir(spark, "tables")
     write_table(compacted, target, "daily_store_revenue")

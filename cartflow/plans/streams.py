@@ -27,10 +27,12 @@ from cartflow.streaming.state import DailyState
 
 
 def topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream of records, read from its archive in the warehouse folder."""
     return topic_archive_stream(spark, root, "topic_records.parquet", max_files_per_trigger)
 
 
 def spool(spark: SparkSession, root: str) -> DataFrame:
+    """The dropped log files' lines as a stream, read from their export in the warehouse folder."""
     return spool_line_stream(spark, root, "spool_lines.parquet")
 
 
@@ -55,11 +57,13 @@ def behavior_count_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def goods_sale_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Product table after the topic: each (date, product) holds its latest window's exact purchases."""
     job = _daily_job(spark, root, "goods-sale", ["daily_goods"], "latest")
     return table_from_state(job.result(), "daily_goods")
 
 
 def store_visit_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Store visit table after the topic: each (date, store) holds its latest window's events."""
     job = _daily_job(spark, root, "store-visit", ["daily_store_visits"], "latest")
     return table_from_state(job.result(), "daily_store_visits")
 
