@@ -35,7 +35,9 @@ def _part(df: DataFrame, section: str, pos: Column, key: Column | None = None, n
     )
 
 
-def _figure_parts(fig: DataFrame, behaviors: Sequence[str], basis: str) -> DataFrame:
+def _figure_parts(
+    fig: DataFrame, behaviors: Sequence[str], basis: str, labels: Mapping[str, str] | None = None
+) -> DataFrame:
     """Overview, conversion and behaviour-share rows from the one-row figures, in one pass."""
     ov = serving.overview_columns(basis)
     conv = serving.conversion_columns(basis, behaviors)
@@ -48,7 +50,7 @@ def _figure_parts(fig: DataFrame, behaviors: Sequence[str], basis: str) -> DataF
     ]
     for i, b in enumerate(behaviors, start=1):
         rows.append(
-            F.struct(F.lit("behavior").alias("section"), F.lit(i).alias("pos"), F.lit(b).alias("key"),
+            F.struct(F.lit("behavior").alias("section"), F.lit(i).alias("pos"), F.lit((labels or {}).get(b, b)).alias("key"),
                      F.lit(None).cast("long").alias("n"), percent(F.col(f"b{i}"), total, 1).alias("x"),
                      F.lit(None).cast("double").alias("y"), F.lit(None).cast("double").alias("z"))
         )
@@ -70,8 +72,12 @@ def dashboard_document(
     k: int = 10,
     behaviors: Sequence[str] = KNOWN_BEHAVIORS,
     basis: str = "rows",
+    labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row with sections overview, trend, behavior, storeSale, goodsTop, storeTop, conversion."""
+    """One row with sections overview, trend, behavior, storeSale, goodsTop, storeTop, conversion.
+
+    Behaviours are named by their code, or by ``labels`` (code to display name) when given.
+    """
     facts = serving.long_form(
         {name: tables[name] for name in ("daily_visits", "daily_revenue", "daily_store_revenue", "daily_behavior")}
     )
@@ -81,7 +87,7 @@ def dashboard_document(
     goods = serving.top_goods(tables["daily_goods"], k)
     visits = serving.top_stores(tables["daily_store_visits"], k)
     parts = (
-        _figure_parts(fig, behaviors, basis)
+        _figure_parts(fig, behaviors, basis, labels)
         .unionByName(_part(trend, "trend", F.col("position"), F.col("event_date"), F.col("visits"), F.col("revenue")))
         .unionByName(_part(stores, "storeSale", F.col("rank"), F.col("store_id"), x=F.col("revenue")))
         .unionByName(_part(goods, "goodsTop", F.col("rank"), F.col("goods_id"), n=F.col("units")))

@@ -352,3 +352,10 @@ def test_processing_time_puts_a_batch_in_one_window(spark, golden):
     counts = windows.behavior_counts(stamped).collect()
     assert len({r.window_start for r in counts}) == 1
     assert sum(r.events for r in counts) == 12
+
+
+def test_dashboard_display_labels(spark, golden):
+    tables = _tables_from(spark, golden, "running")
+    labels = {"pv": "Page views", "buy": "Purchases"}
+    doc = dashboard.dashboard_document(tables, labels=labels).first()
+    assert [b.name for b in doc.behavior] == ["Page views", "Purchases", "cart", "fav", "scan"]
