@@ -2,7 +2,9 @@
 
 Each section is computed as ordinary rows (section, pos, key, n, x, y, z), all sections are unioned,
 and one global aggregation folds them into the nested document. No join is needed, empty sections
-become empty arrays, and every figure is read from the same state of the tables.
+become empty arrays, and every figure is read from the same state of the tables. The store list,
+which holds every store, is ordered inside that aggregation by sorting its array, so it needs no
+global ranking of its own.
 """
 
 from __future__ import annotations
@@ -57,8 +59,10 @@ def _figure_parts(
     return fig.select(F.inline(F.array(*rows))).select(*_PART_COLUMNS)
 
 
-def _items(section: str, fields: Sequence[str]) -> Column:
-    item = F.struct(*[F.col(f) for f in ("pos", *fields)])
+def _items(section: str, fields: Sequence[str], order: Sequence[str] = ("pos",)) -> Column:
+    """The section's rows as an array sorted by ``order`` (the leading struct fields)."""
+    names = list(order) + [f for f in fields if f not in order]
+    item = F.struct(*[F.col(f) for f in names])
     return F.array_sort(F.collect_list(F.when(F.col("section") == section, item)))
 
 
@@ -83,13 +87,18 @@ def dashboard_document(
     )
     fig = serving.figures(facts, behaviors)
     trend = serving.recent_trend(serving.visits_with_revenue(tables["daily_visits"], tables["daily_revenue"]), trend_days)
-    stores = serving.store_revenue_ranking(tables["daily_store_revenue"])
+    # Every store, ordered inside the document's array by unrounded revenue desc, then store id.
+    stores = tables["daily_store_revenue"].groupBy("store_id").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("_sum")
+    )
     goods = serving.top_goods(tables["daily_goods"], k)
     visits = serving.top_stores(tables["daily_store_visits"], k)
     parts = (
         _figure_parts(fig, behaviors, basis, labels)
         .unionByName(_part(trend, "trend", F.col("position"), F.col("event_date"), F.col("visits"), F.col("revenue")))
-        .unionByName(_part(stores, "storeSale", F.col("rank"), F.col("store_id"), x=F.col("revenue")))
+        .unionByName(
+            _part(stores, "storeSale", F.lit(0), F.col("store_id"), x=F.round("_sum", 2), y=-F.col("_sum"))
+        )
         .unionByName(_part(goods, "goodsTop", F.col("rank"), F.col("goods_id"), n=F.col("units")))
         .unionByName(_part(visits, "storeTop", F.col("rank"), F.col("store_id"), n=F.col("visits")))
     )
@@ -102,7 +111,7 @@ def dashboard_document(
         ).alias("overview"),
         _items("trend", ("key", "n", "x")).alias("_trend"),
         _items("behavior", ("key", "x")).alias("_behavior"),
-        _items("storeSale", ("key", "x")).alias("_stores"),
+        _items("storeSale", ("key", "x"), order=("y", "key")).alias("_stores"),
         _items("goodsTop", ("key", "n")).alias("_goods"),
         _items("storeTop", ("key", "n")).alias("_visits"),
         F.struct(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import dashboard, daily
@@ -98,10 +99,14 @@ class DashboardRefresh:
         self.latest: str | None = None
 
     def __call__(self, state: DailyState, batch_id: int) -> None:
-        snapshot = state.read(upto=batch_id)
-        tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
-        path = os.path.join(self.root, f"{batch_id}-{uuid.uuid4().hex}")
-        dashboard.write_document(dashboard.dashboard_document(tables), path)
+        # The sections read the tables several times; read the state's files once per refresh.
+        snapshot = state.read(upto=batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
+            path = os.path.join(self.root, f"{batch_id}-{uuid.uuid4().hex}")
+            dashboard.write_document(dashboard.dashboard_document(tables), path)
+        finally:
+            snapshot.unpersist()
         self.latest = path
 
 
