@@ -1,9 +1,9 @@
 """Streaming ingestion: topic records and dropped log files into a typed event table.
 
-Each micro-batch is parsed once; valid events are appended to the ``events`` log and rejected
-lines with their reason to the ``quarantine`` log (see ``BatchLog``): a batch that runs again after
-a failure writes a new attempt and readers take one attempt per batch, so every record lands
-exactly once. The stream's checkpoint records which offsets or files were read, so a restart
+Each micro-batch is parsed once and appended, events and rejected lines together, to the
+``ingested`` log (see ``BatchLog``): the event table is its 'event' rows, the quarantine its
+'rejected' rows with their reason. A batch that runs again after a failure writes a new attempt
+and readers take one attempt per batch, so every record lands exactly once. The stream's checkpoint records which offsets or files were read, so a restart
 continues where the job stopped. Nothing is dropped for lateness.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +33,11 @@ QUARANTINE_FIELDS = [
 
 
 class IngestJob:
-    """foreachBatch handler writing parsed events and rejected lines of one source.
+    """foreachBatch handler writing the classified lines of one source.
 
-    Each micro-batch is parsed once into classified rows; the event part and the quarantine part
-    are written from them.
+    Each micro-batch is parsed once into classified rows (typed event fields for events; line,
+    field count and reason for rejected lines; a status telling which) and appended as one output
+    to the ``ingested`` log. The event table and the quarantine are the two statuses of it.
     """
 
     def __init__(
@@ -52,16 +52,14 @@ class IngestJob:
         self.root = root
         self.classify = classify
         self.keys = keys
-        self.events_log = BatchLog(spark, os.path.join(root, "events"), T.StructType(key_fields + EVENT_COLUMNS.fields))
-        self.quarantine_log = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType(key_fields + QUARANTINE_FIELDS))
+        schema = T.StructType(
+            key_fields + EVENT_COLUMNS.fields + QUARANTINE_FIELDS + [T.StructField("status", T.StringType())]
+        )
+        self.log = BatchLog(spark, os.path.join(root, "ingested"), schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = self.classify(spread_small_input(batch, *self.keys)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.events_log.write(events.events_of(classified, self.keys), batch_id)
-            self.quarantine_log.write(events.rejects_of(classified, self.keys), batch_id)
-        finally:
-            classified.unpersist()
+        classified = self.classify(spread_small_input(batch, *self.keys))
+        self.log.write(classified.select(*[f.name for f in self.log.schema.fields]), batch_id)
 
     def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -72,10 +70,10 @@ class IngestJob:
         )
 
     def events(self) -> DataFrame:
-        return self.events_log.read()
+        return events.events_of(self.log.read(), self.keys)
 
     def rejected(self) -> DataFrame:
-        return self.quarantine_log.read()
+        return events.rejects_of(self.log.read(), self.keys)
 
 
 def topic_ingest(spark: SparkSession, root: str) -> IngestJob:
