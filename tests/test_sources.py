@@ -77,3 +77,39 @@ def test_directory_stream_reads_each_file_once_and_archives(spark, drop_dir, tmp
         [("a.log", 1), ("a.log", 2), ("b.log", 1), ("b.log", 2), ("b-resend.log", 1), ("b-resend.log", 2), ("c.log", 1)]
     )
     assert len(job.rejected().collect()) == 2
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
+    from cartflow.sources.tables import spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread_small_input(small, "id").rdd.getNumPartitions() == cores
+    large = spark.range(1000).repartition(cores + 3)
+    assert spread_small_input(large, "id").rdd.getNumPartitions() == cores + 3
+
+
+def test_published_events_parse_back(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cartflow.plans.batch import topic_events
+    from cartflow.schema import TOPIC_RECORD
+    from cartflow.sinks.topic import start_publishing
+    from cartflow.sources.topic import topic_archive_stream
+
+    # Topic records go out as a stream of events and come back as a record archive.
+    source = str(tmp_path / "source")
+    spark.read.parquet(os.path.join(sf001, "topic_records.parquet")).write.parquet(source)
+    parsed = events.parse_topic_records(topic_archive_stream(spark, source, "*.parquet"))
+    archive = str(tmp_path / "archive")
+    query = start_publishing(parsed, str(tmp_path / "checkpoint"), archive=archive)
+    query.awaitTermination()
+    records = spark.read.parquet(archive).select(
+        F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
+        F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("key").alias("record_key"), "value",
+    )
+    again = events.parse_topic_records(records.select(*[f.name for f in TOPIC_RECORD.fields]))
+    cols = list(events.EVENT_VALUE_COLUMNS)
+    expected = topic_events(spark, sf001).select(*cols)
+    assert again.select(*cols).exceptAll(expected).count() == 0
+    assert expected.exceptAll(again.select(*cols)).count() == 0
