@@ -244,6 +244,11 @@ def buy_rate(spark: SparkSession, root: str, basis: str = "rows") -> DataFrame:
     return _figures(spark, root, names).select(serving.buy_rate_expr(basis).alias("buy_rate"))
 
 
+def buy_rate_on_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per hundred visits: the buy rate with stored purchase counts as orders, 0 without any."""
+    return buy_rate(spark, root, basis="events")
+
+
 def avg_order_value(spark: SparkSession, root: str) -> DataFrame:
     """All-time revenue divided by the order count, half-up to 2 decimals."""
     return _figures(spark, root, ("daily_revenue", "daily_store_revenue")).select(

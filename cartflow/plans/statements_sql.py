@@ -265,6 +265,10 @@ figures AS (
 )"""
 
 BUY_RATE_SQL = f"WITH {_FIGURES} SELECT {_pct('orders', 'total_visits', 2)} AS buy_rate FROM figures"
+BUY_RATE_ON_PURCHASES_SQL = f"""
+WITH visits AS (SELECT CAST(trunc(coalesce(sum(visits), 0)) AS BIGINT) AS total_visits FROM daily_visits),
+     purchases AS ({PURCHASE_COUNT_SQL})
+SELECT {_pct('purchase_count', 'total_visits', 2)} AS buy_rate FROM visits, purchases"""
 AVG_ORDER_VALUE_SQL = f"WITH {_FIGURES} SELECT round(revenue_sum / orders, 2) AS avg_order_value FROM figures"
 DASHBOARD_OVERVIEW_SQL = (
     f"WITH {_FIGURES} SELECT total_visits, round(revenue_sum, 2) AS total_revenue, "
@@ -520,6 +524,7 @@ SQL_BY_QUERY = {
     "order_count": ORDER_COUNT_SQL,
     "purchase_count": PURCHASE_COUNT_SQL,
     "buy_rate": BUY_RATE_SQL,
+    "buy_rate_on_purchases": BUY_RATE_ON_PURCHASES_SQL,
     "avg_order_value": AVG_ORDER_VALUE_SQL,
     "dashboard_overview": DASHBOARD_OVERVIEW_SQL,
     "behavior_totals": BEHAVIOR_TOTALS_SQL,
