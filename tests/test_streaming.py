@@ -161,3 +161,20 @@ def test_batch_log_reads_every_batch_after_segments(spark, tmp_path, monkeypatch
     assert sorted(r.n for r in fresh.read().collect()) == list(range(-1, 8))
     assert sorted(r.n for r in fresh.read(upto=4).collect()) == list(range(-1, 5))
     assert [r.n for r in fresh.read(newest_only=True).collect()] == [7]
+
+
+def test_dashboard_refresh_matches_the_final_state(spark, sf001, tmp_path, topic_parts):
+    from cartflow.operators import dashboard
+    from cartflow.plans.streams import DashboardRefresh
+
+    refresh = DashboardRefresh(str(tmp_path / "dashboard"))
+    job = DailyTablesJob(spark, str(tmp_path / "job"), list(daily.ALL_TABLES), "running", after_batch=refresh)
+    job.initialise(serving_tables(spark, sf001))
+    archive = str(tmp_path / "archive")
+    for p in topic_parts:
+        _drop_file(spark, sf001, archive, p)
+    _run(job, archive, spark)
+    tables = {name: table_from_state(job.result(), name) for name in daily.ALL_TABLES}
+    expected = dashboard.dashboard_document(tables)
+    written = spark.read.schema(expected.schema).json(refresh.latest)
+    assert written.collect() == expected.collect()
