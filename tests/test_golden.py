@@ -359,3 +359,15 @@ def test_dashboard_display_labels(spark, golden):
     labels = {"pv": "Page views", "buy": "Purchases"}
     doc = dashboard.dashboard_document(tables, labels=labels).first()
     assert [b.name for b in doc.behavior] == ["Page views", "Purchases", "cart", "fav", "scan"]
+
+
+def test_collated_merge_replaces_keys_the_database_would_fold(spark):
+    from cartflow.functions.keys import collate_keys
+
+    stored = _table(spark, "daily_behavior", [("d", "BUY ", 1.0), ("d", "pv", 2.0)])
+    new = _table(spark, "daily_behavior", [("d", "buy", 5.0)])
+    keys = ["event_date", "behavior"]
+    exact = daily.upsert(stored, new, keys)
+    assert sorted((r.behavior, r.events) for r in exact.collect()) == [("BUY ", 1.0), ("buy", 5.0), ("pv", 2.0)]
+    folded = daily.upsert(collate_keys(stored, ["behavior"]), collate_keys(new, ["behavior"]), keys)
+    assert sorted((r.behavior, r.events) for r in folded.collect()) == [("buy", 5.0), ("pv", 2.0)]
