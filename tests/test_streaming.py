@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartflow.operators import daily
+from cartflow.operators import daily, events
 from cartflow.plans.batch import serving_tables, topic_records
 from cartflow.plans.statements_sql import SQL_BY_QUERY
 from cartflow.schema import TOPIC_RECORD
@@ -178,3 +178,39 @@ def test_dashboard_refresh_matches_the_final_state(spark, sf001, tmp_path, topic
     expected = dashboard.dashboard_document(tables)
     written = spark.read.schema(expected.schema).json(refresh.latest)
     assert written.collect() == expected.collect()
+
+
+def test_window_totals_on_close_emit_closed_windows_once(spark, tmp_path):
+    import datetime as dt
+
+    from cartflow.operators import windows
+    from cartflow.streaming.on_close import read_window_totals, start_window_totals
+
+    def records(rows):
+        # Made-up event lines for the test.
+        return spark.createDataFrame(
+            [(0, i, ts, None, bytearray(line.encode())) for i, (ts, line) in rows], TOPIC_RECORD
+        )
+
+    base = dt.datetime(2026, 9, 3, 10, 0)
+    line = "r,U,30,man,{g},1.50,s1,{b},1,u@example.com,2026-09-03"
+    first = [(i, (base + dt.timedelta(seconds=10 * i), line.format(g="g1", b=b))) for i, b in enumerate(["pv", "buy", "buy", "cart"])]
+    second = [(10 + i, (base + dt.timedelta(minutes=30, seconds=i), line.format(g="g2", b="pv"))) for i in range(2)]
+    archive = str(tmp_path / "archive")
+    records(first).coalesce(1).write.parquet(archive)
+    job_root = str(tmp_path / "job")
+
+    def run():
+        query = start_window_totals(spark, topic_archive_stream(spark, archive, "*.parquet"), job_root)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    records(second).coalesce(1).write.mode("append").parquet(archive)
+    run()
+    run()
+    emitted = read_window_totals(spark, job_root).where("table_name = 'daily_behavior'")
+    got = sorted((r.window_start, r.dim, int(r.value)) for r in emitted.collect())
+    parsed = events.parse_topic_records(records(first))
+    expected = sorted((r.window_start, r.behavior, r.events) for r in windows.behavior_counts(parsed).collect())
+    assert got == expected
