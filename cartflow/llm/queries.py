@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import sharding
+from cartflow.llm import sharding, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +34,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return sharding.assign_shards(rows, "doc_id", 8)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the least doc_id among its chain of near duplicates."""
+    groups = simhash.near_duplicate_groups(_table(spark, root, "documents"), "doc_id", "text", shingle=3, radius=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
