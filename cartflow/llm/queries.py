@@ -6,10 +6,12 @@ table and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import sharding, simhash
+from cartflow.llm import sharding, simhash, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +42,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and the least doc_id among its chain of near duplicates."""
     groups = simhash.near_duplicate_groups(_table(spark, root, "documents"), "doc_id", "text", shingle=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    encoded = _table(spark, root, "documents").select("doc_id", tokens.encode(F.col("text"), definition).alias("ids"))
+    decoded = encoded.withColumn("decoded", tokens.decode(F.col("ids"), definition))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
