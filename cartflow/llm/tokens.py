@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Encoded words that a worker remembers. At the limit it starts afresh, which costs time, not results.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -77,9 +78,12 @@ class ByteBpe:
         for k, fits in zip(made, self.compatible(self.left[made], self.right[made], self.rank[made]), strict=True):
             whole[k] = fits and whole[self.left[k]] and whole[self.right[k]]
         self.ids = {self.bytes_of[k]: k for k in vocab.values() if whole[k]}
-        self.reach: dict[bytes, int] = {}  # longest token by its first two bytes
+        lengths: dict[bytes, set[int]] = {}  # of the tokens with the same first three bytes
         for token in self.ids:
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
+        self.words: dict[str, bytes] = {}  # int32 ids of words seen; known has those of pieces after a space
         self.known: dict[str, bytes] = {}
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
@@ -107,17 +111,33 @@ class ByteBpe:
 
     def longest_tokens(self, word: bytes) -> list[int]:
         """``word`` cut from the left into the longest tokens that fit."""
-        out, at, end, ids, reach = [], 0, len(word), self.ids, self.reach
+        out, at, end, ids, lengths = [], 0, len(word), self.ids, self.lengths
         while at < end:
-            for stop in range(min(end, at + reach.get(word[at : at + 2], 1)), at, -1):
-                if (k := ids.get(word[at:stop])) is not None:
+            for length in lengths.get(word[at : at + 3], (2, 1)):
+                if (k := ids.get(word[at : at + length])) is not None:
                     out.append(k)
-                    at = stop
+                    at += length
                     break
         return out
 
     def merged(self, word: bytes) -> list[int]:
         """``word`` merged rule by rule: always the earliest rule, and of its places the leftmost."""
+        if len(word) > 100:
+            return self._merged_long(word)
+        ids, rules, none = [self.byte_ids[b] for b in word], self.rules, (_NEVER, -1)
+        waiting = [rules.get(pair, none) for pair in zip(ids, ids[1:])]
+        while waiting and (first := min(waiting)) is not none:
+            i = waiting.index(first)
+            ids[i : i + 2] = [first[1]]
+            del waiting[i]
+            if i:
+                waiting[i - 1] = rules.get((ids[i - 1], first[1]), none)
+            if i < len(waiting):
+                waiting[i] = rules.get((first[1], ids[i + 1]), none)
+        return ids
+
+    def _merged_long(self, word: bytes) -> list[int]:
+        """The same with a heap, whose time hardly grows faster than the word."""
         ids = [self.byte_ids[b] for b in word]
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         waiting = [(*self.rules[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.rules]
@@ -151,10 +171,12 @@ class ByteBpe:
 
     def _learn(self, pieces: set[str], lead: str) -> dict[str, bytes]:
         """Encode pieces that follow ``lead`` as int32 bytes."""
-        words = {p: [lead + p] if p.isalpha() else WORDS.findall(lead + p) for p in pieces}
-        distinct = list(set(chain.from_iterable(words.values())))
-        ids = dict(zip(distinct, self.encode_words([w.encode("utf-8", "replace") for w in distinct]), strict=True))
-        return {p: np.array([k for w in ws for k in ids[w]], np.int32).tobytes() for p, ws in words.items()}
+        words = {p: (lead + p,) if p.isalpha() else WORDS.findall(lead + p) for p in pieces}
+        new = list(set(chain.from_iterable(words.values())).difference(self.words))
+        ids = self.encode_words([w.encode("utf-8", "replace") for w in new])
+        self.words.update(zip(new, [array("i", x).tobytes() for x in ids], strict=True))
+        found = self.words.__getitem__
+        return {p: b"".join(map(found, ws)) for p, ws in words.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text as int32 arrays; special tokens in a text count as such."""
@@ -166,15 +188,13 @@ class ByteBpe:
                 parts.append([text])
         cut = [[p if isinstance(p, int) else _pieces(p) for p in text] for text in parts]
         runs = [p for text in cut for p in text if not isinstance(p, int)]
+        if len(self.words) > REMEMBERED:
+            self.words, self.known = {}, {}
         heads = self._learn({r[0] for r in runs}, "")
         new = set()
         for run in runs:
             new.update(run[1:])
-        new.difference_update(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set(chain.from_iterable(r[1:] for r in runs))
-        self.known.update(self._learn(new, " "))
+        self.known.update(self._learn(new.difference(self.known), " "))
         known = self.known.__getitem__
 
         def joined(run: list[str] | int) -> bytes:
