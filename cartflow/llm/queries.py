@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import sharding, simhash, tokens
+from cartflow.llm import decontaminate, sharding, simhash, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +57,17 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, and in how many items'."""
+    documents, items = _table(spark, root, "documents"), _table(spark, root, "benchmark")
+    found = decontaminate.find_test_passages(documents, "doc_id", "text", items, "item_id", "text", size=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
