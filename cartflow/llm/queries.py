@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontaminate, sharding, simhash, tokens
+from cartflow.llm import blob_ledger, decontaminate, sharding, simhash, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets, counted by kind and listed as kind:start:stop, with a digest of the list."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found, _ = blob_ledger.find_secrets(documents, "text")
+    listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    counts = [
+        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
