@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Encoded words that a worker remembers. At the limit it starts afresh, which costs time, not results.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
+
+#: Words above so many bytes are merged one by one, the others together in arrays of equal width.
+_SHORT = 48
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -54,7 +57,7 @@ class ByteBpe:
             self.bytes_of[k] = word.encode()
         self.special = special
         self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.byte_ids = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
+        self.byte_ids = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
 
         # Each merge makes one token: its rank and parts describe how the token came about.
         self.rank = np.full(self.size, -1, np.int64)
@@ -77,14 +80,32 @@ class ByteBpe:
         whole = np.ones(self.size, bool)  # tokens that merging gives for their own bytes
         for k, fits in zip(made, self.compatible(self.left[made], self.right[made], self.rank[made]), strict=True):
             whole[k] = fits and whole[self.left[k]] and whole[self.right[k]]
-        self.ids = {self.bytes_of[k]: k for k in vocab.values() if whole[k]}
-        lengths: dict[bytes, set[int]] = {}  # of the tokens with the same first three bytes
-        for token in self.ids:
-            if len(token) > 2:
-                lengths.setdefault(token[:3], {1, 2}).add(len(token))
-        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
-        self.words: dict[str, bytes] = {}  # int32 ids of words seen; known has those of pieces after a space
-        self.known: dict[str, bytes] = {}
+        self.made = np.zeros(len(self.rules) + 1, np.int64)  # the token that each rule makes
+        self.made[self.rank[made]] = made
+        self._grow_tree({self.bytes_of[k]: k for k in vocab.values() if whole[k]})
+        self.lengths = np.fromiter(map(len, self.bytes_of), np.int64, self.size)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.spelling = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.known: dict[str, bytes] = {}  # int32 ids of pieces of text that follow a space
+        self.bare: dict[str, bytes] = {}  # and of others
+
+    def _grow_tree(self, ids: dict[bytes, int]) -> None:
+        """A prefix tree of the tokens as arrays: sorted edges (node * 256 + byte), their ends, and the token at each node."""
+        nodes, edges = {b"": 0}, {}
+        for token in ids:
+            for stop in range(1, len(token) + 1):
+                if token[:stop] not in nodes:
+                    nodes[token[:stop]] = len(nodes)
+                    edges[nodes[token[: stop - 1]] * 256 + token[stop - 1]] = nodes[token[:stop]]
+        self.token_at = np.array([ids.get(prefix, -1) for prefix in nodes], np.int64)
+        codes = sorted(edges)
+        self.edges, self.edge_ends = np.array([*codes, _NEVER], np.int64), np.array([*map(edges.get, codes), 0], np.int64)
+
+    def _rule_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank of the rule that merges each pair, or never."""
+        code = a * self.size + b
+        found = np.searchsorted(self.rule_codes, code)
+        return np.where(self.rule_codes[found] == code, self.rule_ranks[found], _NEVER)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """For each pair of tokens, whether merging their joined bytes never merges across the border before ``until``.
@@ -97,9 +118,7 @@ class ByteBpe:
         left_until = np.full(len(a), _NEVER) if until is None else until.copy()
         right_until, x, y, at = left_until.copy(), a.copy(), b.copy(), np.arange(len(a))
         while len(at):
-            code = x * self.size + y
-            found = np.searchsorted(self.rule_codes, code)
-            rank = np.where(self.rule_codes[found] == code, self.rule_ranks[found], _NEVER)
+            rank = self._rule_ranks(x, y)
             crossed = (rank < left_until) & (rank <= right_until)
             fits[at[crossed]] = False
             x_rank, y_rank = self.rank[x], self.rank[y]
@@ -109,36 +128,76 @@ class ByteBpe:
             x, y, at = np.where(undo_x, self.right[x], x)[on], np.where(undo_x, y, self.left[y])[on], at[on]
         return fits
 
-    def longest_tokens(self, word: bytes) -> list[int]:
-        """``word`` cut from the left into the longest tokens that fit."""
-        out, at, end, ids, lengths = [], 0, len(word), self.ids, self.lengths
-        while at < end:
-            for length in lengths.get(word[at : at + 3], (2, 1)):
-                if (k := ids.get(word[at : at + length])) is not None:
-                    out.append(k)
-                    at += length
-                    break
+    def longest_tokens(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All words cut from the left into the longest tokens that fit: token ids, and the word of each.
+
+        All words walk down the prefix tree together, one byte a step, and one token a round.
+        """
+        text = np.frombuffer(b"".join([*words, b"\0"]), np.uint8)
+        stop = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        at, word, ids, of = np.concatenate(([0], stop[:-1])), np.arange(len(words)), [], []
+        on = at < stop
+        at, word = at[on], word[on]
+        while len(at):
+            token, length = np.full(len(at), -1), np.zeros(len(at), np.int64)
+            node, going, step = np.zeros(len(at), np.int64), np.arange(len(at)), 0
+            while len(going):
+                code = node * 256 + text[at[going] + step]
+                found = np.searchsorted(self.edges, code)
+                step += 1
+                on = (self.edges[found] == code) & (at[going] + step <= stop[word[going]])
+                going, node = going[on], self.edge_ends[found[on]]
+                ends = self.token_at[node] >= 0
+                token[going[ends]], length[going[ends]] = self.token_at[node[ends]], step
+            ids.append(token)
+            of.append(word)
+            at = at + length
+            on = at < stop[word]
+            at, word = at[on], word[on]
+        if not ids:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        order = np.argsort(of := np.concatenate(of), kind="stable")
+        return np.concatenate(ids)[order], of[order]
+
+    def merged(self, words: list[bytes]) -> list[list[int]]:
+        """Each word merged rule by rule: always the earliest rule, and of its places the leftmost."""
+        out: list[list[int]] = [[]] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        for i in np.flatnonzero(lengths > _SHORT):
+            out[i] = self._merged_long(words[i])
+        for low, high in ((0, 8), (8, 12), (12, 20), (20, _SHORT)):
+            rows = np.flatnonzero((lengths > low) & (lengths <= high))
+            raw = np.frombuffer(b"".join([words[i].ljust(high, b"\0") for i in rows]), np.uint8).reshape(-1, high)
+            ids = np.where(np.arange(high) < lengths[rows, None], self.byte_ids[raw], -1)
+            for i, row in zip(rows, self._merge_rows(ids).tolist(), strict=True):
+                out[i] = row[: row.index(-1)] if row[-1] < 0 else row
         return out
 
-    def merged(self, word: bytes) -> list[int]:
-        """``word`` merged rule by rule: always the earliest rule, and of its places the leftmost."""
-        if len(word) > 100:
-            return self._merged_long(word)
-        ids, rules, none = [self.byte_ids[b] for b in word], self.rules, (_NEVER, -1)
-        waiting = [rules.get(pair, none) for pair in zip(ids, ids[1:])]
-        while waiting and (first := min(waiting)) is not none:
-            i = waiting.index(first)
-            ids[i : i + 2] = [first[1]]
-            del waiting[i]
-            if i:
-                waiting[i - 1] = rules.get((ids[i - 1], first[1]), none)
-            if i < len(waiting):
-                waiting[i] = rules.get((first[1], ids[i + 1]), none)
-        return ids
+    def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
+        """Merge within each row, one pair of every row at a time; -1 fills the rows' ends."""
+        out, row, column = ids.copy(), np.arange(len(ids)), np.arange(ids.shape[1])
+        ranks = np.full(ids.shape, _NEVER)
+        ranks[:, :-1] = np.where(ids[:, 1:] >= 0, self._rule_ranks(ids[:, :-1], ids[:, 1:]), _NEVER)
+        while len(row):
+            place = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(row)), place]
+            done = rank == _NEVER
+            out[row[done]] = ids[done]
+            ids, ranks, row, place, rank = ids[~done], ranks[~done], row[~done], place[~done], rank[~done]
+            every, made = np.arange(len(row)), self.made[np.where(rank == _NEVER, 0, rank)]
+            ids[:, :-1] = np.where(column[:-1] > place[:, None], ids[:, 1:], ids[:, :-1])
+            ranks[:, :-1] = np.where(column[:-1] >= place[:, None], ranks[:, 1:], ranks[:, :-1])
+            ids[:, -1], ranks[:, -1] = -1, _NEVER
+            ids[every, place] = made
+            after = ids[every, np.minimum(place + 1, len(column) - 1)]
+            ranks[every, place] = np.where(after >= 0, self._rule_ranks(made, after), _NEVER)
+            left = every[place > 0]
+            ranks[left, place[left] - 1] = self._rule_ranks(ids[left, place[left] - 1], made[left])
+        return out
 
     def _merged_long(self, word: bytes) -> list[int]:
-        """The same with a heap, whose time hardly grows faster than the word."""
-        ids = [self.byte_ids[b] for b in word]
+        """The same for one word with a heap, whose time hardly grows faster than the word."""
+        ids = [int(self.byte_ids[b]) for b in word]
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         waiting = [(*self.rules[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.rules]
         waiting = [(rank, i, made, a, b) for rank, made, i, a, b in waiting]
@@ -156,27 +215,35 @@ class ByteBpe:
                     heapq.heappush(waiting, (rule[0], k, rule[1], ids[k], ids[after[k]]))
         return [k for k in ids if k >= 0]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        cut = [self.longest_tokens(w) for w in words]
-        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-        flat = np.fromiter(chain.from_iterable(cut), np.int64, lengths.sum())
-        word = np.repeat(np.arange(len(cut)), lengths)
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word as int32 bytes."""
+        ids, word = self.longest_tokens(words)
         first = np.flatnonzero(word[1:] == word[:-1])
-        pairs, which = np.unique(flat[first] * self.size + flat[first + 1], return_inverse=True)
+        pairs, which = np.unique(ids[first] * self.size + ids[first + 1], return_inverse=True)
         failing = ~self.compatible(pairs // self.size, pairs % self.size)[which]
-        for i in np.unique(word[first[failing]]):
-            cut[i] = self.merged(words[i])
-        return cut
-
-    def _learn(self, pieces: set[str], lead: str) -> dict[str, bytes]:
-        """Encode pieces that follow ``lead`` as int32 bytes."""
-        words = {p: (lead + p,) if p.isalpha() else WORDS.findall(lead + p) for p in pieces}
-        new = list(set(chain.from_iterable(words.values())).difference(self.words))
-        ids = self.encode_words([w.encode("utf-8", "replace") for w in new])
-        self.words.update(zip(new, [array("i", x).tobytes() for x in ids], strict=True))
-        found = self.words.__getitem__
-        return {p: b"".join(map(found, ws)) for p, ws in words.items()}
+        ends = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+        raw = ids.astype(np.int32).tobytes()
+        out = [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        again = np.unique(word[first[failing]])
+        for i, merged in zip(again.tolist(), self.merged([words[i] for i in again]), strict=True):
+            out[i] = array("i", merged).tobytes()
+        return out
+
+    def _learn(self, pieces: list[str], firsts: list[str]) -> dict[str, bytes]:
+        """Encode new pieces of text that follow a space, and return the ids of first pieces, which none precedes."""
+        signs = {p: WORDS.findall(" " + p) for p in pieces if not p.isalpha()}
+        heads = {p: WORDS.findall(p) for p in firsts}
+        words = set(chain.from_iterable(signs.values()))
+        spaced = {w[1:] for w in words if w[0] == " " and w[1:] not in signs}.difference(self.known)
+        spaced = [*spaced.union(p for p in pieces if p not in signs)]
+        bare = {w for w in words if w[0] != " " or w[1:] in signs}.union(chain.from_iterable(heads.values()))
+        bare = [*bare.difference(self.bare)]
+        ids = self.encode_words([w.encode("utf-8", "replace") for w in [*[" " + w for w in spaced], *bare]])
+        self.known.update(zip(spaced, ids))
+        self.bare.update(zip(bare, ids[len(spaced) :], strict=True))
+        known, others = self.known, self.bare
+        known.update({p: b"".join([others[w] if w in others else known[w[1:]] for w in ws]) for p, ws in signs.items()})
+        return {p: b"".join([others[w] for w in ws]) for p, ws in heads.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text as int32 arrays; special tokens in a text count as such."""
@@ -188,13 +255,12 @@ class ByteBpe:
                 parts.append([text])
         cut = [[p if isinstance(p, int) else _pieces(p) for p in text] for text in parts]
         runs = [p for text in cut for p in text if not isinstance(p, int)]
-        if len(self.words) > REMEMBERED:
-            self.words, self.known = {}, {}
-        heads = self._learn({r[0] for r in runs}, "")
-        new = set()
+        if len(self.known) + len(self.bare) > REMEMBERED:
+            self.known, self.bare = {}, {}
+        new: set[str] = set()
         for run in runs:
             new.update(run[1:])
-        self.known.update(self._learn(new.difference(self.known), " "))
+        heads = self._learn([*new.difference(self.known)], [run[0] for run in runs])
         known = self.known.__getitem__
 
         def joined(run: list[str] | int) -> bytes:
@@ -204,7 +270,10 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ids) else 0)
+        return self.spelling[places].tobytes().decode("utf-8", "replace")
 
 
 def _pieces(text: str) -> list[str]:

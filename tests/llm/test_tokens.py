@@ -45,12 +45,18 @@ def test_pair_check_agrees_with_merging(definition):
     import numpy as np
 
     a, b = (np.array([draw.randrange(256, 50256) for _ in range(20000)]) for _ in range(2))
-    whole = [ours.merged(ours.bytes_of[k]) == [k] for k in a[:3000]]
-    assert whole == [ours.ids.get(ours.bytes_of[k]) == k for k in a[:3000]]
-    fits = ours.compatible(a, b)
-    for x, y, ok in zip(a[:5000].tolist(), b[:5000].tolist(), fits[:5000], strict=True):
-        if ours.bytes_of[x] in ours.ids and ours.bytes_of[y] in ours.ids:
-            assert ok == (ours.merged(ours.bytes_of[x] + ours.bytes_of[y]) == [x, y])
+    joined = [ours.bytes_of[x] + ours.bytes_of[y] for x, y in zip(a, b, strict=True)]
+    single = lambda tokens: np.array([len(ids) == 1 for ids in ours.merged([ours.bytes_of[k] for k in tokens])])
+    expected = [ids == [x, y] for ids, x, y in zip(ours.merged(joined), a, b, strict=True)]
+    both = single(a) & single(b)
+    assert (ours.compatible(a, b)[both] == np.array(expected)[both]).all() and both.mean() > 0.9
+
+
+def test_long_words_merge_like_short_ones(definition):
+    ours, draw = tokens.ByteBpe(definition), random.Random(3)
+    words = ["".join(draw.choices(SYLLABLES, k=draw.randint(1, 14))).encode() for _ in range(500)]
+    words = [w for w in words if len(w) <= 48]
+    assert ours.merged(words) == [ours._merged_long(w) for w in words]
 
 
 def test_forgetting_changes_nothing(definition, monkeypatch):
