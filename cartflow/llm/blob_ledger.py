@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.tables import free_name, store
 
-LEDGER = "blob string, rule string, version int, spans array<struct<start:int,stop:int>>"
+#: Columns of the ledger.
+LEDGER = {"blob": "string", "rule": "string", "version": "int", "spans": "array<struct<start:int,stop:int>>"}
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def _pair(rule: Rule | None = None) -> Column:
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER)
+    return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in LEDGER.items()])
 
 
 def scan_new(versions: DataFrame, text: str, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
