@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.llm import blob_ledger, decontaminate, sharding, simhash, tokens
+from cartflow.llm.tables import read_texts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}.parquet")
+    return read_texts(spark, f"{root}/{name}.parquet")
 
 
 def _crc(column: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.session import work_dir
@@ -11,6 +11,16 @@ from cartflow.session import work_dir
 BROADCAST_ROWS = 200_000
 
 
+#: Texts that Python gets at a time. Spark's own batches of 10,000 rows take too much memory for long texts.
+TEXT_BATCH = 1000
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of long texts; sets the session to hand Python few rows at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_BATCH)
+    return spark.read.parquet(path)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 

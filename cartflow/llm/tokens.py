@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 # How byte-level BPE cuts a text into words: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-#: Encoded words that a worker remembers. At the limit it starts afresh, which costs time, not results.
-REMEMBERED = 250_000
+#: Encoded pieces of text that a worker remembers. At the limit it drops those that it has not met since
+#: the last time it dropped any, which costs time, not results.
+REMEMBERED = 150_000
+
+# Signs that end a word of letters and are words of their own there.
+_STOPS = frozenset(",.;:!?")
 
 #: Words above so many bytes are merged one by one, the others together in arrays of equal width.
 _SHORT = 48
@@ -87,7 +91,8 @@ class ByteBpe:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.spelling = np.frombuffer(b"".join(self.bytes_of), np.uint8)
         self.known: dict[str, bytes] = {}  # int32 ids of pieces of text that follow a space
-        self.bare: dict[str, bytes] = {}  # and of others
+        self.older: dict[str, bytes] = {}  # the same, not met for a while
+        self.bare: dict[str, bytes] = {}  # ids of words without a space
 
     def _grow_tree(self, ids: dict[bytes, int]) -> None:
         """A prefix tree of the tokens as arrays: sorted edges (node * 256 + byte), their ends, and the token at each node."""
@@ -231,7 +236,7 @@ class ByteBpe:
 
     def _learn(self, pieces: list[str], firsts: list[str]) -> dict[str, bytes]:
         """Encode new pieces of text that follow a space, and return the ids of first pieces, which none precedes."""
-        signs = {p: WORDS.findall(" " + p) for p in pieces if not p.isalpha()}
+        signs = {p: (" " + p[:-1], p[-1]) if p[-1:] in _STOPS and p[:-1].isalpha() else WORDS.findall(" " + p) for p in pieces if not p.isalpha()}
         heads = {p: WORDS.findall(p) for p in firsts}
         words = set(chain.from_iterable(signs.values()))
         spaced = {w[1:] for w in words if w[0] == " " and w[1:] not in signs}.difference(self.known)
@@ -255,12 +260,17 @@ class ByteBpe:
                 parts.append([text])
         cut = [[p if isinstance(p, int) else _pieces(p) for p in text] for text in parts]
         runs = [p for text in cut for p in text if not isinstance(p, int)]
-        if len(self.known) + len(self.bare) > REMEMBERED:
-            self.known, self.bare = {}, {}
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        if len(self.bare) > REMEMBERED:
+            self.bare = {}
         new: set[str] = set()
         for run in runs:
             new.update(run[1:])
-        heads = self._learn([*new.difference(self.known)], [run[0] for run in runs])
+        new.difference_update(self.known)
+        met = new.intersection(self.older)
+        self.known.update({p: self.older[p] for p in met})
+        heads = self._learn([*new.difference(met)], [run[0] for run in runs])
         known = self.known.__getitem__
 
         def joined(run: list[str] | int) -> bytes:
