@@ -46,7 +46,8 @@ def pattern_counts(texts: list[str]) -> np.ndarray:
 class QualityModel:
     """Labelled vectors in latent space, and what brings a text there."""
 
-    weights: np.ndarray  # inverse document frequencies
+    terms: np.ndarray  # patterns that the sample holds
+    weights: np.ndarray  # their inverse document frequencies
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -55,10 +56,13 @@ class QualityModel:
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors of texts, given their pattern counts; zero for texts without patterns."""
-        return _unit(_unit(np.sqrt(counts, dtype=np.float32) * self.weights) @ self.directions)
+        return _unit(_unit(np.sqrt(counts[:, self.terms], dtype=np.float32) * self.weights) @ self.directions)
 
     def votes(self, vectors: np.ndarray, skip_best: bool = False) -> np.ndarray:
-        """Mean label of the nearest labelled vectors, weighted by similarity."""
+        """Mean label of the nearest labelled vectors, weighted by similarity, with the overall mean as a weak vote.
+
+        Very short texts are near to nothing, so for them the overall mean counts more.
+        """
         near = vectors @ self.vectors.T
         if skip_best:  # the vectors are the labelled ones themselves
             np.fill_diagonal(near, -np.inf)
@@ -68,7 +72,7 @@ class QualityModel:
         best = np.argpartition(near, -k, axis=1)[:, -k:]
         # Similarities crowd just below 1, so distances tell neighbours apart better.
         weight = 1 / (0.01 + 1 - np.take_along_axis(near, best, 1))
-        return (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+        return ((weight * self.labels[best]).sum(axis=1) + k * self.labels.mean()) / (weight.sum(axis=1) + k)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         blocks = [self.votes(self.latent(pattern_counts(texts[i : i + 256]))) for i in range(0, len(texts), 256)]
@@ -81,10 +85,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def fit(counts: np.ndarray, labels: np.ndarray, size: int = 48, neighbours: int = 15) -> QualityModel:
     """A model from pattern counts of labelled texts. Without any example every text scores one half."""
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
-    terms = _unit(np.sqrt(counts, dtype=np.float32) * weights)
-    _, directions = np.linalg.eigh(terms.T @ terms)
-    model = QualityModel(weights, directions[:, -size:].copy(), np.empty((0, size), np.float32), labels.astype(np.float32), neighbours)
+    held = (counts > 0).sum(axis=0)
+    terms = np.flatnonzero(held > min(2, len(counts) // 10))
+    weights = (np.log((1 + len(counts)) / (1 + held[terms])) + 0.1).astype(np.float32)
+    rows = _unit(np.sqrt(counts[:, terms], dtype=np.float32) * weights)
+    _, directions = np.linalg.eigh(rows.T @ rows)
+    model = QualityModel(terms, weights, directions[:, -size:].copy(), np.empty((0, size), np.float32), labels.astype(np.float32), neighbours)
     model.vectors = model.latent(counts)
     if len(labels) > 1:
         model.odds = fit_odds(model.votes(model.vectors, skip_best=True), labels)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import blob_ledger, decontaminate, sharding, simhash, tokens
+from cartflow.llm import blob_ledger, decontaminate, language, quality, sharding, simhash, tokens, toxicity
 from cartflow.llm.tables import read_texts
 
 
@@ -85,3 +85,38 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's chance of being toxic, and the labelled documents that say so.
+
+    A third of the labels (held_out) is never learnt from, so that results can be measured on it.
+    """
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.coalesce(_crc("doc_id") % 3 == 1, F.lit(False))
+    model = toxicity.train(documents, labels.filter(~held_out), "doc_id", "text", "toxic")
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.evidence")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learnt from the documents with a known one, but for a held-out quarter."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(_crc("doc_id") % 4 == 2, F.lit(False))
+    profiles = language.train(documents, documents.select("doc_id", "lang").filter(~held_out), "doc_id", "text", "lang")
+    found = documents.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's chance of being good text, learnt from the labels but for a held-out fifth."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(_crc("doc_id") % 5 == 0, F.lit(False))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), quality_model(spark, documents, root)).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_model(spark: SparkSession, documents: DataFrame, root: str) -> quality.QualityModel:
+    """The quality model of the labels of ``root``, without the fifth that is held out."""
+    labels = _table(spark, root, "labels").filter(_crc("doc_id") % 5 != 0)
+    return quality.train(documents, labels, "doc_id", "text", "quality")
