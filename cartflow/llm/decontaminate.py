@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.llm.tables import small_side, store
+from cartflow.llm.tables import free_name, small_side, store
 
 # ASCII characters that are neither letters nor digits separate words; all others belong to them.
 _BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -85,6 +85,23 @@ def find_phrases(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame
     return whole.select("row", "phrase", "start", F.col("length").cast("int").alias("length"), (F.col("right") == F.col("length")).alias("exact"))
 
 
+def _occurrences(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int, slop: int) -> tuple[DataFrame, DataFrame]:
+    """Where windows of items occur in ``docs``, and the items of each window."""
+    phrases, members = phrases_of(items, item_key, item_text, size)
+    vocabulary = store(phrases.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
+    index = build_index(docs, key, text, vocabulary)
+    terms = phrases.join(vocabulary, "word").select("phrase", "offset", "term")
+    return store(find_phrases(index, terms, slop), "occurrences"), members
+
+
+def drop_contaminated(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10) -> DataFrame:
+    """``docs`` with all columns, without the rows in which a window of ``size`` consecutive item words occurs."""
+    found, _ = _occurrences(docs, key, text, items, item_key, item_text, size, 0)
+    mark = free_name(docs, "mark")
+    hit = small_side(found.select(F.col("row").alias(mark)).distinct())
+    return docs.withColumn(mark, row_mark(key, text)).join(hit, mark, "left_anti").select(docs.columns)
+
+
 def find_test_passages(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10, slop: int = 0) -> DataFrame:
     """For each row of ``docs``: (key, row, n_words, n_hit, items, contaminated).
 
@@ -93,10 +110,7 @@ def find_test_passages(docs: DataFrame, key: str, text: str, items: DataFrame, i
     with A to Z in lower case. Null and empty texts have no words; repeated rows all get their result;
     without items nothing is hit. ``slop`` also counts windows whose words stand nearly in place.
     """
-    phrases, members = phrases_of(items, item_key, item_text, size)
-    vocabulary = store(phrases.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
-    index = build_index(docs, key, text, vocabulary)
-    found = store(find_phrases(index, phrases.join(vocabulary, "word").select("phrase", "offset", "term"), slop), "occurrences")
+    found, members = _occurrences(docs, key, text, items, item_key, item_text, size, slop)
 
     # Windows overlap, so a window adds the words behind the furthest end before it.
     stop = F.col("start") + F.col("length")

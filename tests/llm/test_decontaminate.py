@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from cartflow.llm.decontaminate import find_test_passages
+from cartflow.llm.decontaminate import drop_contaminated, find_test_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -49,7 +49,11 @@ def test_equals_a_plain_search(spark):
     tests = spark.createDataFrame(items, "item_id long, text string")
     out = find_test_passages(rows, "doc_id", "text", tests, "item_id", "text")
     found = sorted(((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in out.collect()), key=str)
-    assert found == plain(docs, items)
+    expected = plain(docs, items)
+    assert found == expected
+    kept = drop_contaminated(rows.withColumnRenamed("phrase", "mark"), "doc_id", "text", tests, "item_id", "text")
+    assert kept.columns == ["doc_id", "text", "mark"]
+    assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(str(d) for d, *_, hit in expected if not hit)
 
 
 def test_near_matches_and_empty_tables(spark):
