@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import blob_ledger, decontaminate, language, quality, sharding, simhash, tokens, toxicity
+from cartflow.llm import blob_ledger, decontaminate, language, neighbours, quality, sharding, simhash, tokens, toxicity
 from cartflow.llm.tables import read_texts
 
 
@@ -120,3 +120,9 @@ def quality_model(spark: SparkSession, documents: DataFrame, root: str) -> quali
     """The quality model of the labels of ``root``, without the fifth that is held out."""
     labels = _table(spark, root, "labels").filter(_crc("doc_id") % 5 != 0)
     return quality.train(documents, labels, "doc_id", "text", "quality")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    found = neighbours.nearest_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("product").alias("score"))
