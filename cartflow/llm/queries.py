@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import blob_ledger, decontaminate, language, neighbours, quality, sharding, simhash, tokens, toxicity
+from cartflow.llm import blob_ledger, chat, decontaminate, language, neighbours, quality, sharding, simhash, tokens, toxicity
 from cartflow.llm.tables import read_texts
 
 
@@ -126,3 +126,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     found = neighbours.nearest_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("product").alias("score"))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as chat turns from each speaker's point of view, with the words to learn."""
+    return chat.rotate_perspectives(_table(spark, root, "conversations"), "conv_id", "turn", "role", "text")
