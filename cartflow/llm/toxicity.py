@@ -128,44 +128,46 @@ def count_terms(text: str, vocabulary: dict[str, int], openings: set[str]) -> Co
     return Counter(t for t in longest if t is not None)
 
 
-def telling(found: pd.DataFrame, ones: int, zeros: int) -> pd.DataFrame:
-    """Stems (stem, ones, zeros: families of labelled texts that hold it) whose frequency depends on the label.
+def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame:
+    """Rows of ``counts`` (stem, ones, zeros: texts of either label that hold it) whose frequency depends on the label.
 
-    The log-likelihood ratio must exceed what the most extreme of so many stems reaches by chance.
+    The log-likelihood ratio must exceed what the most extreme of so many tested stems reaches by chance.
     """
-    rate = (found["ones"] + found["zeros"]) / max(1, ones + zeros)
+    rate = (F.col("ones") + F.col("zeros")) / F.lit(max(1, ones + zeros))
 
-    def gain(held: pd.Series, total: int) -> pd.Series:
-        share = held / max(1, total)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            parts = held * np.log(share / rate), (total - held) * np.log((1 - share) / (1 - rate))
-        return sum(p.fillna(0.0) for p in parts)
+    def gain(held: Column, total: int) -> Column:
+        share = held / F.lit(max(1, total))
+        with_it = F.when(held > 0, held * F.log(share / rate)).otherwise(0.0)
+        return with_it + F.when(held < total, (F.lit(total) - held) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
 
-    ratio = gain(found["ones"], ones) + gain(found["zeros"], zeros)
-    return found[ratio > np.log(max(2, len(found))) + 2]
+    return counts.filter(gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros) > float(np.log(max(2, tested)) + 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 20_000, neighbours: int = 15) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 10_000, neighbours: int = 15) -> ToxicityModel:
     """Learn from at most ``limit`` labelled texts, drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``."""
     sample = labelled_sample(docs, labels, key, text, label, limit)
 
-    # Near copies would make all their words look telling, so each family of copies counts once.
-    def distinct(batches):
+    # Near copies would make all their words look telling, so of each family of copies one text counts.
+    def families(batches):
         for batch in batches:
-            found = [words(t) for t in batch["text"]]
-            held = [sorted({s for w in ws for s in stems(w)}) for ws in found]
-            yield pd.DataFrame({"label": batch["label"] > 0, "family": [*map(family, found)], "stems": held})
+            yield pd.DataFrame({"label": batch["label"] > 0, "family": [family(words(t)) for t in batch["text"]], "key": batch["key"]})
 
-    held = store(sample.select("label", "text").mapInPandas(distinct, "label boolean, family long, stems array<string>"), "stems")
-    totals = {r["label"]: r["n"] for r in held.groupBy("label").agg(F.count_distinct("family").alias("n")).collect()}
+    def held(batches):
+        found = {True: Counter(), False: Counter()}  # a task's share of a bounded sample
+        for batch in batches:
+            for label, text in zip(batch["label"], batch["text"], strict=True):
+                found[label > 0].update({s for w in set(words(text)) for s in stems(w)})
+        stems_found = [*found[True].keys() | found[False].keys()]
+        yield pd.DataFrame({"stem": stems_found, "ones": [found[True][s] for s in stems_found], "zeros": [found[False][s] for s in stems_found]})
+
+    kind = dict(sample.dtypes)["key"]
+    heads = sample.mapInPandas(families, f"label boolean, family long, key {kind}").groupBy("label", "family").agg(F.min("key").alias("key"))
+    heads = store(heads, "families")
+    totals = {r["label"]: r["count"] for r in heads.groupBy("label").count().collect()}
     ones, zeros = totals.get(True, 0), totals.get(False, 0)
-    once = held.select("label", "family", F.explode("stems").alias("stem")).distinct()
-    counts = store(once.groupBy("stem").agg(F.count_if("label").alias("ones"), F.count_if(~F.col("label")).alias("zeros")), "stem_counts")
-    # A stem of two texts or fewer never tells; how many there are still matters for what chance can do.
-    number = counts.count()
-    frequent = counts.filter(F.col("ones") + F.col("zeros") > 2).orderBy("stem").toPandas()
-    rare = pd.DataFrame({"stem": [""] * (number - len(frequent)), "ones": 0, "zeros": 0})
-    told = telling(pd.concat([frequent, rare], ignore_index=True), ones, zeros)
+    counts = sample.join(F.broadcast(heads.select("key")), "key", "left_semi").mapInPandas(held, "stem string, ones long, zeros long")
+    counts = store(counts.groupBy("stem").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")), "stem_counts")
+    told = _telling(counts, ones, zeros, counts.count()).orderBy("stem").toPandas()
     vocabulary = {s: k for k, s in enumerate(told["stem"])}
     openings = {s[:SHORTEST] for s in vocabulary}
 
@@ -175,7 +177,6 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
             out = pd.DataFrame({"key": batch["key"], "label": batch["label"], "terms": [list(r) for r in rows], "counts": [list(r.values()) for r in rows]})
             yield out[[bool(r) for r in rows]]
 
-    kind = dict(sample.dtypes)["key"]
     rows = sample.mapInPandas(counted, f"key {kind}, label int, terms array<int>, counts array<int>").orderBy("key").toPandas()
     known = (rows["label"] > 0).to_numpy(np.float64)
     labels = {r["one"]: r["count"] for r in sample.groupBy((F.col("label") > 0).alias("one")).count().collect()}
