@@ -19,13 +19,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cartflow.operators import daily
 from cartflow.plans import batch
 from cartflow.session import apply_job_settings
+from cartflow.sinks.tables import write_table
 from cartflow.sources.spool import read_log_dir
 from cartflow.sources.topic import topic_archive_stream, topic_stream
-from cartflow.streaming.daily_tables import DailyTablesJob
-from cartflow.streaming.ingest import spool_ingest
+from cartflow.streaming.daily_tables import DailyTablesJob, table_of
+from cartflow.streaming.ingest import IngestJob
 
 QUERIES = sorted(
     name
@@ -61,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("daily-stream", help="keep the daily tables from the event topic")
     p.add_argument("--warehouse", required=True, help="folder with the starting daily tables")
-    p.add_argument("--state", required=True, help="the job's own folder (state, checkpoint, quarantine)")
+    p.add_argument("--state", required=True, help="the job's own folder (sums, checkpoint, quarantine)")
+    p.add_argument("--out", help="new folder for the six tables once the input has been read")
     p.add_argument("--mode", choices=["running", "latest"], default="running")
     p.add_argument("--kafka-servers")
     p.add_argument("--topic")
@@ -94,11 +95,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily-stream":
         if not args.kafka_servers and not args.archive:
             parser.error("give --kafka-servers and --topic, or --archive")
-        job = DailyTablesJob(spark, args.state, daily.ALL_TABLES, args.mode)
-        job.initialise(batch.serving_tables(spark, args.warehouse))
+        job = DailyTablesJob(spark, args.state)
         job.start(_records(spark, args), _trigger(args)).awaitTermination()
+        rows = job.result(batch.serving_tables(spark, args.warehouse), args.mode)
+        for name in job.tables if args.out else ():
+            write_table(table_of(rows, name), args.out, name)
     elif args.command == "ingest-logs":
-        job = spool_ingest(spark, args.state)
+        job = IngestJob(spark, args.state, "spool")
         lines = read_log_dir(spark, args.drop_dir, streaming=True, archive_dir=args.archive_dir)
         job.start(lines, _trigger(args)).awaitTermination()
     elif args.command == "query":

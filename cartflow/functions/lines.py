@@ -54,9 +54,12 @@ def parse_price(text: Column) -> Column:
     """DECIMAL(18,2) rounded half-up; null when not a finite number or over 16 integer digits.
 
     The pattern keeps the number to ASCII digits: the decimal cast alone would also read other
-    scripts' digits.
+    scripts' digits. Numbers that round to 0.00 don't reach that cast, which would spell out a huge
+    negative exponent digit by digit.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(PRICE_TYPE))
+    tiny = F.abs(text.try_cast("double")) < 0.001
+    number = F.when(tiny, F.lit(0).cast(PRICE_TYPE)).otherwise(text.try_cast(PRICE_TYPE))
+    return F.when(text.rlike(_DECIMAL_NUMBER), number)
 
 
 def strip_line_ending(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.operators.events import event_revenue, is_containing_purchase, is_exact_purchase
+from cartflow.operators.ranking import global_row_number
 from cartflow.schema import MONEY_SUM_TYPE
 
 WINDOW = "1 minute"
@@ -105,13 +106,18 @@ def window_goods_counts(events: DataFrame, duration: str = WINDOW) -> DataFrame:
 def rank_goods_in_window(counts: DataFrame, k: int | None = 10) -> DataFrame:
     """Number products within each window by units descending, then goods_id; keep rank <= k.
 
-    With ``k=None`` every product is kept. The rank filter lets Spark cut each window's candidates
-    before the sort (a group limit), so only k rows per window cross the final sort.
+    The rank filter lets Spark cut each window's candidates before the sort (a group limit), so only k
+    rows per window cross it. With ``k=None`` every product is kept. Then all rows are numbered by one
+    sort over all tasks, from which each window's first number is taken off, so that a busy minute is
+    no single task's work.
     """
-    order = Window.partitionBy("window_start").orderBy(F.desc("units"), F.asc("goods_id"))
-    ranked = counts.withColumn("rank", F.row_number().over(order))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
+    if k is None:
+        numbered = global_row_number(counts, [F.col("window_start"), F.desc("units"), F.col("goods_id")], "position")
+        first = numbered.groupBy("window_start").agg(F.min("position").alias("first"))
+        ranked = numbered.join(first, "window_start").withColumn("rank", F.col("position") - F.col("first") + 1)
+    else:
+        order = Window.partitionBy("window_start").orderBy(F.desc("units"), F.asc("goods_id"))
+        ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("window_start", "goods_id", "units", F.col("rank").cast("int").alias("rank"))
 
 

@@ -20,7 +20,8 @@ from cartflow.operators import daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import shared_dir, work_dir
 from cartflow.sinks.tables import write_table
-from cartflow.sources.tables import read_table, spread_small_input
+from cartflow.sources.tables import read_table
+from cartflow.streaming.daily_tables import table_of
 
 
 # ----------------------------------------------------------------------------- inputs
@@ -31,12 +32,12 @@ INPUT_READERS = ("topic_records", "spool_lines", "topic_events", "spool_events",
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
     """The topic's records (kafka_partition, kafka_offset, kafka_ts, record_key, value)."""
-    return spread_small_input(read_table(spark, root, "topic_records", TOPIC_RECORD), "kafka_partition", "kafka_offset")
+    return read_table(spark, root, "topic_records", TOPIC_RECORD)
 
 
 def spool_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the dropped log files (file_name, line_no, line, file_mtime)."""
-    return spread_small_input(read_table(spark, root, "spool_lines", SPOOL_LINE), "file_name", "line_no")
+    return read_table(spark, root, "spool_lines", SPOOL_LINE)
 
 
 def topic_events(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +349,10 @@ def dashboard_snapshot(spark: SparkSession, root: str, out_dir: str | None = Non
 def _merge_job(spark: SparkSession, root: str, name: str, new: DataFrame, out_root: str | None) -> DataFrame:
     keys, measure = DAILY_TABLES[name]
     stored = daily_table(spark, root, name)
-    merged = daily.upsert(stored, new.select(*keys, F.col(measure).cast("double").alias(measure)), keys)
+    # The merge reads the new rows twice; kept once, they cost one scan of the topic.
+    shared_dir(spark)
+    new = new.select(*keys, F.col(measure).cast("double").alias(measure)).checkpoint(eager=True)
+    merged = daily.upsert(stored, new, keys)
     target = out_root or work_dir(spark, "tables")
     write_table(merged, target, name)
     return daily_table(spark, target, name)
@@ -396,8 +400,9 @@ def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None =
 
     Every record and line is parsed once and written to ``ingested``, partitioned by status: the
     ``status=event`` part is the typed event table, ``status=rejected`` the quarantine. The totals
-    then read only the event part, and only the five columns they use. The six tables are written in
-    long form (table_name, event_date, dim, value), partitioned by table.
+    then read only the event part, and only the five columns they use. The exact totals are kept as
+    ``totals`` in long form (table_name, event_date, dim, value), which is returned, and written as the
+    six named tables that the dashboard reads.
     """
     target = out_root or work_dir(spark, "backfill")
     ingested_path = f"{target}/ingested"
@@ -407,7 +412,8 @@ def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None =
     classified.write.partitionBy("status").parquet(ingested_path)
     ingested = spark.read.schema(classified.schema).parquet(ingested_path)
     totals = daily.daily_totals(ingested.where(F.col("status") == "event"))
-    totals.write.partitionBy("table_name").parquet(f"{target}/daily_tables")
-    return spark.read.schema(totals.schema).parquet(f"{target}/daily_tables").select(
-        "table_name", "event_date", "dim", "value"
-    )
+    totals.write.parquet(f"{target}/totals")
+    written = spark.read.schema(totals.schema).parquet(f"{target}/totals")
+    for name in DAILY_TABLES:
+        write_table(table_of(written, name), target, name)
+    return written.select("table_name", "event_date", "dim", "value")

@@ -1,10 +1,11 @@
 """Streaming jobs over a warehouse folder, run until the input available now has been read.
 
 The topic is read from its record archive (``topic_records.parquet`` in the warehouse folder) and
-the log lines from their export (``spool_lines.parquet``); against a live system the same job
-classes take ``sources.topic.topic_stream`` or ``sources.spool.read_log_dir(streaming=True)``.
-Every job keeps its checkpoint and output under a fresh folder in the shared checkpoint area and
-returns its final output, read back. Restarting a job class on the same folder continues it.
+the log lines from their export (``spool_lines.parquet``), each a file or a folder of files; against a
+live system the same job classes take ``sources.topic.topic_stream`` or
+``sources.spool.read_log_dir(streaming=True)``. Every job keeps its checkpoint and output under a fresh
+folder in the shared checkpoint area and returns its final output, read back. Restarting a job class
+on the same folder continues it.
 """
 
 from __future__ import annotations
@@ -12,29 +13,33 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartflow.operators import dashboard, daily
+from cartflow.operators import daily, dashboard
+from cartflow.operators.windows import WINDOW
 from cartflow.plans.batch import serving_tables
 from cartflow.session import work_dir
 from cartflow.sources.spool import spool_line_stream
 from cartflow.sources.topic import topic_archive_stream
-from cartflow.streaming.daily_tables import DailyTablesJob, table_from_state
-from cartflow.streaming.feed import RankingFeedJob
-from cartflow.streaming.ingest import PublishJob, spool_ingest, topic_ingest
-from cartflow.streaming.on_close import read_window_totals, start_window_totals
-from cartflow.streaming.state import DailyState
+from cartflow.streaming.daily_tables import DailyTablesJob, table_of
+from cartflow.streaming.feed import RankingFeedJob, WindowLog
+from cartflow.streaming.ingest import IngestJob, PublishJob
+
+
+def _stream_path(root: str, name: str) -> str:
+    """A pattern for one table. A stream takes a folder, not a file, unless the path is a pattern."""
+    return f"{root}/{name}.parque[t]"
 
 
 def topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream of records, read from its archive in the warehouse folder."""
-    return topic_archive_stream(spark, root, "topic_records.parquet", max_files_per_trigger)
+    return topic_archive_stream(spark, _stream_path(root, "topic_records"), max_files_per_trigger=max_files_per_trigger)
 
 
 def spool(spark: SparkSession, root: str) -> DataFrame:
     """The dropped log files' lines as a stream, read from their export in the warehouse folder."""
-    return spool_line_stream(spark, root, "spool_lines.parquet")
+    return spool_line_stream(spark, _stream_path(root, "spool_lines"))
 
 
 def _await(query) -> None:
@@ -44,96 +49,83 @@ def _await(query) -> None:
         raise RuntimeError(f"streaming job failed: {error}")
 
 
-def _daily_job(spark: SparkSession, root: str, name: str, tables, mode: str, after_batch=None) -> DailyTablesJob:
-    job = DailyTablesJob(spark, work_dir(spark, name), tables, mode, after_batch=after_batch)
-    job.initialise(serving_tables(spark, root))
+def _tables(spark: SparkSession, root: str, name: str, tables, mode: str) -> DataFrame:
+    job = DailyTablesJob(spark, work_dir(spark, name), tables)
     _await(job.start(topic(spark, root)))
-    return job
+    return job.result(serving_tables(spark, root), mode)
 
 
 def behavior_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour table after the topic: each key holds its latest window's count."""
-    job = _daily_job(spark, root, "behavior-count", ["daily_behavior"], "latest")
-    return table_from_state(job.result(), "daily_behavior")
+    return table_of(_tables(spark, root, "behavior-count", ["daily_behavior"], "latest"), "daily_behavior")
 
 
 def goods_sale_stream(spark: SparkSession, root: str) -> DataFrame:
     """Product table after the topic: each (date, product) holds its latest window's exact purchases."""
-    job = _daily_job(spark, root, "goods-sale", ["daily_goods"], "latest")
-    return table_from_state(job.result(), "daily_goods")
+    return table_of(_tables(spark, root, "goods-sale", ["daily_goods"], "latest"), "daily_goods")
 
 
 def store_visit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Store visit table after the topic: each (date, store) holds its latest window's events."""
-    job = _daily_job(spark, root, "store-visit", ["daily_store_visits"], "latest")
-    return table_from_state(job.result(), "daily_store_visits")
+    return table_of(_tables(spark, root, "store-visit", ["daily_store_visits"], "latest"), "daily_store_visits")
 
 
 def store_sale_stream(spark: SparkSession, root: str) -> DataFrame:
     """Store revenue table after the topic: given rows plus one row per window, date and store."""
-    job = _daily_job(spark, root, "store-sale", ["daily_store_revenue"], "append")
-    return table_from_state(job.result(), "daily_store_revenue")
+    return table_of(_tables(spark, root, "store-sale", ["daily_store_revenue"], "latest"), "daily_store_revenue")
 
 
 def sale_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue and visit tables from one stream, as (table_name, event_date, value)."""
-    job = _daily_job(spark, root, "sale-volume", ["daily_revenue", "daily_visits"], "latest")
-    return job.result().select("table_name", "event_date", "value")
+    rows = _tables(spark, root, "sale-volume", ["daily_revenue", "daily_visits"], "latest")
+    return rows.select("table_name", "event_date", "value")
 
 
 def daily_tables_stream(spark: SparkSession, root: str) -> DataFrame:
     """All six tables kept as running totals by one query: (table_name, event_date, dim, value)."""
-    job = _daily_job(spark, root, "daily-tables", daily.ALL_TABLES, "running")
-    return job.result().select("table_name", "event_date", "dim", "value")
+    return _tables(spark, root, "daily-tables", daily.ALL_TABLES, "running")
 
 
 class DashboardRefresh:
-    """After each batch of the six-table stream, rebuild the dashboard from that batch's state.
+    """After each batch of the six-table stream, write the dashboard document to a new folder.
 
-    Each refresh writes the document to a new folder ``<batch>-<attempt>``; ``latest`` is the folder
-    of the last refresh this process made.
+    ``latest`` is the folder of the last refresh this process made.
     """
 
-    def __init__(self, root: str):
-        self.root = root
+    def __init__(self, spark: SparkSession, warehouse: str, folder: str):
+        self.spark, self.warehouse, self.folder = spark, warehouse, folder
         self.latest: str | None = None
 
-    def __call__(self, state: DailyState, batch_id: int) -> None:
-        # The sections read the tables several times; read the state's files once per refresh.
-        snapshot = state.read(upto=batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables = {name: table_from_state(snapshot, name) for name in daily.ALL_TABLES}
-            path = os.path.join(self.root, f"{batch_id}-{uuid.uuid4().hex}")
-            dashboard.write_document(dashboard.dashboard_document(tables), path)
-        finally:
-            snapshot.unpersist()
+    def document(self, job: DailyTablesJob) -> DataFrame:
+        rows = job.result(serving_tables(self.spark, self.warehouse))
+        return dashboard.dashboard_document({name: table_of(rows, name) for name in daily.ALL_TABLES})
+
+    def __call__(self, job: DailyTablesJob, batch_id: int) -> None:
+        path = os.path.join(self.folder, f"{batch_id}-{uuid.uuid4().hex}")
+        dashboard.write_document(self.document(job), path)
         self.latest = path
 
 
 def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard document as of the last micro-batch of the six-table stream."""
     folder = work_dir(spark, "dashboard-stream")
-    refresh = DashboardRefresh(os.path.join(folder, "dashboard"))
-    job = DailyTablesJob(spark, folder, daily.ALL_TABLES, "running", after_batch=refresh)
-    job.initialise(serving_tables(spark, root))
+    refresh = DashboardRefresh(spark, root, os.path.join(folder, "dashboard"))
+    job = DailyTablesJob(spark, folder, after_batch=refresh)
     _await(job.start(topic(spark, root)))
-    tables = {name: table_from_state(job.state.read(), name) for name in daily.ALL_TABLES}
-    document = dashboard.dashboard_document(tables)
-    if refresh.latest is None:
-        return document
-    return spark.read.schema(document.schema).json(refresh.latest)
+    document = refresh.document(job)
+    return spark.read.schema(document.schema).json(refresh.latest) if refresh.latest else document
 
 
 def ingest_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Typed event table written by the topic ingestion stream (rejects go to its quarantine)."""
-    job = topic_ingest(spark, work_dir(spark, "ingest-topic"))
+    job = IngestJob(spark, work_dir(spark, "ingest-topic"))
     _await(job.start(topic(spark, root)))
     return job.events()
 
 
 def ingest_spool_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed event table written by the log-file ingestion stream."""
-    job = spool_ingest(spark, work_dir(spark, "ingest-spool"))
+    job = IngestJob(spark, work_dir(spark, "ingest-spool"), "spool")
     _await(job.start(spool(spark, root)))
     return job.events()
 
@@ -148,14 +140,18 @@ def publish_spool_lines(spark: SparkSession, root: str) -> DataFrame:
 def goods_ranking_feed(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
     """Every feed line printed for the whole topic: (window_start, goods_id, rank, line)."""
     job = RankingFeedJob(spark, work_dir(spark, "ranking-feed"), k=k)
-    job.initialise()
     _await(job.start(topic(spark, root)))
     job.finish()
     return job.lines()
 
 
 def window_totals_on_close(spark: SparkSession, root: str) -> DataFrame:
-    """Per-window values of the six daily tables, appended once each when the window closes."""
+    """Per-window values of the six daily tables, appended once each when their input has been read."""
     folder = work_dir(spark, "on-close")
-    _await(start_window_totals(spark, topic(spark, root), folder))
-    return read_window_totals(spark, folder)
+    job = DailyTablesJob(spark, folder)
+    _await(job.start(topic(spark, root)))
+    columns = "window_start timestamp, table_name string, event_date string, dim string, value decimal(28,2)"
+    totals = WindowLog(spark, os.path.join(folder, "totals"), columns)
+    totals.append_new(job.window_values())
+    end = (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end")
+    return totals.read().select("window_start", end, "table_name", "event_date", "dim", "value")

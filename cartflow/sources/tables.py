@@ -24,19 +24,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Scan a serving table kept in a relational database."""
     return spark.read.jdbc(url, table, properties=properties or {})
-
-
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer input splits than the cluster has.
-
-    A Parquet file splits only at row-group boundaries, so a file written as one large row group
-    is read, and parsed, by a single task. When the scan has fewer splits than the default
-    parallelism, the input is at most that many split sizes, and hashing its rows on ``keys``
-    (the record identity, so no sort is needed to make retries deterministic) spreads the
-    parsing at little cost. Larger inputs are returned unchanged: they already have enough
-    splits, and shuffling raw input would only cost.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df

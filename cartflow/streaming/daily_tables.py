@@ -1,16 +1,14 @@
-"""Streaming jobs that keep the daily serving tables from the event topic.
+"""Keep the daily serving tables from the event topic.
 
-One query reads the topic, and each micro-batch is parsed once, aggregated with built-in
-aggregates (partial aggregation before the shuffle) and folded into the versioned state:
+One query reads the topic. Each micro-batch is parsed once and appends its sums for every table, key
+and one-minute window, so its cost follows the batch and not the age of the tables. Readers add the
+sums up:
 
-* ``latest``  - each key holds the measure of its latest one-minute window, what the deployed
-  upserting jobs leave in their tables;
-* ``running`` - each key holds its running total over all windows, what the tables are documented
-  to hold;
-* ``append``  - one row per (window, key), what a keyless appending sink accumulates.
+* ``running``: each key holds its total over all windows, what the tables are documented to hold;
+* ``latest``: each key holds the value of its latest window, what an upsert per window leaves. The
+  store revenue table has no key, so there each window adds a row.
 
-No watermark is used and nothing is dropped for lateness: an event whose arrival time goes back
-still lands in its window. Rejected records go to a quarantine log, one part per batch.
+Nothing is dropped for lateness. Rejected records go to a quarantine.
 """
 
 from __future__ import annotations
@@ -25,130 +23,77 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import daily, events, windows
 from cartflow.operators.serving import long_form
-from cartflow.sources.tables import spread_small_input
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
-from cartflow.streaming.log import BatchLog
-from cartflow.streaming.state import KEY, STATE_COLUMNS, DailyState, merge_latest, merge_sums
+from cartflow.streaming.parts import BatchParts
 
-MODES = ("latest", "running", "append")
-QUARANTINE = "kafka_partition int, kafka_offset bigint, line string, n_fields int, reason string"
+KEY = ["table_name", "event_date", "dim"]
+MODES = ("latest", "running")
+KEYLESS = ("daily_store_revenue",)
 
 
-def state_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Starting state from stored serving tables: their values, untouched by any stream."""
-    return long_form(tables).select(
-        "table_name",
-        "event_date",
-        "dim",
-        F.lit(None).cast("timestamp").alias("window_start"),
-        "value",
-        F.lit(None).cast(MONEY_SUM_TYPE).alias("exact"),
-        F.lit(None).cast("long").alias("batch_id"),
-    )
-
-
-def table_from_state(state: DataFrame, name: str) -> DataFrame:
-    """One serving table with its own column names, from the long-form state."""
+def table_of(rows: DataFrame, name: str) -> DataFrame:
+    """One serving table with its own column names, from rows (table_name, event_date, dim, value)."""
     keys, measure = DAILY_TABLES[name]
-    cols = [F.col("event_date")]
-    if len(keys) > 1:
-        cols.append(F.col("dim").alias(keys[1]))
-    return state.where(F.col("table_name") == name).select(*cols, F.col("value").alias(measure))
+    dim = [F.col("dim").alias(keys[1])] if len(keys) > 1 else []
+    return rows.where(F.col("table_name") == name).select("event_date", *dim, F.col("value").cast("double").alias(measure))
 
 
 class DailyTablesJob:
-    """foreachBatch handler that folds topic micro-batches into daily tables.
+    """A stream that keeps ``tables``; all it writes lies under ``root``, from where it resumes.
 
-    ``tables`` names the serving tables this job keeps; ``given`` holds their stored contents, which
-    become the starting state the first time the job runs. ``after_batch`` is called with the state
-    and the batch id once a batch's state is written, e.g. to refresh the dashboard. ``clock``
-    chooses the window time: the record time of the topic (default, the same on every replay) or
-    the processing time of the batch.
+    ``after_batch`` is called with the job and the batch id once a batch is written.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        tables: Sequence[str],
-        mode: str = "latest",
-        duration: str = windows.WINDOW,
-        after_batch: Callable[[DailyState, int], None] | None = None,
-        clock: str = "record",
+        tables: Sequence[str] = daily.ALL_TABLES,
+        after_batch: Callable[[DailyTablesJob, int], None] | None = None,
     ):
-        if mode not in MODES:
-            raise ValueError(f"mode must be one of {MODES}")
-        if clock not in ("record", "processing"):
-            raise ValueError("clock must be 'record' (the topic's record time) or 'processing'")
-        self.clock = clock
-        self.spark = spark
-        self.root = root
-        self.tables = tuple(tables)
-        self.mode = mode
-        self.duration = duration
-        self.after_batch = after_batch
-        self.state = DailyState(spark, os.path.join(root, "state"))
-        self.quarantine = BatchLog(spark, os.path.join(root, "quarantine"), QUARANTINE)
-
-    def initialise(self, given: Mapping[str, DataFrame]) -> None:
-        """Write the starting state once; a restarted job keeps the state it has."""
-        if not self.state.exists():
-            self.state.initialise(state_from_tables({n: given[n] for n in self.tables}))
-
-    def batch_rows(self, events_df: DataFrame) -> DataFrame:
-        """The batch's contribution in state form, for the job's mode."""
-        if self.clock == "processing":
-            events_df = windows.stamp_processing_time(events_df)
-        extra = [] if self.mode == "running" else ["window_start"]
-        source = events_df if self.mode == "running" else windows.assign_windows(events_df, self.duration)
-        totals = daily.daily_totals(source, self.tables, extra)
-        if self.mode == "latest":
-            totals = totals.groupBy(*KEY).agg(
-                F.max("window_start").alias("window_start"), F.max_by("value", "window_start").alias("value")
-            )
-        if self.mode == "running":
-            totals = totals.withColumn("window_start", F.lit(None).cast("timestamp"))
-        return totals.select(
-            *KEY,
-            "window_start",
-            F.col("value").cast("double").alias("value"),
-            F.col("value").alias("exact"),
-            F.lit(None).cast("long").alias("batch_id"),
-        ).select(*STATE_COLUMNS)
+        self.root, self.tables, self.after_batch = root, tuple(tables), after_batch
+        sums = f"table_name string; event_date string; dim string; window_start timestamp; value {MONEY_SUM_TYPE.simpleString()}"
+        self.sums = BatchParts(spark, os.path.join(root, "sums"), sums)
+        rejects = "kafka_partition int; kafka_offset bigint; line string; n_fields int; reason string"
+        self.quarantine = BatchParts(spark, os.path.join(root, "quarantine"), rejects)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = events.classify_topic_records(spread_small_input(batch, *events.TOPIC_KEY)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        rows = None
+        classified = events.classify_topic_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.quarantine.write(events.rejects_of(classified, events.TOPIC_KEY), batch_id)
-            rows = self.batch_rows(events.events_of(classified, events.TOPIC_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
-            months = self.state.months_of(rows)
-            if months:
-                prev = self.state.read(months, upto=batch_id - 1)
-                if self.mode == "latest":
-                    merged = merge_latest(prev, rows, batch_id)
-                elif self.mode == "running":
-                    merged = merge_sums(prev, rows, KEY, batch_id)
-                else:
-                    merged = merge_sums(prev, rows, KEY + ["window_start"], batch_id)
-                self.state.write_months(merged, batch_id, months)
+            self.quarantine.append(events.rejects_of(classified, events.TOPIC_KEY), batch_id)
+            windowed = windows.assign_windows(events.events_of(classified, events.TOPIC_KEY))
+            self.sums.append(daily.daily_totals(windowed, self.tables, ["window_start"]), batch_id)
         finally:
-            if rows is not None:
-                rows.unpersist()
             classified.unpersist()
         if self.after_batch is not None:
-            self.after_batch(self.state, batch_id)
+            self.after_batch(self, batch_id)
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Run the job on a stream of topic records; the checkpoint lives next to the state."""
-        writer = (
-            records.writeStream.foreachBatch(self)
-            .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-        )
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
-
-    def result(self) -> DataFrame:
-        return self.state.read()
+        """Run the job on a stream of topic records."""
+        writer = records.writeStream.foreachBatch(self).option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def window_values(self) -> DataFrame:
+        """The exact value of each table, key and window over all batches."""
+        return self.sums.read().groupBy(*KEY, "window_start").agg(F.sum("value").cast(MONEY_SUM_TYPE).alias("value"))
+
+    def result(self, given: Mapping[str, DataFrame], mode: str = "running") -> DataFrame:
+        """The tables as rows (table_name, event_date, dim, value): ``given`` ones with what the stream brought.
+
+        Given rows stay unless the stream has a row of their key.
+        """
+        if mode not in MODES:
+            raise ValueError(f"mode must be one of {MODES}")
+        if mode == "running":
+            new = self.sums.read().groupBy(*KEY).agg(F.sum("value").alias("value"))
+            replaced = new
+        else:
+            keyless = F.col("table_name").isin(*KEYLESS)
+            values = self.window_values()
+            replaced = values.where(~keyless).groupBy(*KEY).agg(F.max_by("value", "window_start").alias("value"))
+            new = replaced.unionByName(values.where(keyless).select(*KEY, "value"))
+        stored = long_form({name: given[name] for name in self.tables})
+        keys = replaced.select(*[F.col(k).alias(f"new_{k}") for k in KEY])
+        same = F.col("table_name").eqNullSafe(F.col("new_table_name")) & F.col("event_date").eqNullSafe(F.col("new_event_date"))
+        kept = stored.join(keys, same & F.col("dim").eqNullSafe(F.col("new_dim")), "left_anti")
+        return kept.select(*KEY, "value").unionByName(new.select(*KEY, F.col("value").cast("double").alias("value")))

@@ -1,53 +1,43 @@
-"""The product ranking feed: per-minute purchase counts printed as ``<ms>:<goods_id>:<units>`` lines.
-
-Counts of open windows are kept in versioned state. After each micro-batch the job's watermark is
-the greatest arrival time seen minus the allowed lateness; windows that end at or before it are
-closed, ranked and emitted once, and leave the state. ``finish`` emits the windows still open once
-the whole input has been read. A record that arrives for an already emitted window is kept in a
-``late`` folder instead of changing a line that was already printed.
-
-Lines are printed by the executors, as a streaming job's workers do, one window after another in
-rank order, and also appended to the ``feed`` log so the output can be read back; a replayed batch
-writes a new attempt, of which readers take one. Open windows, the watermark and late records are
-logs too, so nothing is overwritten.
+"""Outputs that give each one-minute window once: the printed product ranking, and window totals.
+
+Streams first store what they read, however late it is. Once the input available has been read, the
+windows that have not been given out yet are ranked or added up, appended and, for the ranking,
+printed. Records that reach a window later stay in the stored input but change no line given out.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events, windows
-from cartflow.sources.tables import spread_small_input
-from cartflow.streaming.log import BatchLog
-from cartflow.streaming.state import BASE_VERSION
-
-OPEN_WINDOWS = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("goods_id", T.StringType()),
-        T.StructField("units", T.LongType()),
-    ]
-)
-# The watermark as microseconds since the epoch, so it never passes through a local time zone.
-WATERMARK = T.StructType([T.StructField("watermark", T.LongType())])
+
+
+class WindowLog:
+    """Rows of finished windows under ``path``; a window is appended once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        spark.createDataFrame([], schema).write.mode("append").parquet(os.path.join(path, "run=first"))
+
+    def append_new(self, rows: DataFrame) -> DataFrame:
+        """Append the windows of ``rows`` that are not there yet, and return their rows."""
+        given = self.read().select("window_start").distinct()
+        path = os.path.join(self.path, f"run={uuid.uuid4().hex}")
+        rows.join(given, "window_start", "left_anti").select(self.read().columns).write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("run")
 
 
 def feed_line(window_end, goods_id, units):
     """``<window end in epoch ms>:<goods_id>:<units with one decimal>``, such as '...:718204:3.0'."""
-    return F.concat_ws(
-        ":",
-        F.unix_millis(window_end).cast("string"),
-        goods_id,
-        units.cast("decimal(20,1)").cast("string"),
-    )
+    return F.concat_ws(":", F.unix_millis(window_end).cast("string"), goods_id, units.cast("decimal(20,1)").cast("string"))
 
 
 def line_printer():
@@ -67,101 +57,31 @@ def line_printer():
     return print_partition
 
 
-LINES = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("goods_id", T.StringType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
 class RankingFeedJob:
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        k: int | None = None,
-        duration: str = windows.WINDOW,
-        lateness: dt.timedelta = dt.timedelta(hours=6),
-        echo: bool = True,
-    ):
-        self.spark = spark
-        self.root = root
-        self.k = k
-        self.duration = duration
-        self.lateness = lateness
-        self.echo = echo
-        self.open = BatchLog(spark, os.path.join(root, "open"), OPEN_WINDOWS)
-        self.marks = BatchLog(spark, os.path.join(root, "watermark"), WATERMARK)
-        self.feed = BatchLog(spark, os.path.join(root, "feed"), LINES)
-        self.late = BatchLog(spark, os.path.join(root, "late"), OPEN_WINDOWS)
-        self.final = BatchLog(spark, os.path.join(root, "final"), LINES)
-
-    def initialise(self) -> None:
-        if not self.marks.exists():
-            self.open.write(self.spark.createDataFrame([], OPEN_WINDOWS), BASE_VERSION)
-            self.marks.write(self.spark.createDataFrame([(None,)], WATERMARK), BASE_VERSION)
-
-    def _emit(self, closed: DataFrame, batch_id: int, log: BatchLog | None = None) -> None:
-        ranked = windows.rank_goods_in_window(closed.select("window_start", "goods_id", "units"), self.k)
-        lines = ranked.withColumn(
-            "line",
-            feed_line(F.col("window_start") + F.expr(f"INTERVAL {self.duration}"), F.col("goods_id"), F.col("units")),
-        ).select("window_start", "goods_id", "rank", "line")
-        (log or self.feed).write(lines, batch_id)
-        if self.echo:
-            lines.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(
-                line_printer()
-            )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch, "kafka_partition", "kafka_offset").persist(StorageLevel.MEMORY_AND_DISK)
-        merged = None
-        try:
-            purchases = events.parse_topic_records(batch)
-            counts = windows.assign_windows(
-                purchases.where(events.is_containing_purchase(F.col("behavior"))), self.duration
-            ).groupBy("window_start", "window_end", "goods_id").agg(F.count(F.lit(1)).alias("units"))
-            previous_mark = self.marks.read(upto=batch_id - 1, newest_only=True).first().watermark
-            seen = purchases.agg(F.unix_micros(F.max("arrival_ts")).alias("m")).first().m
-            mark = previous_mark
-            if seen is not None:
-                candidate = seen - self.lateness // dt.timedelta(microseconds=1)
-                mark = candidate if previous_mark is None or candidate > previous_mark else previous_mark
-            if previous_mark is not None:
-                late = F.unix_micros("window_end") <= F.lit(previous_mark)
-                self.late.write(counts.where(late), batch_id)
-                counts = counts.where(~late)
-            merged = (
-                self.open.read(upto=batch_id - 1, newest_only=True)
-                .unionByName(counts)
-                .groupBy("window_start", "window_end", "goods_id")
-                .agg(F.sum("units").alias("units"))
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            if mark is not None:
-                self._emit(merged.where(F.unix_micros("window_end") <= F.lit(mark)), batch_id)
-                still_open = merged.where(F.unix_micros("window_end") > F.lit(mark))
-            else:
-                still_open = merged
-            self.open.write(still_open, batch_id)
-            self.marks.write(self.spark.createDataFrame([(mark,)], WATERMARK), batch_id)
-        finally:
-            if merged is not None:
-                merged.unpersist()
-            batch.unpersist()
+    """Print each minute's purchased products as ranked lines; ``k`` cuts each minute's list."""
 
-    def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        return (
-            records.writeStream.foreachBatch(self)
-            .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+    def __init__(self, spark: SparkSession, root: str, k: int | None = None, echo: bool = True):
+        self.spark, self.root, self.k, self.echo = spark, root, k, echo
+        self.log = WindowLog(spark, os.path.join(root, "feed"), "window_start timestamp, goods_id string, rank int, line string")
 
-    def finish(self) -> None:
-        """Emit every window still open: the input has been read to its end."""
-        self._emit(self.open.read(newest_only=True), 0, self.final)
+    def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Store the purchases of a stream of topic records."""
+        parsed = events.parse_topic_records(records)
+        purchases = parsed.where(events.is_containing_purchase(F.col("behavior"))).select("arrival_ts", "goods_id", "behavior")
+        self.schema = purchases.schema
+        writer = purchases.writeStream.format("parquet").option("path", os.path.join(self.root, "purchases"))
+        writer = writer.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def finish(self) -> DataFrame:
+        """Rank and print the windows not printed yet; call it when the input available has been read."""
+        purchases = self.spark.read.schema(self.schema).parquet(os.path.join(self.root, "purchases"))
+        ranked = windows.window_goods_ranking(purchases, self.k)
+        end = F.col("window_start") + F.expr(f"INTERVAL {windows.WINDOW}")
+        new = self.log.append_new(ranked.withColumn("line", feed_line(end, F.col("goods_id"), F.col("units"))))
+        if self.echo:
+            new.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(line_printer())
+        return new
 
     def lines(self) -> DataFrame:
-        return self.feed.read().unionByName(self.final.read())
+        return self.log.read()

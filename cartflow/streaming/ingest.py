@@ -1,136 +1,79 @@
-"""Streaming ingestion: topic records and dropped log files into a typed event table.
+"""Ingest topic records and dropped log files into a typed event table, and publish log lines.
 
-Each micro-batch is parsed once and appended, events and rejected lines together, to the
-``ingested`` log (see ``BatchLog``): the event table is its 'event' rows, the quarantine its
-'rejected' rows with their reason. A batch that runs again after a failure writes a new attempt
-and readers take one attempt per batch, so every record lands exactly once. The stream's checkpoint records which offsets or files were read, so a restart
-continues where the job stopped. Nothing is dropped for lateness.
+Ingestion parses every record once and writes events and rejected lines together through Spark's file
+sink, partitioned by status. The sink's log and the checkpoint make every record appear exactly once,
+also across restarts. Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events
-from cartflow.schema import EVENT_COLUMNS
-from cartflow.streaming.log import BatchLog
-from cartflow.sources.tables import spread_small_input
-
-
-TOPIC_KEY_FIELDS = [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
-SPOOL_KEY_FIELDS = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
-QUARANTINE_FIELDS = [
-    T.StructField("line", T.StringType()),
-    T.StructField("n_fields", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-]
+from cartflow.streaming.parts import BatchParts
 
 
+@dataclass
 class IngestJob:
-    """foreachBatch handler writing the classified lines of one source.
+    """A stream of ``source`` rows ('topic' records or 'spool' lines) into an event table and a quarantine under ``root``."""
 
-    Each micro-batch is parsed once into classified rows (typed event fields for events; line,
-    field count and reason for rejected lines; a status telling which) and appended as one output
-    to the ``ingested`` log. The event table and the quarantine are the two statuses of it.
-    """
+    spark: SparkSession
+    root: str
+    source: str = "topic"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        classify: Callable[[DataFrame], DataFrame],
-        keys: tuple[str, ...],
-        key_fields: list[T.StructField],
-    ):
-        self.spark = spark
-        self.root = root
-        self.classify = classify
-        self.keys = keys
-        schema = T.StructType(
-            key_fields + EVENT_COLUMNS.fields + QUARANTINE_FIELDS + [T.StructField("status", T.StringType())]
-        )
-        self.log = BatchLog(spark, os.path.join(root, "ingested"), schema)
+    def _classify(self, rows: DataFrame) -> DataFrame:
+        return events.classify_topic_records(rows) if self.source == "topic" else events.classify_spool_lines(rows)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = self.classify(spread_small_input(batch, *self.keys))
-        self.log.write(classified.select(*[f.name for f in self.log.schema.fields]), batch_id)
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return events.TOPIC_KEY if self.source == "topic" else events.SPOOL_KEY
 
-    def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        return (
-            source.writeStream.foreachBatch(self)
-            .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+    def start(self, rows: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        classified = self._classify(rows)
+        self.schema = classified.schema
+        writer = classified.writeStream.format("parquet").partitionBy("status").option("path", os.path.join(self.root, "ingested"))
+        writer = writer.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, "ingested"))
 
     def events(self) -> DataFrame:
-        return events.events_of(self.log.read(), self.keys)
+        return events.events_of(self._read(), self.keys)
 
     def rejected(self) -> DataFrame:
-        return events.rejects_of(self.log.read(), self.keys)
-
-
-def topic_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.classify_topic_records, events.TOPIC_KEY, TOPIC_KEY_FIELDS)
-
-
-def spool_ingest(spark: SparkSession, root: str) -> IngestJob:
-    return IngestJob(spark, root, events.classify_spool_lines, events.SPOOL_KEY, SPOOL_KEY_FIELDS)
-
-
-def topic_records_of_lines(lines: DataFrame) -> DataFrame:
-    """Topic records for log lines: the line's UTF-8 bytes as value, no key, publication order kept.
-
-    The file name and line number travel along so every record can be traced to its line.
-    """
-    return lines.select(
-        "file_name",
-        "line_no",
-        "file_mtime",
-        F.lit(None).cast("binary").alias("record_key"),
-        F.encode(F.col("line"), "UTF-8").alias("value"),
-    )
+        return events.rejects_of(self._read(), self.keys)
 
 
 class PublishJob:
-    """foreachBatch handler moving log lines onto the event topic, each file once.
+    """A stream that moves log lines onto the event topic, each file once and in the order of its lines.
 
-    With Kafka options the records go to the topic through Spark's Kafka sink (at least once);
-    otherwise they are appended to a topic archive log, one part per batch, of which readers take
-    one attempt per batch. Within a batch, records are written in file order (modification time,
-    then name) and line order.
+    All lines of a file go to one of ``partitions`` topic partitions. A task writes a partition in the
+    order of the files' times, names and lines. With ``kafka`` options the records go to Kafka, at least
+    once; otherwise to a record archive under ``root``, exactly once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kafka: dict[str, str] | None = None):
-        self.spark = spark
-        self.root = root
-        self.kafka = kafka
-        self.archive = BatchLog(
-            spark,
-            os.path.join(root, "topic"),
-            "file_name string, line_no int, file_mtime timestamp, record_key binary, value binary",
-        )
+    def __init__(self, spark: SparkSession, root: str, kafka: dict[str, str] | None = None, partitions: int = 12):
+        self.root, self.kafka, self.partitions = root, kafka, partitions
+        self.archive = BatchParts(spark, os.path.join(root, "topic"), "partition int; file_name string; line_no int; value binary")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = topic_records_of_lines(batch).orderBy("file_mtime", "file_name", "line_no")
+        partition = F.pmod(F.hash("file_name"), F.lit(self.partitions)).alias("partition")
+        records = batch.select(partition, "file_mtime", "file_name", "line_no", F.encode("line", "UTF-8").alias("value"))
+        ordered = records.repartition(self.partitions, "partition").sortWithinPartitions("partition", "file_mtime", "file_name", "line_no")
         if self.kafka:
-            records.select(F.col("record_key").alias("key"), "value").write.format("kafka").options(**self.kafka).save()
+            ordered.select("partition", "value").write.format("kafka").options(**self.kafka).save()
         else:
-            self.archive.write(records, batch_id)
+            self.archive.append(ordered, batch_id)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        return (
-            lines.writeStream.foreachBatch(self)
-            .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        writer = lines.writeStream.foreachBatch(self).option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def published(self) -> DataFrame:
         return self.archive.read().select("file_name", "line_no", "value")

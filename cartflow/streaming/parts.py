@@ -1,0 +1,30 @@
+"""Outputs of micro-batches, kept as one Parquet partition for each batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchParts:
+    """Rows that a stream's batches append under ``path``, each marked with its ``batch_id``.
+
+    Spark runs a batch again if it failed before its end was recorded. It then appends the same rows
+    once more, and readers count equal rows of a batch once. So rows must tell themselves apart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        # An empty part makes the folder readable before the first batch.
+        self.append(spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in self._columns()]), -1)
+
+    def _columns(self) -> list[tuple[str, str]]:
+        return [tuple(column.strip().split(" ", 1)) for column in self.schema.split(";")]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        columns = [name for name, _ in self._columns()]
+        rows.select(*columns, F.lit(batch_id).alias("batch_id")).write.partitionBy("batch_id").mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in [*self._columns(), ("batch_id", "int")])
+        return self.spark.read.schema(schema).parquet(self.path).distinct()

@@ -7,9 +7,10 @@ import os
 import shutil
 
 from cartflow.__main__ import QUERIES, main
-from cartflow.operators import daily
 from cartflow.plans import batch
-from cartflow.streaming.daily_tables import DailyTablesJob
+from cartflow.plans.statements_sql import SQL_BY_QUERY
+
+from conftest import assert_same_rows, duckdb_rows
 
 
 def test_query_names_are_the_batch_queries():
@@ -28,7 +29,11 @@ def test_dashboard_and_stream_commands(spark, sf001, tmp_path):
     archive.mkdir()
     shutil.copy(os.path.join(sf001, "topic_records.parquet"), archive / "part-0.parquet")
     state = str(tmp_path / "state")
-    args = ["daily-stream", "--warehouse", sf001, "--state", state, "--archive", str(archive)]
+    tables = str(tmp_path / "tables")
+    args = ["daily-stream", "--warehouse", sf001, "--state", state, "--archive", str(archive), "--out", tables]
     assert main(args) == 0
-    tables = DailyTablesJob(spark, state, daily.ALL_TABLES).result()
-    assert tables.where("batch_id = 0").count() > 0
+    # The dashboard reads the tables that the stream wrote.
+    assert main(["dashboard", "--warehouse", tables, "--out", str(tmp_path / "again")]) == 0
+    stored = spark.read.parquet(os.path.join(tables, "daily_visits.parquet")).collect()
+    expected = [r for r in duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"]) if r[0] == "daily_visits"]
+    assert_same_rows(stored, [(date, value) for _, date, _, value in expected], "daily_visits")

@@ -53,3 +53,18 @@ def test_backfill_quarantines_every_rejected_line(spark, sf001, tmp_path):
     spool = rejected.where("source = 'spool'").count()
     assert topic == len(duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]))
     assert spool == len(duckdb_rows(sf001, SQL_BY_QUERY["rejected_spool_lines"]))
+
+
+def test_dashboard_reads_the_rebuilt_tables(spark, sf001, tmp_path):
+    target = str(tmp_path / "backfill")
+    totals = {(r.table_name, r.event_date, r.dim): float(r.value) for r in batch.daily_tables_backfill(spark, sf001, out_root=target).collect()}
+    visits = sum(v for (table, *_), v in totals.items() if table == "daily_visits")
+    assert batch.total_visits(spark, target).first()[0] == visits
+    assert batch.dashboard_snapshot(spark, target).count() == 1
+
+
+def test_merges_parse_the_topic_once(spark, sf001, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(batch, "running_daily_goods", lambda s, root: read.append(root) or batch.daily.running_daily_goods(batch.topic_events(s, root)))
+    merged = batch.upsert_daily_goods(spark, sf001, out_root=str(tmp_path / "once"))
+    assert read == [sf001] and "kafka_ts" not in merged._jdf.queryExecution().toString()

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartflow.functions.lines import parse_price
 from cartflow.operators import events
 from cartflow.plans.batch import topic_events
 from cartflow.schema import TOPIC_RECORD
@@ -88,3 +89,9 @@ def test_encoded_events_parse_back_to_the_same_fields(spark, sf001):
     after = again.select(*cols)
     assert before.count() == after.count()
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_prices_with_huge_exponents(spark):
+    texts = ["1e-99999999", "1e-2147483647", "-1e-400", "0.005", "0.0049", "1e3", "0", "1e99999999", "0e5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_price(F.col("t")).alias("p")).collect()
+    assert [None if r.p is None else str(r.p) for r in rows] == ["0.00", "0.00", "0.00", "0.01", "0.00", "1000.00", "0.00", None, "0.00"]

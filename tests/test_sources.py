@@ -8,7 +8,7 @@ import pytest
 
 from cartflow.operators import events
 from cartflow.sources.spool import read_log_dir
-from cartflow.streaming.ingest import spool_ingest
+from cartflow.streaming.ingest import IngestJob
 
 # Made-up log lines for the test.
 LINE_A = "011788376658,Jkskw,46,man,1000004,15.22,400010,pv,13022058437,a@example.com,2026-08-28"
@@ -60,7 +60,7 @@ def test_parsed_log_lines_drop_bom_and_carriage_returns(spark, drop_dir):
 
 
 def test_directory_stream_reads_each_file_once_and_archives(spark, drop_dir, tmp_path):
-    job = spool_ingest(spark, str(tmp_path / "job"))
+    job = IngestJob(spark, str(tmp_path / "job"), "spool")
     archive = str(tmp_path / "archive")
 
     def run():
@@ -79,16 +79,6 @@ def test_directory_stream_reads_each_file_once_and_archives(spark, drop_dir, tmp
     assert len(job.rejected().collect()) == 2
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from cartflow.sources.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_small_input(small, "id").rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores + 3)
-    assert spread_small_input(large, "id").rdd.getNumPartitions() == cores + 3
-
-
 def test_published_events_parse_back(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 

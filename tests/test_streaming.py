@@ -1,10 +1,4 @@
-"""Streaming jobs give the batch answer whatever the micro-batches, stops, restarts and replays.
-
-The topic is split into one archive file per topic partition. A job first reads half of the files,
-three per micro-batch, and stops; the rest of the files arrive and the job restarts from its
-checkpoint. Then the last batch's commit is removed, as if the job had died after writing its
-output but before committing, and the job runs again: the replayed batch must not count twice.
-"""
+"""Streams give the same tables whatever files, batches, stops and replays their input comes in."""
 
 from __future__ import annotations
 
@@ -12,205 +6,130 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
-from cartflow.operators import daily, events
-from cartflow.plans.batch import serving_tables, topic_records
+from cartflow.operators import daily
+from cartflow.plans import streams
+from cartflow.plans.batch import serving_tables
 from cartflow.plans.statements_sql import SQL_BY_QUERY
-from cartflow.schema import TOPIC_RECORD
+from cartflow.schema import DAILY_TABLES
 from cartflow.sources.topic import topic_archive_stream
-from cartflow.streaming.daily_tables import DailyTablesJob, table_from_state
+from cartflow.streaming.daily_tables import DailyTablesJob
 from cartflow.streaming.feed import RankingFeedJob
-from cartflow.streaming.ingest import topic_ingest
+from cartflow.streaming.ingest import IngestJob, PublishJob
 
 from conftest import assert_same_rows, duckdb_rows
 
+STREAMS = [
+    "behavior_count_stream", "goods_sale_stream", "store_visit_stream", "store_sale_stream", "sale_volume_stream", "ingest_topic_stream",
+    "ingest_spool_files", "publish_spool_lines", "goods_ranking_feed", "daily_tables_stream",
+]
+
 
 @pytest.fixture(scope="module")
-def topic_parts(spark, sf001):
-    """The partition numbers of the topic, each to become one archive file."""
-    return [r.kafka_partition for r in topic_records(spark, sf001).select("kafka_partition").distinct().orderBy("kafka_partition").collect()]
-
-
-def _drop_file(spark, sf001, folder, partition, column="kafka_partition"):
-    records = topic_records(spark, sf001)
-    if column == "slice":
-        # Arrival order: a record arrives when its partition's clock (the greatest record time up to
-        # its offset) does, so a record older than its neighbours arrives together with them.
-        so_far = Window.partitionBy("kafka_partition").orderBy("kafka_offset").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        records = records.withColumn("clock", F.max("kafka_ts").over(so_far)).withColumn(
-            "slice", F.ntile(12).over(Window.orderBy("clock", "kafka_partition", "kafka_offset"))
-        )
-    part = records.where(F.col(column) == partition).select(*[f.name for f in TOPIC_RECORD.fields])
-    part.coalesce(1).write.mode("append").parquet(folder)
-
-
-def _run(job, folder, spark):
-    query = job.start(topic_archive_stream(spark, folder, "*.parquet", max_files_per_trigger=3))
-    query.awaitTermination()
-    assert query.exception() is None
-
-
-def _forget_last_commit(checkpoint):
-    commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(checksum):
-        os.remove(checksum)
-
-
-def _stream_in_two_runs(spark, sf001, tmp_path, topic_parts, job, column="kafka_partition"):
-    archive = str(tmp_path / "archive")
-    half = len(topic_parts) // 2
-    for p in topic_parts[:half]:
-        _drop_file(spark, sf001, archive, p, column)
-    _run(job, archive, spark)
-    for p in topic_parts[half:]:
-        _drop_file(spark, sf001, archive, p, column)
-    _run(job, archive, spark)
-    _forget_last_commit(os.path.join(job.root, "checkpoint"))
-    _run(job, archive, spark)
-
-
-@pytest.mark.parametrize(
-    "name, tables, mode",
-    [
-        ("behavior_count_stream", ["daily_behavior"], "latest"),
-        ("goods_sale_stream", ["daily_goods"], "latest"),
-        ("store_visit_stream", ["daily_store_visits"], "latest"),
-        ("store_sale_stream", ["daily_store_revenue"], "append"),
-        ("sale_volume_stream", ["daily_revenue", "daily_visits"], "latest"),
-        ("daily_tables_stream", list(daily.ALL_TABLES), "running"),
-    ],
-)
-def test_daily_table_streams_survive_restarts_and_replays(spark, sf001, tmp_path, topic_parts, name, tables, mode):
-    job = DailyTablesJob(spark, str(tmp_path / "job"), tables, mode)
-    job.initialise(serving_tables(spark, sf001))
-    _stream_in_two_runs(spark, sf001, tmp_path, topic_parts, job)
-    state = job.result()
-    if name == "daily_tables_stream":
-        actual = state.select("table_name", "event_date", "dim", "value")
-    elif name == "sale_volume_stream":
-        actual = state.select("table_name", "event_date", "value")
-    else:
-        actual = table_from_state(state, tables[0])
-    assert_same_rows(actual.collect(), duckdb_rows(sf001, SQL_BY_QUERY[name]), name)
-    # A new job on the same folder, as after a restart of the process, reads the same tables.
-    fresh = DailyTablesJob(spark, job.root, tables, mode).result()
-    assert_same_rows(fresh.collect(), state.collect(), f"{name} read afresh")
-
-
-def test_topic_ingestion_writes_each_record_once(spark, sf001, tmp_path, topic_parts):
-    job = topic_ingest(spark, str(tmp_path / "job"))
-    _stream_in_two_runs(spark, sf001, tmp_path, topic_parts, job)
-    assert_same_rows(job.events().collect(), duckdb_rows(sf001, SQL_BY_QUERY["parse_event_lines"]), "events")
-    rejected = job.rejected().collect()
-    assert_same_rows(rejected, duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
+def parted(spark, sf001, tmp_path_factory):
+    """The warehouse with topic and log lines as folders of one file for each topic partition or half of the lines."""
+    root = str(tmp_path_factory.mktemp("parted"))
+    topic = spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
+    topic.repartition(6, "kafka_partition").write.parquet(os.path.join(root, "topic_records.parquet"))
+    spark.read.parquet(os.path.join(sf001, "spool_lines.parquet")).repartition(2).write.parquet(os.path.join(root, "spool_lines.parquet"))
+    for name in DAILY_TABLES:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_registered_streams_read_folders_of_files(spark, sf001, parted, name):
+    assert_same_rows(getattr(streams, name)(spark, parted).collect(), duckdb_rows(sf001, SQL_BY_QUERY[name]), name)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_registered_streams_read_odd_tables(spark, odd, name):
+    assert_same_rows(getattr(streams, name)(spark, odd).collect(), duckdb_rows(odd, SQL_BY_QUERY[name]), name)
+
 
+def test_window_totals_add_up_to_the_running_tables(spark, sf001, parted):
+    rows = streams.window_totals_on_close(spark, parted)
+    totals = rows.groupBy("table_name", "event_date", "dim").agg({"value": "sum"}).collect()
+    expected = {(r.table_name, r.event_date, r.dim): r.value for r in daily.daily_totals(streams_events(spark, sf001)).collect()}
+    assert {tuple(r[:3]): r[3] for r in totals} == expected
+    assert rows.groupBy("window_start", "table_name", "event_date", "dim").count().filter("count > 1").count() == 0
 
-def test_ranking_feed_emits_each_window_once(spark, sf001, tmp_path, topic_parts):
-    job = RankingFeedJob(spark, str(tmp_path / "job"), echo=False)
-    job.initialise()
-    _stream_in_two_runs(spark, sf001, tmp_path, list(range(1, 13)), job, column="slice")
-    job.finish()
-    assert_same_rows(job.lines().collect(), duckdb_rows(sf001, SQL_BY_QUERY["goods_ranking_feed"]), "feed")
-
-
-def test_archive_reader_keeps_record_schema(spark, sf001, tmp_path, topic_parts):
-    archive = str(tmp_path / "archive")
-    _drop_file(spark, sf001, archive, topic_parts[0])
-    stream = topic_archive_stream(spark, archive, "*.parquet")
-    assert stream.isStreaming
-    assert [f.name for f in stream.schema.fields] == [f.name for f in TOPIC_RECORD.fields]
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["behavior_count_stream", "store_sale_stream", "sale_volume_stream", "daily_tables_stream",
-     "ingest_topic_stream", "ingest_spool_files", "publish_spool_lines"],
-)
-def test_stream_jobs_on_odd_tables(spark, odd, name):
-    from cartflow.plans import streams
-
-    actual = getattr(streams, name)(spark, odd).collect()
-    assert_same_rows(actual, duckdb_rows(odd, SQL_BY_QUERY[name]), name)
-
-
-def test_ranking_feed_job_on_odd_tables(spark, odd):
-    from cartflow.plans import streams
-
-    actual = streams.goods_ranking_feed(spark, odd).collect()
-    assert_same_rows(actual, duckdb_rows(odd, SQL_BY_QUERY["goods_ranking_feed"]), "feed")
-
-
-def test_batch_log_reads_every_batch_after_segments(spark, tmp_path, monkeypatch):
-    from cartflow.streaming import log
-
-    monkeypatch.setattr(log, "BUCKET", 3)
-    root = str(tmp_path / "log")
-    writer = log.BatchLog(spark, root, "n long")
-    for batch_id in range(-1, 8):
-        writer.write(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
-    writer.write(spark.createDataFrame([(4,)], "n long"), 4)  # a replayed batch: a second attempt
-    assert sorted(os.listdir(os.path.join(root, "_segments")))[0].startswith("b0-")
-    fresh = log.BatchLog(spark, root, "n long")
-    assert sorted(r.n for r in fresh.read().collect()) == list(range(-1, 8))
-    assert sorted(r.n for r in fresh.read(upto=4).collect()) == list(range(-1, 5))
-    assert [r.n for r in fresh.read(newest_only=True).collect()] == [7]
-
-
-def test_dashboard_refresh_matches_the_final_state(spark, sf001, tmp_path, topic_parts):
-    from cartflow.operators import dashboard
-    from cartflow.plans.streams import DashboardRefresh
-
-    refresh = DashboardRefresh(str(tmp_path / "dashboard"))
-    job = DailyTablesJob(spark, str(tmp_path / "job"), list(daily.ALL_TABLES), "running", after_batch=refresh)
-    job.initialise(serving_tables(spark, sf001))
-    archive = str(tmp_path / "archive")
-    for p in topic_parts:
-        _drop_file(spark, sf001, archive, p)
-    _run(job, archive, spark)
-    tables = {name: table_from_state(job.result(), name) for name in daily.ALL_TABLES}
-    expected = dashboard.dashboard_document(tables)
-    written = spark.read.schema(expected.schema).json(refresh.latest)
-    assert written.collect() == expected.collect()
-
-
-def test_window_totals_on_close_emit_closed_windows_once(spark, tmp_path):
-    import datetime as dt
-
-    from cartflow.operators import windows
-    from cartflow.streaming.on_close import read_window_totals, start_window_totals
-
-    def records(rows):
-        # Made-up event lines for the test.
-        return spark.createDataFrame(
-            [(0, i, ts, None, bytearray(line.encode())) for i, (ts, line) in rows], TOPIC_RECORD
-        )
-
-    base = dt.datetime(2026, 9, 3, 10, 0)
-    line = "r,U,30,man,{g},1.50,s1,{b},1,u@example.com,2026-09-03"
-    first = [(i, (base + dt.timedelta(seconds=10 * i), line.format(g="g1", b=b))) for i, b in enumerate(["pv", "buy", "buy", "cart"])]
-    second = [(10 + i, (base + dt.timedelta(minutes=30, seconds=i), line.format(g="g2", b="pv"))) for i in range(2)]
-    archive = str(tmp_path / "archive")
-    records(first).coalesce(1).write.parquet(archive)
-    job_root = str(tmp_path / "job")
-
-    def run():
-        query = start_window_totals(spark, topic_archive_stream(spark, archive, "*.parquet"), job_root)
+
+def streams_events(spark, root):
+    from cartflow.plans.batch import topic_events
+
+    return topic_events(spark, root)
+
+
+def test_dashboard_follows_the_stream(spark, sf001, parted):
+    document = streams.dashboard_stream(spark, parted).collect()
+    assert document == streams.dashboard_stream(spark, sf001).collect() and len(document) == 1
+
+
+def _forget_last_commit(root):
+    """As after a failure between a batch's output and its commit: the batch runs again."""
+    last = max(glob.glob(os.path.join(root, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    os.remove(os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc"))
+
+
+def _interrupted(spark, parted, tmp_path, job):
+    """Run a job over half of the topic's files, then over all, then its last batch again."""
+    folder, files = tmp_path / "topic", sorted(glob.glob(os.path.join(parted, "topic_records.parquet", "*.parquet")))
+    folder.mkdir()
+    for some in (files[::2], files[1::2], []):
+        for path in some:
+            os.symlink(path, folder / os.path.basename(path))
+        if not some:
+            _forget_last_commit(job.root)
+        query = job.start(topic_archive_stream(spark, str(folder), max_files_per_trigger=2))
         query.awaitTermination()
         assert query.exception() is None
+        yield
+
+
+def test_daily_tables_survive_stops_and_replays(spark, sf001, parted, tmp_path):
+    job = DailyTablesJob(spark, str(tmp_path / "job"))
+    for _ in _interrupted(spark, parted, tmp_path, job):
+        pass
+    again, given = DailyTablesJob(spark, job.root), serving_tables(spark, sf001)
+    assert_same_rows(again.result(given).collect(), duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"]), "running")
+    latest = again.result(given, "latest").where("table_name = 'daily_store_revenue'").select("event_date", "dim", "value")
+    assert_same_rows(latest.collect(), duckdb_rows(sf001, SQL_BY_QUERY["store_sale_stream"]), "appended")
+    rejected = again.quarantine.read().drop("batch_id").collect()
+    assert_same_rows(rejected, duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
 
-    run()
-    records(second).coalesce(1).write.mode("append").parquet(archive)
-    run()
-    run()
-    emitted = read_window_totals(spark, job_root).where("table_name = 'daily_behavior'")
-    got = sorted((r.window_start, r.dim, int(r.value)) for r in emitted.collect())
-    parsed = events.parse_topic_records(records(first))
-    expected = sorted((r.window_start, r.behavior, r.events) for r in windows.behavior_counts(parsed).collect())
-    assert got == expected
+
+def test_ingestion_survives_stops_and_replays(spark, sf001, parted, tmp_path):
+    job = IngestJob(spark, str(tmp_path / "job"))
+    for _ in _interrupted(spark, parted, tmp_path, job):
+        pass
+    assert_same_rows(job.events().collect(), duckdb_rows(sf001, SQL_BY_QUERY["parse_event_lines"]), "events")
+    assert_same_rows(job.rejected().collect(), duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
+
+
+def test_feed_prints_a_window_once(spark, parted, tmp_path):
+    job, printed = RankingFeedJob(spark, str(tmp_path / "job"), echo=False), []
+    for _ in _interrupted(spark, parted, tmp_path, job):
+        printed.append({r.window_start for r in job.finish().collect()})
+    assert printed[0] and printed[1] and not printed[2] and not printed[0] & printed[1]
+    lines = job.lines()
+    assert lines.count() == lines.select("window_start", "goods_id").distinct().count() == lines.select("window_start", "rank").distinct().count()
+
+
+def test_files_are_published_in_line_order(spark, sf001, tmp_path):
+    job = PublishJob(spark, str(tmp_path / "job"), partitions=3)
+    lines = spark.read.parquet(os.path.join(sf001, "spool_lines.parquet"))
+    job(lines.repartition(7), 0)
+    written = {}
+    for path in sorted(glob.glob(os.path.join(job.archive.path, "batch_id=0", "*.parquet"))):
+        for r in spark.read.parquet(path).coalesce(1).collect():
+            written.setdefault(r.partition, []).append((path, r.file_name, r.line_no))
+    assert set(written) <= {0, 1, 2}
+    for rows in written.values():
+        assert len({path for path, *_ in rows}) == 1
+        for name in {name for _, name, _ in rows}:
+            numbers = [n for _, file, n in rows if file == name]
+            assert numbers == sorted(numbers)
+    job(lines.repartition(2), 0)
+    assert job.published().count() == lines.count()
