@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.numbers import percent
-from cartflow.operators import daily, dashboard, events, serving, windows
+from cartflow.operators import audit, daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import shared_dir, work_dir
 from cartflow.sinks.tables import write_table
@@ -417,3 +417,41 @@ def daily_tables_backfill(spark: SparkSession, root: str, out_root: str | None =
     for name in DAILY_TABLES:
         write_table(table_of(written, name), target, name)
     return written.select("table_name", "event_date", "dim", "value")
+
+
+def rebuild_dashboard(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the six daily tables from all history and return the dashboard document read from them."""
+    target = out_root or work_dir(spark, "rebuild")
+    daily_tables_backfill(spark, root, target)
+    return dashboard_snapshot(spark, target, f"{target}/dashboard")
+
+
+# ----------------------------------------------------------------------------- audits and insights
+
+
+def late_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases that arrived after their minute had ended, with the seconds they were late."""
+    return audit.late_purchases(topic_records(spark, root))
+
+
+def reconcile_daily_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored daily value beside the total recomputed from the topic, with difference and status."""
+    return audit.reconcile(serving_tables(spark, root), topic_events(spark, root))
+
+
+def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return one event table in which an event delivered several times counts once."""
+    unique = events.unique_events(topic_records(spark, root), spool_lines(spark, root))
+    target = work_dir(spark, "unique-events")
+    unique.write.parquet(target)
+    return spark.read.schema(unique.schema).parquet(target)
+
+
+def goods_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per product how many shoppers viewed it, then put it in the cart, then bought it."""
+    return audit.goods_funnel(topic_events(spark, root))
+
+
+def store_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per store its visits, orders, revenue and orders per hundred visits."""
+    return audit.store_conversion(daily_table(spark, root, "daily_store_visits"), daily_table(spark, root, "daily_store_revenue"))

@@ -20,7 +20,7 @@ from cartflow.operators import daily, dashboard
 from cartflow.operators.windows import WINDOW
 from cartflow.plans.batch import serving_tables
 from cartflow.session import work_dir
-from cartflow.sources.spool import spool_line_stream
+from cartflow.sources.spool import log_content_stream, spool_line_stream
 from cartflow.sources.topic import topic_archive_stream
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.feed import RankingFeedJob, WindowLog
@@ -130,6 +130,13 @@ def ingest_spool_files(spark: SparkSession, root: str) -> DataFrame:
     return job.events()
 
 
+def ingest_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event table of raw log files, each file read once, byte for byte."""
+    job = IngestJob(spark, work_dir(spark, "ingest-files"), "spool")
+    _await(job.start(log_content_stream(spark, _stream_path(root, "spool_files"))))
+    return job.events()
+
+
 def publish_spool_lines(spark: SparkSession, root: str) -> DataFrame:
     """Records published for every log line: (file_name, line_no, value)."""
     job = PublishJob(spark, work_dir(spark, "publish"))

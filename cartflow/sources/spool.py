@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.functions.lines import decode_utf8
 from cartflow.schema import SPOOL_LINE
 
 LINE_COLUMNS = [f.name for f in SPOOL_LINE.fields]
@@ -59,3 +60,16 @@ def spool_line_stream(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path).select(*LINE_COLUMNS)
+
+
+def log_content_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream an export of whole log files (file_name, file_mtime, content) as numbered lines.
+
+    A line ends at a line feed and nowhere else; bytes that are no UTF-8 become U+FFFD.
+    """
+    files = spark.readStream.schema("file_name string, file_mtime timestamp, content binary").parquet(path)
+    body = F.regexp_replace(decode_utf8(F.col("content")), r"\n\z", "")
+    lines = files.where(F.octet_length("content") > 0).select(
+        "file_name", "file_mtime", F.posexplode(F.split(body, "\n", -1)).alias("place", "line")
+    )
+    return lines.withColumn("line_no", (F.col("place") + 1).cast("int")).select(*LINE_COLUMNS)
