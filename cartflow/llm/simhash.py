@@ -72,24 +72,25 @@ def close_links(fingerprints: DataFrame, radius: int = 3, limit: int = GROUP_LIM
     group every pair is compared, but only links that join something new are returned.
     """
     spark = fingerprints.sparkSession
-    masks, open_groups, found = {0: covering_masks(0, radius)}, None, []
+    kept = [0]  # masks whose groups are being split
+    groups, found = None, []
     while True:
-        finer = spark.createDataFrame([(_signed(k), [_signed(m) for m in v]) for k, v in masks.items()], "kept long, masks array<long>")
-        if open_groups is None:
-            rows = fingerprints.select("value", F.lit(0).cast("long").alias("kept"))
+        masks = {k: covering_masks(k, radius) for k in kept}
+        if groups is None:
+            rows = fingerprints.select("value", _each(masks[0]).alias("kept"))
         else:
-            rows = _in_groups(fingerprints, masks).join(small_side(open_groups), ["kept", "part"], "left_semi")
-        rows = rows.join(F.broadcast(finer), "kept").select("value", F.explode("masks").alias("kept"))
-        rows = rows.distinct() if open_groups is not None else rows
-        rows = rows.withColumn("part", F.col("value").bitwiseAND(F.col("kept")))
+            finer = spark.createDataFrame([(_signed(k), [*map(_signed, m)]) for k, m in masks.items()], "kept long, masks array<long>")
+            crowded_rows = _in_groups(fingerprints.select("value", _each(kept).alias("kept"))).join(small_side(groups), ["kept", "part"], "left_semi")
+            # Two coarse groups may share a finer one.
+            rows = crowded_rows.join(F.broadcast(finer), "kept").select("value", F.explode("masks").alias("kept")).distinct()
+        rows = _in_groups(rows)
         crowded = store(rows.groupBy("kept", "part").count().filter(F.col("count") > limit).select("kept", "part"), "crowded")
         none_crowded = crowded.isEmpty()
         fitting = rows if none_crowded else rows.join(small_side(crowded), ["kept", "part"], "left_anti")
         found.append(_group_links(fitting, radius))
         if none_crowded:
             break
-        open_groups = crowded
-        masks = {m: covering_masks(m, radius) for v in masks.values() for m in v}
+        groups, kept = crowded, [m for finer in masks.values() for m in finer]
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
@@ -100,10 +101,13 @@ def _signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def _in_groups(fingerprints: DataFrame, masks: dict[int, list[int]]) -> DataFrame:
-    """Each value's groups under the masks that are being refined."""
-    kept = F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
-    return fingerprints.select("value", kept.alias("kept")).withColumn("part", F.col("value").bitwiseAND(F.col("kept")))
+def _each(masks: list[int]) -> Column:
+    return F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
+
+
+def _in_groups(rows: DataFrame) -> DataFrame:
+    """Rows (value, kept) with the bits by which a mask groups them."""
+    return rows.withColumn("part", F.col("value").bitwiseAND(F.col("kept")))
 
 
 def _group_links(rows: DataFrame, radius: int) -> DataFrame:
