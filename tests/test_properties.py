@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import tempfile
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import daily, events, windows
 from cartflow.plans import batch
-from cartflow.schema import TOPIC_RECORD
+from cartflow.schema import TOPIC_RECORD, daily_table_schema
+from cartflow.streaming.daily_tables import DailyTablesJob
 
 # Made-up field values, odd ones included: unknown and mis-cased behaviours, an empty store, a
 # date with a trailing space, prices that do not parse.
@@ -94,7 +96,7 @@ def test_plans_stay_in_the_jvm_without_cross_joins(spark, sf001, name):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(batch.running_daily_behavior(spark, sf001))
-    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,value:binary>" in plan
+    assert "ReadSchema: struct<value:binary>" in plan
     plan = _plan(batch.top_goods(spark, sf001))
     assert "ReadSchema: struct<goods_id:string,units:double>" in plan
 
@@ -114,25 +116,17 @@ def test_line_is_split_once(spark, sf001):
 @given(st.lists(event_line, min_size=2, max_size=40), st.lists(st.integers(min_value=0, max_value=3), min_size=40, max_size=40))
 def test_folding_batches_equals_one_batch(spark, draws, cuts):
     """Random events, arriving out of time order, split into random micro-batches."""
-    from cartflow.streaming.daily_tables import DailyTablesJob
-    from cartflow.streaming.state import KEY, STATE_COLUMNS, merge_latest, merge_sums
-
     records = _records(spark, draws)
     parsed = events.parse_topic_records(records)
     batch_of = F.element_at(F.array(*[F.lit(c) for c in cuts]), (F.col("kafka_offset") % len(cuts) + 1).cast("int"))
-    tables = ["daily_behavior", "daily_store_revenue", "daily_revenue", "daily_visits"]
-    empty = spark.createDataFrame([], "table_name string, event_date string, dim string, window_start timestamp, "
-                                      "value double, exact decimal(28,2), batch_id bigint")
-    for mode, merge in (("latest", lambda p, r, b: merge_latest(p, r, b)), ("running", lambda p, r, b: merge_sums(p, r, KEY, b))):
-        job = DailyTablesJob(spark, "unused", tables, mode)
-        state = empty
-        for b in sorted(set(cuts)):
-            rows = job.batch_rows(parsed.where(batch_of == b))
-            state = merge(state, rows, b).cache()
-        folded = {(r.table_name, r.event_date, r.dim): r.exact for r in state.select(*STATE_COLUMNS).collect()}
-        whole = {(r.table_name, r.event_date, r.dim): r.exact for r in job.batch_rows(parsed).collect()} if mode == "running" else None
-        if mode == "latest":
-            per_minute = daily.daily_totals(windows.assign_windows(parsed), tables, ["window_start"])
-            latest = windows.latest_window_values(per_minute, ["table_name", "event_date", "dim"], ["value"])
-            whole = {(r.table_name, r.event_date, r.dim): r.value for r in latest.collect()}
-        assert folded == whole
+    tables = ["daily_behavior", "daily_goods", "daily_revenue", "daily_visits"]
+    job = DailyTablesJob(spark, tempfile.mkdtemp(prefix="cartflow-fold-"), tables)
+    for b in sorted(set(cuts)):
+        job(records.where(batch_of == b), b)
+    stored = {name: spark.createDataFrame([], daily_table_schema(name)) for name in tables}
+    per_minute = daily.daily_totals(windows.assign_windows(parsed), tables, ["window_start"])
+    key = ["table_name", "event_date", "dim"]
+    whole = {"running": daily.daily_totals(parsed, tables), "latest": windows.latest_window_values(per_minute, key, ["value"])}
+    for mode, expected in whole.items():
+        folded = {(r.table_name, r.event_date, r.dim): r.value for r in job.result(stored, mode).collect()}
+        assert folded == {(r.table_name, r.event_date, r.dim): float(r.value) for r in expected.collect()}
