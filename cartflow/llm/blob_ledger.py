@@ -54,7 +54,11 @@ def spans(text: Column, rule: Rule) -> Column:
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     measured = matches if rule.group == 0 else F.regexp_extract_all(text, pattern, F.lit(rule.group))
     steps = F.zip_with(
-        F.zip_with(F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)), matches, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit"))),
+        F.zip_with(
+            F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)),
+            matches,
+            lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")),
+        ),
         measured,
         lambda step, part: F.struct(step["gap"].alias("gap"), step["hit"].alias("hit"), F.length(part).alias("part")),
     )
@@ -63,7 +67,10 @@ def spans(text: Column, rule: Rule) -> Column:
     def add(seen: Column, step: Column) -> Column:
         start = seen["at"] + step["gap"]
         stop = start + step["hit"]
-        kept = F.when(step["part"] >= rule.least, F.concat(seen["kept"], F.array(F.struct(start.alias("start"), stop.alias("stop")))))
+        kept = F.when(
+            step["part"] >= rule.least,
+            F.concat(seen["kept"], F.array(F.struct(start.alias("start"), stop.alias("stop")))),
+        )
         return F.struct(stop.alias("at"), kept.otherwise(seen["kept"]).alias("kept"))
 
     walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("kept")), add, lambda seen: seen["kept"])
@@ -99,10 +106,14 @@ def scan_new(versions: DataFrame, text: str, ledger: DataFrame, rules: tuple[Rul
         )
         for r in rules
     ]
-    return unseen.select("blob", F.explode(F.array_compact(F.array(*entries))).alias("entry")).select("blob", "entry.rule.*", "entry.spans")
+    return unseen.select(
+        "blob", F.explode(F.array_compact(F.array(*entries))).alias("entry")
+    ).select("blob", "entry.rule.*", "entry.spans")
 
 
-def find_secrets(versions: DataFrame, text: str, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, DataFrame]:
+def find_secrets(
+    versions: DataFrame, text: str, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES
+) -> tuple[DataFrame, DataFrame]:
     """``versions`` with an array ``secrets`` (start, kind, stop) by start and rule order; and the grown ledger.
 
     Every row of ``versions`` stays, copies and rows without text included, and keeps its columns; a
@@ -119,8 +130,12 @@ def find_secrets(versions: DataFrame, text: str, ledger: DataFrame | None = None
     found = hits.groupBy("blob").agg(F.sort_array(F.collect_list(one)).alias("secrets"))
     kept = versions.drop("secrets")
     blob = free_name(kept, "blob")
-    joined = kept.withColumn(blob, F.sha2(F.coalesce(text, F.lit("")), 256)).join(found.withColumnRenamed("blob", blob), blob, "left")
-    plain = F.transform("secrets", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
+    joined = kept.withColumn(blob, F.sha2(F.coalesce(text, F.lit("")), 256)).join(
+        found.withColumnRenamed("blob", blob), blob, "left"
+    )
+    plain = F.transform(
+        "secrets", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"))
+    )
     none = F.array().cast("array<struct<start:int,kind:string,stop:int>>")
     return joined.select(*kept.columns, F.coalesce(plain, none).alias("secrets")), grown
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
-def rotate_perspectives(turns: DataFrame, dialogue: str, turn: str, speaker: str, text: str, narrator: str = "system") -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, dialogue: str, turn: str, speaker: str, text: str, narrator: str = "system"
+) -> DataFrame:
     """One row for each turn and point of view: (dialogue, assistant, position, role, content, start, stop, trained).
 
     The ``content`` of a point of view's rows, joined in order of ``position``, is the rendered dialogue;
@@ -33,12 +35,17 @@ def rotate_perspectives(turns: DataFrame, dialogue: str, turn: str, speaker: str
         F.col(speaker).cast("string").alias("speaker"),
         marks(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"),
     ).distinct()
-    views = rows.filter(F.col("speaker").isNotNull() & (F.col("speaker") != narrator)).select("dialogue", F.col("speaker").alias("assistant")).distinct()
+    views = rows.filter(
+        F.col("speaker").isNotNull() & (F.col("speaker") != narrator)
+    ).select("dialogue", F.col("speaker").alias("assistant")).distinct()
     seen = rows.join(views.withColumnRenamed("dialogue", "of"), F.col("dialogue").eqNullSafe(F.col("of"))).drop("of")
 
     own = F.coalesce(F.col("speaker") == F.col("assistant"), F.lit(False))
     role = F.when(own, "assistant").when(F.col("speaker") == narrator, narrator).otherwise("user")
-    name = F.when((role == "user") & F.col("speaker").isNotNull(), F.concat(F.lit(" name="), marks(F.regexp_replace("speaker", r"\s+", "_")))).otherwise("")
+    name = F.when(
+        (role == "user") & F.col("speaker").isNotNull(),
+        F.concat(F.lit(" name="), marks(F.regexp_replace("speaker", r"\s+", "_"))),
+    ).otherwise("")
     head = F.concat(F.lit(OPEN), role, name, F.lit("\n"))
     content = F.concat(head, "text", F.lit(CLOSE + "\n"))
     learnt = F.struct(F.length(head).alias("start"), (F.length(content) - 1).alias("stop"))
@@ -47,6 +54,5 @@ def rotate_perspectives(turns: DataFrame, dialogue: str, turn: str, speaker: str
     so_far = F.sum(F.length("content").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = seen.select("*", role.alias("role"), content.alias("content"), F.when(own, learnt).alias("trained"))
     placed = placed.withColumn("position", F.row_number().over(order) - 1).withColumn("stop", so_far)
-    return placed.select(
-        F.col("dialogue"), "assistant", "position", "role", "content", (F.col("stop") - F.length("content")).alias("start"), "stop", "trained"
-    )
+    start = (F.col("stop") - F.length("content")).alias("start")
+    return placed.select("dialogue", "assistant", "position", "role", "content", start, "stop", "trained")

@@ -48,5 +48,7 @@ def _hang_higher(edges: DataFrame) -> DataFrame:
 def _hang_lower(edges: DataFrame) -> DataFrame:
     """Hang every node and its lower neighbours on the least of these neighbours."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").filter("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    moved = edges.join(least, "node").filter("root > least").select(
+        F.col("root").alias("node"), F.col("least").alias("root")
+    )
     return moved.union(least.select("node", F.col("least").alias("root"))).distinct()

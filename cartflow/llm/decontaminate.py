@@ -35,9 +35,14 @@ def phrases_of(items: DataFrame, key: str, text: str, size: int = 10) -> tuple[D
 
     An item of fewer words is one window; one without words has none. Equal windows share a phrase.
     """
-    spoken = items.select(F.col(key).alias("item"), F.transform(words(F.col(text)), folded).alias("words")).filter(F.size("words") > 0)
+    spoken = items.select(
+        F.col(key).alias("item"), F.transform(words(F.col(text)), folded).alias("words")
+    ).filter(F.size("words") > 0)
     last = F.greatest(F.size("words") - size, F.lit(0))
-    windows = spoken.select("item", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i + 1, size))).alias("words"))
+    windows = spoken.select(
+        "item",
+        F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i + 1, size))).alias("words"),
+    )
     phrases = store(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
     members = windows.join(phrases, "words").select("phrase", "item").distinct()
     return phrases.select("phrase", F.posexplode("words").alias("offset", "word")), members
@@ -66,13 +71,19 @@ def find_phrases(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame
     # A phrase with a word that no text has drops out by its length.
     by_rarity = Window.partitionBy("phrase").orderBy("times", "offset")
     ranked = terms.join(counts, "term").join(lengths, "phrase").withColumn("rarity", F.row_number().over(by_rarity))
-    ranked = ranked.withColumn("present", F.count(F.lit(1)).over(Window.partitionBy("phrase"))).filter("present = length")
+    ranked = ranked.withColumn(
+        "present", F.count(F.lit(1)).over(Window.partitionBy("phrase"))
+    ).filter("present = length")
     ranked = store(ranked.select("phrase", "offset", "term", "length", "rarity"), "ranked_terms")
 
     anchors = ranked.filter(F.col("rarity") <= (1 if slop else 2))
     begun = index.join(small_side(anchors), "term").withColumn("start", F.col("place") - F.col("offset"))
-    agreed = begun.groupBy("row", "phrase", "start").agg(F.count(F.lit(1)).alias("words"), F.first("length").alias("length"))
-    candidates = store(agreed.filter(F.col("words") >= (1 if slop else F.least("length", F.lit(2)))).drop("words"), "candidates")
+    agreed = begun.groupBy("row", "phrase", "start").agg(
+        F.count(F.lit(1)).alias("words"), F.first("length").alias("length")
+    )
+    candidates = store(
+        agreed.filter(F.col("words") >= (1 if slop else F.least("length", F.lit(2)))).drop("words"), "candidates"
+    )
 
     expected = candidates.join(small_side(ranked.select("phrase", "offset", "term")), "phrase").withColumn(
         "shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0)
@@ -80,21 +91,36 @@ def find_phrases(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame
     expected = expected.withColumn("place", F.col("start") + F.col("offset") + F.col("shift"))
     nearby = index.join(small_side(candidates.select("row").distinct()), "row", "left_semi")
     seen = expected.join(nearby, ["row", "term", "place"]).groupBy("row", "phrase", "start", "length")
-    seen = seen.agg(F.count_distinct("offset").alias("near"), F.count_distinct(F.when(F.col("shift") == 0, F.col("offset"))).alias("right"))
+    seen = seen.agg(
+        F.count_distinct("offset").alias("near"),
+        F.count_distinct(F.when(F.col("shift") == 0, F.col("offset"))).alias("right"),
+    )
     whole = seen.filter("near = length")
-    return whole.select("row", "phrase", "start", F.col("length").cast("int").alias("length"), (F.col("right") == F.col("length")).alias("exact"))
+    return whole.select(
+        "row",
+        "phrase",
+        "start",
+        F.col("length").cast("int").alias("length"),
+        (F.col("right") == F.col("length")).alias("exact"),
+    )
 
 
-def _occurrences(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int, slop: int) -> tuple[DataFrame, DataFrame]:
+def _occurrences(
+    docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int, slop: int
+) -> tuple[DataFrame, DataFrame]:
     """Where windows of items occur in ``docs``, and the items of each window."""
     phrases, members = phrases_of(items, item_key, item_text, size)
-    vocabulary = store(phrases.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
+    vocabulary = store(
+        phrases.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary"
+    )
     index = build_index(docs, key, text, vocabulary)
     terms = phrases.join(vocabulary, "word").select("phrase", "offset", "term")
     return store(find_phrases(index, terms, slop), "occurrences"), members
 
 
-def drop_contaminated(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10
+) -> DataFrame:
     """``docs`` with all columns, without the rows in which a window of ``size`` consecutive item words occurs."""
     found, _ = _occurrences(docs, key, text, items, item_key, item_text, size, 0)
     mark = free_name(docs, "mark")
@@ -102,7 +128,9 @@ def drop_contaminated(docs: DataFrame, key: str, text: str, items: DataFrame, it
     return docs.withColumn(mark, row_mark(key, text)).join(hit, mark, "left_anti").select(docs.columns)
 
 
-def find_test_passages(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10, slop: int = 0) -> DataFrame:
+def find_test_passages(
+    docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, size: int = 10, slop: int = 0
+) -> DataFrame:
     """For each row of ``docs``: (key, row, n_words, n_hit, items, contaminated).
 
     A word is hit if it lies in an occurrence of a window of ``size`` consecutive item words; ``items``
@@ -115,11 +143,17 @@ def find_test_passages(docs: DataFrame, key: str, text: str, items: DataFrame, i
     # Windows overlap, so a window adds the words behind the furthest end before it.
     stop = F.col("start") + F.col("length")
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
-    added = found.withColumn("new", F.greatest(F.lit(0), stop - F.greatest("start", F.coalesce(F.max(stop).over(before), F.lit(0)))))
+    added = found.withColumn(
+        "new", F.greatest(F.lit(0), stop - F.greatest("start", F.coalesce(F.max(stop).over(before), F.lit(0))))
+    )
     hits = added.groupBy("row").agg(F.sum("new").alias("n_hit"))
     named = found.select("row", "phrase").distinct().join(small_side(members), "phrase")
     named = named.groupBy("row").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    rows = docs.select(F.col(key).alias(key), row_mark(key, text).alias("row"), F.size(words(F.col(text))).cast("long").alias("n_words"))
+    rows = docs.select(
+        F.col(key).alias(key),
+        row_mark(key, text).alias("row"),
+        F.size(words(F.col(text))).cast("long").alias("n_words"),
+    )
     return rows.join(hits.join(named, "row", "left"), "row", "left").select(
         key,
         "row",

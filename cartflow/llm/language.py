@@ -70,12 +70,16 @@ class Profiles:
         sums = np.zeros((len(texts), max(1, len(self.languages))), np.float64)
         some = np.flatnonzero(counts)
         if len(some) and self.languages:
-            sums[some] = np.add.reduceat(self.products[codes], (np.cumsum(counts) - counts)[some], axis=0, dtype=np.float64)
+            sums[some] = np.add.reduceat(
+                self.products[codes], (np.cumsum(counts) - counts)[some], axis=0, dtype=np.float64
+            )
         best = sums.argmax(axis=1)
         positive = np.maximum(sums, 0)
         share = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
         known = (counts > 0) & bool(self.languages)
-        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], np.where(known, share, 0.0)
+        return [
+            self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)
+        ], np.where(known, share, 0.0)
 
 
 def build(letters: str, counts: dict[str, np.ndarray], size: int = SIZE) -> Profiles:
@@ -106,7 +110,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
             rows = [(chr(c), int(n)) for c, n in zip(found, times, strict=True) if chr(c).isalpha()]
             yield pd.DataFrame(rows, columns=["letter", "times"])
 
-    seen = sample.select("text").mapInPandas(letters_of, "letter string, times long").groupBy("letter").agg(F.sum("times").alias("times"))
+    seen = sample.select("text").mapInPandas(
+        letters_of, "letter string, times long"
+    ).groupBy("letter").agg(F.sum("times").alias("times"))
     letters = "".join(r.letter for r in seen.orderBy(F.desc("times"), "letter").limit(MARKS - 2).collect())
     alphabet = Profiles(letters, [], np.empty((0, 0), np.float32))
 

@@ -41,7 +41,16 @@ class Search:
     start: float = 0.95
 
 
-def search_block(keys: np.ndarray, base: np.ndarray, asked: np.ndarray, wanted: np.ndarray, k: int, enough: int, longest: float, how: Search):
+def search_block(
+    keys: np.ndarray,
+    base: np.ndarray,
+    asked: np.ndarray,
+    wanted: np.ndarray,
+    k: int,
+    enough: int,
+    longest: float,
+    how: Search,
+):
     """For each wanted vector up to ``k`` of the nearest in ``base``, at least ``enough``: (query, key, product) arrays.
 
     ``asked`` holds the queries' keys; a query never finds its own.
@@ -49,7 +58,9 @@ def search_block(keys: np.ndarray, base: np.ndarray, asked: np.ndarray, wanted:
     size, width = len(base), base.shape[1] + 1
     random = np.random.default_rng(7)
     turns = [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(-(-how.directions // width))]
-    directions = np.concatenate(turns, axis=1)[:, : how.directions] * np.sqrt(width)  # at right angles, which evens the counts
+    directions = np.concatenate(turns, axis=1)[
+        :, : how.directions
+    ] * np.sqrt(width)  # at right angles, which evens the counts
     lifted = np.column_stack([base, np.sqrt(np.maximum(0, longest**2 - (base**2).sum(axis=1)))]) / longest
     values = (lifted @ directions).T
     order = np.argsort(values, axis=1, kind="stable").astype(np.int32)
@@ -67,12 +78,18 @@ def search_block(keys: np.ndarray, base: np.ndarray, asked: np.ndarray, wanted:
     on, found = np.arange(len(wanted)), [(np.empty(0, np.int64), np.empty(0)) for _ in wanted]
     while len(on):
         half = how.reach * radius[on]
-        low = np.column_stack([np.searchsorted(row, c - half, "left") for row, c in zip(values, centres[on].T, strict=True)])
-        high = np.column_stack([np.searchsorted(row, c + half, "right") for row, c in zip(values, centres[on].T, strict=True)])
+        low = np.column_stack(
+            [np.searchsorted(row, c - half, "left") for row, c in zip(values, centres[on].T, strict=True)]
+        )
+        high = np.column_stack(
+            [np.searchsorted(row, c + half, "right") for row, c in zip(values, centres[on].T, strict=True)]
+        )
         short = []
         for query, lows, highs in zip(on.tolist(), low.tolist(), high.tolist(), strict=True):
             # Most vectors lie within the windows, so those outside are counted, from both ends of the order.
-            outside = [row[:a] for row, a in zip(order, lows, strict=True)] + [row[b:] for row, b in zip(order, highs, strict=True)]
+            outside = [row[:a] for row, a in zip(order, lows, strict=True)] + [
+                row[b:] for row, b in zip(order, highs, strict=True)
+            ]
             near = np.bincount(np.concatenate(outside), minlength=size) <= most_misses
             near[found[query][0]] = False
             near = np.flatnonzero(near)
@@ -105,7 +122,9 @@ def _usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, key: str, vector: str, asked: Column, k: int = 20, how: Search = Search()) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, key: str, vector: str, asked: Column, k: int = 20, how: Search = Search()
+) -> DataFrame:
     """The ``k`` nearest vectors of each row that satisfies ``asked``: (query, rank, key, product).
 
     ``product`` is the inner product of the original vectors in double precision; ties go to smaller
@@ -114,7 +133,11 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, asked: Column, k:
     no part, nor do rows with a null key. Vectors of different lengths are never neighbours. Of rows
     that share a key, one counts; a query never finds its own key.
     """
-    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(asked, F.lit(False)).alias("asks"))
+    rows = vectors.select(
+        F.col(key).alias("key"),
+        F.col(vector).cast("array<double>").alias("vector"),
+        F.coalesce(asked, F.lit(False)).alias("asks"),
+    )
     rows = rows.filter(F.col("key").isNotNull() & _usable(F.col("vector"))).withColumn("width", F.size("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     sizes = rows.groupBy("width").agg(
@@ -125,7 +148,9 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, asked: Column, k:
     rows = rows.join(small_side(sizes), "width")
     spread = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    base = rows.select("width", "blocks", "longest", "key", "vector", spread("blocks").alias("block"), each("parts").alias("part"))
+    base = rows.select(
+        "width", "blocks", "longest", "key", "vector", spread("blocks").alias("block"), each("parts").alias("part")
+    )
     # New names tell the two sides apart, as both come from the same rows.
     named = [F.col(c).alias(c) for c in ("width", "key", "vector")]
     queries = rows.filter("asks").select(*named, spread("parts").alias("part"), each("blocks").alias("block"))
@@ -136,15 +161,26 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, asked: Column, k:
             return pd.DataFrame({"query": [], "key": [], "product": []})
         share = k / held["blocks"].iloc[0]  # of the k nearest, so many are in this block, give or take
         enough = k if share == k else min(k, ceil(share + sqrt(share)))
-        arrays = (held["key"].to_numpy(), np.stack(held["vector"]), wanted["key"].to_numpy(), np.stack(wanted["vector"]))
+        arrays = (
+            held["key"].to_numpy(), np.stack(held["vector"]), wanted["key"].to_numpy(), np.stack(wanted["vector"])
+        )
         found = search_block(*arrays, k, enough, held["longest"].iloc[0], how)
-        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("query", "key", "product"), zip(*found, strict=True), strict=True)})
+        return pd.DataFrame(
+            {
+                name: np.concatenate(x) for name,
+                x in zip(("query", "key", "product"), zip(*found, strict=True), strict=True)
+            },
+        )
 
     groups = ["width", "block", "part"]
     kind = dict(rows.dtypes)["key"]
-    found = base.groupBy(*groups).cogroup(queries.groupBy(*groups)).applyInPandas(search, f"query {kind}, key {kind}, product double")
+    found = base.groupBy(*groups).cogroup(queries.groupBy(*groups)).applyInPandas(
+        search, f"query {kind}, key {kind}, product double"
+    )
     order = Window.partitionBy("query").orderBy(F.desc("product"), "key")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query", "rank", "key", "product")
+    return found.withColumn(
+        "rank", F.row_number().over(order)
+    ).filter(F.col("rank") <= k).select("query", "rank", "key", "product")
 
 
 def _one_of_each(rows: pd.DataFrame) -> pd.DataFrame:

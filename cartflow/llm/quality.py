@@ -20,8 +20,18 @@ from cartflow.llm.labelled import chance, fit_odds, labelled_sample
 
 #: Kinds of characters, by their UTF-8 bytes. Bytes outside ASCII are a kind of their own, as are controls.
 KINDS = (
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " ", "\t\n\r", ".", ",;:", "!?", "'\"-()[]", "|", "#$%&*+/<=>@\\^_`{}~",
-)
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "abcdefghijklmnopqrstuvwxyz",
+    "0123456789",
+    " ",
+    "\t\n\r",
+    ".",
+    ",;:",
+    "!?",
+    "'\"-()[]",
+    "|",
+    "#$%&*+/<=>@\\^_`{}~",
+)
 _KIND = np.full(256, len(KINDS), np.int64)
 for _number, _characters in enumerate(KINDS):
     _KIND[list(_characters.encode())] = _number
@@ -90,7 +100,14 @@ def fit(counts: np.ndarray, labels: np.ndarray, size: int = 48, neighbours: int
     weights = (np.log((1 + len(counts)) / (1 + held[terms])) + 0.1).astype(np.float32)
     rows = _unit(np.sqrt(counts[:, terms], dtype=np.float32) * weights)
     _, directions = np.linalg.eigh(rows.T @ rows)
-    model = QualityModel(terms, weights, directions[:, -size:].copy(), np.empty((0, size), np.float32), labels.astype(np.float32), neighbours)
+    model = QualityModel(
+        terms,
+        weights,
+        directions[:, -size:].copy(),
+        np.empty((0, size), np.float32),
+        labels.astype(np.float32),
+        neighbours,
+    )
     model.vectors = model.latent(counts)
     if len(labels) > 1:
         model.odds = fit_odds(model.votes(model.vectors, skip_best=True), labels)
@@ -107,9 +124,17 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
                 part = batch.iloc[some : some + 256]
                 counts = pattern_counts(part["text"].tolist())
                 found = [np.flatnonzero(row) for row in counts]
-                yield pd.DataFrame({"label": part["label"].to_numpy(), "terms": found, "counts": [r[f] for r, f in zip(counts, found, strict=True)]})
-
-    rows = sample.orderBy("key").select("label", "text").mapInPandas(sparse, "label int, terms array<int>, counts array<int>").toPandas()
+                yield pd.DataFrame(
+                    {
+                        "label": part["label"].to_numpy(),
+                        "terms": found,
+                        "counts": [r[f] for r, f in zip(counts, found, strict=True)],
+                    },
+                )
+
+    rows = sample.orderBy("key").select("label", "text").mapInPandas(
+        sparse, "label int, terms array<int>, counts array<int>"
+    ).toPandas()
     counts = np.zeros((len(rows), TERMS), np.float32)
     for row, terms, found in zip(counts, rows["terms"], rows["counts"], strict=True):
         row[terms] = found

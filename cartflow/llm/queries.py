@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import blob_ledger, chat, decontaminate, language, neighbours, quality, sharding, simhash, tokens, toxicity
+from cartflow.llm import (
+    blob_ledger,
+    chat,
+    decontaminate,
+    language,
+    neighbours,
+    quality,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+)
 from cartflow.llm.tables import read_texts
 
 
@@ -96,7 +107,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_crc("doc_id") % 3 == 1, F.lit(False))
     model = toxicity.train(documents, labels.filter(~held_out), "doc_id", "text", "toxic")
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("found"))
-    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.evidence")
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
+        "found.evidence",
+    )
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +121,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     held_out = F.coalesce(_crc("doc_id") % 4 == 2, F.lit(False))
     profiles = language.train(documents, documents.select("doc_id", "lang").filter(~held_out), "doc_id", "text", "lang")
-    found = documents.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), profiles).alias("found"))
+    found = documents.select(
+        "doc_id", held_out.alias("held_out"), language.predict(F.col("text"), profiles).alias("found")
+    )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
@@ -112,7 +131,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's chance of being good text, learnt from the labels but for a held-out fifth."""
     documents = _table(spark, root, "documents")
     held_out = F.coalesce(_crc("doc_id") % 5 == 0, F.lit(False))
-    scored = documents.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), quality_model(spark, documents, root)).alias("score"))
+    scored = documents.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        quality.score(F.col("text"), quality_model(spark, documents, root)).alias("score"),
+    )
     return scored.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -124,8 +147,12 @@ def quality_model(spark: SparkSession, documents: DataFrame, root: str) -> quali
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
-    found = neighbours.nearest_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
-    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("product").alias("score"))
+    found = neighbours.nearest_vectors(
+        _table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20
+    )
+    return found.select(
+        F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("product").alias("score")
+    )
 
 
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:

@@ -36,9 +36,8 @@ def jump_shard(key: Column, shards: int) -> Column:
     )
 
     def jump(s: Column, _: Column) -> Column:
-        drawn = ((s["state"] * F.lit(_MULTIPLIER).cast("decimal(19,0)") + 1) % F.lit(_TWO_64).cast("decimal(20,0)")).cast(
-            "decimal(20,0)"
-        )
+        product = s["state"] * F.lit(_MULTIPLIER).cast("decimal(19,0)") + 1
+        drawn = (product % F.lit(_TWO_64).cast("decimal(20,0)")).cast("decimal(20,0)")
         share = F.lit(_TWO_31) / (F.floor(drawn / F.lit(_TWO_33).cast("decimal(10,0)")).cast("double") + 1)
         moved = F.struct(
             drawn.alias("state"), s["next"].alias("at"), F.floor((s["next"] + 1) * share).cast("double").alias("next")

@@ -79,12 +79,20 @@ def close_links(fingerprints: DataFrame, radius: int = 3, limit: int = GROUP_LIM
         if groups is None:
             rows = fingerprints.select("value", _each(masks[0]).alias("kept"))
         else:
-            finer = spark.createDataFrame([(_signed(k), [*map(_signed, m)]) for k, m in masks.items()], "kept long, masks array<long>")
-            crowded_rows = _in_groups(fingerprints.select("value", _each(kept).alias("kept"))).join(small_side(groups), ["kept", "part"], "left_semi")
+            finer = spark.createDataFrame(
+                [(_signed(k), [*map(_signed, m)]) for k, m in masks.items()], "kept long, masks array<long>"
+            )
+            crowded_rows = _in_groups(
+                fingerprints.select("value", _each(kept).alias("kept"))
+            ).join(small_side(groups), ["kept", "part"], "left_semi")
             # Two coarse groups may share a finer one.
-            rows = crowded_rows.join(F.broadcast(finer), "kept").select("value", F.explode("masks").alias("kept")).distinct()
+            rows = crowded_rows.join(F.broadcast(finer), "kept").select(
+                "value", F.explode("masks").alias("kept")
+            ).distinct()
         rows = _in_groups(rows)
-        crowded = store(rows.groupBy("kept", "part").count().filter(F.col("count") > limit).select("kept", "part"), "crowded")
+        crowded = store(
+            rows.groupBy("kept", "part").count().filter(F.col("count") > limit).select("kept", "part"), "crowded"
+        )
         none_crowded = crowded.isEmpty()
         fitting = rows if none_crowded else rows.join(small_side(crowded), ["kept", "part"], "left_anti")
         found.append(_group_links(fitting, radius))
@@ -168,7 +176,9 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, shingle: int = 3
     fingerprint 0 and are linked like any other. Null keys count only if a component has no other.
     ``fingerprint`` is a long with the 64 bits. Repeated rows stay; other columns are not read.
     """
-    hashed = store(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("value")), "fingerprints")
+    hashed = store(
+        docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("value")), "fingerprints"
+    )
     distinct = store(hashed.groupBy("value").agg(F.min("key").alias("least")), "values")
     roots = component_roots(close_links(distinct.select("value"), radius))
     rooted = distinct.join(roots, F.col("value") == F.col("node"), "left").select(
@@ -176,7 +186,9 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, shingle: int = 3
     )
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(least, "root").select("value", "component_id")
-    return hashed.join(named, "value").select(F.col("key").alias(key), F.col("value").alias("fingerprint"), "component_id")
+    return hashed.join(named, "value").select(
+        F.col("key").alias(key), F.col("value").alias("fingerprint"), "component_id"
+    )
 
 
 def keep_one_of_each(docs: DataFrame, key: str, text: str, shingle: int = 3, radius: int = 3) -> DataFrame:
@@ -187,5 +199,7 @@ def keep_one_of_each(docs: DataFrame, key: str, text: str, shingle: int = 3, rad
     """
     groups = near_duplicate_groups(docs, key, text, shingle, radius)
     name = free_name(docs, "component")
-    first = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias(name)).distinct()
+    first = groups.filter(
+        F.col(key).eqNullSafe(F.col("component_id"))
+    ).select(F.col("component_id").alias(name)).distinct()
     return docs.join(first, F.col(key).eqNullSafe(F.col(name)), "left_semi")

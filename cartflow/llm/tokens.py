@@ -50,7 +50,9 @@ class ByteBpe:
     def __init__(self, definition: str):
         model = json.loads(definition)
         letters = byte_letters()
-        spelled = {word: bytes(letters[c] for c in word) for word in model["model"]["vocab"] if all(c in letters for c in word)}
+        spelled = {
+            word: bytes(letters[c] for c in word) for word in model["model"]["vocab"] if all(c in letters for c in word)
+        }
         special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         vocab = {word: k for word, k in model["model"]["vocab"].items() if word in spelled and word not in special}
         self.size = max([*vocab.values(), *special.values()]) + 1
@@ -60,7 +62,9 @@ class ByteBpe:
         for word, k in special.items():
             self.bytes_of[k] = word.encode()
         self.special = special
-        self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.special_cut = re.compile(
+            "(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")"
+        ) if special else None
         self.byte_ids = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
 
         # Each merge makes one token: its rank and parts describe how the token came about.
@@ -104,7 +108,9 @@ class ByteBpe:
                     edges[nodes[token[: stop - 1]] * 256 + token[stop - 1]] = nodes[token[:stop]]
         self.token_at = np.array([ids.get(prefix, -1) for prefix in nodes], np.int64)
         codes = sorted(edges)
-        self.edges, self.edge_ends = np.array([*codes, _NEVER], np.int64), np.array([*map(edges.get, codes), 0], np.int64)
+        self.edges, self.edge_ends = np.array([*codes, _NEVER], np.int64), np.array(
+            [*map(edges.get, codes), 0], np.int64
+        )
 
     def _rule_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of the rule that merges each pair, or never."""
@@ -129,7 +135,9 @@ class ByteBpe:
             x_rank, y_rank = self.rank[x], self.rank[y]
             on = ~crossed & ((x_rank >= 0) | (y_rank >= 0))
             undo_x = x_rank > y_rank
-            left_until, right_until = np.where(undo_x, x_rank, left_until)[on], np.where(undo_x, right_until, y_rank)[on]
+            left_until, right_until = np.where(undo_x, x_rank, left_until)[on], np.where(
+                undo_x, right_until, y_rank
+            )[on]
             x, y, at = np.where(undo_x, self.right[x], x)[on], np.where(undo_x, y, self.left[y])[on], at[on]
         return fits
 
@@ -236,7 +244,11 @@ class ByteBpe:
 
     def _learn(self, pieces: list[str], firsts: list[str]) -> dict[str, bytes]:
         """Encode new pieces of text that follow a space, and return the ids of first pieces, which none precedes."""
-        signs = {p: (" " + p[:-1], p[-1]) if p[-1:] in _STOPS and p[:-1].isalpha() else WORDS.findall(" " + p) for p in pieces if not p.isalpha()}
+        signs = {
+            p: (
+                " " + p[:-1], p[-1]
+            ) if p[-1:] in _STOPS and p[:-1].isalpha() else WORDS.findall(" " + p) for p in pieces if not p.isalpha()
+        }
         heads = {p: WORDS.findall(p) for p in firsts}
         words = set(chain.from_iterable(signs.values()))
         spaced = {w[1:] for w in words if w[0] == " " and w[1:] not in signs}.difference(self.known)

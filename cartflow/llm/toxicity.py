@@ -41,7 +41,10 @@ def stems(word: str) -> list[str]:
 def family(found: list[str]) -> int:
     """The least hash of a text's runs of three words: most near copies share it, other texts don't."""
     runs = map(" ".join, zip(found, found[1:], found[2:], strict=False))
-    return min((zlib.crc32(r.encode("utf-8", "replace")) for r in runs), default=zlib.crc32(" ".join(found).encode("utf-8", "replace")))
+    return min(
+        (zlib.crc32(r.encode("utf-8", "replace")) for r in runs),
+        default=zlib.crc32(" ".join(found).encode("utf-8", "replace")),
+    )
 
 
 @dataclass
@@ -57,8 +60,12 @@ class BlockIndex:
         lead = [max(v, key=lambda t: (v[t], t), default=-1) for v in self.vectors]
         self.order = np.argsort(np.array(lead, np.int64), kind="stable")
         self.blocks = max(1, -(-len(self.vectors) // BLOCK))
-        found = [(term, place, weight) for place, k in enumerate(self.order) for term, weight in self.vectors[k].items()]
-        term, self.place, self.weight = (np.array(x) for x in zip(*sorted(found), strict=True)) if found else (np.empty(0, np.int64),) * 3
+        found = [
+            (term, place, weight) for place, k in enumerate(self.order) for term, weight in self.vectors[k].items()
+        ]
+        term, self.place, self.weight = (
+            np.array(x) for x in zip(*sorted(found), strict=True)
+        ) if found else (np.empty(0, np.int64),) * 3
         self.first = np.searchsorted(term * self.blocks + self.place // BLOCK, np.arange(self.terms * self.blocks + 1))
         self.greatest = np.zeros((self.terms, self.blocks))
         np.maximum.at(self.greatest, (term, self.place // BLOCK), self.weight)
@@ -77,7 +84,9 @@ class BlockIndex:
                 scores[self.place[a:b] % BLOCK] += weight * self.weight[a:b]
             hit = np.flatnonzero(scores > 0)
             fresh = self.order[block * BLOCK + hit]
-            numbers, products = np.append(numbers, fresh[fresh != skip]), np.append(products, scores[hit][fresh != skip])
+            numbers, products = np.append(numbers, fresh[fresh != skip]), np.append(
+                products, scores[hit][fresh != skip]
+            )
             best = np.lexsort((numbers, -products.round(12)))[:k]
             numbers, products = numbers[best], products[best]
             least = products[-1] if len(products) else 0.0
@@ -111,7 +120,9 @@ class ToxicityModel:
 
     def vote(self, vector: dict[int, float], skip: int = -1) -> tuple[float, np.ndarray]:
         """Mean label of the nearest examples, the nearer the weightier, and these examples."""
-        numbers, near = self.index.nearest(vector, self.neighbours, skip) if vector else (np.empty(0, np.int64), np.empty(0))
+        numbers, near = self.index.nearest(vector, self.neighbours, skip) if vector else (
+            np.empty(0, np.int64), np.empty(0)
+        )
         if not len(numbers):
             return self.silent, numbers
         weight = 1 / (0.05 + 1 - near)
@@ -143,14 +154,18 @@ def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame
     return counts.filter(gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros) > float(np.log(max(2, tested)) + 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 10_000, neighbours: int = 15) -> ToxicityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 10_000, neighbours: int = 15
+) -> ToxicityModel:
     """Learn from at most ``limit`` labelled texts, drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``."""
     sample = labelled_sample(docs, labels, key, text, label, limit)
 
     # Near copies would make all their words look telling, so of each family of copies one text counts.
     def families(batches):
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"] > 0, "family": [family(words(t)) for t in batch["text"]], "key": batch["key"]})
+            yield pd.DataFrame(
+                {"label": batch["label"] > 0, "family": [family(words(t)) for t in batch["text"]], "key": batch["key"]}
+            )
 
     def held(batches):
         found = {True: Counter(), False: Counter()}  # a task's share of a bounded sample
@@ -158,15 +173,27 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
             for label, text in zip(batch["label"], batch["text"], strict=True):
                 found[label > 0].update({s for w in set(words(text)) for s in stems(w)})
         stems_found = [*found[True].keys() | found[False].keys()]
-        yield pd.DataFrame({"stem": stems_found, "ones": [found[True][s] for s in stems_found], "zeros": [found[False][s] for s in stems_found]})
+        yield pd.DataFrame(
+            {
+                "stem": stems_found,
+                "ones": [found[True][s] for s in stems_found],
+                "zeros": [found[False][s] for s in stems_found],
+            },
+        )
 
     kind = dict(sample.dtypes)["key"]
-    heads = sample.mapInPandas(families, f"label boolean, family long, key {kind}").groupBy("label", "family").agg(F.min("key").alias("key"))
+    heads = sample.mapInPandas(
+        families, f"label boolean, family long, key {kind}"
+    ).groupBy("label", "family").agg(F.min("key").alias("key"))
     heads = store(heads, "families")
     totals = {r["label"]: r["count"] for r in heads.groupBy("label").count().collect()}
     ones, zeros = totals.get(True, 0), totals.get(False, 0)
-    counts = sample.join(F.broadcast(heads.select("key")), "key", "left_semi").mapInPandas(held, "stem string, ones long, zeros long")
-    counts = store(counts.groupBy("stem").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")), "stem_counts")
+    counts = sample.join(
+        F.broadcast(heads.select("key")), "key", "left_semi"
+    ).mapInPandas(held, "stem string, ones long, zeros long")
+    counts = store(
+        counts.groupBy("stem").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")), "stem_counts"
+    )
     told = _telling(counts, ones, zeros, counts.count()).orderBy("stem").toPandas()
     vocabulary = {s: k for k, s in enumerate(told["stem"])}
     openings = {s[:SHORTEST] for s in vocabulary}
@@ -174,13 +201,24 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
     def counted(batches):
         for batch in batches:
             rows = [count_terms(text, vocabulary, openings) for text in batch["text"]]
-            out = pd.DataFrame({"key": batch["key"], "label": batch["label"], "terms": [list(r) for r in rows], "counts": [list(r.values()) for r in rows]})
+            out = pd.DataFrame(
+                {
+                    "key": batch["key"],
+                    "label": batch["label"],
+                    "terms": [list(r) for r in rows],
+                    "counts": [list(r.values()) for r in rows],
+                },
+            )
             yield out[[bool(r) for r in rows]]
 
-    rows = sample.mapInPandas(counted, f"key {kind}, label int, terms array<int>, counts array<int>").orderBy("key").toPandas()
+    rows = sample.mapInPandas(
+        counted, f"key {kind}, label int, terms array<int>, counts array<int>"
+    ).orderBy("key").toPandas()
     known = (rows["label"] > 0).to_numpy(np.float64)
     labels = {r["one"]: r["count"] for r in sample.groupBy((F.col("label") > 0).alias("one")).count().collect()}
-    hidden, others = int(labels.get(True, 0) - known.sum()), int(labels.get(False, 0) - (1 - known).sum())  # examples without terms
+    hidden, others = int(labels.get(True, 0) - known.sum()), int(
+        labels.get(False, 0) - (1 - known).sum()
+    )  # examples without terms
     silent = (hidden + 0.5) / (hidden + others + 1)
     weights = np.log((1 + ones + zeros) / (1 + told["ones"] + told["zeros"]).to_numpy(np.float64)) + 0.1
     model = ToxicityModel(vocabulary, weights, rows["key"].tolist(), known, BlockIndex([], 0), silent, neighbours)

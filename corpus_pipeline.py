@@ -46,7 +46,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    return docs.select(*[c for c in docs.columns if c != "token_ids"], tokens.encode(F.col("text"), definition).alias("token_ids"))
+    return docs.select(
+        *[c for c in docs.columns if c != "token_ids"], tokens.encode(F.col("text"), definition).alias("token_ids")
+    )
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

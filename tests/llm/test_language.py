@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cartflow.llm import language
 
-SYLLABLES = {"xa": "the ing er and of th".split(), "xb": "ção ão nh os de que".split(), "xc": "ый ство ать при не".split()}
+SYLLABLES = {
+    "xa": "the ing er and of th".split(), "xb": "ção ão nh os de que".split(), "xc": "ый ство ать при не".split()
+}
 
 
 def invented(draw: random.Random, lang: str, words: int = 30) -> str:
@@ -33,10 +35,19 @@ def test_products_equal_cosines_of_bound_vectors():
 def test_held_out_texts_and_odd_rows(spark):
     draw = random.Random(1)
     truth = [draw.choice("xa xb xc".split()) for _ in range(400)]
-    docs = spark.createDataFrame([(k, invented(draw, t), "?") for k, t in enumerate(truth)], "doc_id long, text string, lang string")
-    labels = spark.createDataFrame([(k, t) for k, t in enumerate(truth) if k % 2] + [(None, "xa"), (1, None)], "doc_id long, lang string")
+    docs = spark.createDataFrame(
+        [(k, invented(draw, t), "?") for k, t in enumerate(truth)], "doc_id long, text string, lang string"
+    )
+    labels = spark.createDataFrame(
+        [(k, t) for k, t in enumerate(truth) if k % 2] + [(None, "xa"), (1, None)], "doc_id long, lang string"
+    )
     profiles = language.train(docs, labels, "doc_id", "text", "lang")
-    odd = docs.union(spark.createDataFrame([(-1, None, ""), (-2, "", ""), (-3, "12 !?\n", ""), (-4, "of  THE　and 日本" * 9000, ""), (-5, " x", "")], docs.schema))
+    odd = docs.union(
+        spark.createDataFrame(
+            [(-1, None, ""), (-2, "", ""), (-3, "12 !?\n", ""), (-4, "of  THE　and 日本" * 9000, ""), (-5, " x", "")],
+            docs.schema,
+        ),
+    )
     out = {r.doc_id: r.r for r in odd.select("doc_id", language.predict(F.col("text"), profiles).alias("r")).collect()}
     assert sum(out[k].lang != truth[k] for k in range(0, 400, 2)) <= 1
     assert all((out[k].lang, out[k].score) == ("und", 0.0) for k in (-1, -2, -3))
@@ -45,5 +56,7 @@ def test_held_out_texts_and_odd_rows(spark):
 
 def test_without_examples(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
-    profiles = language.train(docs, docs.select("doc_id", F.lit(None).cast("string").alias("lang")), "doc_id", "text", "lang")
+    profiles = language.train(
+        docs, docs.select("doc_id", F.lit(None).cast("string").alias("lang")), "doc_id", "text", "lang"
+    )
     assert docs.select(language.predict(F.col("text"), profiles).alias("r")).first().r.lang == "und"

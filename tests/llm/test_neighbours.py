@@ -35,18 +35,29 @@ def test_recall_over_several_blocks(spark, monkeypatch):
     for q, f in found.items():
         products = [-p for _, p in (f[i] for i in range(1, 21))]
         assert products == sorted(products)
-        assert all(abs(p - np.dot(np.array(vectors[q], float), np.array(vectors[k], float))) < 1e-12 for k, p in f.values())
+        assert all(
+            abs(p - np.dot(np.array(vectors[q], float), np.array(vectors[k], float))) < 1e-12 for k, p in f.values()
+        )
 
 
 def test_odd_rows(spark):
     rows = [(k, [float(k % 3), 1.0, float(k)], 1) for k in range(1, 9)]
-    odd = [(20, None, 1), (21, [0.0, 0.0, 0.0], 1), (22, [1.0, None, 0.0], 1), (23, [float("nan"), 1.0, 1.0], 1), (24, [float("inf"), 1.0, 1.0], 1), (None, [1.0, 1.0, 1.0], 1)]
+    odd = [
+        (20, None, 1),
+        (21, [0.0, 0.0, 0.0], 1),
+        (22, [1.0, None, 0.0], 1),
+        (23, [float("nan"), 1.0, 1.0], 1),
+        (24, [float("inf"), 1.0, 1.0], 1),
+        (None, [1.0, 1.0, 1.0], 1),
+    ]
     others = [(30, [1.0, 2.0], 1), (31, [5.0, 5.0], 1), (40, [], 1), (50, [1.0], 1)]
     table = spark.createDataFrame(rows + odd + others + [rows[2]] * 3, "key long, vector array<float>, rank int")
     found = {}
     for r in neighbours.nearest_vectors(table, "key", "vector", F.lit(True), k=5).collect():
         found.setdefault(r.query, []).append((r.rank, r.key, r["product"]))
-    assert {q: [x[1:] for x in sorted(f)] for q, f in found.items()} == {**dict(exact(rows, 5)), 30: [(31, 15.0)], 31: [(30, 15.0)]}
+    assert {q: [x[1:] for x in sorted(f)] for q, f in found.items()} == {
+        **dict(exact(rows, 5)), 30: [(31, 15.0)], 31: [(30, 15.0)]
+    }
     assert neighbours.nearest_vectors(table.limit(0), "key", "vector", F.lit(True)).collect() == []
 
 

@@ -42,7 +42,9 @@ def test_fingerprint_follows_its_definition():
 def test_masks_drop_any_few_bits():
     masks = simhash.covering_masks(0, 3)
     assert len(masks) == 15
-    assert all(any(not m & (1 << a | 1 << b | 1 << c) for m in masks) for a, b, c in itertools.combinations(range(64), 3))
+    assert all(
+        any(not m & (1 << a | 1 << b | 1 << c) for m in masks) for a, b, c in itertools.combinations(range(64), 3)
+    )
     finer = simhash.covering_masks(masks[0], 2)
     free = [i for i in range(64) if not masks[0] >> i & 1]
     assert all(any(m & (1 << a | 1 << b) == 0 for m in finer) for a, b in itertools.combinations(free, 2))
@@ -74,7 +76,16 @@ def test_long_chains_end_in_one_component(spark):
 
 def test_groups_and_odd_rows(spark):
     base = "w%d " * 200 % tuple(range(200))
-    rows = [(3, base, 1), (2, base.upper(), 1), (9, None, 1), (8, "", 1), (7, base, 1), (7, base, 1), (None, base, 1), (5, "other words here", 1)]
+    rows = [
+        (3, base, 1),
+        (2, base.upper(), 1),
+        (9, None, 1),
+        (8, "", 1),
+        (7, base, 1),
+        (7, base, 1),
+        (None, base, 1),
+        (5, "other words here", 1),
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component int")
     out = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs, "doc_id", "text").collect()}
     assert out == {(3, 2), (2, 2), (7, 2), (None, 2), (9, 8), (8, 8), (5, 5)}

@@ -28,14 +28,22 @@ def definition():
 
 def invented(draw: random.Random) -> str:
     word = lambda: "".join(draw.choices(SYLLABLES, k=draw.randint(1, 6)))
-    return "".join(word() + draw.choice([" ", " ", " ", ", ", ".\n", "  ", "'s ", "!! ", " %", "\n\n"]) for _ in range(60))
+    return "".join(
+        word() + draw.choice([" ", " ", " ", ", ", ".\n", "  ", "'s ", "!! ", " %", "\n\n"]) for _ in range(60)
+    )
 
 
 def test_ids_equal_those_of_the_library(definition):
     draw, theirs, ours = random.Random(1), Tokenizer.from_file(PATH), tokens.ByteBpe(definition)
     texts = ODD + [invented(draw) for _ in range(400)]
-    texts += ["".join(chr(draw.choice([draw.randint(1, 0x2FF), draw.randint(0x2000, 0x33FF), 32, 97])) for _ in range(80)) for _ in range(300)]
-    for text, ids, encoded in zip(texts, ours.encode(texts), theirs.encode_batch(texts, add_special_tokens=False), strict=True):
+    texts += [
+        "".join(
+            chr(draw.choice([draw.randint(1, 0x2FF), draw.randint(0x2000, 0x33FF), 32, 97])) for _ in range(80)
+        ) for _ in range(300)
+    ]
+    for text, ids, encoded in zip(
+        texts, ours.encode(texts), theirs.encode_batch(texts, add_special_tokens=False), strict=True
+    ):
         assert ids.tolist() == encoded.ids, text
         assert ours.decode(ids) == theirs.decode(encoded.ids, skip_special_tokens=False) == text
 
@@ -69,7 +77,9 @@ def test_forgetting_changes_nothing(definition, monkeypatch):
 
 def test_columns(spark, definition):
     texts = [(1, None), (2, ""), (3, "Hello world"), (3, "Hello world"), (None, "x" * 50000)]
-    rows = spark.createDataFrame(texts, "doc_id long, text string").withColumn("ids", tokens.encode(F.col("text"), definition))
+    rows = spark.createDataFrame(texts, "doc_id long, text string").withColumn(
+        "ids", tokens.encode(F.col("text"), definition)
+    )
     out = rows.withColumn("back", tokens.decode(F.col("ids"), definition)).collect()
     assert [(r.doc_id, r.text or "") for r in out] == [(r.doc_id, r.back) for r in out]
     assert out[2].ids == [15496, 995] and out[0].ids == []

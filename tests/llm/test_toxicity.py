@@ -13,7 +13,11 @@ INSULTS = ["blorpface", "zugnut", "wibbler", "snarkhead"]
 
 
 def invented(draw: random.Random, toxic: bool) -> str:
-    words = ["".join(draw.choices("ab cd ef gh ij kl mn op qu rs".split(), k=draw.randint(1, 4))) for _ in range(draw.randint(20, 60))]
+    words = [
+        "".join(
+            draw.choices("ab cd ef gh ij kl mn op qu rs".split(), k=draw.randint(1, 4))
+        ) for _ in range(draw.randint(20, 60))
+    ]
     for _ in range(draw.randint(2, 5) if toxic else 0):
         words.insert(draw.randrange(len(words)), draw.choice(INSULTS) + draw.choice(["", "s", ","]))
     return " ".join(words)
@@ -39,11 +43,17 @@ def test_held_out_texts_and_odd_rows(spark):
     truth = [k % 7 == 0 for k in range(900)]
     rows = [(k, invented(draw, t), "x") for k, t in enumerate(truth)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
-    labels = spark.createDataFrame([(k, int(t)) for k, t in enumerate(truth) if k % 3] + [(None, 1), (5, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(k, int(t)) for k, t in enumerate(truth) if k % 3] + [(None, 1), (5, None)], "doc_id long, toxic int"
+    )
     model = toxicity.train(docs, labels, "doc_id", "text", "toxic")
     assert {"blorp", "zugnu", "wibbl", "snark"} <= {s[:5] for s in model.vocabulary}
-    odd = docs.union(spark.createDataFrame([(None, None, None), (-1, "", ""), (-2, "a " * 40000 + "zugnut", "")], docs.schema))
-    out = {r.doc_id: r.found for r in odd.select("doc_id", toxicity.score(F.col("text"), model).alias("found")).collect()}
+    odd = docs.union(
+        spark.createDataFrame([(None, None, None), (-1, "", ""), (-2, "a " * 40000 + "zugnut", "")], docs.schema)
+    )
+    out = {
+        r.doc_id: r.found for r in odd.select("doc_id", toxicity.score(F.col("text"), model).alias("found")).collect()
+    }
     wrong = sum((out[k].score >= 0.7) != truth[k] for k in range(0, 900, 3))
     assert wrong <= 6
     assert out[-1].score == out[None].score < 0.3 and out[-1].evidence == [] and out[-2].score > 0.7
