@@ -73,7 +73,9 @@ def _date_ok(strict_dates: bool) -> Column:
     if not strict_dates:
         return F.lit(True)
     date = _field("event_date")
-    return F.coalesce(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    return F.coalesce(
+        date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), F.lit(False)
+    )
 
 
 def _events(split: DataFrame, id_cols: tuple[str, ...], strict_dates: bool = False) -> DataFrame:
@@ -198,7 +200,9 @@ def unique_events(records: DataFrame, lines: DataFrame) -> DataFrame:
     Deliveries are the same event when all eleven fields are equal as text. ``arrival_ts`` is the first
     arrival and ``deliveries`` their number.
     """
-    whole = lambda split: split.where(F.size(_PARTS) == FIELD_COUNT).select(F.array_join(_PARTS, ",").alias("line"), "arrival_ts")
+    whole = lambda split: split.where(F.size(_PARTS) == FIELD_COUNT).select(
+        F.array_join(_PARTS, ",").alias("line"), "arrival_ts"
+    )
     delivered = whole(_split_topic(records)).unionByName(whole(_split_spool(lines)))
     once = delivered.groupBy("line").agg(F.min("arrival_ts").alias("arrival_ts"), F.count(F.lit(1)).alias("deliveries"))
     typed = _split(once, ("line", "deliveries"), F.col("arrival_ts"), F.col("line"))

@@ -35,7 +35,9 @@ def table_of(rows: DataFrame, name: str) -> DataFrame:
     """One serving table with its own column names, from rows (table_name, event_date, dim, value)."""
     keys, measure = DAILY_TABLES[name]
     dim = [F.col("dim").alias(keys[1])] if len(keys) > 1 else []
-    return rows.where(F.col("table_name") == name).select("event_date", *dim, F.col("value").cast("double").alias(measure))
+    return rows.where(F.col("table_name") == name).select(
+        "event_date", *dim, F.col("value").cast("double").alias(measure)
+    )
 
 
 class DailyTablesJob:
@@ -52,7 +54,9 @@ class DailyTablesJob:
         after_batch: Callable[[DailyTablesJob, int], None] | None = None,
     ):
         self.root, self.tables, self.after_batch = root, tuple(tables), after_batch
-        sums = f"table_name string; event_date string; dim string; window_start timestamp; value {MONEY_SUM_TYPE.simpleString()}"
+        sums = f"table_name string; event_date string; dim string; window_start timestamp; value {
+            MONEY_SUM_TYPE.simpleString()
+        }"
         self.sums = BatchParts(spark, os.path.join(root, "sums"), sums)
         rejects = "kafka_partition int; kafka_offset bigint; line string; n_fields int; reason string"
         self.quarantine = BatchParts(spark, os.path.join(root, "quarantine"), rejects)
@@ -70,7 +74,9 @@ class DailyTablesJob:
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Run the job on a stream of topic records."""
-        writer = records.writeStream.foreachBatch(self).option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        writer = records.writeStream.foreachBatch(self).option(
+            "checkpointLocation", os.path.join(self.root, "checkpoint")
+        )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def window_values(self) -> DataFrame:
@@ -94,6 +100,8 @@ class DailyTablesJob:
             new = replaced.unionByName(values.where(keyless).select(*KEY, "value"))
         stored = long_form({name: given[name] for name in self.tables})
         keys = replaced.select(*[F.col(k).alias(f"new_{k}") for k in KEY])
-        same = F.col("table_name").eqNullSafe(F.col("new_table_name")) & F.col("event_date").eqNullSafe(F.col("new_event_date"))
+        same = F.col("table_name").eqNullSafe(
+            F.col("new_table_name")
+        ) & F.col("event_date").eqNullSafe(F.col("new_event_date"))
         kept = stored.join(keys, same & F.col("dim").eqNullSafe(F.col("new_dim")), "left_anti")
         return kept.select(*KEY, "value").unionByName(new.select(*KEY, F.col("value").cast("double").alias("value")))

@@ -37,7 +37,9 @@ class WindowLog:
 
 def feed_line(window_end, goods_id, units):
     """``<window end in epoch ms>:<goods_id>:<units with one decimal>``, such as '...:718204:3.0'."""
-    return F.concat_ws(":", F.unix_millis(window_end).cast("string"), goods_id, units.cast("decimal(20,1)").cast("string"))
+    return F.concat_ws(
+        ":", F.unix_millis(window_end).cast("string"), goods_id, units.cast("decimal(20,1)").cast("string")
+    )
 
 
 def line_printer():
@@ -62,12 +64,16 @@ class RankingFeedJob:
 
     def __init__(self, spark: SparkSession, root: str, k: int | None = None, echo: bool = True):
         self.spark, self.root, self.k, self.echo = spark, root, k, echo
-        self.log = WindowLog(spark, os.path.join(root, "feed"), "window_start timestamp, goods_id string, rank int, line string")
+        self.log = WindowLog(
+            spark, os.path.join(root, "feed"), "window_start timestamp, goods_id string, rank int, line string"
+        )
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Store the purchases of a stream of topic records."""
         parsed = events.parse_topic_records(records)
-        purchases = parsed.where(events.is_containing_purchase(F.col("behavior"))).select("arrival_ts", "goods_id", "behavior")
+        purchases = parsed.where(
+            events.is_containing_purchase(F.col("behavior"))
+        ).select("arrival_ts", "goods_id", "behavior")
         self.schema = purchases.schema
         writer = purchases.writeStream.format("parquet").option("path", os.path.join(self.root, "purchases"))
         writer = writer.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
@@ -80,7 +86,9 @@ class RankingFeedJob:
         end = F.col("window_start") + F.expr(f"INTERVAL {windows.WINDOW}")
         new = self.log.append_new(ranked.withColumn("line", feed_line(end, F.col("goods_id"), F.col("units"))))
         if self.echo:
-            new.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(line_printer())
+            new.repartition("window_start").sortWithinPartitions(
+                "window_start", "rank"
+            ).foreachPartition(line_printer())
         return new
 
     def lines(self) -> DataFrame:

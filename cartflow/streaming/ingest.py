@@ -36,7 +36,9 @@ class IngestJob:
     def start(self, rows: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         classified = self._classify(rows)
         self.schema = classified.schema
-        writer = classified.writeStream.format("parquet").partitionBy("status").option("path", os.path.join(self.root, "ingested"))
+        writer = classified.writeStream.format("parquet").partitionBy("status").option(
+            "path", os.path.join(self.root, "ingested")
+        )
         writer = writer.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -60,19 +62,27 @@ class PublishJob:
 
     def __init__(self, spark: SparkSession, root: str, kafka: dict[str, str] | None = None, partitions: int = 12):
         self.root, self.kafka, self.partitions = root, kafka, partitions
-        self.archive = BatchParts(spark, os.path.join(root, "topic"), "partition int; file_name string; line_no int; value binary")
+        self.archive = BatchParts(
+            spark, os.path.join(root, "topic"), "partition int; file_name string; line_no int; value binary"
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         partition = F.pmod(F.hash("file_name"), F.lit(self.partitions)).alias("partition")
-        records = batch.select(partition, "file_mtime", "file_name", "line_no", F.encode("line", "UTF-8").alias("value"))
-        ordered = records.repartition(self.partitions, "partition").sortWithinPartitions("partition", "file_mtime", "file_name", "line_no")
+        records = batch.select(
+            partition, "file_mtime", "file_name", "line_no", F.encode("line", "UTF-8").alias("value")
+        )
+        ordered = records.repartition(self.partitions, "partition").sortWithinPartitions(
+            "partition", "file_mtime", "file_name", "line_no"
+        )
         if self.kafka:
             ordered.select("partition", "value").write.format("kafka").options(**self.kafka).save()
         else:
             self.archive.append(ordered, batch_id)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        writer = lines.writeStream.foreachBatch(self).option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        writer = lines.writeStream.foreachBatch(self).option(
+            "checkpointLocation", os.path.join(self.root, "checkpoint")
+        )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def published(self) -> DataFrame:

@@ -23,7 +23,9 @@ class BatchParts:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         columns = [name for name, _ in self._columns()]
-        rows.select(*columns, F.lit(batch_id).alias("batch_id")).write.partitionBy("batch_id").mode("append").parquet(self.path)
+        rows.select(
+            *columns, F.lit(batch_id).alias("batch_id")
+        ).write.partitionBy("batch_id").mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in [*self._columns(), ("batch_id", "int")])

@@ -14,7 +14,9 @@ from conftest import assert_same_rows, duckdb_rows
 
 def _copy_tables(spark, source, target, names):
     for name in names:
-        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(target, f"{name}.parquet"))
+        spark.read.parquet(
+            os.path.join(source, f"{name}.parquet")
+        ).write.parquet(os.path.join(target, f"{name}.parquet"))
 
 
 def test_repeated_merge_equals_one_merge(spark, sf001, tmp_path):
@@ -57,7 +59,11 @@ def test_backfill_quarantines_every_rejected_line(spark, sf001, tmp_path):
 
 def test_dashboard_reads_the_rebuilt_tables(spark, sf001, tmp_path):
     target = str(tmp_path / "backfill")
-    totals = {(r.table_name, r.event_date, r.dim): float(r.value) for r in batch.daily_tables_backfill(spark, sf001, out_root=target).collect()}
+    totals = {
+        (
+            r.table_name, r.event_date, r.dim
+        ): float(r.value) for r in batch.daily_tables_backfill(spark, sf001, out_root=target).collect()
+    }
     visits = sum(v for (table, *_), v in totals.items() if table == "daily_visits")
     assert batch.total_visits(spark, target).first()[0] == visits
     assert batch.dashboard_snapshot(spark, target).count() == 1
@@ -65,6 +71,11 @@ def test_dashboard_reads_the_rebuilt_tables(spark, sf001, tmp_path):
 
 def test_merges_parse_the_topic_once(spark, sf001, tmp_path, monkeypatch):
     read = []
-    monkeypatch.setattr(batch, "running_daily_goods", lambda s, root: read.append(root) or batch.daily.running_daily_goods(batch.topic_events(s, root)))
+
+    def units(session, root):
+        read.append(root)
+        return batch.daily.running_daily_goods(batch.topic_events(session, root))
+
+    monkeypatch.setattr(batch, "running_daily_goods", units)
     merged = batch.upsert_daily_goods(spark, sf001, out_root=str(tmp_path / "once"))
     assert read == [sf001] and "kafka_ts" not in merged._jdf.queryExecution().toString()

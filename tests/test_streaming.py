@@ -22,7 +22,7 @@ from conftest import assert_same_rows, duckdb_rows
 STREAMS = [
     "behavior_count_stream", "goods_sale_stream", "store_visit_stream", "store_sale_stream", "sale_volume_stream", "ingest_topic_stream",
     "ingest_spool_files", "publish_spool_lines", "goods_ranking_feed", "daily_tables_stream",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,9 @@ def parted(spark, sf001, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("parted"))
     topic = spark.read.parquet(os.path.join(sf001, "topic_records.parquet"))
     topic.repartition(6, "kafka_partition").write.parquet(os.path.join(root, "topic_records.parquet"))
-    spark.read.parquet(os.path.join(sf001, "spool_lines.parquet")).repartition(2).write.parquet(os.path.join(root, "spool_lines.parquet"))
+    spark.read.parquet(
+        os.path.join(sf001, "spool_lines.parquet")
+    ).repartition(2).write.parquet(os.path.join(root, "spool_lines.parquet"))
     for name in DAILY_TABLES:
         os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
@@ -50,7 +52,9 @@ def test_registered_streams_read_odd_tables(spark, odd, name):
 def test_window_totals_add_up_to_the_running_tables(spark, sf001, parted):
     rows = streams.window_totals_on_close(spark, parted)
     totals = rows.groupBy("table_name", "event_date", "dim").agg({"value": "sum"}).collect()
-    expected = {(r.table_name, r.event_date, r.dim): r.value for r in daily.daily_totals(streams_events(spark, sf001)).collect()}
+    expected = {
+        (r.table_name, r.event_date, r.dim): r.value for r in daily.daily_totals(streams_events(spark, sf001)).collect()
+    }
     assert {tuple(r[:3]): r[3] for r in totals} == expected
     assert rows.groupBy("window_start", "table_name", "event_date", "dim").count().filter("count > 1").count() == 0
 
@@ -94,7 +98,9 @@ def test_daily_tables_survive_stops_and_replays(spark, sf001, parted, tmp_path):
         pass
     again, given = DailyTablesJob(spark, job.root), serving_tables(spark, sf001)
     assert_same_rows(again.result(given).collect(), duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"]), "running")
-    latest = again.result(given, "latest").where("table_name = 'daily_store_revenue'").select("event_date", "dim", "value")
+    latest = again.result(given, "latest").where(
+        "table_name = 'daily_store_revenue'"
+    ).select("event_date", "dim", "value")
     assert_same_rows(latest.collect(), duckdb_rows(sf001, SQL_BY_QUERY["store_sale_stream"]), "appended")
     rejected = again.quarantine.read().drop("batch_id").collect()
     assert_same_rows(rejected, duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
@@ -114,7 +120,9 @@ def test_feed_prints_a_window_once(spark, parted, tmp_path):
         printed.append({r.window_start for r in job.finish().collect()})
     assert printed[0] and printed[1] and not printed[2] and not printed[0] & printed[1]
     lines = job.lines()
-    assert lines.count() == lines.select("window_start", "goods_id").distinct().count() == lines.select("window_start", "rank").distinct().count()
+    assert lines.count() == lines.select(
+        "window_start", "goods_id"
+    ).distinct().count() == lines.select("window_start", "rank").distinct().count()
 
 
 def test_files_are_published_in_line_order(spark, sf001, tmp_path):
