@@ -142,7 +142,8 @@ def count_terms(text: str, vocabulary: dict[str, int], openings: set[str]) -> Co
 def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame:
     """Rows of ``counts`` (stem, ones, zeros: texts of either label that hold it) whose frequency depends on the label.
 
-    The log-likelihood ratio must exceed what the most extreme of so many tested stems reaches by chance.
+    The log-likelihood ratio must exceed what the most extreme of so many tested stems reaches by chance, and
+    label 1 must be at least twice or at most half as frequent as overall.
     """
     rate = (F.col("ones") + F.col("zeros")) / F.lit(max(1, ones + zeros))
 
@@ -151,7 +152,10 @@ def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame
         with_it = F.when(held > 0, held * F.log(share / rate)).otherwise(0.0)
         return with_it + F.when(held < total, (F.lit(total) - held) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
 
-    return counts.filter(gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros) > float(np.log(max(2, tested)) + 2))
+    # A large sample also shows slight differences, as between languages. They would match nearly all texts.
+    lift = F.col("ones") / (F.col("ones") + F.col("zeros")) / F.lit(max(1, ones) / max(1, ones + zeros))
+    beyond_chance = gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros) > float(np.log(max(2, tested)) + 2)
+    return counts.filter(beyond_chance & ((lift >= 2) | (lift <= 0.5)))
 
 
 def train(
