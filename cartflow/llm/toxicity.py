@@ -1,7 +1,8 @@
 """Toxicity by the votes of the most similar labelled texts, with these texts as evidence.
 
-Texts are compared by the cosine of TF-IDF vectors over word stems. Only stems whose frequency
-differs between the labels beyond chance take part, as all others say nothing about the label. The
+Texts are compared by the cosine of TF-IDF vectors over word stems. Stems whose frequency differs
+between the labels beyond chance have a dimension each. All other words say nothing about the label
+and share one, so that the cosine also compares how much of a text the telling words make up. The
 labelled texts lie in an inverted index in blocks; the greatest weight of each stem in a block bounds
 what its texts can reach, so a search visits the most promising blocks first and stops when no other
 can hold a nearer text. The neighbours are exact.
@@ -27,6 +28,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SHORTEST, LONGEST = 5, 8
 #: Labelled texts in a block of the index.
 BLOCK = 64
+#: The term that stands for all words without a telling stem.
+OTHERS = 0
 
 
 def words(text: str) -> list[str]:
@@ -56,9 +59,9 @@ class BlockIndex:
     order: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        # Texts with the same leading term share blocks, which keeps the bounds tight.
-        lead = [max(v, key=lambda t: (v[t], t), default=-1) for v in self.vectors]
-        self.order = np.argsort(np.array(lead, np.int64), kind="stable")
+        # Texts with about the same weight of the same leading term share blocks, which keeps the bounds tight.
+        lead = [max(v.keys() - {OTHERS}, key=lambda t: (v[t], t), default=OTHERS) for v in self.vectors]
+        self.order = np.lexsort(([v.get(t, 0.0) for t, v in zip(lead, self.vectors, strict=True)], lead))
         self.blocks = max(1, -(-len(self.vectors) // BLOCK))
         found = [
             (term, place, weight) for place, k in enumerate(self.order) for term, weight in self.vectors[k].items()
@@ -110,11 +113,12 @@ class ToxicityModel:
         self.openings = {s[:SHORTEST] for s in self.vocabulary}
 
     def terms(self, text: str) -> Counter:
-        """How often each term of the vocabulary occurs. A word counts for its longest stem there."""
+        """How often each term occurs; nothing for a text without a telling stem."""
         return count_terms(text, self.vocabulary, self.openings)
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        raw = {t: (1 + np.log(n)) * self.weights[t] for t, n in sorted(counts.items())}
+        # Squares of roots add up to the number of words, so the vector keeps each term's share of them.
+        raw = {t: np.sqrt(n) * self.weights[t] for t, n in sorted(counts.items())}
         norm = np.sqrt(sum(w * w for w in raw.values()))
         return {t: w / norm for t, w in raw.items()}
 
@@ -134,9 +138,27 @@ class ToxicityModel:
 
 
 def count_terms(text: str, vocabulary: dict[str, int], openings: set[str]) -> Counter:
-    likely = [w for w in words(text) if w[:SHORTEST] in openings]
+    found = words(text)
+    likely = [w for w in found if w[:SHORTEST] in openings]
     longest = (next((vocabulary[s] for s in reversed(stems(w)) if s in vocabulary), None) for w in likely)
-    return Counter(t for t in longest if t is not None)
+    counts = Counter(t for t in longest if t is not None)
+    if counts and len(found) > counts.total():
+        counts[OTHERS] = len(found) - counts.total()
+    return counts
+
+
+def number_terms(told: pd.DataFrame) -> dict[str, int]:
+    """The term of each telling stem: the row, from 1, of the beginning of it that tells most.
+
+    Endings would else spread the words of one stem over many terms, and its share of a text be lost.
+    """
+    gains = dict(zip(told["stem"], told["gain"], strict=True))
+    rows = {s: k for k, s in enumerate(told["stem"], 1)}
+
+    def tells(stem: str) -> tuple[float, int]:
+        return round(gains[stem], 9), -len(stem)
+
+    return {s: rows[max((b for b in stems(s) if b in gains), key=tells)] for s in rows}
 
 
 def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame:
@@ -154,7 +176,8 @@ def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame
 
     # A large sample also shows slight differences, as between languages. They would match nearly all texts.
     lift = F.col("ones") / (F.col("ones") + F.col("zeros")) / F.lit(max(1, ones) / max(1, ones + zeros))
-    beyond_chance = gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros) > float(np.log(max(2, tested)) + 2)
+    beyond_chance = F.col("gain") > float(np.log(max(2, tested)) + 2)
+    counts = counts.withColumn("gain", gain(F.col("ones"), ones) + gain(F.col("zeros"), zeros))
     return counts.filter(beyond_chance & ((lift >= 2) | (lift <= 0.5)))
 
 
@@ -199,7 +222,7 @@ def train(
         counts.groupBy("stem").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")), "stem_counts"
     )
     told = _telling(counts, ones, zeros, counts.count()).orderBy("stem").toPandas()
-    vocabulary = {s: k for k, s in enumerate(told["stem"])}
+    vocabulary = number_terms(told)
     openings = {s[:SHORTEST] for s in vocabulary}
 
     def counted(batches):
@@ -224,10 +247,11 @@ def train(
         labels.get(False, 0) - (1 - known).sum()
     )  # examples without terms
     silent = (hidden + 0.5) / (hidden + others + 1)
-    weights = np.log((1 + ones + zeros) / (1 + told["ones"] + told["zeros"]).to_numpy(np.float64)) + 0.1
+    rarity = np.log((1 + ones + zeros) / (1 + told["ones"] + told["zeros"]).to_numpy(np.float64)) + 0.1
+    weights = np.concatenate(([1.0], rarity))  # OTHERS first
     model = ToxicityModel(vocabulary, weights, rows["key"].tolist(), known, BlockIndex([], 0), silent, neighbours)
     vectors = [model.vector(dict(zip(t, c, strict=True))) for t, c in zip(rows["terms"], rows["counts"], strict=True)]
-    model.index = BlockIndex(vectors, len(vocabulary))
+    model.index = BlockIndex(vectors, len(weights))
     if 0 < known.sum() + hidden < len(known) + hidden + others:
         votes = np.array([model.vote(v, skip=k)[0] for k, v in enumerate(vectors)] + [silent] * (hidden + others))
         model.odds = fit_odds(votes, np.concatenate([known, np.ones(hidden), np.zeros(others)]))

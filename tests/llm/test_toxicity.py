@@ -60,6 +60,23 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(truth[k] for k in out[0].evidence)
 
 
+def test_share_of_telling_words_counts(spark):
+    """A made-up word that is harmless now and then: toxic texts repeat it, more clean ones hold it once."""
+    draw = random.Random(3)
+    truth = [k % 8 == 0 for k in range(1200)]
+    texts = []
+    for k, toxic in enumerate(truth):
+        words = invented(draw, False).split()
+        for _ in range(draw.randint(5, 8) if toxic else k % 8 in (1, 2)):
+            words.insert(draw.randrange(len(words)), "grubble")
+        texts.append((k, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(t)) for k, t in enumerate(truth) if k % 3], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, "doc_id", "text", "toxic")
+    wrong = [k for k in range(0, 1200, 3) if (model.score(texts[k][1])[0] >= 0.5) != truth[k]]
+    assert len(wrong) <= 4
+
+
 def test_without_examples(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
