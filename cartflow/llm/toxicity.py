@@ -28,6 +28,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SHORTEST, LONGEST = 5, 8
 #: Labelled texts in a block of the index.
 BLOCK = 64
+#: Stems that a task counts before it hands them on.
+COUNTED = 200_000
 #: The term that stands for all words without a telling stem.
 OTHERS = 0
 
@@ -182,10 +184,16 @@ def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 10_000, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 20_000, neighbours: int = 15
 ) -> ToxicityModel:
-    """Learn from at most ``limit`` labelled texts, drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``."""
+    """Learn from all labelled texts which stems tell the labels apart, and keep at most ``limit`` as examples.
+
+    The examples are drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``.
+    """
     sample = labelled_sample(docs, labels, key, text, label, limit)
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
+    known = known.groupBy("key").agg(F.min("label").alias("label"))
 
     # Near copies would make all their words look telling, so of each family of copies one text counts.
     def families(batches):
@@ -195,29 +203,32 @@ def train(
             )
 
     def held(batches):
-        found = {True: Counter(), False: Counter()}  # a task's share of a bounded sample
+        found = {True: Counter(), False: Counter()}
+
+        def rows() -> pd.DataFrame:
+            stems_found = [*found[True].keys() | found[False].keys()]
+            ones, zeros = ([found[one][s] for s in stems_found] for one in (True, False))
+            return pd.DataFrame({"stem": stems_found, "ones": ones, "zeros": zeros})
+
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"], strict=True):
-                found[label > 0].update({s for w in set(words(text)) for s in stems(w)})
-        stems_found = [*found[True].keys() | found[False].keys()]
-        yield pd.DataFrame(
-            {
-                "stem": stems_found,
-                "ones": [found[True][s] for s in stems_found],
-                "zeros": [found[False][s] for s in stems_found],
-            },
-        )
+                found[label].update({s for w in set(words(text)) for s in stems(w)})
+                if len(found[label]) > COUNTED:
+                    yield rows()
+                    found = {True: Counter(), False: Counter()}
+        if found[True] or found[False]:
+            yield rows()
 
     kind = dict(sample.dtypes)["key"]
-    heads = sample.mapInPandas(
+    heads = texts.join(known, "key").mapInPandas(
         families, f"label boolean, family long, key {kind}"
     ).groupBy("label", "family").agg(F.min("key").alias("key"))
     heads = store(heads, "families")
     totals = {r["label"]: r["count"] for r in heads.groupBy("label").count().collect()}
     ones, zeros = totals.get(True, 0), totals.get(False, 0)
-    counts = sample.join(
-        F.broadcast(heads.select("key")), "key", "left_semi"
-    ).mapInPandas(held, "stem string, ones long, zeros long")
+    counts = texts.join(heads.select("key", "label").distinct(), "key").mapInPandas(
+        held, "stem string, ones long, zeros long"
+    )
     counts = store(
         counts.groupBy("stem").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")), "stem_counts"
     )

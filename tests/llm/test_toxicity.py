@@ -77,6 +77,16 @@ def test_share_of_telling_words_counts(spark):
     assert len(wrong) <= 4
 
 
+def test_all_labelled_texts_tell_which_stems_count(spark):
+    """A made-up insult of few texts is learnt even if hardly any of them is among the examples."""
+    draw = random.Random(4)
+    texts = [(k, invented(draw, k % 10 == 0) + " quimbler" * (k % 50 == 1)) for k in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0 or k % 50 == 1)) for k, _ in texts], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, "doc_id", "text", "toxic", limit=150)
+    assert "quimb" in model.vocabulary and len(model.keys) <= 150
+
+
 def test_without_examples(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
