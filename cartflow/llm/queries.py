@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartflow.llm import (
     blob_ledger,
+    byte_level,
     chat,
     decontaminate,
     language,
@@ -71,6 +72,24 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     )
 
 
+def document_packed_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of multilingual tokens, with digests of its packed ids and of the bytes they decode to.
+
+    ``torn`` counts the tokens that begin within a character.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, encoding="ascii") as file:
+        ranks = file.read()
+    packed = _table(spark, root, "documents").select("doc_id", byte_level.pack(F.col("text"), ranks).alias("p"))
+    return packed.select(
+        "doc_id",
+        (F.octet_length("p.tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("p.tokens", 256).alias("ids_sha256"),
+        F.sha2("p.decoded", 256).alias("decoded_sha256"),
+        "p.torn",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and in how many items'."""
     documents, items = _table(spark, root, "documents"), _table(spark, root, "benchmark")
