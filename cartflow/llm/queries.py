@@ -19,6 +19,7 @@ from cartflow.llm import (
     language,
     neighbours,
     quality,
+    ranked_search,
     sharding,
     simhash,
     tokens,
@@ -104,6 +105,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by its words and their rarity."""
+    documents, items = _table(spark, root, "documents"), _table(spark, root, "benchmark")
+    found = ranked_search.rank_documents(documents, "doc_id", "text", items, "item_id", "text", k=20)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every document's secrets, counted by kind and listed as kind:start:stop, with a digest of the list."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
