@@ -41,11 +41,14 @@ TERMS = _N**3 + 1
 
 
 def pattern_counts(texts: list[str]) -> np.ndarray:
-    """How often each pattern occurs in each text; the last column counts repeated words."""
+    """How often each pattern occurs in each text; the last column counts repeated words.
+
+    Texts have spaces around them, so that no pattern reaches into another text.
+    """
     raw = [t.encode("utf-8", "replace") for t in texts]
-    kinds = _KIND[np.frombuffer(b"   ".join([*raw, b""]), np.uint8)]
+    kinds = _KIND[np.frombuffer(b"".join([*[b"   " + r for r in raw], b"  "]), np.uint8)]
     triples = (kinds[:-2] * _N + kinds[1:-1]) * _N + kinds[2:]
-    text = np.repeat(np.arange(len(raw)), [len(r) + 3 for r in raw])[: len(triples)]
+    text = np.repeat(np.arange(len(raw)), [len(r) + 3 for r in raw])
     counts = np.bincount(text * TERMS + triples, minlength=len(raw) * TERMS).reshape(len(raw), TERMS)
     for row, words in zip(counts, map(bytes.split, raw), strict=True):
         row[-1] = sum(map(eq, words, words[1:]))
