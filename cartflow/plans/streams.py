@@ -16,14 +16,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators import daily, dashboard
-from cartflow.operators.windows import WINDOW
+from cartflow.operators import daily, dashboard, events, windows
 from cartflow.plans.batch import serving_tables
+from cartflow.schema import MONEY_SUM_TYPE
 from cartflow.session import work_dir
 from cartflow.sources.spool import log_content_stream, spool_line_stream
 from cartflow.sources.topic import topic_archive_stream
+from cartflow.streaming.closing import ClosingWindows
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
-from cartflow.streaming.feed import RankingFeedJob, WindowLog
+from cartflow.streaming.feed import RankingFeedJob
 from cartflow.streaming.ingest import IngestJob, PublishJob
 
 
@@ -50,7 +51,7 @@ def _await(query) -> None:
 
 
 def _tables(spark: SparkSession, root: str, name: str, tables, mode: str) -> DataFrame:
-    job = DailyTablesJob(spark, work_dir(spark, name), tables)
+    job = DailyTablesJob(spark, work_dir(spark, name), tables, modes=[mode])
     _await(job.start(topic(spark, root)))
     return job.result(serving_tables(spark, root), mode)
 
@@ -110,7 +111,7 @@ def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard document as of the last micro-batch of the six-table stream."""
     folder = work_dir(spark, "dashboard-stream")
     refresh = DashboardRefresh(spark, root, os.path.join(folder, "dashboard"))
-    job = DailyTablesJob(spark, folder, after_batch=refresh)
+    job = DailyTablesJob(spark, folder, after_batch=refresh, modes=["running"])
     _await(job.start(topic(spark, root)))
     document = refresh.document(job)
     return spark.read.schema(document.schema).json(refresh.latest) if refresh.latest else document
@@ -149,16 +150,29 @@ def goods_ranking_feed(spark: SparkSession, root: str, k: int | None = None) ->
     job = RankingFeedJob(spark, work_dir(spark, "ranking-feed"), k=k)
     _await(job.start(topic(spark, root)))
     job.finish()
-    return job.lines()
+    return job.ranking()
+
+
+def _window_totals(records: DataFrame) -> DataFrame:
+    return daily.daily_totals(windows.assign_windows(events.parse_topic_records(records)), extra=["window_start"])
+
+
+def window_totals_job(spark: SparkSession, root: str, **options) -> ClosingWindows:
+    """A stream of the six daily tables' values per window, each given out when its window closes."""
+    keys = "table_name string, event_date string, dim string"
+    return ClosingWindows(spark, root, keys, MONEY_SUM_TYPE.simpleString(), _window_totals, **options)
 
 
 def window_totals_on_close(spark: SparkSession, root: str) -> DataFrame:
-    """Per-window values of the six daily tables, appended once each when their input has been read."""
-    folder = work_dir(spark, "on-close")
-    job = DailyTablesJob(spark, folder)
+    """Per-window values of the six daily tables, given out once each when the window closes.
+
+    Rows with ``correction`` are to be added to a window given out before.
+    """
+    job = window_totals_job(spark, work_dir(spark, "on-close"))
     _await(job.start(topic(spark, root)))
-    columns = "window_start timestamp, table_name string, event_date string, dim string, value decimal(28,2)"
-    totals = WindowLog(spark, os.path.join(folder, "totals"), columns)
-    totals.append_new(job.window_values())
-    end = (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end")
-    return totals.read().select("window_start", end, "table_name", "event_date", "dim", "value")
+    job.finish()
+    end = (F.col("window_start") + F.expr(f"INTERVAL {windows.WINDOW}")).alias("window_end")
+    rows = job.closed().withColumn("correction", F.lit(False)).unionByName(
+        job.corrections().withColumn("correction", F.lit(True))
+    )
+    return rows.select("window_start", end, "table_name", "event_date", "dim", "value", "correction")

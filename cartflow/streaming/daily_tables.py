@@ -1,8 +1,8 @@
 """Keep the daily serving tables from the event topic.
 
-One query reads the topic. Each micro-batch is parsed once and appends its sums for every table, key
-and one-minute window, so its cost follows the batch and not the age of the tables. Readers add the
-sums up:
+One query reads the topic. Each micro-batch is parsed once and adds its sums to the tables' parts, so its
+cost follows the batch and not the age of the tables. Parts combine as they gather, and readers fold
+the few that are left:
 
 * ``running``: each key holds its total over all windows, what the tables are documented to hold;
 * ``latest``: each key holds the value of its latest window, what an upsert per window leaves. The
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartflow.operators import daily, events, windows
 from cartflow.operators.serving import long_form
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
-from cartflow.streaming.parts import BatchParts
+from cartflow.streaming.tables import BatchTables, Table
 
 KEY = ["table_name", "event_date", "dim"]
 MODES = ("latest", "running")
@@ -40,10 +40,21 @@ def table_of(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _sums(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.groupBy(*KEY, *more).agg(F.sum("value").cast(MONEY_SUM_TYPE).alias("value"))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each key's value in its latest window, to which several parts may have contributed."""
+    at = F.max("window_start").alias("window_start")
+    return _sums(rows, "window_start").groupBy(*KEY).agg(at, F.max_by("value", "window_start").alias("value"))
+
+
 class DailyTablesJob:
     """A stream that keeps ``tables``; all it writes lies under ``root``, from where it resumes.
 
-    ``after_batch`` is called with the job and the batch id once a batch is written.
+    ``modes`` names the readings that it keeps. ``after_batch`` is called with the job and the batch id once a
+    batch counts; after a failure it may be called again.
     """
 
     def __init__(
@@ -52,25 +63,44 @@ class DailyTablesJob:
         root: str,
         tables: Sequence[str] = daily.ALL_TABLES,
         after_batch: Callable[[DailyTablesJob, int], None] | None = None,
+        modes: Sequence[str] = MODES,
     ):
-        self.root, self.tables, self.after_batch = root, tuple(tables), after_batch
-        sums = f"table_name string; event_date string; dim string; window_start timestamp; value {
-            MONEY_SUM_TYPE.simpleString()
-        }"
-        self.sums = BatchParts(spark, os.path.join(root, "sums"), sums)
-        rejects = "kafka_partition int; kafka_offset bigint; line string; n_fields int; reason string"
-        self.quarantine = BatchParts(spark, os.path.join(root, "quarantine"), rejects)
+        if not set(modes) <= set(MODES):
+            raise ValueError(f"modes must be of {MODES}")
+        self.root, self.tables, self.after_batch, self.modes = root, tuple(tables), after_batch, tuple(modes)
+        keys, value = "table_name string, event_date string, dim string", f"value {MONEY_SUM_TYPE.simpleString()}"
+        windowed = f"{keys}, window_start timestamp, {value}"
+        kept = {
+            "running": Table(f"{keys}, {value}", _sums),
+            "latest": Table(windowed, _latest),
+            "appended": Table(windowed, lambda rows: _sums(rows, "window_start")),
+            "rejected": Table("kafka_partition int, kafka_offset bigint, line string, n_fields int, reason string"),
+        }
+        self.parts = BatchTables(spark, os.path.join(root, "tables"), kept)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.parts.has(batch_id):
+            self._take_in(batch, batch_id)
+        if self.after_batch is not None:
+            self.after_batch(self, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         classified = events.classify_topic_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.quarantine.append(events.rejects_of(classified, events.TOPIC_KEY), batch_id)
-            windowed = windows.assign_windows(events.events_of(classified, events.TOPIC_KEY))
-            self.sums.append(daily.daily_totals(windowed, self.tables, ["window_start"]), batch_id)
+            new = {"rejected": events.rejects_of(classified, events.TOPIC_KEY)}
+            valid = events.events_of(classified, events.TOPIC_KEY)
+            if "running" in self.modes:
+                new["running"] = daily.daily_totals(valid, self.tables)
+            if "latest" in self.modes:
+                sums = daily.daily_totals(windows.assign_windows(valid), self.tables, ["window_start"])
+                keyless = F.col("table_name").isin(*KEYLESS)
+                if set(self.tables) - set(KEYLESS):
+                    new["latest"] = _latest(sums.where(~keyless))
+                if set(self.tables) & set(KEYLESS):
+                    new["appended"] = sums.where(keyless)
+            self.parts.add(batch_id, new)
         finally:
             classified.unpersist()
-        if self.after_batch is not None:
-            self.after_batch(self, batch_id)
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Run the job on a stream of topic records."""
@@ -79,25 +109,23 @@ class DailyTablesJob:
         )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def window_values(self) -> DataFrame:
-        """The exact value of each table, key and window over all batches."""
-        return self.sums.read().groupBy(*KEY, "window_start").agg(F.sum("value").cast(MONEY_SUM_TYPE).alias("value"))
+    def quarantine(self) -> DataFrame:
+        """The records that gave no event: (kafka_partition, kafka_offset, line, n_fields, reason)."""
+        return self.parts.read("rejected")
 
     def result(self, given: Mapping[str, DataFrame], mode: str = "running") -> DataFrame:
         """The tables as rows (table_name, event_date, dim, value): ``given`` ones with what the stream brought.
 
         Given rows stay unless the stream has a row of their key.
         """
-        if mode not in MODES:
-            raise ValueError(f"mode must be one of {MODES}")
+        if mode not in self.modes:
+            raise ValueError(f"mode must be one of {self.modes}")
         if mode == "running":
-            new = self.sums.read().groupBy(*KEY).agg(F.sum("value").alias("value"))
-            replaced = new
+            new = replaced = _sums(self.parts.read("running"))
         else:
-            keyless = F.col("table_name").isin(*KEYLESS)
-            values = self.window_values()
-            replaced = values.where(~keyless).groupBy(*KEY).agg(F.max_by("value", "window_start").alias("value"))
-            new = replaced.unionByName(values.where(keyless).select(*KEY, "value"))
+            replaced = _latest(self.parts.read("latest"))
+            appended = _sums(self.parts.read("appended"), "window_start")
+            new = replaced.select(*KEY, "value").unionByName(appended.select(*KEY, "value"))
         stored = long_form({name: given[name] for name in self.tables})
         keys = replaced.select(*[F.col(k).alias(f"new_{k}") for k in KEY])
         same = F.col("table_name").eqNullSafe(

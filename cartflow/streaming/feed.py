@@ -1,41 +1,18 @@
-"""Outputs that give each one-minute window once: the printed product ranking, and window totals.
-
-Streams first store what they read, however late it is. Once the input available has been read, the
-windows that have not been given out yet are ranked or added up, appended and, for the ranking,
-printed. Records that reach a window later stay in the stored input but change no line given out.
-"""
+"""The printed product ranking: each minute's purchased products as text lines, once the minute has closed."""
 
 from __future__ import annotations
 
-import os
-import uuid
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events, windows
+from cartflow.streaming.closing import ClosingWindows
+from cartflow.streaming.tables import Table
 
 
-class WindowLog:
-    """Rows of finished windows under ``path``; a window is appended once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-        spark.createDataFrame([], schema).write.mode("append").parquet(os.path.join(path, "run=first"))
-
-    def append_new(self, rows: DataFrame) -> DataFrame:
-        """Append the windows of ``rows`` that are not there yet, and return their rows."""
-        given = self.read().select("window_start").distinct()
-        path = os.path.join(self.path, f"run={uuid.uuid4().hex}")
-        rows.join(given, "window_start", "left_anti").select(self.read().columns).write.parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("run")
-
-
-def feed_line(window_end, goods_id, units):
+def feed_line(window_end: Column, goods_id: Column, units: Column) -> Column:
     """``<window end in epoch ms>:<goods_id>:<units with one decimal>``, such as '...:718204:3.0'."""
     return F.concat_ws(
         ":", F.unix_millis(window_end).cast("string"), goods_id, units.cast("decimal(20,1)").cast("string")
@@ -59,37 +36,55 @@ def line_printer():
     return print_partition
 
 
-class RankingFeedJob:
-    """Print each minute's purchased products as ranked lines; ``k`` cuts each minute's list."""
-
-    def __init__(self, spark: SparkSession, root: str, k: int | None = None, echo: bool = True):
-        self.spark, self.root, self.k, self.echo = spark, root, k, echo
-        self.log = WindowLog(
-            spark, os.path.join(root, "feed"), "window_start timestamp, goods_id string, rank int, line string"
-        )
-
-    def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Store the purchases of a stream of topic records."""
-        parsed = events.parse_topic_records(records)
-        purchases = parsed.where(
-            events.is_containing_purchase(F.col("behavior"))
-        ).select("arrival_ts", "goods_id", "behavior")
-        self.schema = purchases.schema
-        writer = purchases.writeStream.format("parquet").option("path", os.path.join(self.root, "purchases"))
-        writer = writer.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-    def finish(self) -> DataFrame:
-        """Rank and print the windows not printed yet; call it when the input available has been read."""
-        purchases = self.spark.read.schema(self.schema).parquet(os.path.join(self.root, "purchases"))
-        ranked = windows.window_goods_ranking(purchases, self.k)
+def _counted(records: DataFrame) -> DataFrame:
+    return windows.window_goods_counts(events.parse_topic_records(records)).withColumnRenamed("units", "value")
+
+
+class RankingFeedJob(ClosingWindows):
+    """Print each minute's purchased products as ranked lines; ``k`` cuts each minute's list.
+
+    Purchases that come in after their minute was printed are printed as corrections: a '+' and a line with
+    the units to add. The stored lines are exact; the printed copy may miss lines of a batch in which the job was stopped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        k: int | None = None,
+        echo: bool = True,
+        delay: dt.timedelta = dt.timedelta(minutes=10),
+    ):
+        self.k, self.echo = k, echo
+        lines = Table("window_start timestamp, goods_id string, rank int, line string")
+        super().__init__(spark, root, "goods_id string", "bigint", _counted, delay, {"lines": lines})
+
+    def _line(self, units: str) -> Column:
         end = F.col("window_start") + F.expr(f"INTERVAL {windows.WINDOW}")
-        new = self.log.append_new(ranked.withColumn("line", feed_line(end, F.col("goods_id"), F.col("units"))))
+        return feed_line(end, F.col("goods_id"), F.col(units)).alias("line")
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        ranked = windows.rank_goods_in_window(counts.withColumnRenamed("value", "units"), self.k)
+        return ranked.select("window_start", "goods_id", "rank", self._line("units"))
+
+    def give_out(self, closing: DataFrame) -> dict[str, DataFrame]:
+        return {"lines": self._ranked(closing)}
+
+    def given_out(self, written: dict[str, DataFrame]) -> None:
         if self.echo:
-            new.repartition("window_start").sortWithinPartitions(
-                "window_start", "rank"
-            ).foreachPartition(line_printer())
-        return new
+            late = written["corrections"].select("window_start", F.lit(0).alias("rank"), self._line("value"))
+            late = late.withColumn("line", F.concat(F.lit("+"), "line"))
+            lines = written["lines"].select("window_start", "rank", "line").unionByName(late)
+            lines.repartition("window_start").sortWithinPartitions("window_start", "rank").foreachPartition(line_printer())
 
     def lines(self) -> DataFrame:
-        return self.log.read()
+        """All lines printed at the close of their minutes."""
+        return self.tables.read("lines")
+
+    def ranking(self) -> DataFrame:
+        """The lines as they would be had all purchases come in time: minutes with corrections are ranked anew."""
+        late = self.corrections()
+        corrected = late.select("window_start").distinct()
+        again = self.closed().join(corrected, "window_start", "left_semi").unionByName(late)
+        kept = self.lines().join(corrected, "window_start", "left_anti")
+        return kept.unionByName(self._ranked(self._summed(again)))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow.operators import daily
 from cartflow.plans import streams
 from cartflow.plans.batch import serving_tables
 from cartflow.plans.statements_sql import SQL_BY_QUERY
-from cartflow.schema import DAILY_TABLES
+from cartflow.schema import DAILY_TABLES, TOPIC_RECORD
 from cartflow.sources.topic import topic_archive_stream
 from cartflow.streaming.daily_tables import DailyTablesJob
 from cartflow.streaming.feed import RankingFeedJob
 from cartflow.streaming.ingest import IngestJob, PublishJob
+from cartflow.streaming.tables import BatchTables, Table
 
 from conftest import assert_same_rows, duckdb_rows
 
@@ -102,7 +106,7 @@ def test_daily_tables_survive_stops_and_replays(spark, sf001, parted, tmp_path):
         "table_name = 'daily_store_revenue'"
     ).select("event_date", "dim", "value")
     assert_same_rows(latest.collect(), duckdb_rows(sf001, SQL_BY_QUERY["store_sale_stream"]), "appended")
-    rejected = again.quarantine.read().drop("batch_id").collect()
+    rejected = again.quarantine().collect()
     assert_same_rows(rejected, duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
 
 
@@ -114,15 +118,63 @@ def test_ingestion_survives_stops_and_replays(spark, sf001, parted, tmp_path):
     assert_same_rows(job.rejected().collect(), duckdb_rows(sf001, SQL_BY_QUERY["rejected_event_lines"]), "quarantine")
 
 
-def test_feed_prints_a_window_once(spark, parted, tmp_path):
+def test_feed_prints_a_window_once_and_loses_no_purchase(spark, sf001, parted, tmp_path):
     job, printed = RankingFeedJob(spark, str(tmp_path / "job"), echo=False), []
+    expected = duckdb_rows(sf001, SQL_BY_QUERY["goods_ranking_feed"])
+    units = lambda rows: sum((Counter({tuple(r[:2]): int(r[2]) for r in part.collect()}) for part in rows), Counter())
     for _ in _interrupted(spark, parted, tmp_path, job):
-        printed.append({r.window_start for r in job.finish().collect()})
-    assert printed[0] and printed[1] and not printed[2] and not printed[0] & printed[1]
-    lines = job.lines()
-    assert lines.count() == lines.select(
-        "window_start", "goods_id"
-    ).distinct().count() == lines.select("window_start", "rank").distinct().count()
+        job.finish()
+        printed.append(Counter(tuple(r) for r in job.lines().select("window_start", "goods_id").collect()))
+    assert printed[0] and printed[0] <= printed[1] == printed[2] and max(printed[2].values()) == 1
+    assert job.corrections().count() > 0
+    told = units([job.closed(), job.corrections()])
+    counted = {(r[0], r[1]): float(r[3].rsplit(":", 1)[1]) for r in expected}
+    assert {(k[0].replace(tzinfo=None), k[1]): n for k, n in told.items()} == counted
+    assert_same_rows(job.ranking().collect(), expected, "ranking with corrections")
+    again = RankingFeedJob(spark, job.root, k=3, echo=False)
+    assert again.ranking().filter("rank > 3").join(again.corrections(), "window_start").count() == 0
+
+
+def test_windows_close_when_the_clock_passes_them(spark, tmp_path):
+    """Made-up purchases: a minute is given out once a record is newer than its end by the delay."""
+    line = "01,a,30,man,{},1.00,9,buy,1,e,2026-09-01"
+
+    def batch(*purchases):
+        rows = [(0, k, dt.datetime(2026, 9, 1, 12, m, s), None, line.format(g).encode()) for k, (m, s, g) in enumerate(purchases)]
+        return spark.createDataFrame(rows, TOPIC_RECORD)
+
+    job = RankingFeedJob(spark, str(tmp_path / "job"), echo=False, delay=dt.timedelta(minutes=2))
+    lines = lambda: sorted((r.window_start.minute, r.goods_id, r.rank, r.line[-3:]) for r in job.lines().collect())
+    job(batch((0, 5, "7"), (0, 9, "7"), (1, 0, "8"), (2, 59, "8")), 0)
+    assert lines() == []
+    job(batch((0, 30, "9"), (3, 0, "8")), 1)
+    assert lines() == [(0, "7", 1, "2.0"), (0, "9", 2, "1.0")]
+    job(batch((0, 30, "9"), (3, 0, "8")), 1)  # the same batch again
+    job(batch((0, 1, "9"), (0, 2, "9"), (1, 1, "8")), 2)
+    assert lines() == [(0, "7", 1, "2.0"), (0, "9", 2, "1.0")]
+    assert [(r.goods_id, r.value) for r in job.corrections().collect()] == [("9", 2)]
+    assert sorted((r.goods_id, r.rank) for r in job.ranking().collect()) == [("7", 2), ("9", 1)]
+    job.finish()
+    assert lines()[2:] == [(1, "8", 1, "2.0"), (2, "8", 1, "1.0"), (3, "8", 1, "1.0")]
+
+
+def test_parts_combine_as_they_gather(spark, tmp_path):
+    sums = Table("key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    tables = BatchTables(spark, str(tmp_path / "tables"), {"sums": sums, "rows": Table("n bigint")})
+    for batch in range(75):
+        rows = spark.range(1).select(F.lit("a").alias("key"), F.lit(batch).cast("long").alias("n"))
+        tables.add(batch, {"sums": rows, "rows": rows} if batch % 25 == 0 else {"sums": rows}, notes={"last": batch})
+    again = BatchTables(spark, tables.path, tables.tables)
+    assert len(again.parts("sums")) == 1 + 1 + 3 and again.read("sums").count() == 5
+    assert again.read("sums").agg(F.sum("n")).first()[0] == sum(range(75)) and again.note("last") == 74
+    assert sorted(r.n for r in again.read("rows").collect()) == [0, 25, 50]
+    assert again.has(74) and not again.has(75)
+    again.write("rows", rows.select("n"))  # a writer that fails before its batch counts
+    assert again.read("rows").count() == 3
+    tables.add(75, {}, instead={"rows": rows})
+    with pytest.raises(RuntimeError):
+        tables.log.add(76, {})
+    assert again.has(75) and [r.n for r in again.read("rows").collect()] == [74]
 
 
 def test_files_are_published_in_line_order(spark, sf001, tmp_path):
