@@ -22,7 +22,10 @@ from cartflow.schema import DAILY_TABLES, KNOWN_BEHAVIORS
 
 
 def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Union of daily tables as (table_name, event_date, dim, value); dim is null for date tables."""
+    """Union of daily tables as (table_name, event_date, dim, value); dim is null for date tables.
+
+    Tables whose rows stand for several stored ones say so in a column ``entries``, which is kept.
+    """
     parts = []
     for name, df in tables.items():
         keys, measure = DAILY_TABLES[name]
@@ -33,6 +36,7 @@ def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("event_date"),
                 dim.alias("dim"),
                 F.col(measure).cast("double").alias("value"),
+                *[c for c in df.columns if c == "entries"],
             )
         )
     out = parts[0]
@@ -53,10 +57,11 @@ def figures(facts: DataFrame, behaviors: Sequence[str] = KNOWN_BEHAVIORS) -> Dat
     known behaviour holding that behaviour's truncated total.
     """
     behavior = _in("daily_behavior")
+    entries = F.col("entries") if "entries" in facts.columns else F.lit(1)
     aggs = [
         sum_whole(F.when(_in("daily_visits"), F.col("value"))).alias("total_visits"),
         F.coalesce(F.sum(F.when(_in("daily_revenue"), F.col("value"))), F.lit(0.0)).alias("revenue_sum"),
-        F.count(F.when(_in("daily_store_revenue"), F.lit(1))).alias("store_rows"),
+        F.coalesce(F.sum(F.when(_in("daily_store_revenue"), entries)), F.lit(0)).alias("store_rows"),
         sum_whole(F.when(behavior & F.col("dim").contains("buy"), F.col("value"))).alias("purchase_events"),
     ]
     for i, b in enumerate(behaviors, start=1):

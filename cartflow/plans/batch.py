@@ -19,6 +19,7 @@ from cartflow.functions.numbers import percent
 from cartflow.operators import audit, daily, dashboard, events, serving, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import shared_dir, work_dir
+from cartflow.sinks.merge import merge_table
 from cartflow.sinks.tables import write_table
 from cartflow.sources.tables import read_table
 from cartflow.streaming.daily_tables import table_of
@@ -347,15 +348,9 @@ def dashboard_snapshot(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def _merge_job(spark: SparkSession, root: str, name: str, new: DataFrame, out_root: str | None) -> DataFrame:
-    keys, measure = DAILY_TABLES[name]
-    stored = daily_table(spark, root, name)
     # The merge reads the new rows twice; kept once, they cost one scan of the topic.
     shared_dir(spark)
-    new = new.select(*keys, F.col(measure).cast("double").alias(measure)).checkpoint(eager=True)
-    merged = daily.upsert(stored, new, keys)
-    target = out_root or work_dir(spark, "tables")
-    write_table(merged, target, name)
-    return daily_table(spark, target, name)
+    return merge_table(spark, out_root or work_dir(spark, "tables"), name, new.checkpoint(eager=True), source=root)
 
 
 def upsert_daily_goods(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from cartflow.streaming.closing import ClosingWindows
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.feed import RankingFeedJob
 from cartflow.streaming.ingest import IngestJob, PublishJob
+from cartflow.streaming.served import ServedTables
 
 
 def _stream_path(root: str, name: str) -> str:
@@ -87,23 +88,21 @@ def daily_tables_stream(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root, "daily-tables", daily.ALL_TABLES, "running")
 
 
-class DashboardRefresh:
+class DashboardRefresh(ServedTables):
     """After each batch of the six-table stream, write the dashboard document to a new folder.
 
     ``latest`` is the folder of the last refresh this process made.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, folder: str):
-        self.spark, self.warehouse, self.folder = spark, warehouse, folder
+        super().__init__(spark, os.path.join(folder, "served"), serving_tables(spark, warehouse))
+        self.folder = folder
         self.latest: str | None = None
 
-    def document(self, job: DailyTablesJob) -> DataFrame:
-        rows = job.result(serving_tables(self.spark, self.warehouse))
-        return dashboard.dashboard_document({name: table_of(rows, name) for name in daily.ALL_TABLES})
-
     def __call__(self, job: DailyTablesJob, batch_id: int) -> None:
+        super().__call__(job, batch_id)
         path = os.path.join(self.folder, f"{batch_id}-{uuid.uuid4().hex}")
-        dashboard.write_document(self.document(job), path)
+        dashboard.write_document(self.document(), path)
         self.latest = path
 
 
@@ -113,7 +112,7 @@ def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     refresh = DashboardRefresh(spark, root, os.path.join(folder, "dashboard"))
     job = DailyTablesJob(spark, folder, after_batch=refresh, modes=["running"])
     _await(job.start(topic(spark, root)))
-    document = refresh.document(job)
+    document = refresh.document()
     return spark.read.schema(document.schema).json(refresh.latest) if refresh.latest else document
 
 

@@ -51,6 +51,11 @@ class BatchTables:
         """All rows of a table. Those of different parts aren't combined yet."""
         return self._read(name, self.parts(name))
 
+    def last(self, name: str) -> DataFrame:
+        """The rows that the last batch added to a table."""
+        folder = self.log.latest()[1].get("last", {}).get(name)
+        return self._read(name, [folder] if folder else [])
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.tables[name].schema)
@@ -76,17 +81,23 @@ class BatchTables:
         belongs to the last batch.
         """
         number, state = self.log.latest()
-        tables, written = {name: list(parts) for name, parts in state.get("tables", {}).items()}, {}
+        tables, written, own = {name: list(parts) for name, parts in state.get("tables", {}).items()}, {}, {}
         for name, new in (instead or {}).items():
             tables[name] = [[0, self.write(name, new)]]
             written[name] = self._read(name, [tables[name][0][1]])
         for name, new in rows.items():
             parts = tables.setdefault(name, [])
-            parts.append([0, self.write(name, new)])
-            written[name] = self._read(name, [parts[-1][1]])
+            own[name] = self.write(name, new)
+            parts.append([0, own[name]])
+            written[name] = self._read(name, [own[name]])
             while len(parts) >= FAN and parts[-FAN][0] == parts[-1][0]:
                 combined = self.tables[name].combine(self._read(name, [folder for _, folder in parts[-FAN:]]))
                 parts[-FAN:] = [[parts[-1][0] + 1, self.write(name, combined)]]
-        last = state.get("batch", -1) if batch_id is None else batch_id
-        self.log.add(number + 1, {"batch": last, "tables": tables, "notes": {**state.get("notes", {}), **(notes or {})}})
+        document = {
+            "batch": state.get("batch", -1) if batch_id is None else batch_id,
+            "tables": tables,
+            "last": own,
+            "notes": {**state.get("notes", {}), **(notes or {})},
+        }
+        self.log.add(number + 1, document)
         return written

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 
 from cartflow.plans import batch
 from cartflow.plans.statements_sql import SQL_BY_QUERY
+from cartflow.schema import daily_table_schema
+from cartflow.sinks.merge import merge_table
 
 from conftest import assert_same_rows, duckdb_rows
 
@@ -32,6 +35,25 @@ def test_repeated_merge_equals_one_merge(spark, sf001, tmp_path):
     assert_same_rows(second, expected, "second merge")
 
 
+def test_merge_writes_only_the_dates_it_changes(spark, tmp_path):
+    root, written = str(tmp_path), lambda: sorted(glob.glob(str(tmp_path / "*.dates" / "*" / "folder=*")))
+    stored = [("2026-09-01", "1", 1.0), ("2026-09-02", "1", 2.0), ("2026/09/03", "1", 3.0), ("date", "x", 4.0), ("2026-09-02", "2", None)]
+    schema = daily_table_schema("daily_goods")
+    spark.createDataFrame(stored, schema).write.parquet(str(tmp_path / "daily_goods.parquet"))
+
+    def merge(*rows):
+        merge_table(spark, root, "daily_goods", spark.createDataFrame(rows, schema))
+        return {(r.event_date, r.goods_id): r.units for r in batch.daily_table(spark, root, "daily_goods").collect()}
+
+    table = {(d, g): n for d, g, n in stored}
+    assert merge(("2026-09-02", "1", 5.0), ("2026-09-02", "3", 6.0)) == table | {("2026-09-02", "1"): 5.0, ("2026-09-02", "3"): 6.0}
+    assert [os.path.basename(p) for p in written()] == ["folder=2026-09-02"]
+    table |= {("2026-09-02", "1"): 5.0, ("2026-09-02", "3"): 6.0, ("2026-9-4", "7"): 1.0, ("date", "x"): 0.0, ("2026-10-01", "1"): 2.0}
+    new = ("2026-9-4", "7", 1.0), ("date", "x", 0.0), ("2026-10-01", "1", 2.0)
+    assert merge(*new) == merge(*new) == merge() == table
+    assert batch.top_goods_days(spark, root).first().units == 6
+
+
 def test_existing_tables_are_never_replaced(spark, sf001, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     _copy_tables(spark, sf001, warehouse, ["daily_store_revenue"])

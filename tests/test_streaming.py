@@ -10,13 +10,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cartflow.operators import daily
+from cartflow.operators import daily, dashboard
 from cartflow.plans import streams
 from cartflow.plans.batch import serving_tables
 from cartflow.plans.statements_sql import SQL_BY_QUERY
 from cartflow.schema import DAILY_TABLES, TOPIC_RECORD
 from cartflow.sources.topic import topic_archive_stream
-from cartflow.streaming.daily_tables import DailyTablesJob
+from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.feed import RankingFeedJob
 from cartflow.streaming.ingest import IngestJob, PublishJob
 from cartflow.streaming.tables import BatchTables, Table
@@ -74,6 +74,19 @@ def test_dashboard_follows_the_stream(spark, sf001, parted):
     assert document == streams.dashboard_stream(spark, sf001).collect() and len(document) == 1
 
 
+def test_served_tables_equal_a_full_rebuild(spark, sf001, parted, tmp_path):
+    given = serving_tables(spark, sf001)
+    served = streams.DashboardRefresh(spark, sf001, str(tmp_path / "dashboard"))
+    job = DailyTablesJob(spark, str(tmp_path / "job"), after_batch=served, modes=["running"])
+    for _ in _interrupted(spark, parted, tmp_path, job):
+        pass
+    expected = duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"])
+    assert_same_rows(served.rows().drop("streamed").collect(), expected, "served tables")
+    rows = job.result(given)
+    rebuilt = dashboard.dashboard_document({name: table_of(rows, name) for name in daily.ALL_TABLES}).collect()
+    assert served.document().collect() == rebuilt == spark.read.schema(served.document().schema).json(served.latest).collect()
+
+
 def _forget_last_commit(root):
     """As after a failure between a batch's output and its commit: the batch runs again."""
     last = max(glob.glob(os.path.join(root, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
