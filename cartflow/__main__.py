@@ -26,6 +26,7 @@ from cartflow.sources.spool import read_log_dir
 from cartflow.sources.topic import topic_archive_stream, topic_stream
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.ingest import IngestJob
+from cartflow.streaming.served import ServedTables
 
 QUERIES = sorted(
     name
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("daily-stream", help="keep the daily tables from the event topic")
     p.add_argument("--warehouse", required=True, help="folder with the starting daily tables")
     p.add_argument("--state", required=True, help="the job's own folder (sums, checkpoint, quarantine)")
-    p.add_argument("--out", help="new folder for the six tables once the input has been read")
+    p.add_argument("--out", help="folder for the six tables: new ones once the input has been read, or kept up to date if --continuous")
     p.add_argument("--mode", choices=["running", "latest"], default="running")
     p.add_argument("--kafka-servers")
     p.add_argument("--topic")
@@ -95,10 +96,20 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily-stream":
         if not args.kafka_servers and not args.archive:
             parser.error("give --kafka-servers and --topic, or --archive")
-        job = DailyTablesJob(spark, args.state)
+        refresh = None
+        if args.continuous and args.out:
+            if args.mode != "running":
+                parser.error("--continuous writes running totals only")
+            served = ServedTables(spark, f"{args.state}/served", batch.serving_tables(spark, args.warehouse))
+
+            def refresh(job: DailyTablesJob, batch_id: int) -> None:
+                served(job, batch_id)
+                served.write_tables(args.out, args.warehouse)
+
+        job = DailyTablesJob(spark, args.state, after_batch=refresh)
         job.start(_records(spark, args), _trigger(args)).awaitTermination()
         rows = job.result(batch.serving_tables(spark, args.warehouse), args.mode)
-        for name in job.tables if args.out else ():
+        for name in job.tables if args.out and not args.continuous else ():
             write_table(table_of(rows, name), args.out, name)
     elif args.command == "ingest-logs":
         job = IngestJob(spark, args.state, "spool")

@@ -15,9 +15,34 @@ from cartflow.schema import PRICE_TYPE
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+# Byte ranges of the characters beyond ASCII in well-formed UTF-8, one list for each form.
+_UTF8_FORMS = (
+    (r"\xC2-\xDF", r"\x80-\xBF"),
+    (r"\xE0", r"\xA0-\xBF", r"\x80-\xBF"),
+    (r"\xE1-\xEC\xEE\xEF", r"\x80-\xBF", r"\x80-\xBF"),
+    (r"\xED", r"\x80-\x9F", r"\x80-\xBF"),
+    (r"\xF0", r"\x90-\xBF", r"\x80-\xBF", r"\x80-\xBF"),
+    (r"\xF1-\xF3", r"\x80-\xBF", r"\x80-\xBF", r"\x80-\xBF"),
+    (r"\xF4", r"\x80-\x8F", r"\x80-\xBF", r"\x80-\xBF"),
+)
+
+
+def _stray_byte() -> str:
+    """A pattern for bytes, read as Latin-1 characters, that are no part of a well-formed character.
+
+    No byte that begins a character can continue one, so the three bytes around it tell.
+    """
+    forms = [[f"[{part}]" for part in form] for form in _UTF8_FORMS]
+    places = ["".join(["(?<=", *form[:k], ")", *form[k:]]) for form in forms for k in range(len(form))]
+    return f"(?!{'|'.join(places)})[\\x80-\\xFF]"
+
+
 def decode_utf8(value: Column) -> Column:
-    """Binary to text, each invalid UTF-8 sequence replaced by U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Binary to text, each byte that is no part of a UTF-8 character replaced by U+FFFD."""
+    text = value.cast("string")
+    mark = "\ufffd".encode().decode("latin-1")
+    repaired = F.regexp_replace(F.decode(value, "ISO-8859-1"), _stray_byte(), mark)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(F.encode(repaired, "ISO-8859-1"), "UTF-8"))
 
 
 def strip_trailing_commas(text: Column) -> Column:

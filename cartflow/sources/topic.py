@@ -9,6 +9,9 @@ Three ways in, all with the same record columns:
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +50,28 @@ def topic_stream(
 
 
 def topic_archive_stream(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    starting_offsets: Mapping[int, int] | None = None,
+    starting_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Stream topic record files (Parquet) as they appear under ``path``; each file is read once."""
+    """Stream topic record files (Parquet) as they appear under ``path``; each file is read once.
+
+    ``starting_offsets`` gives the first offset wanted of some topic partitions, the others start at their
+    earliest record; ``starting_time`` leaves out records of earlier times. Parquet files know the range of
+    either in each row group, so of older files Spark reads the footers only.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*RECORD_COLUMNS)
+    records = reader.parquet(path).select(*RECORD_COLUMNS)
+    for partition, offset in (starting_offsets or {}).items():
+        records = records.where((F.col("kafka_partition") != partition) | (F.col("kafka_offset") >= offset))
+    return records if starting_time is None else records.where(F.col("kafka_ts") >= F.lit(starting_time))
 
 
 def read_topic_records(spark: SparkSession, path: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events
-from cartflow.streaming.parts import BatchParts
+from cartflow.streaming.tables import BatchTables, Table
 
 
 @dataclass
@@ -52,32 +52,58 @@ class IngestJob:
         return events.rejects_of(self._read(), self.keys)
 
 
+#: What tells a published line's place: files in the order of their times and names, lines as in the file.
+PLACE = ("file_mtime", "file_name", "line_no")
+
+
+def _headers() -> Column:
+    """The line's place as Kafka headers: the time in microseconds, all as text."""
+    texts = F.unix_micros("file_mtime").cast("string"), F.col("file_name"), F.col("line_no").cast("string")
+    return F.array(
+        *[F.struct(F.lit(name).alias("key"), F.encode(c, "UTF-8").alias("value")) for name, c in zip(PLACE, texts, strict=True)]
+    )
+
+
+def place_of(records: DataFrame) -> DataFrame:
+    """Published Kafka records (read with their ``headers``) with the columns of ``PLACE``, by which they can be sorted.
+
+    This restores the order of the files across topic partitions.
+    """
+    header = lambda name: F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
+    return records.withColumns(
+        {
+            "file_mtime": F.timestamp_micros(header("file_mtime").cast("long")),
+            "file_name": header("file_name"),
+            "line_no": header("line_no").cast("int"),
+        }
+    )
+
+
 class PublishJob:
     """A stream that moves log lines onto the event topic, each file once and in the order of its lines.
 
     All lines of a file go to one of ``partitions`` topic partitions. A task writes a partition in the
-    order of the files' times, names and lines. With ``kafka`` options the records go to Kafka, at least
+    order of the files' times, names and lines, and each record carries these, so that readers can
+    order the files of several partitions. With ``kafka`` options the records go to Kafka, at least
     once; otherwise to a record archive under ``root``, exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str, kafka: dict[str, str] | None = None, partitions: int = 12):
         self.root, self.kafka, self.partitions = root, kafka, partitions
-        self.archive = BatchParts(
-            spark, os.path.join(root, "topic"), "partition int; file_name string; line_no int; value binary"
-        )
+        columns = "partition int, file_mtime timestamp, file_name string, line_no int, value binary"
+        self.archive = BatchTables(spark, os.path.join(root, "topic"), {"records": Table(columns)})
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def records(self, lines: DataFrame) -> DataFrame:
+        """Lines as records (partition, headers, value) with their places, each partition's in order."""
         partition = F.pmod(F.hash("file_name"), F.lit(self.partitions)).alias("partition")
-        records = batch.select(
-            partition, "file_mtime", "file_name", "line_no", F.encode("line", "UTF-8").alias("value")
-        )
-        ordered = records.repartition(self.partitions, "partition").sortWithinPartitions(
-            "partition", "file_mtime", "file_name", "line_no"
-        )
+        records = lines.select(partition, *PLACE, _headers().alias("headers"), F.encode("line", "UTF-8").alias("value"))
+        return records.repartition(self.partitions, "partition").sortWithinPartitions("partition", *PLACE)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.kafka:
-            ordered.select("partition", "value").write.format("kafka").options(**self.kafka).save()
-        else:
-            self.archive.append(ordered, batch_id)
+            self.records(batch).select("partition", "headers", "value").write.format("kafka").options(**self.kafka).save()
+        elif not self.archive.has(batch_id):
+            self.archive.add(batch_id, {"records": self.records(batch)})
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self).option(
@@ -86,4 +112,4 @@ class PublishJob:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def published(self) -> DataFrame:
-        return self.archive.read().select("file_name", "line_no", "value")
+        return self.archive.read("records").select("file_name", "line_no", "value")

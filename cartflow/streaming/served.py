@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cartflow.operators import dashboard, serving
 from cartflow.schema import DAILY_TABLES, MONEY_SUM_TYPE
-from cartflow.sinks.merge import change_dates, dates_of
+from cartflow.sinks.merge import change_dates, dates_of, merge_table
 from cartflow.sources.tables import read_files, table_files, table_path
 from cartflow.streaming.daily_tables import KEY, DailyTablesJob, table_of
 from cartflow.streaming.tables import BatchTables, Table
@@ -55,7 +55,7 @@ class ServedTables:
 
     def __call__(self, job: DailyTablesJob, batch_id: int) -> None:
         new = job.parts.last("running")
-        dates = dates_of(new)
+        self.dates = dates = dates_of(new)
 
         def changed(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             """(rows that give way, rows that take their place)"""
@@ -79,9 +79,11 @@ class ServedTables:
 
         change_dates(self.spark, self.root, "served", self.schema, dates, replaced, batch=batch_id)
 
-    def table(self, name: str) -> DataFrame:
-        """One serving table with its own columns."""
-        return table_of(self.rows(), name)
+    def write_tables(self, root: str, source: str) -> None:
+        """Merge what the last batch changed into the six serving tables under ``root``, which begin as those of ``source``."""
+        rows = self.rows(self.dates)
+        for name in DAILY_TABLES:
+            merge_table(self.spark, root, name, table_of(rows, name), source)
 
     def document(self) -> DataFrame:
         """The dashboard document of the tables as they stand."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartflow.functions.lines import parse_price
+from cartflow.functions.lines import decode_utf8, parse_price
 from cartflow.operators import events
 from cartflow.plans.batch import topic_events
 from cartflow.schema import TOPIC_RECORD
@@ -95,3 +96,29 @@ def test_prices_with_huge_exponents(spark):
     texts = ["1e-99999999", "1e-2147483647", "-1e-400", "0.005", "0.0049", "1e3", "0", "1e99999999", "0e5"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_price(F.col("t")).alias("p")).collect()
     assert [None if r.p is None else str(r.p) for r in rows] == ["0.00", "0.00", "0.00", "0.01", "0.00", "1000.00", "0.00", None, "0.00"]
+
+
+def test_each_stray_byte_becomes_a_mark(spark):
+    """Made-up broken text: characters cut short, lone bytes, overlong forms and surrogates among valid ones."""
+    def plain(raw):
+        out, k = "", 0
+        while k < len(raw):
+            for n in (1, 2, 3, 4):
+                try:
+                    out, k = out + raw[k : k + n].decode(), k + n
+                    break
+                except UnicodeDecodeError:
+                    pass
+            else:
+                out, k = out + "\ufffd", k + 1
+        return out
+
+    draw = random.Random(6)
+    pieces = ["a", "é", "你", "🙂", ","]
+    pieces = [*[p.encode() for p in pieces], *[bytes([b]) for b in (0x80, 0xBF, 0xC0, 0xC3, 0xE0, 0xE4, 0xED, 0xF0, 0xF4, 0xFF, 0xA0, 0x90)]]
+    values = [b"\xe4\xbd", "你".encode()[:2] + b",x", b"", b"\xed\xa0\x80", "déjà ".encode() * 9000 + b"\xff", None]
+    values += [b"".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(1500)]
+    rows = spark.createDataFrame([(v,) for v in values], "value binary")
+    for r in rows.select("value", decode_utf8(F.col("value")).alias("text")).collect():
+        assert r.text == (None if r.value is None else plain(bytes(r.value))), r.value
+    assert plain(b"\xe4\xbd") == "\ufffd\ufffd"

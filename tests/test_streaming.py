@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow.operators import daily, dashboard
+from cartflow.operators.serving import long_form
 from cartflow.plans import streams
 from cartflow.plans.batch import serving_tables
 from cartflow.plans.statements_sql import SQL_BY_QUERY
-from cartflow.schema import DAILY_TABLES, TOPIC_RECORD
+from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD
 from cartflow.sources.topic import topic_archive_stream
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.feed import RankingFeedJob
-from cartflow.streaming.ingest import IngestJob, PublishJob
+from cartflow.streaming.ingest import PLACE, IngestJob, PublishJob, place_of
 from cartflow.streaming.tables import BatchTables, Table
 
 from conftest import assert_same_rows, duckdb_rows
@@ -77,10 +78,16 @@ def test_dashboard_follows_the_stream(spark, sf001, parted):
 def test_served_tables_equal_a_full_rebuild(spark, sf001, parted, tmp_path):
     given = serving_tables(spark, sf001)
     served = streams.DashboardRefresh(spark, sf001, str(tmp_path / "dashboard"))
-    job = DailyTablesJob(spark, str(tmp_path / "job"), after_batch=served, modes=["running"])
+
+    def refresh(job, batch_id):
+        served(job, batch_id)
+        served.write_tables(str(tmp_path / "tables"), sf001)
+
+    job = DailyTablesJob(spark, str(tmp_path / "job"), after_batch=refresh, modes=["running"])
     for _ in _interrupted(spark, parted, tmp_path, job):
         pass
     expected = duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"])
+    assert_same_rows(long_form(serving_tables(spark, str(tmp_path / "tables"))).collect(), expected, "named tables")
     assert_same_rows(served.rows().drop("streamed").collect(), expected, "served tables")
     rows = job.result(given)
     rebuilt = dashboard.dashboard_document({name: table_of(rows, name) for name in daily.ALL_TABLES}).collect()
@@ -195,7 +202,7 @@ def test_files_are_published_in_line_order(spark, sf001, tmp_path):
     lines = spark.read.parquet(os.path.join(sf001, "spool_lines.parquet"))
     job(lines.repartition(7), 0)
     written = {}
-    for path in sorted(glob.glob(os.path.join(job.archive.path, "batch_id=0", "*.parquet"))):
+    for path in sorted(glob.glob(os.path.join(job.archive.path, *job.archive.parts("records"), "*.parquet"))):
         for r in spark.read.parquet(path).coalesce(1).collect():
             written.setdefault(r.partition, []).append((path, r.file_name, r.line_no))
     assert set(written) <= {0, 1, 2}
@@ -206,3 +213,29 @@ def test_files_are_published_in_line_order(spark, sf001, tmp_path):
             assert numbers == sorted(numbers)
     job(lines.repartition(2), 0)
     assert job.published().count() == lines.count()
+
+
+def test_published_files_can_be_ordered_across_partitions(spark, tmp_path):
+    """Made-up log lines of three files that go to several topic partitions."""
+    at = lambda minute: dt.datetime(2026, 9, 1, 12, minute)
+    lines = [(f, k, f"{f} {k}", at(m)) for f, m in (("b.log", 1), ("a.log", 2), ("ä.log", 1)) for k in range(1, 13)]
+    job = PublishJob(spark, str(tmp_path / "job"), partitions=5)
+    records = job.records(spark.createDataFrame(lines, SPOOL_LINE).repartition(4)).select("partition", "headers", "value")
+    assert records.select("partition").distinct().count() > 1
+    placed = [r.value.decode() for r in place_of(records).orderBy(*PLACE).collect()]
+    assert placed == [f"{f} {k}" for f in ("b.log", "ä.log", "a.log") for k in range(1, 13)]
+
+
+def test_archive_streams_start_where_they_are_told(spark, tmp_path):
+    folder, at = str(tmp_path / "topic"), lambda k: dt.datetime(2026, 9, 1, 12, k)
+    rows = [(p, k, at(k), None, b"x") for p in (0, 1, 2) for k in range(10)]
+    spark.createDataFrame(rows, TOPIC_RECORD).repartition(3, "kafka_partition").write.parquet(folder)
+
+    def read(**start):
+        query = topic_archive_stream(spark, folder, **start).writeStream.format("memory").queryName("started")
+        query.trigger(availableNow=True).start().awaitTermination()
+        return {(r.kafka_partition, r.kafka_offset) for r in spark.table("started").collect()}
+
+    assert read(starting_offsets={0: 8, 1: 10}) == {(0, 8), (0, 9)} | {(2, k) for k in range(10)}
+    assert read(starting_time=at(7)) == {(p, k) for p in (0, 1, 2) for k in (7, 8, 9)}
+    assert len(read()) == 30
