@@ -63,13 +63,13 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    encoded = _table(spark, root, "documents").select("doc_id", tokens.encode(F.col("text"), definition).alias("ids"))
-    decoded = encoded.withColumn("decoded", tokens.decode(F.col("ids"), definition))
-    return decoded.select(
+    documents = _table(spark, root, "documents")
+    encoded = documents.select("doc_id", tokens.round_trip(F.col("text"), definition).alias("tokens"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

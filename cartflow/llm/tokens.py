@@ -330,14 +330,33 @@ def encode(text: Column, definition: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        bpe, texts, out = _loaded(definition), texts.fillna("").tolist(), []
-        for some in range(0, len(texts), 500):  # bounds the cut-up texts held at a time
-            out += bpe.encode(texts[some : some + 500])
-        return pd.Series(out, dtype=object)
+        return pd.Series(_encoded(texts, definition), dtype=object)
 
     return encoded(text)
 
 
+def _encoded(texts: pd.Series, definition: str) -> list[np.ndarray]:
+    bpe, texts, out = _loaded(definition), texts.fillna("").tolist(), []
+    for some in range(0, len(texts), 500):  # bounds the cut-up texts held at a time
+        out += bpe.encode(texts[some : some + 500])
+    return out
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct of a text's token ids (ids) and the text they decode to (decoded), encoding it only once.
+
+    Spark would encode anew for each column that is made from ``encode``.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encoded_and_decoded(texts: pd.Series) -> pd.DataFrame:
+        ids, bpe = _encoded(texts, definition), _loaded(definition)
+        columns = {"ids": ids, "decoded": [*map(bpe.decode, ids)]}
+        return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
+
+    return encoded_and_decoded(text)
+
+
 def decode(ids: Column, definition: str) -> Column:
     """The text of an array<int> of token ids; null for null."""
 

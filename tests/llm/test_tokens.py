@@ -83,3 +83,5 @@ def test_columns(spark, definition):
     out = rows.withColumn("back", tokens.decode(F.col("ids"), definition)).collect()
     assert [(r.doc_id, r.text or "") for r in out] == [(r.doc_id, r.back) for r in out]
     assert out[2].ids == [15496, 995] and out[0].ids == []
+    both = rows.select("ids", tokens.round_trip(F.col("text"), definition).alias("t"), "text").collect()
+    assert [(r.ids, r.text or "") for r in both] == [(r.t.ids, r.t.decoded) for r in both]
