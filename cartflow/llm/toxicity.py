@@ -184,16 +184,21 @@ def _telling(counts: DataFrame, ones: int, zeros: int, tested: int) -> DataFrame
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 20_000, neighbours: int = 15
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str,
+    text: str,
+    label: str,
+    limit: int = 20_000,
+    neighbours: int = 15,
+    count_limit: int = 100_000,
 ) -> ToxicityModel:
-    """Learn from all labelled texts which stems tell the labels apart, and keep at most ``limit`` as examples.
+    """Learn from at most ``count_limit`` labelled texts which stems tell the labels apart, and keep ``limit`` as examples.
 
-    The examples are drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``.
+    Both are drawn evenly. ``labels`` has ``key`` and 0 or 1 in ``label``.
     """
-    sample = labelled_sample(docs, labels, key, text, label, limit)
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
-    known = known.groupBy("key").agg(F.min("label").alias("label"))
+    known = labelled_sample(docs, labels, key, text, label, max(count_limit, limit))
+    sample = labelled_sample(known, known, "key", "text", "label", limit)
 
     # Near copies would make all their words look telling, so of each family of copies one text counts.
     def families(batches):
@@ -220,13 +225,14 @@ def train(
             yield rows()
 
     kind = dict(sample.dtypes)["key"]
-    heads = texts.join(known, "key").mapInPandas(
+    heads = known.mapInPandas(
         families, f"label boolean, family long, key {kind}"
     ).groupBy("label", "family").agg(F.min("key").alias("key"))
     heads = store(heads, "families")
     totals = {r["label"]: r["count"] for r in heads.groupBy("label").count().collect()}
     ones, zeros = totals.get(True, 0), totals.get(False, 0)
-    counts = texts.join(heads.select("key", "label").distinct(), "key").mapInPandas(
+    one_of_each = known.join(F.broadcast(heads.select("key").distinct()), "key")  # at most ``count_limit`` keys
+    counts = one_of_each.select(F.col("label") > 0, "text").toDF("label", "text").mapInPandas(
         held, "stem string, ones long, zeros long"
     )
     counts = store(
