@@ -7,6 +7,7 @@ that are new, or for which a rule is new or changed, and joins the findings back
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,11 @@ from cartflow.llm.tables import free_name, store
 #: Columns of the ledger.
 LEDGER = {"blob": "string", "rule": "string", "version": "int", "spans": "array<struct<start:int,stop:int>>"}
 
+#: Matches that are gathered before they join the others of a text.
+BLOCK = 128
+#: Characters of a page, the unit in which long texts are cut up.
+PAGE = 1000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,6 +50,39 @@ RULES = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, although lambdas inside ``use`` need it many times."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _walk(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through ``items`` and gather what each one gives: (at, found), with ``found`` an array of ``kind``.
+
+    ``step(at, item)`` returns the next ``at`` and an array to add. Adding to an array copies it, so
+    results gather in blocks first, which keeps the time nearly linear.
+    """
+    gathered = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
+    nothing = F.array().cast(f"array<{kind}>")
+
+    def one(seen: Column, item: Column) -> Column:
+        at, found = step(seen["at"], item)
+        return gathered(at, F.concat(seen["found"], found))
+
+    def block(every: Column) -> Callable[[Column, Column], Column]:
+        def add(seen: Column, number: Column) -> Column:
+            part = F.aggregate(F.slice(every, number * BLOCK + 1, BLOCK), gathered(seen["at"], nothing), one)
+            return _once(part, lambda p: gathered(p["at"], F.concat(seen["found"], F.array(p["found"]))))
+
+        return add
+
+    def walked(every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(every) / BLOCK).cast("int"))
+        blocks = F.aggregate(numbers, gathered(start, F.array().cast(f"array<array<{kind}>>")), block(every))
+        return _once(blocks, lambda all_: gathered(all_["at"], F.flatten(all_["found"])))
+
+    return _once(items, walked)
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Where a rule matches ``text``: (start, stop) in characters, leftmost first, without overlaps.
 
@@ -53,28 +92,29 @@ def spans(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     measured = matches if rule.group == 0 else F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    steps = F.zip_with(
-        F.zip_with(
-            F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches)),
-            matches,
-            lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")),
+    steps = _once(
+        matches,
+        lambda hits: F.zip_with(
+            F.zip_with(
+                F.slice(F.split(text, rule.pattern, -1), 1, F.size(hits)),
+                hits,
+                lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")),
+            ),
+            measured,
+            lambda step, part: F.struct(step["gap"].alias("gap"), step["hit"].alias("hit"), F.length(part).alias("part")),
         ),
-        measured,
-        lambda step, part: F.struct(step["gap"].alias("gap"), step["hit"].alias("hit"), F.length(part).alias("part")),
     )
-    nothing = F.array().cast("array<struct<start:int,stop:int>>")
+    kind = "struct<start:int,stop:int>"
+    nothing = F.array().cast(f"array<{kind}>")
 
-    def add(seen: Column, step: Column) -> Column:
-        start = seen["at"] + step["gap"]
+    def add(at: Column, step: Column) -> tuple[Column, Column]:
+        start = at + step["gap"]
         stop = start + step["hit"]
-        kept = F.when(
-            step["part"] >= rule.least,
-            F.concat(seen["kept"], F.array(F.struct(start.alias("start"), stop.alias("stop")))),
-        )
-        return F.struct(stop.alias("at"), kept.otherwise(seen["kept"]).alias("kept"))
+        span = F.array(F.struct(start.alias("start"), stop.alias("stop")))
+        return stop, F.when(step["part"] >= rule.least, span).otherwise(nothing)
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("kept")), add, lambda seen: seen["kept"])
-    return F.when(text.rlike(rule.hint or rule.pattern), walked).otherwise(nothing)
+    found = _walk(steps, F.lit(0), add, kind)["found"]
+    return F.when(text.rlike(rule.hint or rule.pattern), found).otherwise(nothing)
 
 
 def _pair(rule: Rule | None = None) -> Column:
@@ -145,12 +185,24 @@ def mask_secrets(rows: DataFrame, text: str) -> DataFrame:
 
     Where secrets overlap, the one that starts first names the mask, and what sticks out of it is masked too.
     """
-
-    def add(seen: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
-        mark = F.when(s["start"] >= seen["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(seen["at"], s["stop"]).alias("at"), F.concat(seen["out"], gap, mark).alias("out"))
-
-    rest = lambda seen: F.concat(seen["out"], F.substring(F.col(text), seen["at"] + 1, F.length(F.col(text))))
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest)
-    return rows.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).drop("secrets")
+    kind = "struct<start:int,stop:int,mark:string>"  # text to keep, and the mask behind it
+
+    def add(at: Column, s: Column) -> tuple[Column, Column]:
+        mark = F.concat(F.lit("<"), s["kind"], F.lit(">"))
+        kept = F.array(F.struct(at.alias("start"), s["start"].alias("stop"), mark.alias("mark")))
+        return F.greatest(at, s["stop"]), F.when(s["start"] >= at, kept).otherwise(F.array().cast(f"array<{kind}>"))
+
+    def cut(pages: Column, start: Column, stop: Column) -> Column:
+        """Characters of a text in pages; only the pages they lie on are touched."""
+        first = F.floor(start / PAGE).cast("int")
+        touched = F.slice(pages, first + 1, F.floor(stop / PAGE).cast("int") - first + 1)
+        return F.substring(F.array_join(touched, ""), start - first * PAGE + 1, stop - start)
+
+    def masked(pages: Column, walked: Column) -> Column:
+        pieces = F.transform(walked["found"], lambda p: F.concat(cut(pages, p["start"], p["stop"]), p["mark"]))
+        return F.concat(F.array_join(pieces, ""), cut(pages, walked["at"], F.length(F.col(text))))
+
+    pages = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    walked = _walk(F.col("secrets"), F.lit(0), add, kind)
+    out = _once(pages, lambda p: _once(walked, lambda w: masked(p, w)))
+    return rows.withColumn(text, F.when(F.size("secrets") > 0, out).otherwise(F.col(text))).drop("secrets")
