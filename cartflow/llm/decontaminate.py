@@ -49,8 +49,8 @@ def phrases_of(items: DataFrame, key: str, text: str, size: int = 10) -> tuple[D
 
 
 def row_mark(key: str, text: str) -> Column:
-    """What tells rows apart, null and repeated keys included: a 64-bit hash of key and text."""
-    return F.xxhash64(key, text)
+    """What tells rows apart, null and repeated keys included: the key beside a 64-bit hash of key and text."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(key, text).alias("hash"))
 
 
 def build_index(docs: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
@@ -66,11 +66,12 @@ def find_phrases(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame
     ``exact`` occurrences have every word in its place. With ``slop``, an occurrence may also have each
     word up to so many places from where the rarest word puts it.
     """
-    counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("times"))
+    counts = store(index.groupBy("term").agg(F.count(F.lit(1)).alias("times")), "term_counts")
     lengths = terms.groupBy("phrase").agg(F.count(F.lit(1)).alias("length"))
     # A phrase with a word that no text has drops out by its length.
     by_rarity = Window.partitionBy("phrase").orderBy("times", "offset")
-    ranked = terms.join(counts, "term").join(lengths, "phrase").withColumn("rarity", F.row_number().over(by_rarity))
+    # Many windows hold the same frequent words, so the counts go to the windows where they can.
+    ranked = terms.join(small_side(counts), "term").join(lengths, "phrase").withColumn("rarity", F.row_number().over(by_rarity))
     ranked = ranked.withColumn(
         "present", F.count(F.lit(1)).over(Window.partitionBy("phrase"))
     ).filter("present = length")
