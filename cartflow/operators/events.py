@@ -194,8 +194,8 @@ def rejects_of(classified: DataFrame, id_cols: tuple[str, ...]) -> DataFrame:
     return classified.where(F.col("status") == "rejected").select(*id_cols, "line", "n_fields", "reason")
 
 
-def unique_events(records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Events of topic records and log-file lines together, each once however often it was delivered.
+def unique_events(records: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Events of topic records and any log-file lines together, each once however often it was delivered.
 
     Deliveries are the same event when all eleven fields are equal as text. ``arrival_ts`` is the first
     arrival and ``deliveries`` their number.
@@ -203,7 +203,9 @@ def unique_events(records: DataFrame, lines: DataFrame) -> DataFrame:
     whole = lambda split: split.where(F.size(_PARTS) == FIELD_COUNT).select(
         F.array_join(_PARTS, ",").alias("line"), "arrival_ts"
     )
-    delivered = whole(_split_topic(records)).unionByName(whole(_split_spool(lines)))
+    delivered = whole(_split_topic(records))
+    if lines is not None:
+        delivered = delivered.unionByName(whole(_split_spool(lines)))
     once = delivered.groupBy("line").agg(F.min("arrival_ts").alias("arrival_ts"), F.count(F.lit(1)).alias("deliveries"))
     typed = _split(once, ("line", "deliveries"), F.col("arrival_ts"), F.col("line"))
     return typed.select("line", "arrival_ts", "deliveries", *_typed_fields())

@@ -12,11 +12,13 @@ columns. The operators are the same either way.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.numbers import percent
-from cartflow.operators import audit, daily, dashboard, events, serving, windows
+from cartflow.operators import audit, daily, dashboard, demand, events, serving, shoppers, windows
 from cartflow.schema import DAILY_TABLES, SPOOL_LINE, TOPIC_RECORD, daily_table_schema
 from cartflow.session import shared_dir, work_dir
 from cartflow.sinks.merge import merge_table
@@ -436,7 +438,7 @@ def reconcile_daily_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
     """Write and return one event table in which an event delivered several times counts once."""
-    unique = events.unique_events(topic_records(spark, root), spool_lines(spark, root))
+    unique = _unique_events(spark, root)
     target = work_dir(spark, "unique-events")
     unique.write.parquet(target)
     return spark.read.schema(unique.schema).parquet(target)
@@ -450,3 +452,46 @@ def goods_funnel(spark: SparkSession, root: str) -> DataFrame:
 def store_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per store its visits, orders, revenue and orders per hundred visits."""
     return audit.store_conversion(daily_table(spark, root, "daily_store_visits"), daily_table(spark, root, "daily_store_revenue"))
+
+
+# ----------------------------------------------------------------------------- shoppers and demand
+
+
+def _unique_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.unique_events(topic_records(spark, root), spool_lines(spark, root))
+
+
+def shopper_sessions(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each shopper's visits, split where more than ``gap`` passes between events, with length and purchases."""
+    return shoppers.sessions(events.unique_events(topic_records(spark, root)), gap)
+
+
+def shopper_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the shoppers who first came in a week, the share seen again in each later week."""
+    return shoppers.retention(_unique_events(spark, root))
+
+
+def shopper_segments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the customer table: details, purchases, spending and scores for targeted marketing."""
+    target = out_dir or work_dir(spark, "customers")
+    found = shoppers.customers(_unique_events(spark, root))
+    found.write.parquet(f"{target}/details")
+    scored = shoppers.segments(spark.read.schema(found.schema).parquet(f"{target}/details"))
+    scored.write.parquet(f"{target}/customers")
+    return spark.read.schema(scored.schema).parquet(f"{target}/customers")
+
+
+def goods_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each product the k others that most of its buyers bought too."""
+    bought = topic_events(spark, root).where(events.is_containing_purchase(F.col("behavior")))
+    return shoppers.bought_together(bought, k)
+
+
+def goods_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's expected units in the coming week, with a test of the forecast on the last full week."""
+    return demand.demand_forecast(topic_events(spark, root))
+
+
+def store_sales_gaps(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each store the k products that sell furthest below what the chain's sales suggest."""
+    return demand.sales_gaps(_unique_events(spark, root), k)
