@@ -4,13 +4,14 @@ Every letter has a random vector of ones and minus ones. Three letters in a row
 vector: the product of the first rotated twice, the second rotated once, and the third. A text is the
 sum of its triples, and so is the profile of a language. The language whose profile has the greatest
 cosine with the text wins. The cosine is linear in the text's triples, so the products of all triples
-with all profiles are computed once, and a text only adds up those of its triples.
+with all profiles are computed once, and a text only adds up those of its triples. This table covers the
+most frequent letters; triples with other letters are bound and compared as they occur.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,26 +19,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.labelled import labelled_sample
+from cartflow.llm.tables import store
 
 #: Marks of the triples: 0 between words, 1 for letters that are no part of the alphabet.
 MARKS = 64
+#: Triples with letters outside the alphabet have codes from here on, made of their characters.
+RARE = MARKS**3
+CHARACTERS = 0x110000
 SIZE = 4096
 UNKNOWN = "und"
 
 
 def letter_vectors(letters: str, size: int = SIZE) -> np.ndarray:
     """A random vector for each mark; the same letter always has the same one."""
-    codes = [0, 1, *map(ord, letters)]
-    return np.array([np.random.default_rng(c).integers(0, 2, size) * 2 - 1 for c in codes], np.float32)
+    return np.array([_vector(c, size) for c in (0, 1, *map(ord, letters))], np.float32)
+
+
+@lru_cache(8192)
+def _vector(character: int, size: int) -> np.ndarray:
+    return (np.random.default_rng(character).integers(0, 2, size) * 2 - 1).astype(np.int8)
+
+
+def bind(codes: np.ndarray, size: int = SIZE) -> np.ndarray:
+    """The vectors of triples with codes from ``RARE`` on."""
+    codes = codes - RARE
+    characters, at = np.unique(
+        np.concatenate([codes // CHARACTERS**2, codes // CHARACTERS % CHARACTERS, codes % CHARACTERS]), return_inverse=True
+    )
+    vectors = np.array([_vector(int(c), size) for c in characters], np.float32).reshape(-1, size)
+    first, second, third = at.reshape(3, -1)
+    return np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
 
 
 @dataclass
 class Profiles:
-    """Products of every triple with every language's profile."""
+    """The languages' profiles, and their products with every triple of the alphabet."""
 
     letters: str
     languages: list[str]
     products: np.ndarray  # triple, language
+    bundles: np.ndarray | None = None  # language, size
 
     @cached_property
     def marks(self) -> np.ndarray:
@@ -49,21 +70,47 @@ class Profiles:
                     marks[ord(form)] = number
         return marks
 
+    @cached_property
+    def small(self) -> np.ndarray:
+        """The small letter of every letter, 0 for other characters."""
+        small = np.zeros(CHARACTERS, np.int64)
+        for c in np.flatnonzero(self.marks):
+            form = chr(c).lower()
+            small[c] = ord(form) if len(form) == 1 else c
+        return small
+
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "marks"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("marks", "small")}
 
     def triples(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The triples of all texts in a row, and how many each text has: one per letter, with both ends marked."""
         joined = "".join(["  " + t for t in texts]) + "  "
-        marks = self.marks[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
+        characters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        marks = self.marks[characters].astype(np.int64)
         text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
         kept = np.flatnonzero((marks[1:-1] > 0) | (marks[:-2] > 0)) + 1  # of marks between words, the first
         kept = np.concatenate(([0], kept[kept < len(text)], [len(marks) - 1]))
         marks, text = marks[kept], text[kept[1:-1]]
         codes = (marks[:-2] * MARKS + marks[1:-1]) * MARKS + marks[2:]
+        other = marks == 1
+        other = np.flatnonzero(other[:-2] | other[1:-1] | other[2:])
+        if len(other):
+            first, second, third = (self.small[characters[kept[other + k]]] for k in range(3))
+            codes[other] = RARE + (first * CHARACTERS + second) * CHARACTERS + third
         letters = marks[1:-1] > 0
         return codes[letters], np.bincount(text[letters], minlength=len(texts))
 
+    def compare(self, codes: np.ndarray) -> np.ndarray:
+        """Each triple's product with each language's profile."""
+        rare = np.flatnonzero(codes >= RARE)
+        if not len(rare):
+            return self.products[codes]
+        found = self.products[np.where(codes < RARE, codes, 0)]
+        distinct, at = np.unique(codes[rare], return_inverse=True)
+        blocks = [bind(distinct[k : k + 250], self.bundles.shape[1]) @ self.bundles.T for k in range(0, len(distinct), 250)]
+        found[rare] = np.concatenate(blocks)[at]
+        return found
+
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text, and its share of all positive products."""
         codes, counts = self.triples(texts)
@@ -71,7 +118,7 @@ class Profiles:
         some = np.flatnonzero(counts)
         if len(some) and self.languages:
             sums[some] = np.add.reduceat(
-                self.products[codes], (np.cumsum(counts) - counts)[some], axis=0, dtype=np.float64
+                self.compare(codes), (np.cumsum(counts) - counts)[some], axis=0, dtype=np.float64
             )
         best = sums.argmax(axis=1)
         positive = np.maximum(sums, 0)
@@ -82,24 +129,30 @@ class Profiles:
         ], np.where(known, share, 0.0)
 
 
-def build(letters: str, counts: dict[str, np.ndarray], size: int = SIZE) -> Profiles:
-    """Profiles from each language's counts of triples."""
+def build(
+    letters: str, counts: dict[str, np.ndarray], size: int = SIZE, rare: dict[str, np.ndarray] | None = None
+) -> Profiles:
+    """Profiles from each language's counts of the alphabet's triples, and its bundle of all ``rare`` ones."""
     vectors = letter_vectors(letters, size)
     vectors = np.concatenate([vectors, np.zeros((MARKS - len(vectors), size), np.float32)])
     pairs = (np.roll(vectors, 2, axis=1)[:, None] * np.roll(vectors, 1, axis=1)[None]).reshape(-1, size)
     languages, products = sorted(counts), np.zeros((MARKS**3, len(counts)), np.float32)
+    bundles = np.zeros((len(counts), size), np.float32)
     for number, language in enumerate(languages):
         # Frequent triples count less than in proportion, or a few would make up the whole profile.
         bundle = (pairs * (np.sqrt(counts[language], dtype=np.float32).reshape(-1, MARKS) @ vectors)).sum(axis=0)
+        bundle += (rare or {}).get(language, 0)
         bundle /= max(np.linalg.norm(bundle), 1e-12)
+        bundles[number] = bundle
         products[:, number] = (pairs @ (vectors * bundle).T).ravel()
-    return Profiles(letters, languages, products)
+    return Profiles(letters, languages, products, bundles)
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int = 20_000) -> Profiles:
     """Learn from at most ``limit`` labelled texts, drawn evenly. ``labels`` has ``key`` and a language in ``label``.
 
-    The alphabet holds the most frequent letters of the sample; all others share one mark.
+    The alphabet holds the most frequent letters of the sample. Triples with others are bundled in Spark, as there
+    may be many of them.
     """
     sample = labelled_sample(docs, labels, key, text, label, limit)
 
@@ -122,11 +175,26 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
                 codes, times = np.unique(alphabet.triples(part["text"].tolist())[0], return_counts=True)
                 yield pd.DataFrame({"label": language, "code": codes, "times": times})
 
+    def bundled(batches):
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for language, part in batch.groupby("label"):
+                for some in range(0, len(part), 250):
+                    rows = part.iloc[some : some + 250]
+                    bundle = np.sqrt(rows["times"].to_numpy(np.float32)) @ bind(rows["code"].to_numpy())
+                    sums[language] = sums.get(language, 0) + bundle
+        yield pd.DataFrame({"label": list(sums), "bundle": list(sums.values())}, dtype=object)
+
     found = sample.select("label", "text").mapInPandas(triples_of, "label string, code long, times long")
-    counts: dict[str, np.ndarray] = {}
-    for r in found.groupBy("label", "code").agg(F.sum("times").alias("times")).collect():
+    totals = store(found.groupBy("label", "code").agg(F.sum("times").alias("times")), "triples")
+    others = totals.filter(F.col("code") >= RARE).repartition("label").sortWithinPartitions("label", "code")
+    rare = {
+        r.label: np.array(r.bundle, np.float32) for r in others.mapInPandas(bundled, "label string, bundle array<float>").collect()
+    }
+    counts = {language: np.zeros(MARKS**3) for language in rare}
+    for r in totals.filter(F.col("code") < RARE).collect():
         counts.setdefault(r.label, np.zeros(MARKS**3))[r.code] = r.times
-    return build(letters, counts)
+    return build(letters, counts, rare=rare)
 
 
 def predict(text: Column, profiles: Profiles) -> Column:

@@ -60,3 +60,31 @@ def test_without_examples(spark):
         docs, docs.select("doc_id", F.lit(None).cast("string").alias("lang")), "doc_id", "text", "lang"
     )
     assert docs.select(language.predict(F.col("text"), profiles).alias("r")).first().r.lang == "und"
+
+
+def test_languages_in_rare_letters(spark):
+    # Two made-up languages share letters that are rarer than the alphabet's 62, but not the order of these letters.
+    draw = random.Random(3)
+    frequent = "abcdefghijklmnopqrstuvwxyzабвгдежзийклмнопрстуфхцчшщъыьэюяαβγδεζηθικλ"
+    syllables = {"ya": ["ნიმ", "ლას", "Თეკ"], "yb": ["მინ", "სალ", "კეთ"]}
+
+    def text(lang):
+        if lang == "z":
+            return " ".join("".join(draw.choices(frequent, k=6)) for _ in range(150))
+        return " ".join("".join(draw.choices(syllables[lang], k=2)) for _ in range(8))
+
+    truth = [draw.choice(["ya", "yb", "z"]) for _ in range(150)]
+    docs = spark.createDataFrame([(k, text(t), t) for k, t in enumerate(truth)], "doc_id long, text string, lang string")
+    profiles = language.train(docs, docs.filter("doc_id % 2 = 0").select("doc_id", "lang"), "doc_id", "text", "lang")
+    assert not set(profiles.letters) & set("ნიმლასთეკ")
+    out = docs.select("doc_id", language.predict(F.col("text"), profiles).alias("r")).collect()
+    assert [truth[r.doc_id] for r in out] == [r.r.lang for r in out]
+
+
+def test_rare_triples_are_bound_as_frequent_ones():
+    frequent, rare = language.Profiles("abc", [], np.empty((0, 0))), language.Profiles("", [], np.empty((0, 0)))
+    vectors = language.letter_vectors("abc", 512)
+    codes, others = frequent.triples(["Abc cab"])[0], rare.triples(["aBc cab"])[0]
+    assert (codes < language.RARE).all() and (others >= language.RARE).all()
+    expected = np.roll(vectors, 2, axis=1)[codes // 4096] * np.roll(vectors, 1, axis=1)[codes // 64 % 64] * vectors[codes % 64]
+    assert (language.bind(others, 512) == expected).all()
