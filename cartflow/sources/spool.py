@@ -6,11 +6,13 @@ name and modification time come from the file source's metadata. A file is read
 because log files are small and rolled by the writer; this is what gives each line its number.
 In streaming mode the file source's checkpoint records the files already read, so a restart reads
 no file twice, and ``archive_dir`` moves finished files out of the watched directory.
+
+``read_large_logs`` serves backlogs: there one file may be larger than a task can hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.lines import decode_utf8
@@ -54,6 +56,29 @@ def read_log_dir(
     return _lines(reader.text(path, wholetext=True))
 
 
+def read_large_logs(spark: SparkSession, path: str, glob: str = "*.log") -> DataFrame:
+    """Lines of log files of any size, with the columns and line numbers of ``read_log_dir``.
+
+    Many tasks read a file, each a block of it. A line's number is its place in its block after the lines of
+    all blocks before. A byte-order mark at the start of a file is removed, and empty files give no line.
+    """
+    text = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(path)
+    # The row id grows by one from line to line of a block.
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
+        decode_utf8(F.col("value").cast("binary")).alias("line"),
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    blocks = blocks.select("path", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
+    number = F.col("row") - F.col("first") + F.col("earlier") + 1
+    return lines.join(blocks, ["path", "block"]).withColumn("line_no", number.cast("int")).select(*LINE_COLUMNS)
+
+
 def spool_line_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Stream an export of already-split log lines (Parquet with the spool line columns)."""
     reader = spark.readStream.schema(SPOOL_LINE)

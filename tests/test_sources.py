@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cartflow.operators import events
-from cartflow.sources.spool import read_log_dir
+from cartflow.sources.spool import read_large_logs, read_log_dir
 from cartflow.streaming.ingest import IngestJob
 
 # Made-up log lines for the test.
@@ -48,6 +48,22 @@ def test_log_files_become_numbered_lines(spark, drop_dir):
     }
 
 
+def test_large_files_are_read_in_blocks(spark, drop_dir):
+    # Made-up lines of many lengths, some of them empty.
+    text = "".join("x" * (k * 7919 % 97) + ("\r\n" if k % 5 == 0 else "\n") for k in range(3000))
+    _write(drop_dir, "backlog.log", text + "no newline", 1_788_000_180)
+    rows = lambda df: sorted((r.file_name, r.line_no, r.line.lstrip("\ufeff"), r.file_mtime) for r in df.collect())
+    expected = rows(read_log_dir(spark, drop_dir))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        blocks = spark.read.text(drop_dir + "/backlog.log").select("_metadata.file_block_start").distinct()
+        assert blocks.count() > 5
+        assert rows(read_large_logs(spark, drop_dir)) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_parsed_log_lines_drop_bom_and_carriage_returns(spark, drop_dir):
     lines = read_log_dir(spark, drop_dir)
     parsed = {(r.file_name, r.line_no): r for r in events.parse_spool_lines(lines).collect()}
