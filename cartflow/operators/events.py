@@ -200,15 +200,26 @@ def unique_events(records: DataFrame, lines: DataFrame | None = None) -> DataFra
     Deliveries are the same event when all eleven fields are equal as text. ``arrival_ts`` is the first
     arrival and ``deliveries`` their number.
     """
-    whole = lambda split: split.where(F.size(_PARTS) == FIELD_COUNT).select(
-        F.array_join(_PARTS, ",").alias("line"), "arrival_ts"
-    )
-    delivered = whole(_split_topic(records))
+    delivered = event_lines(records)
     if lines is not None:
-        delivered = delivered.unionByName(whole(_split_spool(lines)))
+        delivered = delivered.unionByName(_whole(_split_spool(lines)))
     once = delivered.groupBy("line").agg(F.min("arrival_ts").alias("arrival_ts"), F.count(F.lit(1)).alias("deliveries"))
-    typed = _split(once, ("line", "deliveries"), F.col("arrival_ts"), F.col("line"))
-    return typed.select("line", "arrival_ts", "deliveries", *_typed_fields())
+    return typed_lines(once, "deliveries")
+
+
+def _whole(split: DataFrame) -> DataFrame:
+    return split.where(F.size(_PARTS) == FIELD_COUNT).select(F.array_join(_PARTS, ",").alias("line"), "arrival_ts")
+
+
+def event_lines(records: DataFrame) -> DataFrame:
+    """The topic records that hold an event, as (line, arrival_ts); a line is its eleven fields as text."""
+    return _whole(_split_topic(records))
+
+
+def typed_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """The typed events of lines from :func:`event_lines`: (line, arrival_ts, ``more``, event fields)."""
+    typed = _split(lines, ("line", *more), F.col("arrival_ts"), F.col("line"))
+    return typed.select("line", "arrival_ts", *more, *_typed_fields())
 
 
 def is_exact_purchase(behavior: Column) -> Column:

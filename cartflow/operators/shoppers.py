@@ -87,6 +87,33 @@ def customers(events: DataFrame) -> DataFrame:
     )
 
 
+def baskets(events: DataFrame) -> DataFrame:
+    """Per shopper and product the latest cart event and purchase: (phone, goods_id, cart, bought_at).
+
+    Either may be null. Cart events of the same moment are told apart by the greatest line.
+    """
+    cart = F.when(
+        F.col("behavior") == "cart",
+        F.struct(F.col("arrival_ts").alias("carted_at"), "line", "email", "store_id", "price"),
+    )
+    bought = F.when(is_containing_purchase(F.col("behavior")), F.col("arrival_ts"))
+    moves = _known(events).select("phone", "goods_id", cart.alias("cart"), bought.alias("bought_at"))
+    return latest_baskets(moves.where("cart IS NOT NULL OR bought_at IS NOT NULL"))
+
+
+def latest_baskets(rows: DataFrame) -> DataFrame:
+    """Baskets of several stretches of time as one."""
+    return rows.groupBy("phone", "goods_id").agg(F.max("cart").alias("cart"), F.max("bought_at").alias("bought_at"))
+
+
+def left_in_cart(found: DataFrame, until: Column) -> DataFrame:
+    """Products put in the cart by ``until`` and not bought since: (phone, goods_id, carted_at, email, store_id, price)."""
+    carted = F.col("cart.carted_at")
+    waiting = (carted <= until) & F.coalesce(F.col("bought_at") < carted, F.lit(True))
+    details = [F.col(f"cart.{c}").alias(c) for c in ("carted_at", "email", "store_id", "price")]
+    return found.where(waiting).select("phone", "goods_id", *details)
+
+
 def _fifth(buyers: DataFrame, value: Column) -> Column:
     """In which fifth of all buyers a value lies, 1 for the lowest; equal values lie in the same one.
 

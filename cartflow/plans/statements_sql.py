@@ -489,7 +489,27 @@ SELECT source, reason, lines, {_pct('lines', 'total', 2)} AS share FROM counted
 
 PUBLISH_SPOOL_LINES_SQL = "SELECT file_name, line_no, encode(line) AS value FROM spool_lines"
 
+CART_REMINDERS_SQL = (
+    TOPIC_EVENTS_CTE
+    + """,
+fields AS (SELECT DISTINCT kafka_partition, kafka_offset, array_to_string(parts, ',') AS line FROM topic_split),
+once AS (
+  SELECT line, min(e.arrival_ts) AS arrival_ts, any_value(phone) AS phone, any_value(goods_id) AS goods_id,
+         any_value(behavior) AS behavior, any_value(email) AS email, any_value(store_id) AS store_id, min(price) AS price
+  FROM topic_events e JOIN fields USING (kafka_partition, kafka_offset) GROUP BY line
+),
+carted AS (
+  SELECT *, row_number() OVER (PARTITION BY phone, goods_id ORDER BY arrival_ts DESC, encode(line) DESC) AS place
+  FROM once WHERE behavior = 'cart' AND phone <> ''
+)
+SELECT phone, goods_id, arrival_ts AS carted_at, email, store_id, price FROM carted c
+WHERE place = 1 AND arrival_ts <= (SELECT max(arrival_ts) FROM once) - INTERVAL 24 hours
+  AND NOT EXISTS (SELECT 1 FROM once b WHERE b.phone = c.phone AND b.goods_id = c.goods_id
+                  AND contains(b.behavior, 'buy') AND b.arrival_ts >= c.arrival_ts)"""
+)
+
 SQL_BY_QUERY = {
+    "cart_reminders": CART_REMINDERS_SQL,
     "parse_event_lines": PARSE_EVENT_LINES_SQL,
     "ingest_topic_stream": PARSE_EVENT_LINES_SQL,
     "rejected_event_lines": REJECTED_EVENT_LINES_SQL,

@@ -10,6 +10,7 @@ on the same folder continues it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -22,6 +23,7 @@ from cartflow.schema import MONEY_SUM_TYPE
 from cartflow.session import work_dir
 from cartflow.sources.spool import log_content_stream, spool_line_stream
 from cartflow.sources.topic import topic_archive_stream
+from cartflow.streaming.carts import CartReminders
 from cartflow.streaming.closing import ClosingWindows
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.feed import RankingFeedJob
@@ -152,6 +154,13 @@ def goods_ranking_feed(spark: SparkSession, root: str, k: int | None = None) ->
     return job.ranking()
 
 
+def cart_reminders(spark: SparkSession, root: str, wait: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Shoppers to remind of products left in the cart for ``wait``: (phone, goods_id, carted_at, email, store_id, price)."""
+    job = CartReminders(spark, work_dir(spark, "cart-reminders"), wait)
+    _await(job.start(topic(spark, root)))
+    return job.reminders()
+
+
 def _window_totals(records: DataFrame) -> DataFrame:
     return daily.daily_totals(windows.assign_windows(events.parse_topic_records(records)), extra=["window_start"])
 

@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that timestamps print the same on every host, and adaptive
-# execution so shuffle partitions coalesce and skewed joins split at run time.
+# execution so shuffle partitions coalesce and skewed joins split at run time. What a stream remembers
+# lies on disk, as it may outgrow an executor's memory.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
