@@ -22,10 +22,10 @@ from pyspark.sql import SparkSession
 from cartflow.plans import batch
 from cartflow.session import apply_job_settings
 from cartflow.sinks.tables import write_table
-from cartflow.sources.spool import read_log_dir
+from cartflow.sources.spool import log_file_stream, read_log_dir
 from cartflow.sources.topic import topic_archive_stream, topic_stream
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
-from cartflow.streaming.ingest import IngestJob
+from cartflow.streaming.ingest import IngestJob, LogFilesJob
 from cartflow.streaming.served import ServedTables
 
 QUERIES = sorted(
@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--drop-dir", required=True)
     p.add_argument("--state", required=True)
     p.add_argument("--archive-dir")
+    p.add_argument("--large-files", action="store_true", help="read each file with many tasks; keep to it for a --state")
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--every", default="1 minute")
 
@@ -112,9 +113,13 @@ def main(argv: list[str] | None = None) -> int:
         for name in job.tables if args.out and not args.continuous else ():
             write_table(table_of(rows, name), args.out, name)
     elif args.command == "ingest-logs":
-        job = IngestJob(spark, args.state, "spool")
-        lines = read_log_dir(spark, args.drop_dir, streaming=True, archive_dir=args.archive_dir)
-        job.start(lines, _trigger(args)).awaitTermination()
+        if args.large_files:
+            job = LogFilesJob(spark, args.state)
+            found = log_file_stream(spark, args.drop_dir, archive_dir=args.archive_dir)
+        else:
+            job = IngestJob(spark, args.state, "spool")
+            found = read_log_dir(spark, args.drop_dir, streaming=True, archive_dir=args.archive_dir)
+        job.start(found, _trigger(args)).awaitTermination()
     elif args.command == "query":
         rows = getattr(batch, args.name)(spark, args.warehouse)
         if args.out:

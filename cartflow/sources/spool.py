@@ -7,13 +7,15 @@ because log files are small and rolled by the writer; this is what gives each li
 In streaming mode the file source's checkpoint records the files already read, so a restart reads
 no file twice, and ``archive_dir`` moves finished files out of the watched directory.
 
-``read_large_logs`` serves backlogs: there one file may be larger than a task can hold.
+``read_large_logs`` serves backlogs: there one file may be larger than a task can hold. ``log_file_stream``
+watches a directory for such files; it gives their paths, not their lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartflow.functions.lines import decode_utf8
 from cartflow.schema import SPOOL_LINE
@@ -48,17 +50,36 @@ def read_log_dir(
     if not streaming:
         files = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
         return _lines(files)
+    return _lines(_watching(spark, glob, max_files_per_trigger, archive_dir).text(path, wholetext=True))
+
+
+def _watching(spark: SparkSession, glob: str, most: int | None, archive_dir: str | None) -> DataStreamReader:
     reader = spark.readStream.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if most:
+        reader = reader.option("maxFilesPerTrigger", str(most))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return _lines(reader.text(path, wholetext=True))
+    return reader
+
+
+def log_file_stream(
+    spark: SparkSession,
+    path: str,
+    glob: str = "*.log",
+    max_files_per_trigger: int = 1000,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Stream the paths of the log files that appear under ``path``, without opening them."""
+    reader = _watching(spark, glob, max_files_per_trigger, archive_dir).format("binaryFile")
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(columns).load(path).select("path")
 
 
-def read_large_logs(spark: SparkSession, path: str, glob: str = "*.log") -> DataFrame:
+def read_large_logs(spark: SparkSession, path: str | list[str], glob: str = "*.log") -> DataFrame:
     """Lines of log files of any size, with the columns and line numbers of ``read_log_dir``.
 
+    ``path`` is a folder, a file or a list of them, in which ``*?[]{}`` are wildcards unless a backslash precedes them.
+
     Many tasks read a file, each a block of it. A line's number is its place in its block after the lines of
     all blocks before. A byte-order mark at the start of a file is removed, and empty files give no line.
     """

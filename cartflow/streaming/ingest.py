@@ -8,6 +8,7 @@ also across restarts. Nothing is dropped for lateness.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.operators import events
+from cartflow.schema import SPOOL_LINE
+from cartflow.sources.spool import read_large_logs
 from cartflow.streaming.tables import BatchTables, Table
 
 
@@ -52,6 +55,39 @@ class IngestJob:
         return events.rejects_of(self._read(), self.keys)
 
 
+class LogFilesJob:
+    """A stream of log files of any size into an event table and a quarantine under ``root``.
+
+    A batch names its new files, and many tasks then read each of them. Every file counts once, also
+    across stops.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        schema = events.classify_spool_lines(spark.createDataFrame([], SPOOL_LINE)).schema
+        self.tables = BatchTables(spark, os.path.join(root, "files"), {"ingested": Table(schema)})
+
+    def __call__(self, files: DataFrame, batch_id: int) -> None:
+        if self.tables.has(batch_id):
+            return
+        # Only names come here, at most as many as the stream takes up at a time. Spark gives some of them twice
+        # if another file's name has a wildcard in it.
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in files.select("path").distinct().collect()]
+        rows = {"ingested": events.classify_spool_lines(read_large_logs(self.spark, paths))} if paths else {}
+        self.tables.add(batch_id, rows)
+
+    def start(self, files: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Take in the files of :func:`cartflow.sources.spool.log_file_stream`."""
+        writer = files.writeStream.foreachBatch(self).option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def events(self) -> DataFrame:
+        return events.events_of(self.tables.read("ingested"), events.SPOOL_KEY)
+
+    def rejected(self) -> DataFrame:
+        return events.rejects_of(self.tables.read("ingested"), events.SPOOL_KEY)
+
+
 #: What tells a published line's place: files in the order of their times and names, lines as in the file.
 PLACE = ("file_mtime", "file_name", "line_no")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartflow.sinks.versions import VersionLog
 
@@ -19,7 +20,7 @@ FAN = 8
 class Table:
     """A table's columns, and how rows of several parts combine: by default they just lie side by side."""
 
-    schema: str
+    schema: str | StructType
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 

@@ -9,6 +9,7 @@ import shutil
 from cartflow.__main__ import QUERIES, main
 from cartflow.plans import batch
 from cartflow.plans.statements_sql import SQL_BY_QUERY
+from cartflow.streaming.ingest import LogFilesJob
 
 from conftest import assert_same_rows, duckdb_rows
 
@@ -37,3 +38,14 @@ def test_dashboard_and_stream_commands(spark, sf001, tmp_path):
     stored = spark.read.parquet(os.path.join(tables, "daily_visits.parquet")).collect()
     expected = [r for r in duckdb_rows(sf001, SQL_BY_QUERY["daily_tables_stream"]) if r[0] == "daily_visits"]
     assert_same_rows(stored, [(date, value) for _, date, _, value in expected], "daily_visits")
+
+
+def test_log_files_of_any_size_are_taken_in(spark, tmp_path):
+    """A made-up event and a header of too few fields."""
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.log").write_text("1,a,30,man,7,1.50,9,buy,1,e,2026-09-01\nrowkey,username\n")
+    args = ["ingest-logs", "--drop-dir", str(tmp_path / "drop"), "--state", str(tmp_path / "state"), "--large-files"]
+    assert main(args) == 0
+    job = LogFilesJob(spark, str(tmp_path / "state"))
+    assert [r.goods_id for r in job.events().collect()] == ["7"]
+    assert [r.line for r in job.rejected().collect()] == ["rowkey,username"]

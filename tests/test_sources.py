@@ -7,8 +7,8 @@ import os
 import pytest
 
 from cartflow.operators import events
-from cartflow.sources.spool import read_large_logs, read_log_dir
-from cartflow.streaming.ingest import IngestJob
+from cartflow.sources.spool import log_file_stream, read_large_logs, read_log_dir
+from cartflow.streaming.ingest import IngestJob, LogFilesJob
 
 # Made-up log lines for the test.
 LINE_A = "011788376658,Jkskw,46,man,1000004,15.22,400010,pv,13022058437,a@example.com,2026-08-28"
@@ -95,6 +95,27 @@ def test_directory_stream_reads_each_file_once_and_archives(spark, drop_dir, tmp
     assert len(job.rejected().collect()) == 2
 
 
+def test_large_files_are_taken_in_once(spark, drop_dir, tmp_path):
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1")  # no file may be read as one value
+    try:
+        for name, pairs in (("[1] {x}*ä%20.log", 500), ("late.log", 3), ("empty.log", 0)):
+            _write(drop_dir, name, f"{LINE_B}\nno event\n" * pairs, 1_788_000_180)
+            job = LogFilesJob(spark, str(tmp_path / "job"))
+            query = job.start(log_file_stream(spark, drop_dir))
+            query.awaitTermination()
+            assert query.exception() is None
+        lines = read_log_dir(spark, drop_dir).where("line != '' OR file_name != 'empty.log'")
+        found = rows(job.events()), rows(job.rejected())
+        assert found == (rows(events.parse_spool_lines(lines)), rows(events.rejected_spool_lines(lines)))
+        assert len(found[0]) == 6 + 503 and len(found[1]) == 2 + 503
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_published_events_parse_back(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
