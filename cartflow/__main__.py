@@ -5,6 +5,7 @@
     python -m cartflow dashboard --warehouse /data/retail --out /data/dashboard/2026-09-30
     python -m cartflow daily-stream --warehouse /data/retail --state /data/streams/daily \\
         --kafka-servers broker:9092 --topic shop-events
+    python -m cartflow cart-reminders --state /data/streams/carts --archive /data/topic --out /data/reminders/2026-09-30
     python -m cartflow ingest-logs --drop-dir /data/drop --state /data/streams/logs --archive-dir /data/done
     python -m cartflow query top_goods --warehouse /data/retail --show 10
 
@@ -15,6 +16,7 @@ running with a processing-time trigger). The session must name a shared ``spark.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,7 @@ from cartflow.session import apply_job_settings
 from cartflow.sinks.tables import write_table
 from cartflow.sources.spool import log_file_stream, read_log_dir
 from cartflow.sources.topic import topic_archive_stream, topic_stream
+from cartflow.streaming.carts import CartReminders
 from cartflow.streaming.daily_tables import DailyTablesJob, table_of
 from cartflow.streaming.ingest import IngestJob, LogFilesJob
 from cartflow.streaming.served import ServedTables
@@ -48,6 +51,14 @@ def _records(spark: SparkSession, args):
     return topic_archive_stream(spark, args.archive, "*.parquet")
 
 
+def _topic_arguments(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--kafka-servers")
+    p.add_argument("--topic")
+    p.add_argument("--starting-offsets", default="earliest")
+    p.add_argument("--max-offsets", type=int)
+    p.add_argument("--archive", help="topic record archive folder, when not reading Kafka")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cartflow", description="Retail event analytics jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -65,14 +76,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--state", required=True, help="the job's own folder (sums, checkpoint, quarantine)")
     p.add_argument("--out", help="folder for the six tables: new ones once the input has been read, or kept up to date if --continuous")
     p.add_argument("--mode", choices=["running", "latest"], default="running")
-    p.add_argument("--kafka-servers")
-    p.add_argument("--topic")
-    p.add_argument("--starting-offsets", default="earliest")
-    p.add_argument("--max-offsets", type=int)
-    p.add_argument("--archive", help="topic record archive folder, when not reading Kafka")
+    _topic_arguments(p)
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--every", default="1 minute")
 
+    p = sub.add_parser("cart-reminders", help="list shoppers to remind of products left in the cart")
+    p.add_argument("--state", required=True, help="the job's own folder; the next run goes on from there")
+    p.add_argument("--out", required=True, help="new folder for the list as of this run")
+    p.add_argument("--hours", type=float, default=24, help="how long a product must have been in the cart")
+    _topic_arguments(p)
+
     p = sub.add_parser("ingest-logs", help="ingest log files dropped into a directory")
     p.add_argument("--drop-dir", required=True)
     p.add_argument("--state", required=True)
@@ -88,6 +101,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="new folder to write the rows to as Parquet")
 
     args = parser.parse_args(argv)
+    if args.command in ("daily-stream", "cart-reminders") and not args.kafka_servers and not args.archive:
+        parser.error("give --kafka-servers and --topic, or --archive")
     spark = apply_job_settings(SparkSession.builder.appName(f"cartflow-{args.command}").getOrCreate())
 
     if args.command == "backfill":
@@ -95,8 +110,6 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "dashboard":
         batch.dashboard_snapshot(spark, args.warehouse, out_dir=args.out).show(truncate=False)
     elif args.command == "daily-stream":
-        if not args.kafka_servers and not args.archive:
-            parser.error("give --kafka-servers and --topic, or --archive")
         refresh = None
         if args.continuous and args.out:
             if args.mode != "running":
@@ -112,6 +125,10 @@ def main(argv: list[str] | None = None) -> int:
         rows = job.result(batch.serving_tables(spark, args.warehouse), args.mode)
         for name in job.tables if args.out and not args.continuous else ():
             write_table(table_of(rows, name), args.out, name)
+    elif args.command == "cart-reminders":
+        job = CartReminders(spark, args.state, dt.timedelta(hours=args.hours))
+        job.start(_records(spark, args)).awaitTermination()
+        job.reminders().write.parquet(args.out)
     elif args.command == "ingest-logs":
         if args.large_files:
             job = LogFilesJob(spark, args.state)

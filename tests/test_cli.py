@@ -40,6 +40,16 @@ def test_dashboard_and_stream_commands(spark, sf001, tmp_path):
     assert_same_rows(stored, [(date, value) for _, date, _, value in expected], "daily_visits")
 
 
+def test_reminders_are_listed(spark, sf001, tmp_path):
+    (tmp_path / "archive").mkdir()
+    shutil.copy(os.path.join(sf001, "topic_records.parquet"), tmp_path / "archive" / "part-0.parquet")
+    args = ["cart-reminders", "--state", str(tmp_path / "state"), "--archive", str(tmp_path / "archive")]
+    for out in ("first", "second"):
+        assert main([*args, "--out", str(tmp_path / out)]) == 0
+        listed = spark.read.parquet(str(tmp_path / out)).collect()
+        assert_same_rows(listed, duckdb_rows(sf001, SQL_BY_QUERY["cart_reminders"]), out)
+
+
 def test_log_files_of_any_size_are_taken_in(spark, tmp_path):
     """A made-up event and a header of too few fields."""
     (tmp_path / "drop").mkdir()
