@@ -7,7 +7,11 @@ time, or per shopper and product. No task then gets all events of one shopper.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +20,15 @@ from cartflow.operators.events import is_containing_purchase
 from cartflow.operators.ranking import global_row_number
 from cartflow.session import shared_dir
 
-#: Products up to which a shopper's purchases are paired one by one.
+#: Products up to which a shopper's purchases are always paired one by one.
 FEW_PRODUCTS = 100
 
+#: Purchases in a block of products; a task compares two blocks.
+BLOCK_ROWS = 250_000
+
+#: Numbers of common buyers that a task holds at a time.
+COUNTS_AT_ONCE = 4_000_000
+
 
 def _known(events: DataFrame) -> DataFrame:
     return events.where(F.col("phone") != "")
@@ -142,54 +152,94 @@ def segments(table: DataFrame) -> DataFrame:
     return table.select("*", *scores)
 
 
-def bought_together(purchases: DataFrame, k: int = 10, few: int = FEW_PRODUCTS) -> DataFrame:
+def bought_together(purchases: DataFrame, k: int = 10, few: int | None = None) -> DataFrame:
     """For each product the ``k`` others that most of its buyers bought too: (goods_id, rank, other_goods_id, shoppers, share).
 
-    ``share`` is the percentage of the product's buyers. Shoppers of up to ``few`` products are counted pair by
-    pair. For the busy ones that would grow with the square of their products, so products with the same busy
-    buyers form one kind: kinds are compared instead, and of each kind only its first ``k`` + 1 products can
-    reach a list without a common buyer among the others. The result doesn't depend on ``few``.
+    ``share`` is the percentage of the product's buyers. Products are dealt out to blocks of bounded size, and
+    each task compares one block with another and keeps the ``k`` best of each product, so pairs of products are
+    never stored. Shoppers of more than ``few`` products, by default a twentieth of all, are counted by a matrix
+    product and the others pair by pair. The result doesn't depend on ``few``.
     """
     shared_dir(purchases.sparkSession)
     products = F.count(F.lit(1)).over(Window.partitionBy("phone"))
-    bought = _known(purchases).select("phone", "goods_id").distinct().withColumn("products", products).checkpoint()
-    best = lambda key: Window.partitionBy(key).orderBy(F.desc("shoppers"), "other_goods_id")
-
-    usual = bought.where(F.col("products") <= few).select("phone", "goods_id")
-    pairs = usual.join(usual.withColumnRenamed("goods_id", "other_goods_id"), "phone").where(
-        "goods_id != other_goods_id"
-    ).groupBy("goods_id", "other_goods_id").agg(F.count(F.lit(1)).alias("shoppers"))
-
-    busy = bought.where(F.col("products") > few).groupBy("goods_id").agg(
-        F.sort_array(F.collect_list("phone")).alias("phones")
-    )
-    alike = Window.partitionBy("phones").orderBy("goods_id")
-    kinds = busy.select(
-        "goods_id", "phones", F.first("goods_id").over(alike).alias("kind"), F.row_number().over(alike).alias("place")
+    bought = _known(purchases).where("goods_id IS NOT NULL").select("phone", "goods_id").distinct().withColumn(
+        "products", products
     ).checkpoint()
-    buyers = kinds.where("place = 1").select("kind", F.explode("phones").alias("phone"))
-    common = buyers.join(buyers.withColumnRenamed("kind", "other_kind"), "phone").groupBy("kind", "other_kind").agg(
-        F.count(F.lit(1)).alias("busy")
+    everyone = bought.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
+    goods = global_row_number(everyone, [F.col("goods_id")], "goods").checkpoint()
+    n_goods = goods.count()
+    few = max(FEW_PRODUCTS, n_goods // 20) if few is None else few
+
+    several = bought.where("products > 1")  # no others link two products
+    buyers = several.select("phone").distinct().withColumn("buyer", F.monotonically_increasing_id()).checkpoint()
+    sold = several.join(buyers, "phone").join(goods, "goods_id").select(
+        "goods", "buyer", (F.col("products") > few).alias("busy")
     ).checkpoint()
-    first = kinds.where(F.col("place") <= k + 1).select(
-        F.col("kind").alias("other_kind"), F.col("goods_id").alias("other_goods_id")
-    )
-    lists = common.join(first, "other_kind").select("kind", "other_goods_id", F.col("busy").alias("shoppers"))
-    lists = lists.withColumn("rank", F.row_number().over(best("kind"))).where(F.col("rank") <= k + 1).drop("rank")
-    kind_of = kinds.select("goods_id", "kind")
-    by_kind = kind_of.join(lists, "kind").where("goods_id != other_goods_id")
-
-    other_kind_of = kind_of.toDF("other_goods_id", "other_kind")
-    both = pairs.join(kind_of, "goods_id", "left").join(other_kind_of, "other_goods_id", "left").join(
-        common, ["kind", "other_kind"], "left"
+    blocks = max(1, min(-(-sold.count() // BLOCK_ROWS), n_goods))
+    block = F.col("goods") % blocks
+    dealt = sold.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("facing"))
+    side = lambda own, task: dealt.select(task.alias("task"), F.lit(own).alias("own"), *sold.columns)
+    sides = side(True, block * blocks + F.col("facing")).unionByName(side(False, F.col("facing") * blocks + block))
+    at_once = COUNTS_AT_ONCE
+    best = sides.repartitionById(blocks * blocks, "task").drop("task").mapInPandas(
+        lambda batches: _most_common_buyers(batches, k, at_once), "goods int, other int, shoppers long"
     )
-    counted = both.select("goods_id", "other_goods_id", (F.col("shoppers") + F.coalesce("busy", F.lit(0))).alias("shoppers"))
-    # A pair found both ways has its full number in the first.
-    total = counted.unionByName(by_kind.select(*counted.columns)).groupBy("goods_id", "other_goods_id").agg(
-        F.max("shoppers").alias("shoppers")
-    )
-    top = total.withColumn("rank", F.row_number().over(best("goods_id"))).where(F.col("rank") <= k)
-    everyone = bought.groupBy("goods_id").agg(F.count(F.lit(1)).alias("buyers"))
-    return top.join(everyone, "goods_id").select(
+    order = Window.partitionBy("goods").orderBy(F.desc("shoppers"), "other")
+    top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    other_goods = goods.select(F.col("goods").alias("other"), F.col("goods_id").alias("other_goods_id"))
+    named = top.join(goods, "goods").join(other_goods, "other")
+    return named.select(
         "goods_id", "rank", "other_goods_id", "shoppers", percent(F.col("shoppers"), F.col("buyers"), 2).alias("share")
     )
+
+
+def _most_common_buyers(batches: Iterator[pd.DataFrame], k: int, at_once: int) -> Iterator[pd.DataFrame]:
+    """For each of the ``own`` products the ``k`` among the others with most common buyers, smaller numbers first.
+
+    Counts are made for some products at a time, so that about ``at_once`` are held.
+    """
+    parts = list(batches)
+    if not parts:
+        return
+    rows = pd.concat(parts)
+    own = rows[rows["own"]].sort_values("goods")
+    others = rows[~rows["own"]].sort_values("buyer")
+    if own.empty or others.empty:
+        return
+    goods, row = np.unique(own["goods"], return_inverse=True)
+    other_goods, column = np.unique(others["goods"], return_inverse=True)
+    width, k = len(other_goods), min(k, len(other_goods))
+
+    busy, busy_others = own["busy"].to_numpy(), others["busy"].to_numpy()
+    names = np.unique(others["buyer"][busy_others])
+    bought = np.zeros((len(names), width), np.float32)
+    bought[np.searchsorted(names, others["buyer"][busy_others]), column[busy_others]] = 1
+    busy &= np.isin(own["buyer"], names)
+    busy_row, busy_name = row[busy], np.searchsorted(names, own["buyer"][busy])
+
+    usual, column = others["buyer"].to_numpy()[~busy_others], column[~busy_others]
+    first = np.searchsorted(usual, own["buyer"], "left")
+    pairs = np.searchsorted(usual, own["buyer"], "right") - first
+
+    # Each product needs one count for every other one, and one place for every pair.
+    needed = np.cumsum(np.bincount(row, pairs, len(goods)) + width) // at_once
+    bounds = [0, *(np.flatnonzero(np.diff(needed)) + 1), len(goods)]
+    for start, end in pairwise(bounds):
+        part = slice(*np.searchsorted(row, [start, end]))
+        n = pairs[part]
+        places = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        cells = np.repeat((row[part] - start) * width, n) + column[places]
+        common = np.bincount(cells, minlength=(end - start) * width).reshape(-1, width)
+        if len(names):
+            mine = slice(*np.searchsorted(busy_row, [start, end]))
+            buys = np.zeros((end - start, len(names)), np.float32)
+            buys[busy_row[mine] - start, busy_name[mine]] = 1
+            common += (buys @ bought).astype(np.int64)
+        common[goods[start:end, None] == other_goods] = 0
+        # One number holds count and place, so that equal counts keep their order.
+        keys = np.partition(common * width + np.arange(width)[::-1], width - k)[:, width - k:]
+        at, _ = np.nonzero(keys >= width)
+        keys = keys[keys >= width]
+        yield pd.DataFrame({
+            "goods": goods[start + at], "other": other_goods[width - 1 - keys % width], "shoppers": keys // width
+        })

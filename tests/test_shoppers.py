@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
 from cartflow.operators import demand, shoppers
+from cartflow.session import shared_dir
 
 START = dt.datetime(2026, 9, 3, 22, 0)
 SCHEMA = (
@@ -101,9 +103,7 @@ def test_segments(spark, n):
     assert rows(shoppers.segments(table)) == sorted(map(tuple, expected), key=str)
 
 
-@pytest.mark.parametrize("few", [0, 4, 100])
-def test_products_bought_together(spark, few):
-    events = [e for e in invented(4, 300, goods=30) if "buy" in e["behavior"]]
+def together(events, k):
     buyers = defaultdict(set)
     for e in events:
         if e["phone"]:
@@ -111,8 +111,39 @@ def test_products_bought_together(spark, few):
     expected = []
     for a in buyers:
         others = sorted((-len(buyers[a] & buyers[b]), b) for b in buyers if b != a and buyers[a] & buyers[b])
-        expected += [(a, k, b, -n, share(-n, len(buyers[a]))) for k, (n, b) in enumerate(others[:3], 1)]
-    assert rows(shoppers.bought_together(frame(spark, events), k=3, few=few)) == sorted(expected, key=str)
+        expected += [(a, rank, b, -n, share(-n, len(buyers[a]))) for rank, (n, b) in enumerate(others[:k], 1)]
+    return sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("few", [0, 4, 100])
+def test_products_bought_together(spark, few):
+    events = [e for e in invented(4, 300, goods=30) if "buy" in e["behavior"]]
+    assert rows(shoppers.bought_together(frame(spark, events), k=3, few=few)) == together(events, 3)
+
+
+@pytest.mark.parametrize("few", [3, None])
+def test_products_bought_together_in_many_blocks(spark, monkeypatch, few):
+    monkeypatch.setattr(shoppers, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(shoppers, "COUNTS_AT_ONCE", 30)
+    events = [e for e in invented(8, 500, goods=40) if "buy" in e["behavior"]]
+    assert rows(shoppers.bought_together(frame(spark, events), k=5, few=few)) == together(events, 5)
+    assert rows(shoppers.bought_together(frame(spark, []), few=few)) == []
+
+
+def test_products_bought_together_store_no_pairs(spark):
+    """Ten invented shoppers each buy half of all products: four times the products make 16 times the pairs."""
+    def stored(goods: int) -> int:
+        draw = random.Random(9)
+        bought = [(f"p{p}", f"g{g}") for p in range(10) for g in range(goods) if draw.random() < 0.5]
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        size = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+        before = size()
+        found = shoppers.bought_together(spark.createDataFrame(bought, "phone string, goods_id string"))
+        assert found.count() == 10 * len({g for _, g in bought})
+        return size() - before
+
+    few, many = stored(300), stored(1200)
+    assert many < 6 * few
 
 
 @pytest.mark.parametrize("n", [0, 40, 400])
