@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
 import random
 import re
@@ -19,12 +20,15 @@ from cartflow.schema import TOPIC_RECORD
 _WHOLE = re.compile(r"\s*[+-]?[0-9]+\s*")
 _DECIMAL = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 
+# Python's own "replace" gives one mark for all bytes of a torn character.
+codecs.register_error("mark_each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
 
 def expected_fields(value: bytes | None):
     """The rules written out in Python: None for a rejected record, else the 11 typed fields."""
     if value is None:
         return None
-    text = value.decode("utf-8", errors="replace")
+    text = value.decode("utf-8", errors="mark_each_byte")
     stripped = text.rstrip(",")
     parts = stripped.split(",") if stripped else []
     if len(parts) != 11:
